@@ -1,0 +1,64 @@
+"""The raw tables of an input folder at each step of refinement, as plans that store nothing on the way."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.frames import union_all
+from terrapanel.operators.cleaning import Cleaned, clean
+from terrapanel.operators.silver import of_known_sources, to_silver
+from terrapanel.sources.tables import locate_table, map_tables, read_table
+
+
+def _known_silver(table: str, raw: DataFrame) -> DataFrame:
+    return of_known_sources(table, to_silver(table, raw))
+
+
+def _cleaned(table: str, raw: DataFrame) -> Cleaned:
+    return clean(table, _known_silver(table, raw))
+
+
+def silver_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """All rows of one raw table in Silver form."""
+    return to_silver(table, read_table(spark, input_dir, table))
+
+
+def silver_tables(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
+    """The Silver rows of the catalog's sources, by raw table."""
+    return map_tables(spark, input_dir, _known_silver, tables)
+
+
+def silver_columns(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
+    """``source`` and some common columns of the Silver rows of all sources; null where a table lacks one."""
+
+    def project(table: str, raw: DataFrame) -> DataFrame:
+        silver = _known_silver(table, raw)
+        return silver.selectExpr("source_dataset AS source", *(name for name in columns if name in silver.columns))
+
+    return union_all(map_tables(spark, input_dir, project).values())
+
+
+def cleaned_table(spark: SparkSession, input_dir: str, table: str) -> Cleaned:
+    """The cleaned sources of one raw table."""
+    return _cleaned(table, read_table(spark, input_dir, table))
+
+
+def cleaned_tables(spark: SparkSession, input_dir: str) -> list[Cleaned]:
+    """All cleaned sources, with a column per feature."""
+    return list(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).pivoted).values())
+
+
+def panel_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``source`` and key of every cleaned row."""
+    return union_all(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).keys()).values())
+
+
+def feature_cells(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """Every feature value as a cell, with annual ones not yet carried to their months."""
+    return union_all(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).cells(), tables).values())
+
+
+def input_fingerprints(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> dict[str, str]:
+    """What tells whether stored outputs still stem from these inputs. Raises if one of the tables is missing."""
+    return {table: locate_table(spark, input_dir, table).fingerprint() for table in tables}
