@@ -35,6 +35,15 @@ class Source:
         return prefixed(self.prefix, column)
 
 
+@dataclass(frozen=True)
+class Rule:
+    """One row of the rule table: a source to consider, and what its cleaned table is called."""
+
+    source_name: str
+    output_name: str
+    source_role: str = "feature"
+
+
 # In the order of their columns in the feature table.
 SOURCES = {
     source.name: source
@@ -52,6 +61,7 @@ SOURCES = {
 }
 
 SOURCE_TABLES = tuple(dict.fromkeys(source.table for source in SOURCES.values()))
+DEFAULT_RULES = tuple(Rule(source.name, source.output_name) for source in SOURCES.values())
 
 
 def sources_of(table: str) -> tuple[Source, ...]:

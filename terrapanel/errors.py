@@ -1,35 +1,39 @@
 """Errors that stop a job, and warnings about data that do not."""
 
 
-class MissingInput(FileNotFoundError):
+class JobError(Exception):
+    """A job cannot go on with the inputs or folders that it was given."""
+
+
+class MissingInput(JobError):
     """A folder or table that a job needs does not exist."""
 
 
-class NoInputFiles(ValueError):
+class NoInputFiles(JobError):
     """The input exists but holds no file to work on."""
 
 
-class ChangedInput(RuntimeError):
+class ChangedInput(JobError):
     """An input was rewritten after a job had already taken in its rows."""
 
 
-class SchemaMismatch(ValueError):
+class SchemaMismatch(JobError):
     """An input does not have the columns that were declared for it."""
 
 
-class NameCollision(ValueError):
+class NameCollision(JobError):
     """Two different columns would end up with one name."""
 
 
-class TooManyRows(ValueError):
+class TooManyRows(JobError):
     """A result that has to be small, such as a list of column names, is not."""
 
 
-class ForeignFolder(FileExistsError):
+class ForeignFolder(JobError):
     """An output folder holds files that the job did not write and must not replace."""
 
 
-class IncompleteOutput(RuntimeError):
+class IncompleteOutput(JobError):
     """An output is half-written or does not account for all of its input."""
 
 

@@ -21,7 +21,7 @@ MONTH_NAMES = (
 IS_DATED = "(year IS NOT NULL AND month IS NOT NULL)"
 MONTH_INDEX = "(year * 12 + month)"
 MONTH_START = "make_date(year, month, 1)"
-MONTH_NAME = f"element_at(array({literals(MONTH_NAMES)}), month)"
+MONTH_NAME = f"get(array({literals(MONTH_NAMES)}), month - 1)"
 
 
 def year_of(index: str) -> str:

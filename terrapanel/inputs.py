@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.catalog import SOURCE_TABLES
-from terrapanel.frames import union_all
+from terrapanel.catalog import SOURCE_TABLES, Rule
+from terrapanel.frames import collect_small, union_all
 from terrapanel.operators.cleaning import Cleaned, clean
 from terrapanel.operators.silver import of_known_sources, to_silver
 from terrapanel.sources.tables import locate_table, map_tables, read_table
 
+MAX_RULES = 10_000
+
 
 def _known_silver(table: str, raw: DataFrame) -> DataFrame:
     return of_known_sources(table, to_silver(table, raw))
@@ -59,6 +61,12 @@ def feature_cells(spark: SparkSession, input_dir: str, tables: Sequence[str] = S
     return union_all(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).cells(), tables).values())
 
 
+def load_rules(spark: SparkSession, input_dir: str) -> list[Rule]:
+    """The rule table, which is configuration: a row per source."""
+    rules = read_table(spark, input_dir, "cleaning_rules").select("source_name", "output_name", "source_role")
+    return [Rule(*row) for row in collect_small(rules, MAX_RULES, "cleaning rules")]
+
+
 def input_fingerprints(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> dict[str, str]:
     """What tells whether stored outputs still stem from these inputs. Raises if one of the tables is missing."""
     return {table: locate_table(spark, input_dir, table).fingerprint() for table in tables}

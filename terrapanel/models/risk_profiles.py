@@ -76,5 +76,6 @@ def principal_components(rows: DataFrame, scores: Sequence[str], components: int
             vector = vectors[:, position]
             vector = vector * np.sign(vector[np.abs(vector).argmax()])
             shared = {"component": component, "explained_share": variances[position] / len(scores), "row_count": count}
-            loadings += [shared | {"variable": name, "loading": part} for name, part in zip(scores, vector, strict=True)]
+            for score, loading in zip(scores, vector, strict=True):
+                loadings.append(shared | {"variable": score, "loading": loading})
     return small_frame(rows.sparkSession, loadings, _LOADINGS_SCHEMA)

@@ -113,8 +113,9 @@ def changed_artifacts(landed: DataFrame) -> DataFrame:
         WHEN older.sha256 <=> newer.sha256 THEN 'same' ELSE 'changed'
     END"""
     # Each version is the newer side in its own run and the older side in the next, which makes the join a grouping.
+    sides = "stack(2, own_run, version, NULL, own_run + 1, NULL, version) AS (run, new, old)"
     return (
-        versions.selectExpr(*ARTIFACT, "stack(2, own_run, version, NULL, own_run + 1, NULL, version) AS (run, new, old)")
+        versions.selectExpr(*ARTIFACT, sides)
         .where(f"run BETWEEN 2 AND size({runs})")
         .groupBy("run", *ARTIFACT)
         .agg(*exprs("max(new) AS newer", "max(old) AS older"))

@@ -128,7 +128,9 @@ class Cleaned:
         rows = self.rows.selectExpr("*", "int(NULL) AS month") if self.is_annual else self.rows
         if self.is_long:
             (source,) = self.sources
-            return rows.selectExpr(*KEY, f"concat('{source.prefix}_', feature) AS feature", "source", "value")
+            prefix = literal(f"{source.prefix}_")
+            feature = f"IF(startswith(feature, {prefix}), feature, concat({prefix}, feature)) AS feature"
+            return rows.selectExpr(*KEY, feature, "source", "value")
         columns = numeric_columns(self.rows, excluding=KEY + ID_COLUMNS)
         if columns and self.keys_may_repeat:
             rows = rows.groupBy("source", *KEY).agg(*exprs(*(f"avg({column}) AS {column}" for column in columns)))

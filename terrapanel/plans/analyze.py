@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrapanel.inputs import cleaned_table, silver_table
 from terrapanel.operators import conflict, disasters, indicators
 from terrapanel.operators.silver import accepted
-from terrapanel.plans.inputs import cleaned_table, silver_table
 from terrapanel.sources.folders import materialize, output_folder
 from terrapanel.sources.tables import read_table
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrapanel.catalog import SOURCES
 from terrapanel.errors import GateFailed
 from terrapanel.frames import collect_small
+from terrapanel.inputs import cleaned_tables, feature_cells, silver_tables
 from terrapanel.operators import assembly
 from terrapanel.operators.cleaning import Cleaned, all_cells, clean
 from terrapanel.operators.countries import keyed_by_code, with_canonical_names
@@ -15,7 +16,6 @@ from terrapanel.operators.indicators import LABEL_COLUMNS
 from terrapanel.operators.profiling import column_catalog
 from terrapanel.operators.reshape import monthly
 from terrapanel.plans.clean import ensure_cleaned
-from terrapanel.plans.inputs import cleaned_tables, feature_cells, silver_tables
 from terrapanel.session import run_all
 from terrapanel.sources.folders import Folder, materialize, output_folder
 from terrapanel.sources.tables import read_table

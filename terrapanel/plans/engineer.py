@@ -7,10 +7,10 @@ from terrapanel.errors import IncompleteOutput
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.months import start_of
 from terrapanel.functions.quoting import exprs, literal
+from terrapanel.inputs import feature_cells
 from terrapanel.operators.correlation import CLOSE_CORRELATION, prune_redundant
 from terrapanel.operators.distributions import scale_among_peers
 from terrapanel.operators.signals import forward_fill, with_signals
-from terrapanel.plans.inputs import feature_cells
 from terrapanel.sources.folders import Folder, checksums, output_folder
 
 ENGINEERED_TABLE = "features/engineered"

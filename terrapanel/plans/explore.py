@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.catalog import DEATHS_FEATURE
+from terrapanel.inputs import cleaned_tables, feature_cells, panel_keys, silver_table
 from terrapanel.operators import correlation, coverage, distributions, profiling
 from terrapanel.operators.ranking import top_rows
 from terrapanel.operators.silver import accepted
-from terrapanel.plans.inputs import cleaned_tables, feature_cells, panel_keys, silver_table
 from terrapanel.sources.folders import materialize, output_folder
 from terrapanel.sources.tables import read_table
 

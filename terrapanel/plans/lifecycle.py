@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from terrapanel.catalog import SOURCE_TABLES
 from terrapanel.errors import GateFailed
 from terrapanel.frames import small_frame, union_all
+from terrapanel.inputs import input_fingerprints, load_rules
 from terrapanel.operators import correlation, coverage, profiling
 from terrapanel.operators.cleaning import all_cells, all_keys
 from terrapanel.plans import assemble, clean, engineer, explore, inventory, standardize
-from terrapanel.plans.inputs import input_fingerprints
 from terrapanel.session import run_all
 from terrapanel.sources.folders import Folder, output_folder
 
@@ -49,7 +49,7 @@ def _inventory(out: Folder, input_dir: str) -> StageResult:
 
 
 def _clean(out: Folder, input_dir: str) -> StageResult:
-    rules, inputs = clean.load_rules(out.spark, input_dir), input_fingerprints(out.spark, input_dir, SOURCE_TABLES)
+    rules, inputs = load_rules(out.spark, input_dir), input_fingerprints(out.spark, input_dir, SOURCE_TABLES)
     run = clean.store_cleaned(out, lambda table: (out / "silver" / table).read_table(), rules, inputs)
     # Repeated keys are a finding, but a source that could not be cleaned leaves the stage to be done again.
     clean.require_cleaned(out)

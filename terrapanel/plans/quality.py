@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.frames import union_all
+from terrapanel.inputs import cleaned_table, panel_keys, silver_columns, silver_table, silver_tables
 from terrapanel.operators import countries, coverage, epidemic, indicators
 from terrapanel.operators.cleaning import clean
 from terrapanel.operators.rollups import MEASURES
 from terrapanel.operators.rules import check_rules
 from terrapanel.operators.silver import to_silver
-from terrapanel.plans.inputs import cleaned_table, panel_keys, silver_columns, silver_table, silver_tables
 from terrapanel.session import run_all
 from terrapanel.sources.folders import output_folder
 from terrapanel.sources.tables import map_tables, read_table
@@ -30,7 +30,8 @@ def country_name_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def country_code_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the accepted country codes that are malformed or unknown, and so would never meet other sources."""
-    return countries.doubtful_codes(silver_columns(spark, input_dir, "iso3"), read_table(spark, input_dir, "post_lookup"))
+    lookup = read_table(spark, input_dir, "post_lookup")
+    return countries.doubtful_codes(silver_columns(spark, input_dir, "iso3"), lookup)
 
 
 def recover_rejected_codes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.frames import union_all
+from terrapanel.inputs import input_fingerprints, silver_table, silver_tables
 from terrapanel.operators import refresh, revisions
 from terrapanel.operators.rollups import MEASURES
-from terrapanel.plans.inputs import input_fingerprints, silver_table, silver_tables
 from terrapanel.session import run_all
 from terrapanel.sources.folders import output_folder
 from terrapanel.sources.merged_table import MergedTable

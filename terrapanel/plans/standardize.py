@@ -9,9 +9,9 @@ from terrapanel.catalog import SOURCE_TABLES, sources_of
 from terrapanel.errors import SkippedInput
 from terrapanel.frames import union_all
 from terrapanel.functions.quoting import exprs
+from terrapanel.inputs import silver_table
 from terrapanel.operators.countries import fill_country_from_post, one_place_per_post
 from terrapanel.operators.silver import COMMON_COLUMNS, LEADING_COLUMNS, PROVENANCE_COLUMNS
-from terrapanel.plans.inputs import silver_table
 from terrapanel.session import attempt_all
 from terrapanel.sources.folders import Folder, output_folder
 from terrapanel.sources.tables import read_table
