@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from terrapanel.errors import TooManyRows
+from terrapanel.functions.months import IS_DATED
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,7 +19,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti equi-join in which a null key part matches null. The key columns are the left side's."""
+    """An inner, left or anti equi-join in which a null key part matches null. The key columns are the left side's.
+
+    This is also the join to use with a side that was just aggregated by the key. A plain join would reuse that
+    side's partitioning, and adaptive execution only splits a hot key if both sides come straight from a shuffle.
+    """
     renamed = {column: f"_right_{column}" for column in key}
     condition = F.expr(" AND ".join(f"{column} <=> {other}" for column, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -33,6 +38,12 @@ def with_costly(frame: DataFrame, *expressions: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array(struct({', '.join(expressions)})))")
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows that have a year and a month. Unlike a plain filter, this does not read the two from text again."""
+    unread = rows.withColumnsRenamed({"year": "_year", "month": "_month"})
+    return with_costly(unread, "_year AS year", "_month AS month").where(IS_DATED).drop("_year", "_month")
+
+
 def numeric_columns(frame: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
     """The names of the columns that are stored as numbers."""
     fields = (field for field in frame.schema if isinstance(field.dataType, NumericType))
@@ -47,7 +58,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], schem
 
 def collect_small(frame: DataFrame, at_most: int, what: str) -> list[Row]:
     """All rows of a frame that describes columns or runs. Raises rather than return only some of them."""
-    rows = frame.coalesce(1).take(at_most + 1)
+    rows = frame.take(at_most + 1)
     if len(rows) > at_most:
         raise TooManyRows(f"There are more than {at_most} {what}")
     return rows

@@ -44,9 +44,14 @@ def is_missing(text: str) -> str:
     return f"({text} IS NULL OR {text} IN ({literals(MISSING_TOKENS)}))"
 
 
+def is_white_space(text: str) -> str:
+    """Whether trimming leaves nothing. Most texts start with visible ASCII, which a comparison finds more cheaply."""
+    return f"({text} NOT BETWEEN '!' AND '~' AND {trim(text)} = '')"
+
+
 def is_blank(text: str) -> str:
     """Whether the text is missing or nothing but white space. Never null."""
-    return f"({is_missing(text)} OR {trim(text)} = '')"
+    return f"({is_missing(text)} OR {is_white_space(text)})"
 
 
 def finite(number: str) -> str:
@@ -68,7 +73,7 @@ def ascii_lower(text: str) -> str:
 
 def slug(text: str) -> str:
     """The ASCII words and numbers of the text, in lower case and joined by underscores. Null gives ''."""
-    return ascii_lower(f"btrim(regexp_replace(coalesce({text}, ''), '[^A-Za-z0-9]+', '_'), '_')")
+    return ascii_lower(f"concat_ws('_', regexp_extract_all({text}, '[A-Za-z0-9]+', 0))")
 
 
 def feature_label(text: str) -> str:

@@ -21,9 +21,9 @@ def _cleaned(table: str, raw: DataFrame) -> Cleaned:
     return clean(table, _known_silver(table, raw))
 
 
-def silver_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """All rows of one raw table in Silver form."""
-    return to_silver(table, read_table(spark, input_dir, table))
+def silver_table(spark: SparkSession, input_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """All rows of one raw table in Silver form. ``spread`` is that of ``read_table``."""
+    return to_silver(table, read_table(spark, input_dir, table, spread))
 
 
 def silver_tables(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:

@@ -47,12 +47,8 @@ def peer_groups(rows: DataFrame, scores: Sequence[str], groups: int, starts: int
         f"({quoted(score)} - ({mean!r}D)) / {deviation!r}D AS {axis}" if deviation else f"0D AS {axis}"
         for axis, score, mean, deviation in zip(axes, scores, means, deviations, strict=True)
     )
-    points = with_vector(in_stable_order(profiles, ["iso3"], count).selectExpr("iso3", *z_scores), axes)
-
-    fits = {str(seed): partial(KMeans(k=groups, seed=seed, maxIter=100).fit, points) for seed in range(starts)}
-    best = min(run_all(rows.sparkSession, fits).values(), key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    members = best.transform(points).selectExpr("iso3", "prediction AS cluster", *axes)
-
+    points = in_stable_order(profiles, ["iso3"], count).selectExpr("iso3", *z_scores)
+    members = _with_clusters(points, axes, groups, starts)
     centres = members.groupBy("cluster").agg(
         *exprs("count(*) AS cluster_size", *(f"avg({axis}) AS centre_{axis}" for axis in axes))
     )
@@ -61,6 +57,19 @@ def peer_groups(rows: DataFrame, scores: Sequence[str], groups: int, starts: int
     return members.join(F.broadcast(centres), "cluster").selectExpr("iso3", "cluster", "cluster_size", distance)
 
 
+def _with_clusters(points: DataFrame, axes: Sequence[str], groups: int, starts: int) -> DataFrame:
+    """MLlib needs at least two clusters, and no more than there are different points."""
+    clusters = points.selectExpr(*axes).distinct().limit(groups).count()
+    if clusters < 2:
+        return points.selectExpr("*", "0 AS cluster")
+    vectors = with_vector(points, axes)
+    k_means = partial(KMeans, k=clusters, initSteps=3, maxIter=100, predictionCol="cluster")
+    fits = {f"seed {seed}": partial(k_means(seed=seed).fit, vectors) for seed in range(starts)}
+    models = run_all(points.sparkSession, fits)
+    # Costs that differ only by the order of summation count as equal, so that the same start wins every time.
+    return min(models.values(), key=lambda model: float(f"{model.summary.trainingCost:.9g}")).transform(vectors)
+
+
 def principal_components(rows: DataFrame, scores: Sequence[str], components: int) -> DataFrame:
     """The leading eigenvectors of the scores' correlation matrix over the rows that have them all.
 

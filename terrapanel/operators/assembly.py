@@ -4,7 +4,7 @@ Joining nine tables in turn would shuffle the growing result eight times. Stacki
 the same rows in one shuffle. Only the keys that a source repeats need a real join, to get every combination of rows.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,22 +56,22 @@ def align(cleaned: Sequence[Cleaned]) -> DataFrame:
     return stacked.groupBy(*KEY).agg(*exprs(*features, *counts))
 
 
-def feature_table(aligned: DataFrame, cleaned: Sequence[Cleaned], repeating: Collection[str]) -> DataFrame:
-    """The wide table, with one row per combination where the ``repeating`` sources have several for a key.
+def feature_table(aligned: DataFrame, cleaned: Sequence[Cleaned]) -> DataFrame:
+    """The wide table in key order, with one row per combination where sources have several for a key.
 
     The joins are inner joins, which adaptive execution can split on either side if one key holds many rows.
     """
     table = aligned
     for source, part in _in_column_order(cleaned):
-        if source.name in repeating:
+        if part.keys_may_repeat:
             names = part.feature_columns(source)
             rows = part.table(source).selectExpr(*KEY, *(f"{old} AS {new}" for old, new in names.items()))
             repeated_keys = table.where(f"{_row_count(source)} > 1").drop(*names.values())
             table = table.where(f"{_row_count(source)} <= 1").unionByName(join_null_safe(repeated_keys, rows, KEY))
-    return table.selectExpr(*KEY, *feature_columns(cleaned))
+    return _in_key_order(table.selectExpr(*KEY, *feature_columns(cleaned)))
 
 
-def in_key_order(table: DataFrame) -> DataFrame:
+def _in_key_order(table: DataFrame) -> DataFrame:
     """Sort by key with nulls last. Ties go by the task a row comes from, so one huge key can span output files."""
     labelled = table.selectExpr("*", "spark_partition_id() AS _origin")
     return labelled.orderBy(*map(F.asc_nulls_last, KEY), "_origin").drop("_origin")

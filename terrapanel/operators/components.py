@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from terrapanel.frames import join_null_safe
 from terrapanel.functions.quoting import exprs
 from terrapanel.sources.folders import materialize
 
@@ -29,12 +30,13 @@ def _smallest_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its root to that root's smallest neighbour."""
     onward = _smallest_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+    moved = join_null_safe(links, onward, ["root"], "left")
+    return moved.selectExpr("node", "coalesce(smallest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all of its roots, to the smallest of these roots."""
-    joined = links.join(_smallest_roots(links), "node")
+    joined = join_null_safe(links, _smallest_roots(links), ["node"])
     return _pointing_down(joined.selectExpr("IF(root = smallest, node, root) AS a", "smallest AS b"))
 
 

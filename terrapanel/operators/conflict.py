@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from terrapanel.catalog import DEADLY_MONTH_DEATHS, KEY
+from terrapanel.frames import join_null_safe
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.months import IS_DATED, MONTH_INDEX
 from terrapanel.functions.quoting import exprs
@@ -66,7 +67,7 @@ def geography_rollup(silver: DataFrame, lookup: DataFrame) -> DataFrame:
         WHEN grouping(admin1_pcode) = 1 THEN 'country' ELSE 'province'
     END AS level"""
     return (
-        provinces.join(most_listed(lookup, "region"), "iso3", "left")
+        join_null_safe(provinces, most_listed(lookup, "region"), ["iso3"], "left")
         .fillna({"region": "unknown"})
         .groupingSets([hierarchy[:depth] for depth in range(2, len(hierarchy) + 1)], *hierarchy)
         .agg(*exprs(level, *_TOTALS, "sum(row_count) AS row_count"))
@@ -142,8 +143,7 @@ def backtest(forecasts: DataFrame, silver: DataFrame) -> DataFrame:
         f"avg(power(views_main_dich - int(actual >= {DEADLY_MONTH_DEATHS}), 2)) AS brier",
     )
     return (
-        forecasts.where(IS_DATED)
-        .join(actuals, month_key, "left")
+        join_null_safe(forecasts.where(IS_DATED), actuals, month_key, "left")
         .selectExpr("*", f"IF({is_scored}, deaths, NULL) AS actual")
         .groupBy("year", "month")
         .agg(*aggregates)

@@ -13,6 +13,7 @@ from terrapanel.functions.reading import read_date, read_month, read_year
 from terrapanel.functions.text import is_blank, present, slug
 from terrapanel.operators.landed import DATASET, explode_records, open_files
 from terrapanel.operators.silver import FIELD_COLUMNS, LEADING_COLUMNS, PROVENANCE_COLUMNS, hrp_status
+from terrapanel.sources.folders import materialize
 
 # Sheets with these slugs hold a workbook's terms of use rather than data.
 TERMS_SHEETS = ("tou", "terms", "licensing")
@@ -59,6 +60,16 @@ def sound_parts(parts: DataFrame, failed: DataFrame) -> DataFrame:
     return parts.join(failed, _FILE, "anti")
 
 
+def convertible_parts(landed: DataFrame) -> DataFrame:
+    """:func:`sound_parts` of landed rows.
+
+    Storing the list of failed files tells Spark its size. While that is small, Spark sends the list to the content
+    instead of shuffling the content.
+    """
+    parts = classify(landed)
+    return sound_parts(parts, materialize(failed_files(parts)))
+
+
 def manifest(parts: DataFrame, failed: DataFrame) -> DataFrame:
     """What became of every file: one row per converted part, and a single one for each failed file."""
     converted = sound_parts(parts, failed).selectExpr(
@@ -92,8 +103,7 @@ def silver_rows(sound: DataFrame) -> DataFrame:
     texts = (f"get(fields, {field}_at) AS {field}_text" for field in FIELD_COLUMNS)
     values = f"transform(slugs, (name, position) -> {present('get(fields, position)')})"
     return (
-        records.selectExpr("*", *texts)
-        .selectExpr("*", f"{read_date('date_text')} AS day")
+        with_costly(records.selectExpr("*", *texts), f"{read_date('date_text')} AS day")
         .selectExpr(
             "*",
             f"IF(year_at IS NULL, year(day), {read_year('year_text')}) AS year",

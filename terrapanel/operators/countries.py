@@ -6,6 +6,7 @@ distinct spelling before anything is normalized or joined, which takes the weigh
 
 from pyspark.sql import DataFrame
 
+from terrapanel.frames import join_null_safe
 from terrapanel.functions.aggregates import most_frequent, nulls_last
 from terrapanel.functions.quoting import exprs
 from terrapanel.functions.text import code_key, is_blank, name_key, present
@@ -37,7 +38,8 @@ def one_place_per_post(lookup: DataFrame) -> DataFrame:
 def fill_country_from_post(silver: DataFrame, places: DataFrame) -> DataFrame:
     """Give each row its post's mission and region, and its country too if the row has no code of its own.
 
-    ``places`` is what :func:`one_place_per_post` gives, so no row is multiplied.
+    ``places`` is what :func:`one_place_per_post` gives, so no row is multiplied. Pass it stored: Spark then
+    broadcasts it if its size allows, and otherwise can split the rows of a busy post over several tasks.
     """
     places = places.selectExpr("post_key", "iso3 AS post_iso3", "country AS post_country", "mission", "region")
     resolved_by = f"""CASE
@@ -69,12 +71,12 @@ def most_listed(lookup: DataFrame, column: str) -> DataFrame:
 def keyed_by_code(silver: DataFrame) -> DataFrame:
     """Silver rows with a trimmed, upper-case code that also stands in for the name, so that spellings meet."""
     repaired = silver.selectExpr("* EXCEPT (iso3, country, raw_code)", f"{code_key('raw_code')} AS raw_code")
-    return repaired.selectExpr("*", "raw_code AS iso3", "raw_code AS country")
+    return repaired.selectExpr("*", f"{present('raw_code')} AS iso3", "raw_code AS country")
 
 
 def with_canonical_names(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Replace ``country`` by the name that the post lookup gives the code most often, or else by the code itself."""
-    named = rows.drop("country").join(most_listed(lookup, "country"), "iso3", "left")
+    named = rows.drop("country").join(materialize(most_listed(lookup, "country")), "iso3", "left")
     return named.selectExpr("* EXCEPT (country)", "coalesce(country, iso3) AS country")
 
 
@@ -132,7 +134,7 @@ def territories(mentions: DataFrame) -> DataFrame:
     """
     links = _normalized(mentions).where("code IS NOT NULL AND name_key IS NOT NULL")
     names = links.groupBy("name_key").agg(*exprs("min(code) AS node"))
-    roots = smallest_connected(links.join(names, "name_key").selectExpr("code AS a", "node AS b"))
+    roots = smallest_connected(join_null_safe(links, names, ["name_key"]).selectExpr("code AS a", "node AS b"))
     codes = links.selectExpr("'code' AS kind", "code AS label", "code AS node").distinct()
     members = materialize(
         codes.union(names.selectExpr("'name' AS kind", "name_key AS label", "node"))
@@ -142,4 +144,4 @@ def territories(mentions: DataFrame) -> DataFrame:
     sizes = members.groupBy("territory").agg(
         *exprs("count_if(kind = 'code') AS code_count", "count_if(kind = 'name') AS name_count")
     )
-    return members.join(sizes, "territory").selectExpr("kind", "label", "territory", "code_count", "name_count")
+    return join_null_safe(members, sizes, ["territory"])

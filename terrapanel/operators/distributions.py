@@ -20,18 +20,19 @@ _ROUNDED_VALUE = f"round(value, {DECIMALS}) AS value"
 _MONTHS_COVERED = "IF(month IS NULL, 12L, 1L)"
 
 
+def _summarize(rows: DataFrame, group: Sequence[str], *aggregates: str) -> tuple[DataFrame, int]:
+    """The aggregates of each group, stored so that Spark can join them by their true size; and the most rows of any."""
+    summary = materialize(rows.groupBy(*group).agg(*exprs(*aggregates, "count(*) AS _rows")))
+    return summary.drop("_rows"), summary.selectExpr("coalesce(max(_rows), 0)").first()[0]
+
+
 def scale_among_peers(cells: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each monthly cell's z-score and mid-rank percentile among all cells of the same feature and month."""
     peers = ["feature", "year", "period"]
     rounded = materialize(cells.selectExpr(*ANNUAL_KEY, "coalesce(month, 0) AS period", "feature", _ROUNDED_VALUE))
-    moments = rounded.groupBy(*peers).agg(
-        *exprs(
-            "count(*) AS peer_count",
-            "avg(value) AS mean",
-            "IF(min(value) < max(value), stddev_pop(value), NULL) AS deviation",
-        )
-    )
-    ranked = with_running_totals(rounded, peers, {"peers": "1"}, rows_per_task)
+    deviation = "IF(min(value) < max(value), stddev_pop(value), NULL) AS deviation"
+    moments, largest = _summarize(rounded, peers, "count(*) AS peer_count", "avg(value) AS mean", deviation)
+    ranked = with_running_totals(rounded, peers, {"peers": "1"}, largest, rows_per_task)
     scaled = ranked.join(moments, peers).selectExpr(
         *ANNUAL_KEY,
         "nullif(period, 0) AS month",
@@ -55,17 +56,18 @@ def drift_by_year(cells: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
         .groupBy(*comparison, "value")
         .agg(*exprs("sum(current) AS current", "sum(previous) AS previous"))
     )
-    totals = histogram.groupBy(*comparison).agg(
-        *exprs(
-            "sum(current) AS cell_count",
-            "sum(previous) AS previous_count",
-            "try_divide(sum(value * current), sum(current)) AS mean_value",
-            "try_divide(sum(value * previous), sum(previous)) AS previous_mean",
-        )
+    totals, largest = _summarize(
+        histogram,
+        comparison,
+        "sum(current) AS cell_count",
+        "sum(previous) AS previous_count",
+        "try_divide(sum(value * current), sum(current)) AS mean_value",
+        "try_divide(sum(value * previous), sum(previous)) AS previous_mean",
     )
+    weights = {"current": "current", "previous": "previous"}
     distance = "max(abs(current_through / cell_count - previous_through / previous_count)) AS ks_distance"
     return (
-        with_running_totals(histogram, comparison, {"current": "current", "previous": "previous"}, rows_per_task)
+        with_running_totals(histogram, comparison, weights, largest, rows_per_task)
         .join(totals.where("cell_count > 0 AND previous_count > 0"), comparison)
         .groupBy(*totals.columns)
         .agg(*exprs(distance))

@@ -8,8 +8,9 @@ from terrapanel.catalog import ANNUAL_KEY
 from terrapanel.frames import union_all
 from terrapanel.functions.quoting import exprs, literals
 from terrapanel.functions.reading import read_number
-from terrapanel.functions.text import feature_label, is_blank, listing
+from terrapanel.functions.text import feature_label, listing
 from terrapanel.operators.reshape import carry_to_months, widen
+from terrapanel.operators.silver import LACKS_CODE
 
 LABEL_COLUMNS = {"risk_indicators": "indicatorid", "health_statistics": "indicatorcode"}
 
@@ -58,7 +59,7 @@ def health_means_by_group(rows: DataFrame) -> DataFrame:
 def health_row_fates(silver: DataFrame) -> DataFrame:
     """Per indicator and year, how many rows became features and why the others did not."""
     fates = {
-        "rejected": is_blank("raw_code"),
+        "rejected": LACKS_CODE,
         "no_key": "country IS NULL OR year IS NULL",
         "missing_value": "numericvalue IS NULL",
         "not_numeric": f"{_HEALTH_VALUE} IS NULL",

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from terrapanel.catalog import KEY
-from terrapanel.frames import union_all
+from terrapanel.frames import small_frame, union_all
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.quoting import exprs, quoted
 from terrapanel.operators.silver import of_known_sources, to_silver
@@ -74,4 +74,5 @@ def estimate_key_counts(rows: DataFrame) -> DataFrame:
         "hll_sketch_estimate(hll_union_agg(keys)) AS approx_keys",
     )
     twice = sketches.selectExpr("explode(array(source, 'all')) AS source", "* EXCEPT (source)")
-    return twice.groupBy("source").agg(*aggregates)
+    nothing = small_frame(rows.sparkSession, [{"source": "all", "row_count": 0}], "source STRING, row_count BIGINT")
+    return union_all([twice, nothing]).groupBy("source").agg(*aggregates)

@@ -19,14 +19,13 @@ def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], weights: Mapping[str, str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, group: Sequence[str], weights: Mapping[str, str], largest: int, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Add, per weight, its sum over the group's rows with at most and with exactly this row's ``value``.
 
-    The new columns are ``<name>_through`` and ``<name>_tied``. Group columns and ``value`` must not be null. The
-    rows are read more than once, so pass stored ones. If every group fits a task, this is a plain window.
+    The new columns are ``<name>_through`` and ``<name>_tied``. Group columns and ``value`` must not be null. If the
+    ``largest`` group fits a task, this is a plain window. Otherwise the rows are read three times: pass stored ones.
     """
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
     if largest <= rows_per_task:
         return _window_totals(rows, group, weights)
     return _banded_totals(rows, group, weights, math.ceil(largest / rows_per_task))

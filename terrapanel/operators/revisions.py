@@ -2,25 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
+from terrapanel.frames import dated
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.months import IS_DATED, MONTH_INDEX
 from terrapanel.functions.quoting import exprs
-from terrapanel.functions.text import is_blank
+from terrapanel.operators.silver import LACKS_CODE, accepted
 
 AREA_KEY = ("workbook", "iso3", "admin2_pcode", "year", "month")
 MONTH_KEY = ("workbook", "iso3", "year", "month")
 HORIZONS = (1, 3, 6, 12)
 
-_HAS_KEY = f"(NOT {is_blank('raw_code')} AND {IS_DATED})"
 # The greatest such struct wins: the latest, then the higher counts. A null is smaller than any count.
 _STATEMENT = "struct(retrieved_at_utc, events, fatalities)"
 
 
 def statements(silver: DataFrame) -> DataFrame:
     """The Silver rows that have a whole key, in the columns that :func:`latest_statements` takes and gives."""
-    return silver.where(_HAS_KEY).selectExpr(
+    return dated(accepted(silver)).selectExpr(
         "source_dataset AS workbook",
         *AREA_KEY[1:],
         "events",
@@ -32,7 +32,12 @@ def statements(silver: DataFrame) -> DataFrame:
 
 def without_key(silver: DataFrame) -> DataFrame:
     """The Silver rows that :func:`statements` leaves out."""
-    return silver.where(f"NOT {_HAS_KEY}")
+    return silver.where(f"{LACKS_CODE} OR NOT {IS_DATED}")
+
+
+def _by_area(rows: DataFrame) -> GroupedData:
+    """Spark aggregates structs by sorting. Led by a hash, nearly every comparison is settled by its first bytes."""
+    return rows.groupBy(*exprs(f"xxhash64({', '.join(AREA_KEY)}) AS area_hash", *AREA_KEY))
 
 
 def latest_statements(rows: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def latest_statements(rows: DataFrame) -> DataFrame:
     """
     aggregates = exprs(f"max({_STATEMENT}) AS winner", "min(first_retrieved_at_utc) AS first_retrieved_at_utc")
     columns = ("winner.events", "winner.fatalities", "winner.retrieved_at_utc", "first_retrieved_at_utc")
-    return rows.groupBy(*AREA_KEY).agg(*aggregates).selectExpr(*AREA_KEY, *columns)
+    return _by_area(rows).agg(*aggregates).selectExpr(*AREA_KEY, *columns)
 
 
 def revised_totals(latest: DataFrame) -> DataFrame:
@@ -73,8 +78,7 @@ def totals_as_known(rows: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
         for months in horizons
     )
     return (
-        rows.selectExpr("*", delay)
-        .groupBy(*AREA_KEY)
+        _by_area(rows.selectExpr("*", delay))
         .agg(*exprs(*winners, f"max({_STATEMENT}) AS final"))
         .groupBy(*MONTH_KEY)
         .agg(*exprs(f"array({', '.join(sums)}) AS horizons", f"{total('final.events')} AS final_events"))

@@ -9,7 +9,7 @@ from terrapanel.functions.months import MONTH_NAME, MONTH_START
 from terrapanel.functions.names import first_present, require_distinct, slug_name
 from terrapanel.functions.quoting import literal, literals, quoted
 from terrapanel.functions.reading import read_date, read_month, read_year
-from terrapanel.functions.text import is_blank, present
+from terrapanel.functions.text import is_white_space, present
 
 # The columns that publishers use for each common field, in order of preference. The first that a table has feeds
 # the field for all its rows.
@@ -27,6 +27,9 @@ COMMON_COLUMNS = ("country", "iso3", "year", "month", "month_name", "country_mon
 # Columns that come right after the provenance if a table has them, in this order.
 LEADING_COLUMNS = (*COMMON_COLUMNS, "admin1", "admin2", "admin1_pcode", "admin2_pcode", "events", "fatalities")
 
+# Why a Silver row is rejected. Never null.
+LACKS_CODE = f"(iso3 IS NULL OR {is_white_space('raw_code')})"
+
 
 def hrp_status(sheet_name: str) -> str:
     """Whether a sheet lists territories under a humanitarian response plan, by its slug: ``hrp_*`` or ``non_hrp``.
@@ -105,9 +108,9 @@ def of_known_sources(table: str, silver: DataFrame) -> DataFrame:
 
 def accepted(silver: DataFrame) -> DataFrame:
     """The rows that have a country code, and so can meet other sources."""
-    return silver.where(f"NOT {is_blank('raw_code')}")
+    return silver.where(f"NOT {LACKS_CODE}")
 
 
 def rejected(silver: DataFrame) -> DataFrame:
     """The rows whose country code is blank: exactly those that are not :func:`accepted`."""
-    return silver.where(is_blank("raw_code"))
+    return silver.where(LACKS_CODE)

@@ -23,7 +23,7 @@ SELECTED_HEALTH_INDICATORS = (
 
 def conflict_source_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the workbooks, districts and rows behind each conflict country-month in ``side_tables/conflict_sources``."""
-    counts = conflict.provenance_counts(silver_table(spark, input_dir, "conflict_events"))
+    counts = conflict.provenance_counts(silver_table(spark, input_dir, "conflict_events", spread=True))
     return (output_folder(spark, output_dir) / "side_tables/conflict_sources").write_table(counts)
 
 
@@ -46,7 +46,7 @@ def conflict_hotspots(spark: SparkSession, input_dir: str, count: int = HOTSPOTS
 
 def district_conflict_spikes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag the months in which a district has far more conflict events than in its own past year."""
-    return conflict.spikes(silver_table(spark, input_dir, "conflict_events"))
+    return conflict.spikes(silver_table(spark, input_dir, "conflict_events", spread=True))
 
 
 def forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:

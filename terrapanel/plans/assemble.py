@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCES
 from terrapanel.errors import GateFailed
-from terrapanel.frames import collect_small
 from terrapanel.inputs import cleaned_tables, feature_cells, silver_tables
 from terrapanel.operators import assembly
 from terrapanel.operators.cleaning import Cleaned, all_cells, clean
@@ -30,19 +29,24 @@ PREVIEW_FEATURES = ("political_violence_events", "gdacs_event_count")
 
 
 def store_wide(out: Folder, cleaned: Sequence[Cleaned]) -> tuple[DataFrame, list[str]]:
-    """Write the wide table, its report and its column catalog. Returns the table and the sources that repeat keys."""
+    """Write the wide table, its report and its column catalog from stored and validated tables.
 
-    def table_and_report() -> tuple[DataFrame, list[str]]:
+    Returns the table, and the sources in which validation found repeated keys.
+    """
+    repeating = [source.name for part in cleaned if part.keys_may_repeat for source in part.sources]
+
+    def table_and_report() -> DataFrame:
         aligned = materialize(assembly.align(cleaned))
-        report = (out / ASSEMBLY_REPORT).write_csv(assembly.key_report(aligned, cleaned))
-        repeating = [row.source for row in collect_small(report, len(SOURCES), "sources") if not row.key_unique]
-        table = assembly.in_key_order(assembly.feature_table(aligned, cleaned, repeating))
-        return (out / WIDE_TABLE).write_table(table), repeating
+        writes = {
+            "table": lambda: (out / WIDE_TABLE).write_table(assembly.feature_table(aligned, cleaned)),
+            "report": lambda: (out / ASSEMBLY_REPORT).write_csv(assembly.key_report(aligned, cleaned)),
+        }
+        return run_all(out.spark, writes)["table"]
 
     def catalog() -> DataFrame:
         return (out / COLUMN_CATALOG).write_csv(column_catalog(cleaned))
 
-    return run_all(out.spark, {"table": table_and_report, "catalog": catalog})["table"]
+    return run_all(out.spark, {"table": table_and_report, "catalog": catalog})["table"], repeating
 
 
 def store_long(out: Folder, cells: DataFrame) -> DataFrame:

@@ -12,12 +12,6 @@ from terrapanel.sources.folders import Folder, checksums, materialize, output_fo
 from terrapanel.sources.tables import read_table
 
 
-def _sound_parts(landed: DataFrame) -> DataFrame:
-    """Storing the failed files gives Spark their size, so that it can send them to the content instead of shuffling."""
-    parts = conversion.classify(landed)
-    return conversion.sound_parts(parts, materialize(conversion.failed_files(parts)))
-
-
 def store_conversion(folder: Folder, landed: DataFrame, converted_at: datetime | None = None) -> DataFrame:
     """Replace ``raw``, ``silver``, ``manifest`` and ``checksums`` in the folder as one unit; return the manifest.
 
@@ -67,13 +61,13 @@ def convert_landed_files(
 
 def standardize_landed_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every record of every convertible file the common country and time fields."""
-    rows = conversion.silver_rows(_sound_parts(read_table(spark, input_dir, "landed_files")))
+    rows = conversion.silver_rows(conversion.convertible_parts(read_table(spark, input_dir, "landed_files")))
     return rows.selectExpr("file_id", "record_number", "source_dataset", "hrp_status", *COMMON_COLUMNS)
 
 
 def silver_column_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which Silver columns each convertible file gets, in which order and from which header."""
-    return conversion.column_layout(_sound_parts(read_table(spark, input_dir, "landed_files")))
+    return conversion.column_layout(conversion.convertible_parts(read_table(spark, input_dir, "landed_files")))
 
 
 def replace_silver_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping stored tables current as late and restated rows arrive."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -38,10 +39,11 @@ def upsert_conflict_revisions(
     """Merge the conflict rows into ``revised/conflict_areas`` so that restated rows replace the earlier ones.
 
     The rows go in as deliveries of equal time spans. The input may hold just new rows or all of them: merging a row
-    again changes nothing. Its rows without a usable key go to ``quarantine/conflict_revisions``.
+    again changes nothing. Rows without a usable key go to ``quarantine/conflict_revisions``, a partition per input.
     """
     silver = silver_table(spark, input_dir, "conflict_events")
-    (origin,) = input_fingerprints(spark, input_dir, ["conflict_events"]).values()
+    (fingerprint,) = input_fingerprints(spark, input_dir, ["conflict_events"]).values()
+    origin = uuid.uuid5(uuid.NAMESPACE_URL, fingerprint)
     out = output_folder(spark, output_dir)
     table = MergedTable(out / "revised/conflict_areas", partition_by="year")
 
@@ -53,7 +55,7 @@ def upsert_conflict_revisions(
             table.merge(f"{start} to {stop} of {origin}", rows, revisions.latest_statements)
 
     def quarantine() -> None:
-        (out / "quarantine/conflict_revisions").write_table(revisions.without_key(silver))
+        (out / f"quarantine/conflict_revisions/input={origin}").write_table(revisions.without_key(silver))
 
     run_all(spark, {"merge": merge_deliveries, "quarantine": quarantine})
     return table.read()
@@ -61,7 +63,8 @@ def upsert_conflict_revisions(
 
 def conflict_totals_as_known(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild conflict totals as they stood 1, 3, 6 and 12 months later, so that models see no later revisions."""
-    return revisions.totals_as_known(revisions.statements(silver_table(spark, input_dir, "conflict_events")))
+    silver = silver_table(spark, input_dir, "conflict_events", spread=True)
+    return revisions.totals_as_known(revisions.statements(silver))
 
 
 def apply_load(table: MergedTable, silver: Mapping[str, DataFrame], until: datetime) -> None:

@@ -21,7 +21,8 @@ SELECT 'conflict_forecasts', iso3, country, year, month, NULL, 'views_conflict_f
 FROM (UNPIVOT (FROM forecast_rows) ON COLUMNS('^views_'))
 WHERE has_code
 UNION ALL
-SELECT 'risk_indicators', iso3, country, year, unnest(range(1, 13))::INT, NULL, 'inform_risk_' || feature, 'mean', value
+SELECT 'risk_indicators', iso3, country, year, unnest(range(1, 13))::INT, NULL,
+       regexp_replace(feature, '^(inform_risk_)?', 'inform_risk_'), 'mean', value
 FROM indicator_rows
 WHERE has_code
 UNION ALL

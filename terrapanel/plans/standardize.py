@@ -21,8 +21,10 @@ FLAT_TABLES = tuple(table for table in SOURCE_TABLES if len(sources_of(table)) =
 
 def store_silver(out: Folder, input_dir: str, table: str) -> DataFrame:
     """Write one raw table to ``silver/<table>``, with a folder for each source if it holds several."""
-    partition_by = [] if table in FLAT_TABLES else ["source_dataset"]
-    return (out / "silver" / table).write_table(silver_table(out.spark, input_dir, table), partition_by)
+    folder = out / "silver" / table
+    if table in FLAT_TABLES:
+        return folder.write_table(silver_table(out.spark, input_dir, table))
+    return folder.write_table(silver_table(out.spark, input_dir, table, spread=True), ["source_dataset"])
 
 
 def standardize_conflict_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,9 +66,9 @@ def standardize_country_by_post(spark: SparkSession, input_dir: str, output_dir:
 
     Writes ``silver_by_post/disaster_alerts``, and its rows by how they were resolved to ``reports/post_resolution``.
     """
-    places = one_place_per_post(read_table(spark, input_dir, "post_lookup"))
-    alerts = fill_country_from_post(silver_table(spark, input_dir, "disaster_alerts"), places)
+    alerts = silver_table(spark, input_dir, "disaster_alerts")
     out = output_folder(spark, output_dir)
-    stored = (out / "silver_by_post/disaster_alerts").write_table(alerts)
+    places = dedupe_post_lookup(spark, input_dir, out.path)
+    stored = (out / "silver_by_post/disaster_alerts").write_table(fill_country_from_post(alerts, places))
     (out / "reports/post_resolution").write_csv(stored.groupBy("resolved_by").agg(*exprs("count(*) AS row_count")))
     return stored.selectExpr("id", "post", "iso3", "country", "mission", "region", "year", "month", "resolved_by")

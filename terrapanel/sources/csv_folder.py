@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from terrapanel.errors import MissingInput, NoInputFiles, SchemaMismatch, SkippedInput
 from terrapanel.frames import collect_small
-from terrapanel.functions.csv_text import is_pointer, split_fields
+from terrapanel.functions.csv_text import count_fields, is_pointer, split_fields
 from terrapanel.functions.names import slug_name
 from terrapanel.functions.quoting import exprs, literals, quoted
 from terrapanel.functions.reading import read_as
@@ -72,13 +72,13 @@ def _is_among(file_names: list[str]) -> str:
 
 def _read_records(spark: SparkSession, path: str, schema: StructType, line_end: str, file_filter: str) -> DataFrame:
     """Naming the line end matters: a reader that has to guess it also rewrites line breaks inside quoted values."""
-    texts = ", ".join(f"{quoted(name)} STRING" for name in [*schema.names, "_surplus"])
+    texts = ", ".join(f"{quoted(name)} STRING" for name in [*schema.names, "_misfit"])
     reader = spark.read.options(**CSV_DIALECT).options(lineSep=line_end, pathGlobFilter=_CSV_FILES)
-    too_long = "raise_error(concat('A record is longer than its header in ', input_file_name()))"
     columns = [(quoted(field.name), field.dataType.simpleString()) for field in schema]
+    too_long = f"raise_error(format_string('The record starting with %s is longer than its header', {columns[0][0]}))"
     return (
-        reader.csv(path, texts)
+        reader.csv(path, texts, columnNameOfCorruptRecord="_misfit")
         .where(file_filter)
-        .where(f"IF(_surplus IS NULL, TRUE, {too_long})")
+        .where(f"IF({count_fields('_misfit')} > {len(columns)}, {too_long}, TRUE)")
         .selectExpr(*(f"{read_as(column, data_type)} AS {column}" for column, data_type in columns))
     )

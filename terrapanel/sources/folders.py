@@ -199,13 +199,13 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into the shared folder, where they stay until the application ends.
 
     That cuts their lineage, survives lost executors, and tells the optimizer their true size.
     """
     folder = ScratchFolder(shared_folder(rows.sparkSession), "scratch")
-    stored = folder.write_table(rows)
+    stored = folder.write_table(rows, partition_by)
     folder.remove_on_exit()
     return stored
 

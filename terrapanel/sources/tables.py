@@ -5,6 +5,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrapanel.catalog import SOURCE_TABLES
@@ -15,6 +16,8 @@ from terrapanel.sources.folders import Folder
 
 T = TypeVar("T")
 
+MIN_BYTES_PER_TASK = 400_000
+
 SCHEMAS = {
     "conflict_events": """
         iso3 STRING, country STRING, admin1 STRING, admin2 STRING, admin1_pcode STRING, admin2_pcode STRING,
@@ -63,10 +66,24 @@ def locate_table(spark: SparkSession, input_dir: str, table: str) -> Folder:
     raise MissingInput(f"{input_dir} holds neither {table}.parquet nor {table}.csv")
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """An input table. Parquet brings its own columns, so a publisher may add some or leave optional ones out."""
-    path = locate_table(spark, input_dir, table).path
-    return read_csv_folder(spark, path, declared_schema(table)) if path.endswith(".csv") else spark.read.parquet(path)
+def tasks_for(location: Folder) -> int:
+    """How many tasks a table is worth: all cores, unless it is tiny."""
+    return max(1, min(location.spark.sparkContext.defaultParallelism, location.byte_count() // MIN_BYTES_PER_TASK))
+
+
+def read_table(spark: SparkSession, input_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """An input table. Parquet brings its own columns, so a publisher may add some or leave optional ones out.
+
+    Parquet packs these tables so tightly that a million rows can be a single split. With ``spread``, for work that is
+    costly per row, such a table is dealt out to the idle cores in blocks. A table with enough splits is not shuffled.
+    """
+    location = locate_table(spark, input_dir, table)
+    if location.path.endswith(".csv"):
+        return read_csv_folder(spark, location.path, declared_schema(table))
+    rows = spark.read.parquet(location.path)
+    if spread and (tasks := tasks_for(location)) > 2 and tasks > 2 * rows.rdd.getNumPartitions():
+        return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))
+    return rows
 
 
 def map_tables(

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from terrapanel.errors import ChangedInput
 from terrapanel.sources.folders import Folder
-from terrapanel.sources.tables import declared_schema, locate_table, read_table
+from terrapanel.sources.tables import declared_schema, locate_table, read_table, tasks_for
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
-REPLAY_FILE_BYTES = 128 * 2**20
 
 
 def open_feed(input_dir: str, table: str, work: Folder) -> DataFrame:
@@ -30,15 +29,15 @@ def open_feed(input_dir: str, table: str, work: Folder) -> DataFrame:
 
 
 def _replay(input_dir: str, table: str, inbox: Folder) -> Folder:
-    """Split the table into files by arrival time. This happens once: to the stream, new files would be new rows."""
+    """Split the table into even files. This happens only once: to the stream, new files would be new rows."""
     original = locate_table(inbox.spark, input_dir, table)
     facts = inbox.published()
     if facts is None:
-        files = max(MIN_BATCHES, original.byte_count() // REPLAY_FILE_BYTES)
+        files = MIN_BATCHES * tasks_for(original)
         with inbox.publishing() as facts:
             facts["original"] = original.fingerprint()
             rows = read_table(inbox.spark, input_dir, table)
-            (inbox / table).write_table(rows.repartitionByRange(files, "retrieved_at_utc"))
+            (inbox / table).write_table(rows.repartition(files))
     elif facts["original"] != original.fingerprint():
         raise ChangedInput(f"{original.path} changed after it was streamed; add new rows as files in a folder instead")
     return inbox / table

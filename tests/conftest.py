@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from terrapanel.cli import jobs
 from terrapanel.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.support import Stopped
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Thousands of tiny tasks run fastest with small memory pages and one class loader for generated code.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -37,6 +44,58 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def job_result(request, spark):
+    """Looks up the result of job ``name`` on the folder in fixture ``tables``, for tests with these two parameters.
+
+    On small tables a job mostly waits for planning, so the module's selected cases run ahead, several at a time.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    all_jobs = jobs()
+
+    def run(name: str, tables: str):
+        return all_jobs[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    futures = {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield lambda name, tables: futures[name, tables].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out put")
+
+
+@pytest.fixture
+def with_settings(spark):
+    """Changes SQL settings of the session until the test ends."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Makes a function raise :class:`Stopped` on the first call whose arguments meet a condition, as a crash would."""
+
+    def arrange(owner: object, name: str, when=lambda *_: True) -> None:
+        original = getattr(owner, name)
+
+        def stopping(*arguments, **options):
+            if when(*arguments):
+                monkeypatch.setattr(owner, name, original)
+                raise Stopped(name)
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, stopping)
+
+    return arrange

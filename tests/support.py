@@ -30,6 +30,15 @@ UNSTATED_COLUMNS = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a crash in the middle of a job."""
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The files with rows anywhere below a folder."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def write_table(folder: Path | str, table: str, rows: Iterable[Mapping], part: str | None = None) -> str:
     """Write rows under the table's declared schema, with null for what they leave out, and return the folder.
 
@@ -58,6 +67,10 @@ def sql_rows(query: str, input_dir: str) -> list[dict]:
     return run_sql(plain_sql.complete(query), input_dir).to_pylist()
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sorted_rows(table: pa.Table, inexact: list[bool]) -> list[tuple]:
     """Sorted by the exact columns first, so that the last digits of a double cannot change the order."""
 
@@ -77,7 +90,7 @@ def _same(actual: object, expected: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns of the same types, and the same rows as often, in any order."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = _as_table(actual), _as_table(expected)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [pa.types.is_floating(field.type) for field in actual.schema]
     for got, wanted in zip(_sorted_rows(actual, inexact), _sorted_rows(expected, inexact), strict=False):
@@ -85,6 +98,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
-def assert_matches_sql(result: DataFrame, job: str, input_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, input_dir: str) -> None:
     """A job's result equals its plain SQL over the same tables."""
-    assert_same_rows(result.drop(*UNSTATED_COLUMNS.get(job, [])), run_sql(plain_sql.statement(job), input_dir))
+    stated = _as_table(result).drop_columns(UNSTATED_COLUMNS.get(job, []))
+    assert_same_rows(stated, run_sql(plain_sql.statement(job), input_dir))
