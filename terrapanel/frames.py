@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from terrapanel.errors import TooManyRows
-from terrapanel.functions.months import IS_DATED
+from terrapanel.functions.quoting import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,10 +38,10 @@ def with_costly(frame: DataFrame, *expressions: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array(struct({', '.join(expressions)})))")
 
 
-def dated(rows: DataFrame) -> DataFrame:
-    """The rows that have a year and a month. Unlike a plain filter, this does not read the two from text again."""
-    unread = rows.withColumnsRenamed({"year": "_year", "month": "_month"})
-    return with_costly(unread, "_year AS year", "_month AS month").where(IS_DATED).drop("_year", "_month")
+def pinned(frame: DataFrame, column: str) -> DataFrame:
+    """The same frame, with an existing column treated as by :func:`with_costly`."""
+    renamed = frame.withColumnRenamed(column, "_costly")
+    return with_costly(renamed, f"_costly AS {column}").selectExpr(*map(quoted, frame.columns))
 
 
 def numeric_columns(frame: DataFrame, excluding: Sequence[str] = ()) -> list[str]:

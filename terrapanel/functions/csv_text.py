@@ -9,7 +9,9 @@ matching takes linear time and constant stack, however long a file or a field is
 POINTER_SIGNATURE = "version https://git-lfs."
 
 _FIELD = r"""(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)"""
-_LINE = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)(?:({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)|(?s:.++))"
+# The first alternative takes a record without quotes in one step.
+_RECORD = rf"""[^"\r\n]++|{_FIELD}(?:,{_FIELD})*+"""
+_LINE = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)(?:({_RECORD})(?:\r?\n|\z)|(?s:.++))"
 
 
 def is_pointer(content: str) -> str:

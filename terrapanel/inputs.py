@@ -1,6 +1,6 @@
 """The raw tables of an input folder at each step of refinement, as plans that store nothing on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,14 +51,21 @@ def cleaned_tables(spark: SparkSession, input_dir: str) -> list[Cleaned]:
     return list(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).pivoted).values())
 
 
+def stacked(
+    spark: SparkSession, input_dir: str, view: Callable[[Cleaned], DataFrame], tables: Sequence[str] = SOURCE_TABLES
+) -> DataFrame:
+    """The union of one view of each cleaned table."""
+    return union_all(map_tables(spark, input_dir, lambda table, raw: view(_cleaned(table, raw)), tables).values())
+
+
 def panel_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """``source`` and key of every cleaned row."""
-    return union_all(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).keys()).values())
+    return stacked(spark, input_dir, Cleaned.keys)
 
 
 def feature_cells(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
     """Every feature value as a cell, with annual ones not yet carried to their months."""
-    return union_all(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).cells(), tables).values())
+    return stacked(spark, input_dir, Cleaned.cells, tables)
 
 
 def load_rules(spark: SparkSession, input_dir: str) -> list[Rule]:

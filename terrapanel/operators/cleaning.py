@@ -12,7 +12,7 @@ from terrapanel.functions.months import IS_DATED
 from terrapanel.functions.quoting import exprs, literal, quoted
 from terrapanel.functions.text import is_missing
 from terrapanel.operators.indicators import health_means, risk_indicator_means
-from terrapanel.operators.reshape import carry_to_months, feature_names, widen
+from terrapanel.operators.reshape import carry_to_months, feature_names, monthly, widen
 from terrapanel.operators.rollups import roll_up
 from terrapanel.operators.silver import accepted, rejected
 from terrapanel.sources.folders import materialize
@@ -141,6 +141,15 @@ class Cleaned:
         has_cell = f"IF({'year IS NOT NULL' if self.is_annual else IS_DATED}, value, NULL) IS NOT NULL"
         return stacked.where(has_cell).selectExpr(*KEY, "feature", "source", "value")
 
+    def monthly_cells(self) -> DataFrame:
+        """:meth:`cells` carried to the months.
+
+        A small partition of annual rows grows by their columns times twelve, so they are dealt out to all cores first.
+        """
+        if not self.is_annual:
+            return self.cells()
+        return monthly(self.cells().repartition(self.rows.sparkSession.sparkContext.defaultParallelism, *ANNUAL_KEY))
+
 
 def feature_name_by_source(sources: Sequence[Source], column: str) -> str:
     """A cleaned column's name in the feature table by the row's ``source``; null for one that does not report it."""

@@ -21,7 +21,7 @@ def correlation_matrix(cells: DataFrame) -> DataFrame:
     """Pearson's coefficient of each pair of features over the keys that have both: the upper triangle and diagonal.
 
     Cells are never joined into pairs. One shuffle brings each country-year's cells together (at most twelve per
-    feature), every task reduces its share to one row per pair of features, and these rows are merged.
+    feature), tasks reduce thousands of these at a time to one row per pair of features, and those rows are merged.
     """
     country_years = cells.groupBy(*ANNUAL_KEY).agg(*exprs("collect_list(struct(feature, month, value)) AS cells"))
     per_task = country_years.select("cells").mapInArrow(pair_moments.summarize, pair_moments.SCHEMA)
@@ -35,7 +35,7 @@ def correlation_matrix(cells: DataFrame) -> DataFrame:
         "sum(squares_a + pair_count * step_a * step_a)",
         "sum(squares_b + pair_count * step_b * step_b)",
     )
-    both_vary = f"{varies('min(min_a)', 'max(max_a)')} AND {varies('min(min_b)', 'max(max_b)')}"
+    both_vary = f"{varies('min(low_a)', 'max(high_a)')} AND {varies('min(low_b)', 'max(high_b)')}"
     return (
         per_task.selectExpr("*", *steps)
         .groupBy("feature_a", "feature_b")

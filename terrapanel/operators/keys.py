@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import KEY
 from terrapanel.frames import small_frame, union_all
-from terrapanel.functions.aggregates import total
+from terrapanel.functions.aggregates import nulls_last, total
 from terrapanel.functions.quoting import exprs, quoted
 from terrapanel.operators.silver import of_known_sources, to_silver
 
 # 2**14 registers give a sketch of 16 KiB at most, with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+_FINGERPRINT = ("hash_high", "hash_low")
 
 
 @dataclass(frozen=True)
@@ -41,22 +42,26 @@ def repeated_raw_keys(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """The (source, iso3, year, month) that several raw rows share, and how many of those rows are mere copies.
 
     Copies are counted on the stored values, before anything is read into them, and arrival time does not count.
+    Rows are compared by a 128-bit fingerprint of all these values, so that long texts are not shuffled.
     """
 
-    def distinct_rows(table: str, raw: DataFrame) -> DataFrame:
-        content = (quoted(column) for column in raw.columns if column != "retrieved_at_utc")
-        silver = of_known_sources(table, to_silver(table, raw.groupBy(*content).agg(*exprs("count(*) AS copies"))))
+    def fingerprinted(table: str, raw: DataFrame) -> DataFrame:
+        # The hash skips nulls, so it is also told where they are.
+        content = nulls_last(*(quoted(column) for column in raw.columns if column != "retrieved_at_utc"))
+        halves = (f"xxhash64('{half}', {content}) AS {half}" for half in _FINGERPRINT)
+        silver = of_known_sources(table, to_silver(table, raw.selectExpr("*", *halves)))
         month = "month" if "month" in silver.columns else "int(NULL) AS month"
-        return silver.selectExpr("source_dataset AS source", "iso3", "year", month, "copies")
+        return silver.selectExpr("source_dataset AS source", "iso3", "year", month, *_FINGERPRINT)
 
+    key = ("source", "iso3", "year", "month")
     aggregates = exprs(
-        "sum(copies) AS row_count",
-        "sum(copies) - 1 AS duplicate_key_rows",
+        "sum(count) AS row_count",
+        "sum(count) - 1 AS duplicate_key_rows",
         "count(*) AS distinct_rows",
-        "sum(copies) - count(*) AS copied_rows",
+        "sum(count) - count(*) AS copied_rows",
     )
-    rows = union_all(distinct_rows(table, raw) for table, raw in raw_tables.items())
-    return rows.groupBy("source", "iso3", "year", "month").agg(*aggregates).where("row_count > 1")
+    rows = union_all(fingerprinted(table, raw) for table, raw in raw_tables.items())
+    return rows.groupBy(*key, *_FINGERPRINT).count().groupBy(*key).agg(*aggregates).where("row_count > 1")
 
 
 def estimate_key_counts(rows: DataFrame) -> DataFrame:

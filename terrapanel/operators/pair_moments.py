@@ -1,9 +1,7 @@
-"""The per-task step of the correlation matrix: moments of every pair of features over one task's country-months."""
+"""The step of the correlation matrix that runs in tasks: moments of every pair of features over a batch of rows."""
 
 import sys
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,80 +10,70 @@ from pyspark import cloudpickle
 # Tasks get this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Over the keys that have both features: sums of centred products and squares, means, and bounds of the values.
+SCHEMA = """
+    feature_a STRING, feature_b STRING, pair_count BIGINT, products DOUBLE,
+    squares_a DOUBLE, mean_a DOUBLE, low_a DOUBLE, high_a DOUBLE,
+    squares_b DOUBLE, mean_b DOUBLE, low_b DOUBLE, high_b DOUBLE"""
 
-class Moments(NamedTuple):
-    """Count, means, centred sums and extremes of paired values. Centring keeps large values from cancelling."""
+# A variance is trusted if taking out the mean left this share of the squares, and if it is above rounding noise.
+_TRUSTED_SHARE = 1e-4
+_TRUSTED_VARIANCE = 1e-16
+# Keys per matrix product: few enough for its temporaries to stay in the processor's cache.
+_BLOCK_KEYS = 256
 
-    pair_count: int
-    mean_a: float
-    mean_b: float
-    squares_a: float
-    squares_b: float
-    products: float
-    min_a: float
-    max_a: float
-    min_b: float
-    max_b: float
 
-    @classmethod
-    def of(cls, a: np.ndarray, b: np.ndarray) -> "Moments":
-        mean_a, mean_b = a.mean(), b.mean()
-        off_a, off_b = a - mean_a, b - mean_b
-        sums = (off_a * off_a).sum(), (off_b * off_b).sum(), (off_a * off_b).sum()
-        return cls(len(a), mean_a, mean_b, *sums, a.min(), a.max(), b.min(), b.max())
-
-    def merge(self, other: "Moments") -> "Moments":
-        """The moments of both samples together (Chan, Golub and LeVeque, 1979)."""
-        count = self.pair_count + other.pair_count
-        share = other.pair_count / count
-        weight = self.pair_count * share
-        step_a, step_b = other.mean_a - self.mean_a, other.mean_b - self.mean_b
-        return Moments(
-            count,
-            self.mean_a + step_a * share,
-            self.mean_b + step_b * share,
-            self.squares_a + other.squares_a + weight * step_a * step_a,
-            self.squares_b + other.squares_b + weight * step_b * step_b,
-            self.products + other.products + weight * step_a * step_b,
-            min(self.min_a, other.min_a),
-            max(self.max_a, other.max_a),
-            min(self.min_b, other.min_b),
-            max(self.max_b, other.max_b),
-        )
-
-
-SCHEMA = "feature_a STRING, feature_b STRING, pair_count BIGINT, " + ", ".join(
-    f"{field} DOUBLE" for field in Moments._fields[1:]
-)
-
-
-def _as_matrix(country_years: pa.ListArray) -> dict[str, np.ndarray]:
-    """For each feature, its value in each month of each country-year; NaN where it has none."""
+def _as_matrix(country_years: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The feature names in order, and for each its value in every month of every country-year, or NaN."""
     cells = country_years.flatten()
-    features = cells.field("feature").dictionary_encode()
-    feature = features.indices.to_numpy()
+    encoded = cells.field("feature").dictionary_encode()
+    names, rank = np.unique(encoded.dictionary.to_numpy(zero_copy_only=False), return_inverse=True)
+    feature = rank[encoded.indices.to_numpy()]
     row = country_years.value_parent_indices().to_numpy()
     month = cells.field("month").fill_null(0).to_numpy()
     value = cells.field("value").to_numpy()
     annual = month == 0
-    matrix = np.full((len(features.dictionary), len(country_years), 12), np.nan)
+    matrix = np.full((len(names), len(country_years), 12), np.nan)
     matrix[feature[annual], row[annual]] = value[annual, np.newaxis]
     matrix[feature[~annual], row[~annual], month[~annual] - 1] = value[~annual]
-    return {name: values.ravel() for name, values in zip(features.dictionary.to_pylist(), matrix, strict=True)}
+    return names, matrix.reshape(len(names), -1)
+
+
+def _pair_sums(values: np.ndarray) -> np.ndarray:
+    """Counts, sums, squares and products of all pairs at once. Entry ``[a, b]`` is feature a's where b is known."""
+    known = ~np.isnan(values)
+    filled, present = np.where(known, values, 0), known.astype(float)
+    return np.stack([present @ present.T, filled @ present.T, filled**2 @ present.T, filled @ filled.T])
+
+
+def _pair_rows(names: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    known = ~np.isnan(values)
+    centres = values.mean(axis=1, keepdims=True, where=known)
+    blocks = (values[:, start : start + _BLOCK_KEYS] - centres for start in range(0, values.shape[1], _BLOCK_KEYS))
+    counts, sums, uncentred, crossed = sum(map(_pair_sums, blocks))
+    shifts = sums / np.maximum(counts, 1)
+    means, squares, products = centres + shifts, uncentred - sums * shifts, crossed - sums * shifts.T
+
+    # A feature with a trusted variance is not constant, so any bounds will do. The few others are worked out directly.
+    low, high = np.full_like(counts, -np.inf), np.full_like(counts, np.inf)
+    doubtful = (counts > 0) & (squares <= _TRUSTED_SHARE * uncentred + _TRUSTED_VARIANCE * counts)
+    for a, b in np.argwhere(doubtful | doubtful.T):
+        own, other = values[np.ix_([a, b], known[a] & known[b])]
+        means[a, b], low[a, b], high[a, b] = own.mean(), own.min(), own.max()
+        centred = own - own.mean()
+        squares[a, b], products[a, b] = centred @ centred, centred @ (other - other.mean())
+
+    a, b = np.nonzero(np.triu(counts))
+    columns = {"feature_a": names[a], "feature_b": names[b], "pair_count": counts[a, b].astype(np.int64)}
+    columns["products"] = products[a, b]
+    for side, entries in (("a", (a, b)), ("b", (b, a))):
+        for moment, matrix in (("squares", squares), ("mean", means), ("low", low), ("high", high)):
+            columns[f"{moment}_{side}"] = matrix[entries]
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce rows that each hold one country-year's ``cells`` to one row per pair of features, self-pairs included."""
-    totals: dict[tuple[str, str], Moments] = {}
+    """Reduce each batch of country-years' ``cells`` to one row per pair of features, self-pairs included."""
     for batch in batches:
-        values = _as_matrix(batch.column("cells"))
-        known = {name: ~np.isnan(column) for name, column in values.items()}
-        for a, b in combinations_with_replacement(sorted(values), 2):
-            both = known[a] & known[b]
-            if both.any():
-                moments = Moments.of(values[a][both], values[b][both])
-                totals[a, b] = totals[a, b].merge(moments) if (a, b) in totals else moments
-    if totals:
-        yield pa.RecordBatch.from_pylist(
-            [{"feature_a": a, "feature_b": b, **moments._asdict()} for (a, b), moments in totals.items()]
-        )
+        if batch.num_rows:
+            yield _pair_rows(*_as_matrix(batch.column("cells")))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
-from terrapanel.frames import dated
+from terrapanel.frames import pinned
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.months import IS_DATED, MONTH_INDEX
 from terrapanel.functions.quoting import exprs
@@ -20,7 +20,8 @@ _STATEMENT = "struct(retrieved_at_utc, events, fatalities)"
 
 def statements(silver: DataFrame) -> DataFrame:
     """The Silver rows that have a whole key, in the columns that :func:`latest_statements` takes and gives."""
-    return dated(accepted(silver)).selectExpr(
+    dated = pinned(accepted(silver), "month").where(IS_DATED)
+    return dated.selectExpr(
         "source_dataset AS workbook",
         *AREA_KEY[1:],
         "events",
@@ -32,7 +33,7 @@ def statements(silver: DataFrame) -> DataFrame:
 
 def without_key(silver: DataFrame) -> DataFrame:
     """The Silver rows that :func:`statements` leaves out."""
-    return silver.where(f"{LACKS_CODE} OR NOT {IS_DATED}")
+    return pinned(silver, "month").where(f"{LACKS_CODE} OR NOT {IS_DATED}")
 
 
 def _by_area(rows: DataFrame) -> GroupedData:

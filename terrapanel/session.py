@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Outputs have few partitions, by source or year. Keeping a file open for each spares sorting every row.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # A run compiles several hundred classes, and its stages share many of them; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Wide plans are costly to describe in full at every adaptive step, and to trace back to Python call by call.

@@ -1,5 +1,6 @@
 """Reading an input table as a stream, and running streaming queries until they have caught up."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -33,11 +34,11 @@ def _replay(input_dir: str, table: str, inbox: Folder) -> Folder:
     original = locate_table(inbox.spark, input_dir, table)
     facts = inbox.published()
     if facts is None:
-        files = MIN_BATCHES * tasks_for(original)
         with inbox.publishing() as facts:
             facts["original"] = original.fingerprint()
             rows = read_table(inbox.spark, input_dir, table)
-            (inbox / table).write_table(rows.repartition(files))
+            rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * tasks_for(original)))
+            (inbox / table).write_table(rows, maxRecordsPerFile=rows_per_file)
     elif facts["original"] != original.fingerprint():
         raise ChangedInput(f"{original.path} changed after it was streamed; add new rows as files in a folder instead")
     return inbox / table

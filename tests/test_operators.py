@@ -126,6 +126,8 @@ def test_correlations_merge_exactly_across_batches_and_tasks(spark, with_setting
     draw = np.random.default_rng(0)
     base = draw.normal(size=400)
     series = {"far": 1e7 + base, "noisy": base + draw.normal(size=400), "sparse": np.where(base > 0, base**2, np.nan)}
+    # Where "sparse" is known, this one varies a million times less than it does overall.
+    series["stepped"] = np.where(base > 0, 1e6 + base, -1e6)
     rows = [(f"C{row}", 2020, 1, name, x) for name in series for row, x in enumerate(series[name]) if not np.isnan(x)]
     found = {(a, b): (count, r) for a, b, count, r in pairwise_correlations(cells(spark, rows)).collect()}
     for a, b in combinations(series, 2):
