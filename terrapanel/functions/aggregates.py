@@ -46,5 +46,5 @@ def varies(lowest: str, highest: str) -> str:
 
 
 def pearson(products: str, squares_a: str, squares_b: str) -> str:
-    """Pearson's coefficient from the sums of centred products and squares."""
-    return f"round(try_divide({products}, sqrt({squares_a}) * sqrt({squares_b})), {DECIMALS})"
+    """Pearson's coefficient from the sums of centred products and squares; null where it is not defined."""
+    return f"round(nanvl(try_divide({products}, sqrt({squares_a}) * sqrt({squares_b})), NULL), {DECIMALS})"

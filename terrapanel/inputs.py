@@ -1,24 +1,27 @@
-"""The raw tables of an input folder at each step of refinement, as plans that store nothing on the way."""
+"""The sources of an input folder at each step of refinement, as plans that store nothing on the way.
+
+Where cleaned tables are asked for, the input folder may also be the output folder of a cleaning run. Its stored
+tables are then used, which spares repeated analyses of large sources the scan of the raw rows.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCE_TABLES, Rule
+from terrapanel.cleaned_store import holds_cleaned, stored_cleaned
 from terrapanel.frames import collect_small, union_all
 from terrapanel.operators.cleaning import Cleaned, clean
 from terrapanel.operators.silver import of_known_sources, to_silver
-from terrapanel.sources.tables import locate_table, map_tables, read_table
-
-MAX_RULES = 10_000
-
+from terrapanel.session import run_each
+from terrapanel.sources.folders import Folder, fingerprint
+from terrapanel.sources.tables import locate_table, read_table
 
-def _known_silver(table: str, raw: DataFrame) -> DataFrame:
-    return of_known_sources(table, to_silver(table, raw))
+T = TypeVar("T")
 
-
-def _cleaned(table: str, raw: DataFrame) -> Cleaned:
-    return clean(table, _known_silver(table, raw))
+MAX_RULES = 10_000
 
 
 def silver_table(spark: SparkSession, input_dir: str, table: str, spread: bool = False) -> DataFrame:
@@ -26,46 +29,54 @@ def silver_table(spark: SparkSession, input_dir: str, table: str, spread: bool =
     return to_silver(table, read_table(spark, input_dir, table, spread))
 
 
+def known_silver(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """The rows of :func:`silver_table` whose source is in the catalog."""
+    return of_known_sources(table, silver_table(spark, input_dir, table))
+
+
 def silver_tables(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    """The Silver rows of the catalog's sources, by raw table."""
-    return map_tables(spark, input_dir, _known_silver, tables)
+    """:func:`known_silver` by raw table."""
+    return run_each(spark, partial(known_silver, spark, input_dir), tables)
 
 
 def silver_columns(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     """``source`` and some common columns of the Silver rows of all sources; null where a table lacks one."""
+    return union_all(
+        silver.selectExpr("source_dataset AS source", *(name for name in columns if name in silver.columns))
+        for silver in silver_tables(spark, input_dir).values()
+    )
 
-    def project(table: str, raw: DataFrame) -> DataFrame:
-        silver = _known_silver(table, raw)
-        return silver.selectExpr("source_dataset AS source", *(name for name in columns if name in silver.columns))
 
-    return union_all(map_tables(spark, input_dir, project).values())
+def cleaned_table(spark: SparkSession, input_dir: str, table: str) -> Cleaned:
+    """The sources of one raw table, cleaned from its rows."""
+    return clean(table, known_silver(spark, input_dir, table))
 
 
-def cleaned_table(spark: SparkSession, input_dir: str, table: str) -> Cleaned:
-    """The cleaned sources of one raw table."""
-    return _cleaned(table, read_table(spark, input_dir, table))
+def _views(spark: SparkSession, input_dir: str, view: Callable[[Cleaned], T], tables: Sequence[str]) -> list[T]:
+    folder = Folder(spark, str(input_dir))
+    if holds_cleaned(folder):
+        return [view(part) for part in stored_cleaned(folder, tables)]
+    return list(run_each(spark, lambda table: view(cleaned_table(spark, input_dir, table)), tables).values())
 
 
 def cleaned_tables(spark: SparkSession, input_dir: str) -> list[Cleaned]:
     """All cleaned sources, with a column per feature."""
-    return list(map_tables(spark, input_dir, lambda table, raw: _cleaned(table, raw).pivoted).values())
-
-
-def stacked(
-    spark: SparkSession, input_dir: str, view: Callable[[Cleaned], DataFrame], tables: Sequence[str] = SOURCE_TABLES
-) -> DataFrame:
-    """The union of one view of each cleaned table."""
-    return union_all(map_tables(spark, input_dir, lambda table, raw: view(_cleaned(table, raw)), tables).values())
+    return _views(spark, input_dir, lambda part: part.pivoted, SOURCE_TABLES)
 
 
 def panel_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """``source`` and key of every cleaned row."""
-    return stacked(spark, input_dir, Cleaned.keys)
+    return union_all(_views(spark, input_dir, Cleaned.keys, SOURCE_TABLES))
 
 
 def feature_cells(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
     """Every feature value as a cell, with annual ones not yet carried to their months."""
-    return stacked(spark, input_dir, Cleaned.cells, tables)
+    return union_all(_views(spark, input_dir, Cleaned.cells, tables))
+
+
+def monthly_cells(spark: SparkSession, input_dir: str) -> DataFrame:
+    """:func:`feature_cells` with the annual ones carried to their months."""
+    return union_all(_views(spark, input_dir, Cleaned.monthly_cells, SOURCE_TABLES))
 
 
 def load_rules(spark: SparkSession, input_dir: str) -> list[Rule]:
@@ -76,4 +87,4 @@ def load_rules(spark: SparkSession, input_dir: str) -> list[Rule]:
 
 def input_fingerprints(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> dict[str, str]:
     """What tells whether stored outputs still stem from these inputs. Raises if one of the tables is missing."""
-    return {table: locate_table(spark, input_dir, table).fingerprint() for table in tables}
+    return {table: fingerprint(locate_table(spark, input_dir, table)) for table in tables}

@@ -12,7 +12,7 @@ from terrapanel.functions.months import IS_DATED
 from terrapanel.functions.quoting import exprs, literal, quoted
 from terrapanel.functions.text import is_missing
 from terrapanel.operators.indicators import health_means, risk_indicator_means
-from terrapanel.operators.reshape import carry_to_months, feature_names, monthly, widen
+from terrapanel.operators.reshape import CARRIED_FLAG, carry_to_months, feature_names, monthly, widen
 from terrapanel.operators.rollups import roll_up
 from terrapanel.operators.silver import accepted, rejected
 from terrapanel.sources.folders import materialize
@@ -125,6 +125,8 @@ class Cleaned:
         A repeated key gets its mean. An annual value is one cell with a null ``month``, which keeps it at a twelfth
         of its size through shuffles; ``reshape.monthly`` carries it to the months.
         """
+        if CARRIED_FLAG in self.rows.columns:
+            return replace(self, rows=self.rows.where("month = 1").drop("month", CARRIED_FLAG)).cells()
         rows = self.rows.selectExpr("*", "int(NULL) AS month") if self.is_annual else self.rows
         if self.is_long:
             (source,) = self.sources
@@ -146,7 +148,7 @@ class Cleaned:
 
         A small partition of annual rows grows by their columns times twelve, so they are dealt out to all cores first.
         """
-        if not self.is_annual:
+        if not self.is_annual and CARRIED_FLAG not in self.rows.columns:
             return self.cells()
         return monthly(self.cells().repartition(self.rows.sparkSession.sparkContext.defaultParallelism, *ANNUAL_KEY))
 

@@ -6,12 +6,13 @@ are, so one plan converts all layouts at once instead of running a job per file.
 
 from pyspark.sql import DataFrame
 
-from terrapanel.frames import with_costly
+from terrapanel.frames import collect_small, with_costly
 from terrapanel.functions.months import MONTH_NAME, MONTH_START
-from terrapanel.functions.quoting import exprs, literals
+from terrapanel.functions.quoting import exprs, literal, literals, quoted
 from terrapanel.functions.reading import read_date, read_month, read_year
 from terrapanel.functions.text import is_blank, present, slug
 from terrapanel.operators.landed import DATASET, explode_records, open_files
+from terrapanel.operators.reshape import MAX_WIDE_COLUMNS
 from terrapanel.operators.silver import FIELD_COLUMNS, LEADING_COLUMNS, PROVENANCE_COLUMNS, hrp_status
 from terrapanel.sources.folders import materialize
 
@@ -154,6 +155,17 @@ def column_layout(sound: DataFrame) -> DataFrame:
     )
 
 
+def dataset_table(silver: DataFrame, dataset: str) -> DataFrame:
+    """One dataset of :func:`silver_rows` as an ordinary table, with each of its own fields in a column."""
+    rows = silver.where(f"source_dataset = {literal(dataset)}")
+    places = rows.selectExpr("posexplode(map_keys(fields)) AS (place, name)").groupBy("name").min("place")
+    headers = sorted(collect_small(places, MAX_WIDE_COLUMNS, "headers"), key=lambda row: (row[1], row.name))
+    own = [name for name, _ in headers if name not in rows.columns]
+    own.sort(key=lambda name: LEADING_COLUMNS.index(name) if name in LEADING_COLUMNS else len(LEADING_COLUMNS))
+    fields = (f"try_element_at(fields, {literal(name)}) AS {quoted(name)}" for name in own)
+    return rows.selectExpr("* EXCEPT (fields)", *fields)
+
+
 def dataset_summary(silver: DataFrame) -> DataFrame:
     """Rows, countries and span of each dataset among :func:`silver_rows`."""
     aggregates = exprs(

@@ -9,10 +9,10 @@ from terrapanel.catalog import SOURCES
 from terrapanel.frames import numeric_columns, small_frame, union_all
 from terrapanel.functions.aggregates import most_frequent, nulls_last, percent
 from terrapanel.functions.months import MONTH_NAME
+from terrapanel.functions.names import require_distinct
 from terrapanel.functions.quoting import exprs, literal, quoted
 from terrapanel.functions.reading import month_rule, read_date, read_month, read_number, read_year
 from terrapanel.functions.text import is_missing, present, slug
-from terrapanel.operators.assembly import feature_columns
 from terrapanel.operators.cleaning import INDEX_PREFIX, Cleaned, index_scores
 
 # The text columns that cleaning reads tolerantly, and as what.
@@ -129,13 +129,13 @@ def missingness(cleaned: Sequence[Cleaned]) -> DataFrame:
 
 def column_catalog(cleaned: Sequence[Cleaned]) -> DataFrame:
     """Each column of the feature table with its source, its original name and how many cleaned rows fill it."""
-    feature_columns(cleaned)
-    lineage = (
+    lineage = [
         {"assembled_column": feature, "source": source.name, "column_name": column}
         for part in cleaned
         for source in part.sources
         for column, feature in part.feature_columns(source).items()
-    )
+    ]
+    require_distinct((f"{entry['source']}.{entry['column_name']}", entry["assembled_column"]) for entry in lineage)
     filled = _filled_rows(cleaned)
     columns = small_frame(filled.sparkSession, lineage, "assembled_column STRING, source STRING, column_name STRING")
     # The broadcast side has one row per column, whatever the number of rows.

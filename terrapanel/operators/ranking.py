@@ -32,13 +32,11 @@ def with_running_totals(
 
 
 def _window_totals(rows: DataFrame, partition: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY value RANGE BETWEEN"
-    totals = (
-        f"sum({weight}) OVER ({window} {start} AND CURRENT ROW) AS {name}_{suffix}"
-        for name, weight in weights.items()
-        for suffix, start in (("through", "UNBOUNDED PRECEDING"), ("tied", "CURRENT ROW"))
-    )
-    return rows.selectExpr("*", *totals)
+    """The second window needs no shuffle of its own after the first."""
+    within = f"PARTITION BY {', '.join(partition)}"
+    through = (f"sum({weight}) OVER ({within} ORDER BY value) AS {name}_through" for name, weight in weights.items())
+    tied = (f"sum({weight}) OVER ({within}, value) AS {name}_tied" for name, weight in weights.items())
+    return rows.selectExpr("*", *through).selectExpr("*", *tied)
 
 
 def _banded_totals(rows: DataFrame, group: Sequence[str], weights: Mapping[str, str], bands: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCES
 from terrapanel.errors import GateFailed
-from terrapanel.inputs import cleaned_tables, silver_tables, stacked
+from terrapanel.inputs import cleaned_tables, monthly_cells, silver_tables
 from terrapanel.operators import assembly
 from terrapanel.operators.cleaning import Cleaned, all_cells, clean
 from terrapanel.operators.countries import keyed_by_code, with_canonical_names
@@ -49,9 +49,9 @@ def store_wide(out: Folder, cleaned: Sequence[Cleaned]) -> tuple[DataFrame, list
     return run_all(out.spark, {"table": table_and_report, "catalog": catalog})["table"], repeating
 
 
-def store_long(out: Folder, monthly_cells: DataFrame) -> DataFrame:
-    """Write the cells, with a folder for each source."""
-    return (out / LONG_TABLE).write_table(monthly_cells, ["source"])
+def store_long(out: Folder, cells: DataFrame) -> DataFrame:
+    """Write monthly cells, with a folder for each source."""
+    return (out / LONG_TABLE).write_table(cells, ["source"])
 
 
 def assemble_feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def feature_table_preview(spark: SparkSession, input_dir: str, keys: int = PREVI
 
 def feature_table_long(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all numeric features with one value per row, the form that exploration and feature engineering use."""
-    cells = stacked(spark, input_dir, Cleaned.monthly_cells)
+    cells = monthly_cells(spark, input_dir)
     return store_long(output_folder(spark, output_dir), cells)
 
 

@@ -10,14 +10,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.cleaned_store import (
+    CLEAN_FOLDER,
+    REJECTS_TABLE,
+    VALIDATION_REPORT,
+    require_cleaned,
+    store_cleaned,
+    stored_cleaned,
+)
 from terrapanel.errors import GateFailed
 from terrapanel.frames import small_frame, union_all
 from terrapanel.inputs import input_fingerprints, load_rules
 from terrapanel.operators import correlation, coverage, profiling
-from terrapanel.operators.cleaning import all_cells, all_keys
-from terrapanel.plans import assemble, clean, engineer, explore, inventory, standardize
+from terrapanel.operators.cleaning import all_keys
+from terrapanel.operators.silver import of_known_sources
+from terrapanel.plans import assemble, engineer, explore, inventory, standardize
 from terrapanel.session import run_all
-from terrapanel.sources.folders import Folder, output_folder
+from terrapanel.sources.folders import Folder, fingerprint, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +41,8 @@ class StageResult:
 
 @dataclass(frozen=True)
 class Stage:
+    """A function of the output and input folders, and the paths in the output folder that it writes."""
+
     name: str
     run: Callable[[Folder, str], StageResult]
     writes: tuple[str, ...]
@@ -49,18 +60,21 @@ def _inventory(out: Folder, input_dir: str) -> StageResult:
 
 
 def _clean(out: Folder, input_dir: str) -> StageResult:
-    rules, inputs = load_rules(out.spark, input_dir), input_fingerprints(out.spark, input_dir, SOURCE_TABLES)
-    run = clean.store_cleaned(out, lambda table: (out / "silver" / table).read_table(), rules, inputs)
+    def stored_silver(table: str) -> DataFrame:
+        return of_known_sources(table, (out / standardize.SILVER_FOLDER / table).read_table())
+
+    inputs = input_fingerprints(out.spark, input_dir, SOURCE_TABLES)
+    run = store_cleaned(out, stored_silver, load_rules(out.spark, input_dir), inputs)
     # Repeated keys are a finding, but a source that could not be cleaned leaves the stage to be done again.
-    clean.require_cleaned(out)
+    require_cleaned(out)
     return StageResult({"clean_all_sources": run.report, "cleaning_reject_rows": run.rejects}, run.failing_sources)
 
 
 def _assemble(out: Folder, _: str) -> StageResult:
-    cleaned = clean.stored_cleaned(out)
+    cleaned = stored_cleaned(out)
     tasks = {
         "wide": lambda: assemble.store_wide(out, cleaned),
-        "long": lambda: assemble.store_long(out, all_cells(cleaned)),
+        "long": lambda: assemble.store_long(out, union_all(part.monthly_cells() for part in cleaned)),
     }
     stored = run_all(out.spark, tasks)
     wide, repeating = stored["wide"]
@@ -68,7 +82,7 @@ def _assemble(out: Folder, _: str) -> StageResult:
 
 
 def _explore(out: Folder, _: str) -> StageResult:
-    cleaned, cells = clean.stored_cleaned(out), (out / assemble.LONG_TABLE).read_table()
+    cleaned, cells = stored_cleaned(out), (out / assemble.LONG_TABLE).read_table()
     tasks = {
         "missingness_report": lambda: (out / explore.MISSINGNESS_REPORT).write_csv(profiling.missingness(cleaned)),
         "source_coverage_summary": lambda: (out / explore.COVERAGE_REPORT).write_csv(coverage.source_summary(cleaned)),
@@ -92,9 +106,9 @@ def _export(out: Folder, _: str) -> StageResult:
 
 
 STAGES = (
-    Stage("standardize", _standardize, ("silver",)),
+    Stage("standardize", _standardize, (standardize.SILVER_FOLDER,)),
     Stage("inventory", _inventory, (inventory.PROFILE_REPORT,)),
-    Stage("clean", _clean, ("clean", "rejects", clean.VALIDATION_REPORT)),
+    Stage("clean", _clean, (CLEAN_FOLDER, REJECTS_TABLE, VALIDATION_REPORT)),
     Stage(
         "assemble",
         _assemble,
@@ -115,8 +129,8 @@ STAGES = (
 )
 
 
-def _stored_state(out: Folder, stage: Stage) -> dict[str, str | None]:
-    return {path: (out / path).fingerprint() if (out / path).exists() else None for path in stage.writes}
+def _stored_state(out: Folder, stage: Stage) -> str:
+    return fingerprint(*(out / path for path in stage.writes))
 
 
 def _ensure_stage(out: Folder, input_dir: str, stage: Stage, basis: object) -> dict:

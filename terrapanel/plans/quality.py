@@ -11,7 +11,7 @@ from terrapanel.operators.rules import check_rules
 from terrapanel.operators.silver import to_silver
 from terrapanel.session import run_all
 from terrapanel.sources.folders import output_folder
-from terrapanel.sources.tables import map_tables, read_table
+from terrapanel.sources.tables import read_table, read_tables
 
 
 def declared_rule_checks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,11 +41,11 @@ def recover_rejected_codes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def resolve_country_identities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group all codes and names that stand for one territory, following shared spellings and former codes."""
-
-    def mentions(table: str, raw: DataFrame) -> DataFrame:
-        return to_silver(table, raw).selectExpr(f"'{table}' AS source", "iso3", "country")
-
-    return countries.territories(union_all(map_tables(spark, input_dir, mentions).values()))
+    mentions = union_all(
+        to_silver(table, raw).selectExpr(f"'{table}' AS source", "iso3", "country")
+        for table, raw in read_tables(spark, input_dir).items()
+    )
+    return countries.territories(mentions)
 
 
 def cumulative_decreases(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ from terrapanel.session import attempt_all
 from terrapanel.sources.folders import Folder, output_folder
 from terrapanel.sources.tables import read_table
 
+SILVER_FOLDER = "silver"
 FLAT_TABLES = tuple(table for table in SOURCE_TABLES if len(sources_of(table)) == 1)
 
 
 def store_silver(out: Folder, input_dir: str, table: str) -> DataFrame:
     """Write one raw table to ``silver/<table>``, with a folder for each source if it holds several."""
-    folder = out / "silver" / table
+    folder = out / SILVER_FOLDER / table
     if table in FLAT_TABLES:
         return folder.write_table(silver_table(out.spark, input_dir, table))
     return folder.write_table(silver_table(out.spark, input_dir, table, spread=True), ["source_dataset"])
@@ -42,7 +43,7 @@ def standardize_flat_sources(spark: SparkSession, input_dir: str, output_dir: st
     stored, errors = attempt_all(spark, {table: partial(store_silver, out, input_dir, table) for table in FLAT_TABLES})
     if not stored:
         raise next(iter(errors.values()))
-    (out / "silver").write_note("_failures.json", {table: str(error) for table, error in errors.items()})
+    (out / SILVER_FOLDER).write_note("_failures.json", {table: str(error) for table, error in errors.items()})
     for table, error in errors.items():
         warnings.warn(SkippedInput(f"{table} could not be standardized: {error}"), stacklevel=2)
     types = {"year": "INT", "month": "INT", "country_month": "DATE"}

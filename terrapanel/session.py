@@ -1,7 +1,8 @@
 """Starting a Spark session, and submitting independent jobs to it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,3 +50,8 @@ def run_all(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[s
     if errors:
         raise next(iter(errors.values()))
     return results
+
+
+def run_each(spark: SparkSession, task: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """:func:`run_all` for one function of several names."""
+    return run_all(spark, {name: partial(task, name) for name in names})

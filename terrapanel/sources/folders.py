@@ -57,6 +57,10 @@ class Folder:
     def is_directory(self) -> bool:
         return self._file_system.getFileStatus(self._location).isDirectory()
 
+    def modified_at(self) -> int:
+        """Milliseconds since the epoch."""
+        return self._file_system.getFileStatus(self._location).getModificationTime()
+
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark reports the files below it."""
         return self._file_system.makeQualified(self._location).toString()
@@ -74,12 +78,6 @@ class Folder:
         """The number of files at or below this path."""
         return self._file_system.getContentSummary(self._location).getFileCount()
 
-    def fingerprint(self) -> str:
-        """Text that changes when files at this path are added, dropped or rewritten. No data is read for it."""
-        summary = self._file_system.getContentSummary(self._location)
-        modified = self._file_system.getFileStatus(self._location).getModificationTime()
-        return f"{self.uri()}: {summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
-
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
         """Store the rows here as Parquet, in place of an earlier run's, and return them as stored."""
         rows.write.options(**options).parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
@@ -144,6 +142,10 @@ class Folder:
         yield facts
         self.write_note(STATUS_NOTE, {"finished": True, **facts})
 
+    def was_published_to(self) -> bool:
+        """Whether a :meth:`publishing` block has ever begun here."""
+        return (self / STATUS_NOTE).exists()
+
     def published(self) -> dict | None:
         """The facts of the last :meth:`publishing` block if it ran to its end, else None."""
         status = self.read_note(STATUS_NOTE)
@@ -210,10 +212,26 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored
 
 
+def _data_files(paths: Sequence[Folder]) -> DataFrame:
+    return paths[0].spark.read.load([folder.path for folder in paths], "binaryFile", recursiveFileLookup=True)
+
+
+def fingerprint(*paths: Folder) -> str:
+    """Text that changes when data files at or below the paths are added, dropped or rewritten. No data is read.
+
+    It rests on the files alone, because object stores keep no modification time for folders.
+    """
+    if not all(folder.exists() for folder in paths):
+        return "absent"
+    if not any(folder.is_directory() for folder in paths):
+        return "; ".join(f"{file.uri()}, {file.byte_count()} bytes, modified {file.modified_at()}" for file in paths)
+    listing = "format_string('%d files, digest %x', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+    return _data_files(paths).selectExpr(listing).first()[0]
+
+
 def checksums(folder: Folder, *tables: str) -> DataFrame:
     """Relative path, size and SHA-256 of the data files of tables in a folder. Executors hash one file at a time."""
-    files = folder.spark.read.load([(folder / table).path for table in tables], "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(
+    return _data_files([folder / table for table in tables]).selectExpr(
         f"substr(path, {len(folder.uri()) + 2}) AS path",
         "substring_index(path, '/', -1) AS filename",
         "length AS byte_count",

@@ -1,8 +1,7 @@
 """The input tables: their declared columns, and how they are found in an input folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,10 @@ from pyspark.sql.types import StructType
 
 from terrapanel.catalog import SOURCE_TABLES
 from terrapanel.errors import MissingInput
-from terrapanel.session import run_all
+from terrapanel.session import run_each
 from terrapanel.sources.csv_folder import read_csv_folder
 from terrapanel.sources.folders import Folder
 
-T = TypeVar("T")
-
 MIN_BYTES_PER_TASK = 400_000
 
 SCHEMAS = {
@@ -57,13 +54,18 @@ def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
-def locate_table(spark: SparkSession, input_dir: str, table: str) -> Folder:
+def find_table(spark: SparkSession, input_dir: str, table: str) -> Folder | None:
     """The file or folder ``<table>.parquet``, or else ``<table>.csv``, in the input folder."""
-    for extension in ("parquet", "csv"):
-        location = Folder(spark, str(input_dir)) / f"{table}.{extension}"
-        if location.exists():
-            return location
-    raise MissingInput(f"{input_dir} holds neither {table}.parquet nor {table}.csv")
+    candidates = (Folder(spark, str(input_dir)) / f"{table}.{extension}" for extension in ("parquet", "csv"))
+    return next(filter(Folder.exists, candidates), None)
+
+
+def locate_table(spark: SparkSession, input_dir: str, table: str) -> Folder:
+    """Like :func:`find_table`, for a table that has to be there."""
+    location = find_table(spark, input_dir, table)
+    if location is None:
+        raise MissingInput(f"{input_dir} holds neither {table}.parquet nor {table}.csv")
+    return location
 
 
 def tasks_for(location: Folder) -> int:
@@ -86,20 +88,6 @@ def read_table(spark: SparkSession, input_dir: str, table: str, spread: bool = F
     return rows
 
 
-def map_tables(
-    spark: SparkSession,
-    input_dir: str,
-    transform: Callable[[str, DataFrame], T],
-    tables: Sequence[str] = SOURCE_TABLES,
-) -> dict[str, T]:
-    """``transform(name, rows)`` of each table. The tables are listed and opened side by side."""
-
-    def load(table: str) -> T:
-        return transform(table, read_table(spark, input_dir, table))
-
-    return run_all(spark, {table: partial(load, table) for table in tables})
-
-
 def read_tables(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    """Several input tables by name."""
-    return map_tables(spark, input_dir, lambda _, rows: rows, tables)
+    """Several input tables by name, listed and opened side by side."""
+    return run_each(spark, partial(read_table, spark, input_dir), tables)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from terrapanel.errors import ChangedInput
-from terrapanel.sources.folders import Folder
+from terrapanel.sources.folders import Folder, fingerprint
 from terrapanel.sources.tables import declared_schema, locate_table, read_table, tasks_for
 
 MIN_BATCHES = 3
@@ -35,11 +35,11 @@ def _replay(input_dir: str, table: str, inbox: Folder) -> Folder:
     facts = inbox.published()
     if facts is None:
         with inbox.publishing() as facts:
-            facts["original"] = original.fingerprint()
+            facts["original"] = fingerprint(original)
             rows = read_table(inbox.spark, input_dir, table)
             rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * tasks_for(original)))
             (inbox / table).write_table(rows, maxRecordsPerFile=rows_per_file)
-    elif facts["original"] != original.fingerprint():
+    elif facts["original"] != fingerprint(original):
         raise ChangedInput(f"{original.path} changed after it was streamed; add new rows as files in a folder instead")
     return inbox / table
 

@@ -11,7 +11,9 @@ import pytest
 
 from terrapanel import cli
 from terrapanel.catalog import KEY, SOURCES
+from terrapanel.cleaned_store import VALIDATION_REPORT, stored_cleaned
 from terrapanel.errors import GateFailed, IncompleteOutput, MissingInput, NoInputFiles, SkippedInput
+from terrapanel.operators.conversion import dataset_table
 from terrapanel.plans import acquire, assemble, clean, convert, engineer, inventory, lifecycle, standardize
 from terrapanel.sources.folders import Folder, output_folder
 from terrapanel.sources.tables import read_table
@@ -63,8 +65,10 @@ def test_conversion_keeps_raw_copies_and_all_fields(spark, tmp_path, out_dir):
         "book.xlsx": "HRP_2: the content is not readable as CSV",
     }
     assert [row.content for row in spark.read.parquet(str(folder / "raw")).collect()] == [contents[0][2]]
-    (silver,) = convert.published_silver(Folder(spark, str(folder))).collect()
-    assert (silver.iso3, silver.fields) == ("AAA", {"iso": "AAA", "d_c_s": "3", "note": None})
+    (silver,) = dataset_table(convert.published_silver(Folder(spark, str(folder))), "good").collect()
+    assert silver.iso3 == "AAA"
+    assert list(silver.asDict().items())[-3:] == [("iso", "AAA"), ("d_c_s", "3"), ("note", None)]
+    assert spark.read.parquet(str(folder / "silver")).count() == 1
     assert {row.converted_at_utc for row in report(spark, out_dir, "converted/manifest")} == {stamp.isoformat()}
     assert_checksums_cover(folder, "raw", "silver", "manifest")
 
@@ -124,19 +128,19 @@ def test_cleaning_reports_every_status_and_goes_on(spark, input_dir, out_dir):
         "index_codebook": "metadata_skipped",
     }
     assert all((row.output_bytes or 0) > 0 if row.status == "ok" else row.input_rows is None for row in rows.values())
-    errors = {row.source_name: row.error for row in report(spark, out_dir, clean.VALIDATION_REPORT)}
+    errors = {row.source_name: row.error for row in report(spark, out_dir, VALIDATION_REPORT)}
     assert "severity_value" in errors["disaster_alerts"]
     rejects = dict(spark.read.parquet(f"{out_dir}/rejects").groupBy("source").count().collect())
     assert all(rejects[name] == row.rejected_rows for name, row in rows.items() if row.status == "ok")
     with pytest.raises(IncompleteOutput, match="risk_index"):
-        clean.stored_cleaned(Folder(spark, out_dir))
+        stored_cleaned(Folder(spark, out_dir))
 
 
 def test_there_is_nothing_to_assemble_without_rules(spark, tmp_path, out_dir):
     assert clean.clean_all_sources(spark, write_table(tmp_path, "cleaning_rules", []), out_dir).isEmpty()
     assert spark.read.parquet(f"{out_dir}/rejects").isEmpty()
     with pytest.raises(MissingInput, match="rule table"):
-        clean.stored_cleaned(Folder(spark, out_dir))
+        stored_cleaned(Folder(spark, out_dir))
 
 
 def test_assembly_reuses_cleaned_tables_until_an_input_changes(spark, input_dir, out_dir):
@@ -157,6 +161,15 @@ def test_assembly_reuses_cleaned_tables_until_an_input_changes(spark, input_dir,
     assert_matches_sql(assemble.assemble_feature_table(spark, input_dir, out_dir), "assemble_feature_table", input_dir)
 
 
+def test_analyses_can_start_from_stored_cleaned_tables(spark, awkward_dir, out_dir):
+    clean.clean_all_sources(spark, awkward_dir, out_dir)
+    whole_run = data_files(out_dir)
+    clean.clean_epidemic_daily(spark, awkward_dir, out_dir)
+    assert set(whole_run) < set(data_files(out_dir))
+    for name in ("missingness_report", "coverage_gaps", "feature_table_long", "numeric_correlations"):
+        assert_matches_sql(cli.jobs()[name](spark, out_dir), name, awkward_dir)
+
+
 def test_a_new_export_leaves_nothing_of_the_old_one(spark, input_dir, out_dir):
     export = Path(out_dir, "export")
     engineer.export_feature_files(spark, input_dir, out_dir)
