@@ -8,10 +8,12 @@ matching takes linear time and constant stack, however long a file or a field is
 # What a Git LFS stub starts with. Such a file stands in for data that was never fetched.
 POINTER_SIGNATURE = "version https://git-lfs."
 
-_FIELD = r"""(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)"""
-# The first alternative takes a record without quotes in one step.
-_RECORD = rf"""[^"\r\n]++|{_FIELD}(?:,{_FIELD})*+"""
-_LINE = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)(?:({_RECORD})(?:\r?\n|\z)|(?s:.++))"
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN_FIELD = r'(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
+# The next line if it has at most %d commas between its fields. Otherwise the rest of the text, with nothing captured.
+_LINE = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)(?:({_FIELD}(?:,{_FIELD}){{0,%d}}+)(?:\r?\n|\z)|(?s:.++))"
+_ANY_WIDTH = 2**31 - 1
 
 
 def is_pointer(content: str) -> str:
@@ -19,12 +21,18 @@ def is_pointer(content: str) -> str:
     return f"startswith({content}, '{POINTER_SIGNATURE}')"
 
 
-def split_lines(content: str) -> str:
+def first_line(content: str) -> str:
+    """The header's text; empty if there is none or its quoting is broken."""
+    return f"regexp_extract({content}, r'{_LINE % _ANY_WIDTH}', 1)"
+
+
+def split_lines(content: str, width: str) -> str:
     """The header and the records as an array of texts, without byte-order mark and empty lines.
 
-    Line breaks inside quotes stay in their record. Broken quoting ends the array with an empty text.
+    Line breaks inside quotes stay in their record. Broken quoting, or a record of more than ``width`` fields, ends
+    the array with an empty text.
     """
-    return f"regexp_extract_all({content}, r'{_LINE}', 1)"
+    return f"regexp_extract_all({content}, format_string(r'{_LINE}', greatest({width} - 1, 0)), 1)"
 
 
 def _raw_fields(line: str) -> str:
@@ -32,12 +40,11 @@ def _raw_fields(line: str) -> str:
 
 
 def count_fields(line: str) -> str:
-    """The number of fields in one element of :func:`split_lines`."""
-    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"""IF(contains({line}, '"'), size({_raw_fields(line)}), {commas} + 1)"""
+    """The number of fields in one line."""
+    return f"array_size({_raw_fields(line)})"
 
 
 def split_fields(line: str) -> str:
-    """The fields of one element of :func:`split_lines`, with their quoting undone."""
+    """The fields of one line, with their quoting undone."""
     unquoted = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""IF(contains({line}, '"'), transform({_raw_fields(line)}, raw -> {unquoted}), split({line}, ','))"""

@@ -136,8 +136,8 @@ def value_kind(text: str) -> str:
     return f"""CASE
         WHEN {is_missing(text)} THEN NULL
         WHEN {_is_padded(text, _INTEGER)} THEN 'integer'
+        WHEN {text} NOT RLIKE '[0-9]' THEN IF({read_boolean(text)} IS NULL, 'text', 'boolean')
         WHEN {read_number(text)} IS NOT NULL THEN 'decimal'
         WHEN {read_date(text)} IS NOT NULL THEN 'date'
-        WHEN {read_boolean(text)} IS NOT NULL THEN 'boolean'
         ELSE 'text'
     END"""

@@ -171,9 +171,7 @@ def completeness(registry: DataFrame, landed: DataFrame) -> DataFrame:
 
 def arrival_manifest(landed: DataFrame) -> DataFrame:
     """One short row per landed row: whether it is readable, its records, size and hash."""
-    return open_files(landed).selectExpr(
-        "* EXCEPT (content, header, records)", f"{BYTE_COUNT} AS byte_count", f"{CONTENT_HASH} AS content_sha256"
-    )
+    return open_files(landed).selectExpr("* EXCEPT (content, header, records)", f"{CONTENT_HASH} AS content_sha256")
 
 
 def register_entries(manifest: DataFrame) -> DataFrame:

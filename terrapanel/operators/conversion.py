@@ -4,6 +4,8 @@ This applies the rules of ``silver.standardize`` with the header as data: each f
 are, so one plan converts all layouts at once instead of running a job per file.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from terrapanel.frames import collect_small, with_costly
@@ -24,11 +26,14 @@ _FILE = ["snapshot_date", "source_file"]
 VERDICT_COLUMNS = (*_FILE, "sheet_name", "raw_name", "source_dataset", "row_count", "status", "error")
 
 
-def classify(landed: DataFrame) -> DataFrame:
-    """The opened CSV files and non-empty sheets, each with a ``status`` and, if it spoils its file, an ``error``."""
-    opened = open_files(landed.where("endswith(file_name, '.csv') OR endswith(file_name, '.xlsx')"))
+def classify(opened: DataFrame) -> DataFrame:
+    """The parts to convert among opened files or blocks: CSV files, and sheets that are not empty.
+
+    Each gets a ``status`` and, if it spoils its file, an ``error``.
+    """
+    tabular = opened.where("endswith(file_name, '.csv') OR endswith(file_name, '.xlsx')")
     named = with_costly(
-        opened.where("sheet_name IS NULL OR NOT row_count <=> 0"),
+        tabular.where("sheet_name IS NULL OR NOT row_count <=> 0"),
         f"{DATASET} AS source_dataset",
         f"IF(sheet_name IS NULL, NULL, {slug('sheet_name')}) AS sheet_slug",
         f"transform(header, name -> {slug('name')}) AS slugs",
@@ -61,14 +66,13 @@ def sound_parts(parts: DataFrame, failed: DataFrame) -> DataFrame:
     return parts.join(failed, _FILE, "anti")
 
 
-def convertible_parts(landed: DataFrame) -> DataFrame:
-    """:func:`sound_parts` of landed rows.
+def convertible(landed: DataFrame, opener: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`sound_parts` of landed rows, opened by ``open_files`` or ``open_blocks``.
 
     Storing the list of failed files tells Spark its size. While that is small, Spark sends the list to the content
     instead of shuffling the content.
     """
-    parts = classify(landed)
-    return sound_parts(parts, materialize(failed_files(parts)))
+    return sound_parts(classify(opener(landed)), materialize(failed_files(classify(open_files(landed)))))
 
 
 def manifest(parts: DataFrame, failed: DataFrame) -> DataFrame:
@@ -93,14 +97,14 @@ def _with_field_positions(sound: DataFrame) -> DataFrame:
     return with_costly(sound.where("status = 'normalized'"), *positions)
 
 
-def silver_rows(sound: DataFrame) -> DataFrame:
+def silver_rows(sound_blocks: DataFrame) -> DataFrame:
     """One row per record: provenance, the common columns, and all its own values by header slug in ``fields``."""
-    files = _with_field_positions(sound).selectExpr(
+    blocks = _with_field_positions(sound_blocks).selectExpr(
         "*", "sheet_name AS source_sheet_name", f"{hrp_status('sheet_name')} AS hrp_status"
     )
     origin = ("snapshot_date", "file_id", "record_number", *PROVENANCE_COLUMNS)
     positions = [f"{field}_at" for field in FIELD_COLUMNS]
-    records = explode_records(files, "snapshot_date", "file_id", *PROVENANCE_COLUMNS, "slugs", *positions)
+    records = explode_records(blocks, "snapshot_date", "file_id", *PROVENANCE_COLUMNS, "slugs", *positions)
     texts = (f"get(fields, {field}_at) AS {field}_text" for field in FIELD_COLUMNS)
     values = f"transform(slugs, (name, position) -> {present('get(fields, position)')})"
     return (

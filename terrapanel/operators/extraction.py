@@ -26,8 +26,8 @@ SIGNATURES = {
 FILE_COLUMNS = ("workbook", "sheet_name", "retrieved_at_utc")
 
 
-def recognized_records(sound: DataFrame) -> DataFrame:
-    """The records of converted files that belong to a raw table, with their values by header slug in ``fields``.
+def recognized_records(blocks: DataFrame) -> DataFrame:
+    """The records of convertible blocks that belong to a raw table, with their values by header slug in ``fields``.
 
     A conflict file's ``workbook`` is the source that its name starts with, or else its dataset.
     """
@@ -40,7 +40,7 @@ def recognized_records(sound: DataFrame) -> DataFrame:
         for source in sources_of("conflict_events")
     )
     files = with_costly(
-        sound.where("status = 'normalized'").fillna({"sheet_name": "data"}),
+        blocks.where("status = 'normalized'").fillna({"sheet_name": "data"}),
         f"CASE {' '.join(tables)} END AS table_name",
         f"CASE {' '.join(workbooks)} ELSE source_dataset END AS workbook",
     )

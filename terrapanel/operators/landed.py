@@ -1,7 +1,7 @@
 """Opening landed files: rows that hold the CSV text of one file, or of one sheet of a workbook.
 
-A file is one value, so it is split in the task that reads it and its text is never shuffled. The work spreads over
-files; a table too large for one value belongs in a folder of files, which ``sources.csv_folder`` reads.
+A file is one value, so the task that reads it also finds its records. Ordinary files are processed right there, and
+their text is never shuffled. A large file is cut into blocks of records, which are dealt out to many tasks.
 """
 
 from datetime import date
@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from terrapanel.frames import collect_small, with_costly
-from terrapanel.functions.csv_text import count_fields, is_pointer, split_fields, split_lines
+from terrapanel.functions.csv_text import count_fields, first_line, is_pointer, split_fields, split_lines
 from terrapanel.functions.text import slug
 
 # The name that a file's versions share in Silver: the slug of its name without the extension.
@@ -17,36 +17,66 @@ DATASET = slug(r"regexp_replace(file_name, r'\.[^.]*\z', '')")
 BYTE_COUNT = "bigint(octet_length(content))"
 CONTENT_HASH = "sha2(content, 256)"
 
+LARGE_FILE_BYTES = 2**20
+RECORDS_PER_BLOCK = 2_000
+
 # One download run a day for a century.
 MAX_SNAPSHOTS = 36_525
 
 
 def open_files(landed: DataFrame) -> DataFrame:
-    """Add ``read_status`` (``ok``, ``lfs_pointer`` or ``error``) and, if ok, the ``header`` and ``records`` arrays.
+    """Add ``byte_count`` and ``read_status``, which is ``ok``, ``lfs_pointer`` or ``error``.
 
-    Records stay unsplit texts until they are used, which holds a file in about twice its own size.
+    A file that is ok also gets its ``header`` fields, its ``records`` as unsplit texts, and their ``row_count``.
     """
-    lines = with_costly(landed, f"IF({is_pointer('content')}, NULL, {split_lines('content')}) AS _lines")
-    widest = f"array_max(transform(_lines, line -> {count_fields('line')}))"
+    headed = with_costly(landed, f"{BYTE_COUNT} AS byte_count", f"{first_line('content')} AS _first_line")
+    split = with_costly(
+        headed,
+        f"{split_fields('_first_line')} AS _header",
+        f"{split_lines('content', count_fields('_first_line'))} AS _lines",
+    )
     status = f"""CASE
-        WHEN {is_pointer("content")} THEN 'lfs_pointer'
-        WHEN coalesce(try_element_at(_lines, -1), '') = '' THEN 'error'
-        WHEN {widest} > {count_fields("_lines[0]")} THEN 'error'
-        ELSE 'ok'
+        WHEN {is_pointer("content")} THEN 'lfs_pointer' WHEN try_element_at(_lines, -1) <> '' THEN 'ok' ELSE 'error'
     END"""
-    opened = with_costly(lines, f"{status} AS read_status", f"{split_fields('get(_lines, 0)')} AS _header")
-    return opened.selectExpr(
-        "* EXCEPT (_lines, _header)",
+    return split.selectExpr("*", f"{status} AS read_status").selectExpr(
+        "* EXCEPT (_first_line, _header, _lines)",
         "IF(read_status = 'ok', _header, NULL) AS header",
         "IF(read_status = 'ok', slice(_lines, 2, size(_lines)), NULL) AS records",
         "IF(read_status = 'ok', bigint(size(_lines) - 1), NULL) AS row_count",
     )
 
 
-def explode_records(files: DataFrame, *columns: str) -> DataFrame:
-    """One row per record of opened files: the given columns, ``record_number`` from 1, and the ``fields`` array."""
-    records = files.selectExpr(*columns, "posexplode(records) AS (record_index, record)")
-    numbered = records.selectExpr(*columns, "bigint(record_index + 1) AS record_number", "record")
+def ordinary_files(landed: DataFrame) -> DataFrame:
+    """The files that are not large, opened and without their content. Each is one block, with no ``records_before``."""
+    opened = open_files(landed.where(f"coalesce({BYTE_COUNT}, 0) <= {LARGE_FILE_BYTES}"))
+    return opened.selectExpr("* EXCEPT (content)", "0 AS records_before")
+
+
+def large_file_blocks(landed: DataFrame) -> DataFrame:
+    """The other files in the same columns, with a row for each block of their records, and at least one.
+
+    The test of size runs before any parsing, so no file is parsed both here and for :func:`ordinary_files`.
+    """
+    starts = f"sequence(0, int(greatest(row_count - 1, 0)), {RECORDS_PER_BLOCK})"
+    block = f"struct(start AS records_before, slice(records, start + 1, {RECORDS_PER_BLOCK}) AS records)"
+    opened = open_files(landed.where(f"{BYTE_COUNT} > {LARGE_FILE_BYTES}"))
+    blocks = opened.selectExpr("* EXCEPT (content, records)", f"inline(transform({starts}, start -> {block}))")
+    return blocks.repartition("file_id", "records_before")
+
+
+def open_blocks(landed: DataFrame) -> DataFrame:
+    """All files as blocks of a bounded number of records: the start of any work on single records."""
+    return ordinary_files(landed).unionByName(large_file_blocks(landed))
+
+
+def explode_records(blocks: DataFrame, *columns: str, outer: bool = False) -> DataFrame:
+    """One row per record: the given columns, ``record_number`` from 1 within the file, and the ``fields`` array.
+
+    With ``outer``, a file without records gives one row, in which the last two are null.
+    """
+    exploded = f"{'posexplode_outer' if outer else 'posexplode'}(records) AS (place, record)"
+    records = blocks.selectExpr(*columns, "records_before", exploded)
+    numbered = records.selectExpr(*columns, "bigint(records_before + place + 1) AS record_number", "record")
     return with_costly(numbered, f"{split_fields('record')} AS fields").drop("record")
 
 

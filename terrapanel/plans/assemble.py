@@ -15,7 +15,7 @@ from terrapanel.operators.indicators import LABEL_COLUMNS
 from terrapanel.operators.profiling import column_catalog
 from terrapanel.operators.reshape import monthly
 from terrapanel.plans.clean import ensure_cleaned
-from terrapanel.session import run_all
+from terrapanel.session import WIDE_TABLE_SETTINGS, preferring, run_all
 from terrapanel.sources.folders import Folder, materialize, output_folder
 from terrapanel.sources.tables import read_table
 
@@ -46,7 +46,8 @@ def store_wide(out: Folder, cleaned: Sequence[Cleaned]) -> tuple[DataFrame, list
     def catalog() -> DataFrame:
         return (out / COLUMN_CATALOG).write_csv(column_catalog(cleaned))
 
-    return run_all(out.spark, {"table": table_and_report, "catalog": catalog})["table"], repeating
+    with preferring(out.spark, WIDE_TABLE_SETTINGS):
+        return run_all(out.spark, {"table": table_and_report, "catalog": catalog})["table"], repeating
 
 
 def store_long(out: Folder, cells: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.operators import conversion
-from terrapanel.operators.landed import snapshot_dates
+from terrapanel.operators.landed import open_blocks, open_files, snapshot_dates
 from terrapanel.operators.silver import COMMON_COLUMNS
 from terrapanel.session import run_all
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
 from terrapanel.sources.tables import read_table
 
+RAW_COLUMNS = ("snapshot_date", "file_id", "raw_name", "source_file", "sheet_name", "content")
+
 
 def store_conversion(folder: Folder, landed: DataFrame, converted_at: datetime | None = None) -> DataFrame:
     """Replace ``raw``, ``silver``, ``manifest`` and ``checksums`` in the folder as one unit; return the manifest.
@@ -18,16 +20,16 @@ def store_conversion(folder: Folder, landed: DataFrame, converted_at: datetime |
     Raw copies and Silver rows are partitioned by download run. Within a run, a file's rows lie together and carry
     their ``source_dataset``; a folder for each dataset would mean as many tiny files as there are downloads.
     """
-    parts = conversion.classify(landed)
+    parts = conversion.classify(open_files(landed))
     verdicts = materialize(parts.select(*conversion.VERDICT_COLUMNS))
     failed = materialize(conversion.failed_files(verdicts))
-    sound = conversion.sound_parts(parts, failed)
-    raw = sound.select("snapshot_date", "file_id", "raw_name", "source_file", "sheet_name", "content")
+    raw = conversion.sound_parts(parts, failed).select(*RAW_COLUMNS)
+    silver = conversion.silver_rows(conversion.sound_parts(conversion.classify(open_blocks(landed)), failed))
     stamp = (converted_at or datetime.now(UTC)).astimezone(UTC).isoformat()
     manifest = conversion.manifest(verdicts, failed).selectExpr("*", f"'{stamp}' AS converted_at_utc")
     writes = {
         "raw": lambda: (folder / "raw").write_table(raw, ["snapshot_date"]),
-        "silver": lambda: (folder / "silver").write_table(conversion.silver_rows(sound), ["snapshot_date"]),
+        "silver": lambda: (folder / "silver").write_table(silver, ["snapshot_date"]),
         "manifest": lambda: (folder / "manifest").write_csv(manifest),
     }
     with folder.publishing() as facts:
@@ -61,13 +63,13 @@ def convert_landed_files(
 
 def standardize_landed_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every record of every convertible file the common country and time fields."""
-    rows = conversion.silver_rows(conversion.convertible_parts(read_table(spark, input_dir, "landed_files")))
+    rows = conversion.silver_rows(conversion.convertible(read_table(spark, input_dir, "landed_files"), open_blocks))
     return rows.selectExpr("file_id", "record_number", "source_dataset", "hrp_status", *COMMON_COLUMNS)
 
 
 def silver_column_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which Silver columns each convertible file gets, in which order and from which header."""
-    return conversion.column_layout(conversion.convertible_parts(read_table(spark, input_dir, "landed_files")))
+    return conversion.column_layout(conversion.convertible(read_table(spark, input_dir, "landed_files"), open_files))
 
 
 def replace_silver_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

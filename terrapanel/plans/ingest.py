@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrapanel.catalog import DEFAULT_RULES, SOURCE_TABLES
 from terrapanel.frames import collect_small, small_frame
 from terrapanel.operators import conversion, extraction
+from terrapanel.operators.landed import open_blocks
 from terrapanel.operators.reshape import MAX_WIDE_COLUMNS
 from terrapanel.session import run_all
 from terrapanel.sources.downloads import read_downloads
@@ -40,8 +41,8 @@ def extract_source_tables(spark: SparkSession, input_dir: str, output_dir: str |
     """
     landed = read_table(spark, input_dir, "landed_files")
     (newest,) = landed.selectExpr("max(snapshot_date)").first()
-    parts = conversion.convertible_parts(landed.where(landed.snapshot_date == newest))
-    records = materialize(extraction.recognized_records(parts), partition_by=["table_name"])
+    blocks = conversion.convertible(landed.where(landed.snapshot_date == newest), open_blocks)
+    records = materialize(extraction.recognized_records(blocks), partition_by=["table_name"])
     out = output_folder(spark, output_dir)
     census = (out / "reports/extracted_columns").write_csv(extraction.column_census(records))
 

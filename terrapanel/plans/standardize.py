@@ -12,7 +12,7 @@ from terrapanel.functions.quoting import exprs
 from terrapanel.inputs import silver_table
 from terrapanel.operators.countries import fill_country_from_post, one_place_per_post
 from terrapanel.operators.silver import COMMON_COLUMNS, LEADING_COLUMNS, PROVENANCE_COLUMNS
-from terrapanel.session import attempt_all
+from terrapanel.session import FEW_PARTITIONS_SETTINGS, attempt_all, preferring
 from terrapanel.sources.folders import Folder, output_folder
 from terrapanel.sources.tables import read_table
 
@@ -25,7 +25,8 @@ def store_silver(out: Folder, input_dir: str, table: str) -> DataFrame:
     folder = out / SILVER_FOLDER / table
     if table in FLAT_TABLES:
         return folder.write_table(silver_table(out.spark, input_dir, table))
-    return folder.write_table(silver_table(out.spark, input_dir, table, spread=True), ["source_dataset"])
+    with preferring(out.spark, FEW_PARTITIONS_SETTINGS):
+        return folder.write_table(silver_table(out.spark, input_dir, table, spread=True), ["source_dataset"])
 
 
 def standardize_conflict_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Starting a Spark session, and submitting independent jobs to it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -10,15 +11,24 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings, so the jobs also run in a session that was started elsewhere.
+# No result depends on any of these settings, so the jobs also run in a session that was started elsewhere.
+
+WIDE_TABLE_SETTINGS = {
+    # The JVM compiles a stage that is fused over dozens of columns late or never; unfused, it is much faster.
+    "spark.sql.codegen.maxFields": "40",
+    # Split a skewed join even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Keeping a file open for each of a table's few partitions spares sorting every row.
+FEW_PARTITIONS_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
+
 SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
+    **FEW_PARTITIONS_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Outputs have few partitions, by source or year. Keeping a file open for each spares sorting every row.
-    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # A run compiles several hundred classes, and its stages share many of them; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Wide plans are costly to describe in full at every adaptive step, and to trace back to Python call by call.
@@ -33,6 +43,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use SQL settings while the block runs, except those that the session has a value of its own for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def attempt_all(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> tuple[dict[str, T], dict[str, Exception]]:
     """Run independent Spark actions at the same time, so that small ones fill the slots that large ones leave.
 

@@ -1,9 +1,11 @@
 """Reading an input table as a stream, and running streaming queries until they have caught up."""
 
 import math
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from terrapanel.errors import ChangedInput
@@ -13,6 +15,8 @@ from terrapanel.sources.tables import declared_schema, locate_table, read_table,
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
 
+_STARTING = threading.Lock()
+
 
 def open_feed(input_dir: str, table: str, work: Folder) -> DataFrame:
     """The table as a stream under its declared schema, with any backlog cut into several batches.
@@ -44,13 +48,30 @@ def _replay(input_dir: str, table: str, inbox: Folder) -> Folder:
     return inbox / table
 
 
-def catch_up(work: Folder, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run the queries side by side over all that has arrived. Each resumes from its checkpoint in ``work``."""
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so a change needs to last only that long."""
+    with _STARTING:
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def catch_up(work: Folder, writers: Mapping[str, DataStreamWriter], partitions: int | None = None) -> None:
+    """Run the queries side by side over all that has arrived. Each resumes from its checkpoint in ``work``.
+
+    A stateful query should name its shuffle ``partitions``: each is a state store that writes files in every batch,
+    and adaptive execution cannot merge them.
+    """
     queries = []
     try:
-        for name, writer in writers.items():
-            checkpoint = (work / "checkpoints" / name).path
-            queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+        with _shuffle_partitions(work.spark, partitions):
+            for name, writer in writers.items():
+                checkpoint = (work / "checkpoints" / name).path
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
         for query in queries:
             query.awaitTermination()
     finally:

@@ -37,7 +37,7 @@ def stream_epidemic_monthly(spark: SparkSession, input_dir: str, output_dir: str
         "months": months.writeStream.outputMode("update").foreachBatch(store),
         "quarantine": rejected(reports).writeStream.format("parquet").option("path", (work / "quarantine").path),
     }
-    catch_up(work, writers)
+    catch_up(work, writers, partitions=spark.sparkContext.defaultParallelism)
     return table.read()
 
 

@@ -14,7 +14,7 @@ from terrapanel.frames import small_frame
 from terrapanel.functions import names, reading, text
 from terrapanel.functions.aggregates import percent
 from terrapanel.functions.quoting import literal
-from terrapanel.operators.landed import explode_records, open_files
+from terrapanel.operators.landed import explode_records, open_blocks
 
 
 def assert_reads(spark, function, expected: dict) -> None:
@@ -25,7 +25,7 @@ def assert_reads(spark, function, expected: dict) -> None:
 
 def opened(spark, *contents):
     rows = ({"file_id": number, "content": content} for number, content in enumerate(contents))
-    return open_files(small_frame(spark, rows, "file_id INT, content STRING").repartition(1))
+    return open_blocks(small_frame(spark, rows, "file_id INT, content STRING").repartition(1))
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -152,7 +152,7 @@ def test_damaged_csv_text_is_refused(spark):
         None: "error",
         "version https://git-lfs.example/spec/v1\n": "lfs_pointer",
     }
-    assert {row.content: row.read_status for row in opened(spark, *verdicts).collect()} == verdicts
+    assert [row.read_status for row in opened(spark, *verdicts).orderBy("file_id").collect()] == list(verdicts.values())
 
 
 def test_long_files_and_fields_need_no_deep_stack(spark):

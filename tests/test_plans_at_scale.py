@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 
 from terrapanel.catalog import SOURCE_TABLES, SOURCES
+from terrapanel.cli import jobs
 from terrapanel.frames import join_null_safe
 from terrapanel.inputs import cleaned_table, feature_cells
-from terrapanel.operators import assembly, inventory
+from terrapanel.operators import assembly, landed
 from terrapanel.operators.cleaning import Cleaned
 from terrapanel.operators.signals import with_signals
 from terrapanel.plans import analyze, convert, explore, quality, revise
 from terrapanel.sources.folders import materialize
-from terrapanel.sources.tables import read_table
+from tests.support import assert_matches_sql
 
 # HotSpot interprets methods of more bytes than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -63,9 +64,20 @@ def test_all_signals_share_one_shuffle_and_one_sort(spark, small_dir):
     assert shuffles(signals) == 1 and plan_of(signals).count("Sort ") == 1
 
 
-def test_file_content_is_never_shuffled(spark, small_dir):
-    assert shuffles(inventory.file_report(read_table(spark, small_dir, "landed_files"))) == 0
-    assert shuffles(convert.standardize_landed_rows(spark, small_dir)) == 0
+def test_only_large_files_are_shuffled_and_they_are_told_apart_in_the_scan(spark, small_dir, with_settings):
+    with_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = convert.standardize_landed_rows(spark, small_dir)
+    assert shuffles(rows) == 1
+    assert len(re.findall(rf"DataFilters: .*octet_length.*{landed.LARGE_FILE_BYTES}", plan_of(rows))) == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["standardize_landed_rows", "inventory_files", "inventory_columns", "repeated_key_records"]
+)
+def test_cutting_files_into_blocks_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 5)
+    monkeypatch.setattr(landed, "RECORDS_PER_BLOCK", 3)
+    assert_matches_sql(jobs()[name](spark, awkward_dir), name, awkward_dir)
 
 
 def test_correlations_never_join_cells_into_pairs(spark, small_dir):

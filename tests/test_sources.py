@@ -24,6 +24,7 @@ from terrapanel.functions.quoting import exprs
 from terrapanel.inputs import load_rules
 from terrapanel.plans.assemble import feature_table_long
 from terrapanel.plans.ingest import extract_source_tables, land_downloads
+from terrapanel.session import preferring
 from terrapanel.sources.csv_folder import read_csv_folder
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder, shared_folder
 from terrapanel.sources.merged_table import MergedTable
@@ -88,6 +89,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
+def test_preferred_settings_yield_to_the_sessions_own_and_do_not_last(spark):
+    own, other = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with preferring(spark, {own: "1", other: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(other)) == ("8", "5")
+    assert (spark.conf.get(own), spark.conf.get(other, None)) == ("8", None)
+
+
 def test_collecting_refuses_rather_than_cuts(spark):
     assert len(collect_small(spark.range(3), 3, "ids")) == 3
     with pytest.raises(TooManyRows):
