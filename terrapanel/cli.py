@@ -8,6 +8,7 @@ import pkgutil
 import sys
 import warnings
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ from terrapanel.sources.folders import output_folder
 EXIT_FAILED = 1
 EXIT_DATA_WARNINGS = 3
 
+_OPTION_TYPES = {int: int, float: float, str: str, date | None: date.fromisoformat}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of ``(spark, input_dir)`` among the plans and streams."""
@@ -32,6 +35,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _tunable(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """The job's own optional parameters that a single word on the command line can set."""
+    parameters = inspect.signature(job).parameters.values()
+    return [one for one in parameters if one.default is not one.empty and one.annotation in _OPTION_TYPES]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="terrapanel", description="Build and examine a country-month feature table.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
@@ -44,15 +53,19 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
         command.add_argument("--strict", action="store_true", help="exit with 3 on a failed gate or a skipped input")
+        for parameter in _tunable(job):
+            flag, hint = f"--{parameter.name.replace('_', '-')}", parameter.default and "(default: %(default)s)"
+            command.add_argument(flag, type=_OPTION_TYPES[parameter.annotation], default=parameter.default, help=hint)
     return parser
 
 
 def _run(options: argparse.Namespace) -> DataFrame:
     """A job that stores nothing of its own gets its result stored in ``results``, if an output folder is given."""
     spark = build_session(options.master)
+    settings = {parameter.name: getattr(options, parameter.name) for parameter in _tunable(options.job)}
     if "output_dir" in inspect.signature(options.job).parameters:
-        return options.job(spark, options.input, options.output)
-    result = options.job(spark, options.input)
+        return options.job(spark, options.input, options.output, **settings)
+    result = options.job(spark, options.input, **settings)
     if options.output:
         return (output_folder(spark, options.output) / "results" / options.job.__name__).write_table(result)
     return result

@@ -1,6 +1,6 @@
 """Column-by-column profiles of raw and cleaned tables. Each takes one scan of a table, however wide it is."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,16 @@ def profile_columns(table: str, raw: DataFrame) -> DataFrame:
     )
 
 
+def column_manifest(table: DataFrame) -> DataFrame:
+    """One row per column of any table: its position, the table's rows, and those in which it is not null."""
+    columns = (
+        f"struct({position} AS position, {literal(name)} AS column_name, count({quoted(name)}) AS filled_rows)"
+        for position, name in enumerate(table.columns, start=1)
+    )
+    summary = table.selectExpr(f"array({', '.join(columns)}) AS columns", "count(*) AS row_count")
+    return summary.selectExpr("inline(columns)", "row_count")
+
+
 def month_spellings(raw: DataFrame) -> DataFrame:
     """Every stored spelling of ``month`` with its row count, its reading and the rule behind it."""
     spellings = raw.groupBy(*exprs("month AS month_raw")).agg(*exprs("count(*) AS row_count"))
@@ -66,40 +76,36 @@ def month_spellings(raw: DataFrame) -> DataFrame:
     )
 
 
-def audit_reading(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each of :data:`READ_COLUMNS`, how many values are null, missing, readable or silently lost.
+def audit_reading(table: str, raw: DataFrame) -> DataFrame:
+    """For each of a raw table's :data:`READ_COLUMNS`, how many values are null, missing, readable or silently lost.
 
     Values are counted first, so each distinct one is read only once.
     """
-    values, readable, columns = [], {}, []
-    for table, raw in raw_tables.items():
-        pairs = ", ".join(f"'{column}', string({column})" for column in READ_COLUMNS[table])
-        stacked = f"stack({len(READ_COLUMNS[table])}, {pairs}) AS (column_name, value)"
-        values.append(raw.selectExpr(f"'{table}' AS table_name", stacked, "1L AS copies"))
-        for column, read in READ_COLUMNS[table].items():
-            readable.setdefault(read, []).append(f"(table_name = '{table}' AND column_name = '{column}')")
-            columns.append({"table_name": table, "column_name": column, "copies": 0})
+    readers = READ_COLUMNS[table]
+    pairs = ", ".join(f"'{column}', string({column})" for column in readers)
+    values = raw.selectExpr(f"stack({len(readers)}, {pairs}) AS (column_name, value)")
     # Rows of weight 0 give the columns of an empty table their place in the report.
-    values.append(small_frame(values[0].sparkSession, columns, "table_name STRING, column_name STRING, copies BIGINT"))
-    parsed = " OR ".join(f"({' OR '.join(where)}) AND {read('value')} IS NOT NULL" for read, where in readable.items())
+    columns = ({"column_name": column, "count": 0} for column in readers)
+    counted = union_all(
+        [
+            values.groupBy("column_name", "value").count(),
+            small_frame(raw.sparkSession, columns, "column_name STRING, count BIGINT"),
+        ]
+    )
+    is_readable = " ".join(f"WHEN '{column}' THEN {read('value')} IS NOT NULL" for column, read in readers.items())
     outcome = f"""CASE
-        WHEN value IS NULL THEN 'null' WHEN {is_missing("value")} THEN 'token' WHEN {parsed} THEN 'parsed'
+        WHEN value IS NULL THEN 'null'
+        WHEN {is_missing("value")} THEN 'token'
+        WHEN CASE column_name {is_readable} END THEN 'parsed'
         ELSE 'unparsed'
     END"""
-    outcomes = ("null", "token", "parsed", "unparsed")
     aggregates = exprs(
-        "sum(copies) AS total_rows",
-        *(f"sum(IF(outcome = '{name}', copies, 0)) AS {name}_rows" for name in outcomes),
-        most_frequent("IF(outcome = 'unparsed', value, NULL)", "copies") + " AS top_unparsed",
-    )
-    return (
-        union_all(values)
-        .groupBy("table_name", "column_name", "value")
-        .agg(*exprs("sum(copies) AS copies"))
-        .selectExpr("*", f"{outcome} AS outcome")
-        .groupBy("table_name", "column_name")
-        .agg(*aggregates)
+        "sum(count) AS total_rows",
+        *(f"sum(IF(outcome = '{name}', count, 0)) AS {name}_rows" for name in ("null", "token", "parsed", "unparsed")),
+        most_frequent("IF(outcome = 'unparsed', value, NULL)", "count") + " AS top_unparsed",
     )
+    audit = counted.selectExpr("*", f"{outcome} AS outcome").groupBy("column_name").agg(*aggregates)
+    return audit.selectExpr(f"{literal(table)} AS table_name", "*")
 
 
 def _filled_rows(cleaned: Sequence[Cleaned]) -> DataFrame:

@@ -6,17 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCES
-from terrapanel.errors import GateFailed
+from terrapanel.errors import GateFailed, IncompleteOutput
+from terrapanel.frames import collect_small
 from terrapanel.inputs import cleaned_tables, monthly_cells, silver_tables
 from terrapanel.operators import assembly
 from terrapanel.operators.cleaning import Cleaned, all_cells, clean
 from terrapanel.operators.countries import keyed_by_code, with_canonical_names
 from terrapanel.operators.indicators import LABEL_COLUMNS
-from terrapanel.operators.profiling import column_catalog
+from terrapanel.operators.profiling import column_catalog, column_manifest
 from terrapanel.operators.reshape import monthly
 from terrapanel.plans.clean import ensure_cleaned
 from terrapanel.session import WIDE_TABLE_SETTINGS, preferring, run_all
-from terrapanel.sources.folders import Folder, materialize, output_folder
+from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
 from terrapanel.sources.tables import read_table
 
 WIDE_TABLE = "features/wide"
@@ -29,25 +30,26 @@ PREVIEW_FEATURES = ("political_violence_events", "gdacs_event_count")
 
 
 def store_wide(out: Folder, cleaned: Sequence[Cleaned]) -> tuple[DataFrame, list[str]]:
-    """Write the wide table, its report and its column catalog from stored and validated tables.
-
-    Returns the table, and the sources in which validation found repeated keys.
-    """
-    repeating = [source.name for part in cleaned if part.keys_may_repeat for source in part.sources]
-
-    def table_and_report() -> DataFrame:
+    """Write the wide table, its report and its column catalog. Returns the table and the sources that repeat keys."""
+    with preferring(out.spark, WIDE_TABLE_SETTINGS):
         aligned = materialize(assembly.align(cleaned))
         writes = {
             "table": lambda: (out / WIDE_TABLE).write_table(assembly.feature_table(aligned, cleaned)),
             "report": lambda: (out / ASSEMBLY_REPORT).write_csv(assembly.key_report(aligned, cleaned)),
+            "catalog": lambda: (out / COLUMN_CATALOG).write_csv(column_catalog(cleaned)),
         }
-        return run_all(out.spark, writes)["table"]
+        written = run_all(out.spark, writes)
+    report, rows = collect_small(written["report"], len(SOURCES), "sources"), written["table"].count()
+    if rows != report[0].assembled_rows:
+        raise IncompleteOutput(f"The feature table has {rows} rows, but its keys call for {report[0].assembled_rows}")
+    return written["table"], [source.source for source in report if not source.key_unique]
 
-    def catalog() -> DataFrame:
-        return (out / COLUMN_CATALOG).write_csv(column_catalog(cleaned))
 
-    with preferring(out.spark, WIDE_TABLE_SETTINGS):
-        return run_all(out.spark, {"table": table_and_report, "catalog": catalog})["table"], repeating
+def _assemble(out: Folder, input_dir: str) -> DataFrame:
+    table, repeating = store_wide(out, ensure_cleaned(out, input_dir))
+    if repeating:
+        warnings.warn(GateFailed(f"The feature table repeats keys, because of {', '.join(repeating)}"), stacklevel=3)
+    return table
 
 
 def store_long(out: Folder, cells: DataFrame) -> DataFrame:
@@ -61,13 +63,27 @@ def assemble_feature_table(spark: SparkSession, input_dir: str, output_dir: str
     The stored table has every indicator column. So that the result's schema does not depend on the data, it has the
     number of filled indicators per source instead. Repeated keys raise a :class:`GateFailed` warning at the end.
     """
-    out = output_folder(spark, output_dir)
-    table, repeating = store_wide(out, ensure_cleaned(out, input_dir))
-    if repeating:
-        warnings.warn(GateFailed(f"The feature table repeats keys, because of {', '.join(repeating)}"), stacklevel=2)
+    table = _assemble(output_folder(spark, output_dir), input_dir)
     return assembly.count_filled(table, [SOURCES[name] for name in LABEL_COLUMNS])
 
 
+def export_feature_table_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Assemble the wide table and export it as headered CSV in key order, for tools that cannot read Parquet.
+
+    Files, checksums and a manifest go to ``export_csv``. The manifest, which is returned, is taken from the CSV files:
+    each column's position and how many rows fill it.
+    """
+    out = output_folder(spark, output_dir)
+    table, export = _assemble(out, input_dir), out / "export_csv"
+    with export.publishing(), preferring(spark, WIDE_TABLE_SETTINGS):
+        exported = (export / "feature_table").write_csv(table)
+        writes = {
+            "manifest": lambda: (export / "manifest").write_csv(column_manifest(exported)),
+            "checksums": lambda: (export / "checksums").write_json(checksums(export, "feature_table")),
+        }
+        return run_all(spark, writes)["manifest"]
+
+
 def assembly_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report what each source adds to the feature table and whether keys are unique, without building the table."""
     cleaned = cleaned_tables(spark, input_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCE_TABLES, sources_of
 from terrapanel.errors import SkippedInput
-from terrapanel.frames import union_all
+from terrapanel.frames import small_frame, union_all
 from terrapanel.functions.quoting import exprs
 from terrapanel.inputs import silver_table
 from terrapanel.operators.countries import fill_country_from_post, one_place_per_post
@@ -47,14 +47,9 @@ def standardize_flat_sources(spark: SparkSession, input_dir: str, output_dir: st
     (out / SILVER_FOLDER).write_note("_failures.json", {table: str(error) for table, error in errors.items()})
     for table, error in errors.items():
         warnings.warn(SkippedInput(f"{table} could not be standardized: {error}"), stacklevel=2)
-    types = {"year": "INT", "month": "INT", "country_month": "DATE"}
-
-    def common_columns(silver: DataFrame) -> DataFrame:
-        absent = {name: f"CAST(NULL AS {types.get(name, 'STRING')}) AS {name}" for name in COMMON_COLUMNS}
-        columns = (name if name in silver.columns else absent[name] for name in COMMON_COLUMNS)
-        return silver.selectExpr("source_dataset AS source", *columns)
-
-    return union_all(map(common_columns, stored.values()))
+    # The empty frame supplies the month columns should only annual sources have succeeded.
+    months = small_frame(spark, [], "month INT, month_name STRING, country_month DATE")
+    return union_all([*stored.values(), months]).selectExpr("source_dataset AS source", *COMMON_COLUMNS)
 
 
 def dedupe_post_lookup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

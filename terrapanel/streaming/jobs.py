@@ -18,7 +18,8 @@ from terrapanel.sources.merged_table import MergedTable
 from terrapanel.streaming.feeds import append_batch, catch_up, open_feed
 
 # Alerts are numbered as they are raised, so a batch touches few runs of ids and leaves most partitions alone.
-ALERT_PARTITION = "pmod(id DIV 65536, 256)"
+ALERT_PARTITION = "pmod(id DIV 1000000, 32)"
+# Every download run touches most artifacts, so finer partitions would only mean more files.
 ARTIFACT_PARTITION = "pmod(hash(file_name), 4)"
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from terrapanel import cli
 from terrapanel.catalog import KEY, SOURCES
@@ -186,6 +187,15 @@ def test_a_new_export_leaves_nothing_of_the_old_one(spark, input_dir, out_dir):
     assert_checksums_cover(export, "features")
 
 
+def test_the_csv_export_holds_exactly_the_wide_table(spark, awkward_dir, out_dir):
+    assemble.export_feature_table_csv(spark, awkward_dir, out_dir)
+    wide = pq.read_table(f"{out_dir}/{assemble.WIDE_TABLE}")
+    typed = csv.ConvertOptions(column_types=wide.schema, null_values=[""], strings_can_be_null=True)
+    files = data_files(f"{out_dir}/export_csv/feature_table")
+    assert [row for path in files for row in csv.read_csv(path, convert_options=typed).to_pylist()] == wide.to_pylist()
+    assert_checksums_cover(Path(out_dir, "export_csv"), "feature_table")
+
+
 def test_a_missing_input_stops_the_run_before_anything_is_written(spark, input_dir, out_dir):
     Path(input_dir, "cleaning_rules.parquet").unlink()
     with pytest.raises(MissingInput, match="cleaning_rules"):
@@ -215,9 +225,9 @@ def test_a_run_resumes_after_a_stop_and_redoes_only_damaged_stages(spark, awkwar
 
 def test_the_command_line_stores_results_and_sets_the_exit_status(spark, awkward_dir, out_dir, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    assert cli.main(["cumulative_decreases", "--input", awkward_dir, "--output", out_dir]) == 0
-    expected = sql_rows("FROM cumulative_decreases", awkward_dir)
-    assert spark.read.parquet(f"{out_dir}/results/cumulative_decreases").count() == len(expected) > 0
+    assert cli.main(["conflict_hotspots", "--input", awkward_dir, "--output", out_dir, "--count", "2"]) == 0
+    expected = sql_rows("FROM conflict_hotspots WHERE position <= 2", awkward_dir)
+    assert spark.read.parquet(f"{out_dir}/results/conflict_hotspots").count() == len(expected) > 0
     assert cli.main(["clean_risk_index", "--input", awkward_dir, "--strict"]) == cli.EXIT_DATA_WARNINGS
     assert cli.main(["clean_risk_index", "--input", out_dir]) == cli.EXIT_FAILED
     messages = capsys.readouterr().err
