@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="folder with the input tables")
+        command.add_argument("--input", required=True, help="folder to read from")
         command.add_argument("--output", help="folder for the outputs (default: a new one in spark.checkpoint.dir)")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")

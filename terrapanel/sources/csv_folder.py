@@ -27,9 +27,10 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataF
     schema's columns in order, give or take case, padding, punctuation and a byte-order mark. Pointer files are left
     out with a :class:`SkippedInput` warning. A record longer than its header fails the read instead of being cut.
     """
-    if not Folder(spark, path).exists():
+    folder = Folder(spark, path)
+    if not folder.exists():
         raise MissingInput(f"There is no folder {path}")
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_CSV_FILES)
+    lines = spark.read.text(folder.pattern, lineSep="\n", pathGlobFilter=_CSV_FILES)
     if not lines.inputFiles():
         raise NoInputFiles(f"{path} holds no CSV files")
 
@@ -41,9 +42,9 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataF
     if files["pointer"]:
         warnings.warn(SkippedInput(f"Pointers instead of data in {path}: {', '.join(files['pointer'])}"), stacklevel=2)
 
-    records = _read_records(spark, path, schema, "\n", f"NOT {_is_among(files['pointer'] + files['crlf'])}")
+    records = _read_records(folder, schema, "\n", f"NOT {_is_among(files['pointer'] + files['crlf'])}")
     if files["crlf"]:
-        records = records.union(_read_records(spark, path, schema, "\r\n", _is_among(files["crlf"])))
+        records = records.union(_read_records(folder, schema, "\r\n", _is_among(files["crlf"])))
     return records
 
 
@@ -70,14 +71,14 @@ def _is_among(file_names: list[str]) -> str:
     return f"(_metadata.file_name IN ({literals(file_names)}))" if file_names else "FALSE"
 
 
-def _read_records(spark: SparkSession, path: str, schema: StructType, line_end: str, file_filter: str) -> DataFrame:
+def _read_records(folder: Folder, schema: StructType, line_end: str, file_filter: str) -> DataFrame:
     """Naming the line end matters: a reader that has to guess it also rewrites line breaks inside quoted values."""
     texts = ", ".join(f"{quoted(name)} STRING" for name in [*schema.names, "_misfit"])
-    reader = spark.read.options(**CSV_DIALECT).options(lineSep=line_end, pathGlobFilter=_CSV_FILES)
+    reader = folder.spark.read.options(**CSV_DIALECT).options(lineSep=line_end, pathGlobFilter=_CSV_FILES)
     columns = [(quoted(field.name), field.dataType.simpleString()) for field in schema]
     too_long = f"raise_error(format_string('The record starting with %s is longer than its header', {columns[0][0]}))"
     return (
-        reader.csv(path, texts, columnNameOfCorruptRecord="_misfit")
+        reader.csv(folder.pattern, texts, columnNameOfCorruptRecord="_misfit")
         .where(file_filter)
         .where(f"IF({count_fields('_misfit')} > {len(columns)}, {too_long}, TRUE)")
         .selectExpr(*(f"{read_as(column, data_type)} AS {column}" for column, data_type in columns))

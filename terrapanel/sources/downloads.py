@@ -16,9 +16,10 @@ def read_downloads(spark: SparkSession, path: str, snapshot: date) -> DataFrame:
     Content is null, and so unreadable later, for a damaged workbook and for text that is not UTF-8. Spark does not
     list files of zero bytes; the completeness check reports a registered one as missing.
     """
-    if not Folder(spark, path).exists():
+    folder = Folder(spark, path)
+    if not folder.exists():
         raise MissingInput(f"There is no folder {path}")
-    files = spark.read.load(path, "binaryFile")
+    files = spark.read.load(folder.pattern, "binaryFile")
     if not files.inputFiles():
         raise NoInputFiles(f"{path} holds no files")
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -51,6 +52,11 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would otherwise take brackets and stars in it for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -82,7 +88,7 @@ class Folder:
         """Store the rows here as Parquet, in place of an earlier run's, and return them as stored."""
         rows.write.options(**options).parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
         if not partition_by:
-            return self.spark.read.schema(rows.schema).parquet(self.path)
+            return self.spark.read.schema(rows.schema).parquet(self.pattern)
         # Partitioned files do not say where their partition columns stood, and without rows there are no files.
         self.write_note(SCHEMA_NOTE, rows.schema.jsonValue())
         return self.read_table()
@@ -91,20 +97,20 @@ class Folder:
         """The rows that :meth:`write_table` stored here."""
         note = self.read_note(SCHEMA_NOTE)
         if note is None:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(self.pattern)
         schema = StructType.fromJson(note)
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
+        return self.spark.read.schema(schema).parquet(self.pattern).selectExpr(*map(quoted, schema.names))
 
     def write_csv(self, rows: DataFrame) -> DataFrame:
         """Store the rows here as headered CSV, in place of an earlier run's, and return them as stored."""
         rows.write.options(**CSV_DIALECT).csv(self.path, mode="overwrite")
         # With a null marker that no value equals, the reader tells an empty field (null) from "" (empty text).
-        return self.spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex).csv(self.path, rows.schema)
+        return self.spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex).csv(self.pattern, rows.schema)
 
     def write_json(self, rows: DataFrame) -> DataFrame:
         """Store the rows here as JSON lines, in place of an earlier run's, and return them as stored."""
         rows.write.json(self.path, mode="overwrite", ignoreNullFields=False)
-        return self.spark.read.json(self.path, rows.schema)
+        return self.spark.read.json(self.pattern, rows.schema)
 
     def write_text(self, name: str, text: str) -> None:
         """Store a short text in a file inside the folder."""
@@ -213,7 +219,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def _data_files(paths: Sequence[Folder]) -> DataFrame:
-    return paths[0].spark.read.load([folder.path for folder in paths], "binaryFile", recursiveFileLookup=True)
+    return paths[0].spark.read.load([folder.pattern for folder in paths], "binaryFile", recursiveFileLookup=True)
 
 
 def fingerprint(*paths: Folder) -> str:

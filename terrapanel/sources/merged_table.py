@@ -87,7 +87,7 @@ class MergedTable:
         return {name: version for name in folder.names() if name.startswith(f"{_PARTITION}=")}
 
     def _scan(self, partitions: Mapping[str, str], schema: StructType) -> DataFrame:
-        paths = [(self._folder / version / partition).path for partition, version in partitions.items()]
+        paths = [(self._folder / version / partition).pattern for partition, version in partitions.items()]
         return self._folder.spark.read.schema(schema).parquet(*paths)
 
 

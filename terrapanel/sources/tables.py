@@ -82,7 +82,7 @@ def read_table(spark: SparkSession, input_dir: str, table: str, spread: bool = F
     location = locate_table(spark, input_dir, table)
     if location.path.endswith(".csv"):
         return read_csv_folder(spark, location.path, declared_schema(table))
-    rows = spark.read.parquet(location.path)
+    rows = spark.read.parquet(location.pattern)
     if spread and (tasks := tasks_for(location)) > 2 and tasks > 2 * rows.rdd.getNumPartitions():
         return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))
     return rows

@@ -30,7 +30,7 @@ def open_feed(input_dir: str, table: str, work: Folder) -> DataFrame:
     files_per_batch = min(max(feed.file_count() // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = work.spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
     # By default, files more than a week older than the newest are ignored, and copied files can be that old.
-    return reader.option("maxFileAge", "36500d").parquet(feed.path)
+    return reader.option("maxFileAge", "36500d").parquet(feed.pattern)
 
 
 def _replay(input_dir: str, table: str, inbox: Folder) -> Folder:

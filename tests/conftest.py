@@ -16,10 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Thousands of tiny tasks run fastest with small memory pages and one class loader for generated code.
+        # Thousands of tiny tasks run fastest with a small young generation and small memory pages.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -65,7 +64,8 @@ def job_result(request, spark):
 
 @pytest.fixture
 def out_dir(tmp_path) -> str:
-    return str(tmp_path / "out put")
+    """Its name has characters that URLs escape and that Spark's readers take for wildcards."""
+    return str(tmp_path / "out [put]")
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Writing small input tables, and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -39,6 +40,20 @@ def data_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 
 
+def stored_table(folder: Path | str, name: str) -> pa.Table:
+    """A table that a job wrote, as another tool reads it."""
+    return pq.read_table(Path(folder, name))
+
+
+def stored_report(folder: Path | str, name: str) -> list[dict[str, str]]:
+    """A CSV report that a job wrote, as another tool reads it."""
+    rows = []
+    for path in data_files(Path(folder, name)):
+        with path.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def write_table(folder: Path | str, table: str, rows: Iterable[Mapping], part: str | None = None) -> str:
     """Write rows under the table's declared schema, with null for what they leave out, and return the folder.
 

@@ -1,6 +1,7 @@
 """Merges, refreshes and streams give the same result however the rows are split, repeated or interrupted."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from terrapanel.errors import ChangedInput
 from terrapanel.plans.revise import refresh_feature_table, upsert_conflict_revisions
 from terrapanel.sources.folders import Folder
 from terrapanel.streaming import jobs
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, sql_rows, write_table
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, sql_rows, stored_table, write_table
 
 WITHOUT_KEY = "FROM conflict_rows WHERE NOT has_code OR year IS NULL OR month IS NULL"
 
@@ -47,10 +48,9 @@ def test_a_stream_survives_a_stop_and_takes_in_later_files(spark, awkward_dir, t
     assert_matches_sql(job(spark, input_dir, out_dir), name, awkward_dir)
     assert_matches_sql(job(spark, input_dir, out_dir), name, awkward_dir)
     (work,) = Path(out_dir).glob("streams/*")
-    assert spark.read.parquet(str(work / "quarantine")).count() == len(sql_rows(set_aside, awkward_dir)) > 0
+    assert Folder(spark, str(work / "quarantine")).read_table().count() == len(sql_rows(set_aside, awkward_dir)) > 0
     if table == "landed_files":
-        manifest = spark.read.parquet(str(work / "manifest")).collect()
-        assert sorted(row.file_id for row in manifest) == sorted(row["file_id"] for row in rows)
+        assert sorted(stored_table(work, "manifest")["file_id"].to_pylist()) == sorted(row["file_id"] for row in rows)
 
 
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, awkward_dir, tmp_path, out_dir):
@@ -69,9 +69,9 @@ def test_upserts_do_not_depend_on_order_stops_or_repeats(spark, awkward_dir, tmp
     with pytest.raises(Stopped):
         upsert_conflict_revisions(spark, awkward_dir, out_dir)
     assert_matches_sql(upsert_conflict_revisions(spark, awkward_dir, out_dir), "upsert_conflict_revisions", awkward_dir)
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine/conflict_revisions").groupBy("input").count()
+    quarantined = Counter(stored_table(out_dir, "quarantine/conflict_revisions")["input"].to_pylist())
     expected = [len(sql_rows(WITHOUT_KEY, input_dir)) for input_dir in (str(tmp_path), awkward_dir)]
-    assert sorted(row["count"] for row in quarantined.collect()) == expected
+    assert sorted(quarantined.values()) == expected
 
 
 def test_a_stopped_refresh_goes_on_without_the_earlier_rows(spark, awkward_dir, tmp_path, out_dir, stop_once):

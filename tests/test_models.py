@@ -10,7 +10,7 @@ from terrapanel.frames import small_frame
 from terrapanel.models import imputation, selection
 from terrapanel.plans import model
 from tests.awkward import SCORES
-from tests.support import assert_same_rows, sql_rows, write_table
+from tests.support import assert_same_rows, sql_rows, stored_report, write_table
 
 SCORE_COLUMNS = ", ".join(f"wri_{score} AS {score}" for score in SCORES)
 
@@ -114,8 +114,8 @@ def test_the_violence_model_scores_every_later_example(spark, request, out_dir,
 
     error = ((scored.probability - scored.outcome) ** 2).mean()
     baseline = ((examples[examples.year < 2024].outcome.mean() - scored.outcome) ** 2).mean()
-    stored = spark.read.csv(f"{out_dir}/reports/violence_model", header=True, inferSchema=True).first()
-    assert tuple(stored) == pytest.approx((len(scored), error, baseline))
+    (stored,) = stored_report(out_dir, "reports/violence_model")
+    assert tuple(map(float, stored.values())) == pytest.approx((len(scored), error, baseline))
     if len(scored) >= 500:
         assert error <= 0.8 * baseline
         assert_same_rows(model.predict_next_month_violence(spark, input_dir, out_dir), result)

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import shutil
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from terrapanel.operators.conversion import dataset_table
 from terrapanel.plans import acquire, assemble, clean, convert, engineer, inventory, lifecycle, standardize
 from terrapanel.sources.folders import Folder, output_folder
 from terrapanel.sources.tables import read_table
-from tests.support import Stopped, assert_matches_sql, data_files, sql_rows, write_table
+from tests.support import Stopped, assert_matches_sql, data_files, sql_rows, stored_report, stored_table, write_table
 
 
 @pytest.fixture
@@ -27,10 +28,6 @@ def input_dir(awkward_dir, tmp_path) -> str:
     return str(shutil.copytree(awkward_dir, tmp_path / "input"))
 
 
-def report(spark, out_dir: str, name: str) -> list:
-    return spark.read.csv(f"{out_dir}/{name}", header=True, multiLine=True, escape='"').collect()
-
-
 def assert_checksums_cover(folder: Path, *tables: str) -> None:
     lines = (line for path in data_files(folder / "checksums") for line in path.read_text().splitlines())
     assert {entry["path"]: entry["content_sha256"] for entry in map(json.loads, lines)} == {
@@ -42,7 +39,7 @@ def assert_checksums_cover(folder: Path, *tables: str) -> None:
 
 def test_every_source_is_in_the_manifest_or_reported_as_failed(spark, awkward_dir, out_dir):
     landed = {row.source_id for row in acquire.acquire_source_manifest(spark, awkward_dir, out_dir).collect()}
-    failed = {row.source_id for row in report(spark, out_dir, "reports/failed_sources")}
+    failed = {row["source_id"] for row in stored_report(out_dir, "reports/failed_sources")}
     assert failed and not landed & failed
     assert landed | failed == {row.source_id for row in read_table(spark, awkward_dir, "source_registry").collect()}
 
@@ -65,12 +62,12 @@ def test_conversion_keeps_raw_copies_and_all_fields(spark, tmp_path, out_dir):
         "good.csv": None,
         "book.xlsx": "HRP_2: the content is not readable as CSV",
     }
-    assert [row.content for row in spark.read.parquet(str(folder / "raw")).collect()] == [contents[0][2]]
+    assert stored_table(folder, "raw")["content"].to_pylist() == [contents[0][2]]
     (silver,) = dataset_table(convert.published_silver(Folder(spark, str(folder))), "good").collect()
     assert silver.iso3 == "AAA"
     assert list(silver.asDict().items())[-3:] == [("iso", "AAA"), ("d_c_s", "3"), ("note", None)]
-    assert spark.read.parquet(str(folder / "silver")).count() == 1
-    assert {row.converted_at_utc for row in report(spark, out_dir, "converted/manifest")} == {stamp.isoformat()}
+    assert stored_table(folder, "silver").num_rows == 1
+    assert {row["converted_at_utc"] for row in stored_report(out_dir, "converted/manifest")} == {stamp.isoformat()}
     assert_checksums_cover(folder, "raw", "silver", "manifest")
 
 
@@ -107,7 +104,7 @@ def test_a_broken_source_does_not_stop_standardizing(spark, input_dir, out_dir):
     with pytest.warns(SkippedInput, match="risk_index"):
         rows = standardize.standardize_flat_sources(spark, input_dir, out_dir)
     assert {row.source for row in rows.collect()} == set(standardize.FLAT_TABLES) - {"risk_index"}
-    columns = spark.read.parquet(f"{out_dir}/silver/disaster_alerts").columns
+    columns = stored_table(out_dir, "silver/disaster_alerts").column_names
     assert columns[:6] == ["source_dataset", "source_file", "country", "iso3", "year", "month"] and "summary" in columns
 
 
@@ -129,9 +126,9 @@ def test_cleaning_reports_every_status_and_goes_on(spark, input_dir, out_dir):
         "index_codebook": "metadata_skipped",
     }
     assert all((row.output_bytes or 0) > 0 if row.status == "ok" else row.input_rows is None for row in rows.values())
-    errors = {row.source_name: row.error for row in report(spark, out_dir, VALIDATION_REPORT)}
+    errors = {row["source_name"]: row["error"] for row in stored_report(out_dir, VALIDATION_REPORT)}
     assert "severity_value" in errors["disaster_alerts"]
-    rejects = dict(spark.read.parquet(f"{out_dir}/rejects").groupBy("source").count().collect())
+    rejects = Counter(stored_table(out_dir, "rejects")["source"].to_pylist())
     assert all(rejects[name] == row.rejected_rows for name, row in rows.items() if row.status == "ok")
     with pytest.raises(IncompleteOutput, match="risk_index"):
         stored_cleaned(Folder(spark, out_dir))
@@ -139,24 +136,24 @@ def test_cleaning_reports_every_status_and_goes_on(spark, input_dir, out_dir):
 
 def test_there_is_nothing_to_assemble_without_rules(spark, tmp_path, out_dir):
     assert clean.clean_all_sources(spark, write_table(tmp_path, "cleaning_rules", []), out_dir).isEmpty()
-    assert spark.read.parquet(f"{out_dir}/rejects").isEmpty()
+    assert stored_table(out_dir, "rejects").num_rows == 0
     with pytest.raises(MissingInput, match="rule table"):
         stored_cleaned(Folder(spark, out_dir))
 
 
 def test_assembly_reuses_cleaned_tables_until_an_input_changes(spark, input_dir, out_dir):
     clean.clean_all_sources(spark, input_dir, out_dir)
-    tables = {source: spark.read.parquet(f"{out_dir}/clean/{source}/{source}") for source in SOURCES}
-    assert tables["demonstration_events"].columns == [*KEY, "events"]
+    columns = {source: stored_table(out_dir, f"clean/{source}/{source}").column_names for source in SOURCES}
+    assert columns["demonstration_events"] == [*KEY, "events"]
     indicators = ["inform_cap_r_seau", "inform_haz", "inform_missing", "inform_risk_1"]
-    assert tables["risk_indicators"].columns == [*KEY, *indicators, "annual_carried_monthly"]
+    assert columns["risk_indicators"] == [*KEY, *indicators, "annual_carried_monthly"]
 
     cleaned_files = data_files(f"{out_dir}/clean")
     with pytest.warns(GateFailed, match="conflict_forecasts, risk_index"):
         assemble.assemble_feature_table(spark, input_dir, out_dir)
     assert data_files(f"{out_dir}/clean") == cleaned_files
-    catalog = {row.assembled_column for row in report(spark, out_dir, assemble.COLUMN_CATALOG)}
-    assert catalog | set(KEY) == set(spark.read.parquet(f"{out_dir}/{assemble.WIDE_TABLE}").columns)
+    catalog = {row["assembled_column"] for row in stored_report(out_dir, assemble.COLUMN_CATALOG)}
+    assert catalog | set(KEY) == set(stored_table(out_dir, assemble.WIDE_TABLE).column_names)
 
     write_table(input_dir, "risk_index", [{"iso3_code": "NEW", "year": 2030, "w": 1.0}])
     assert_matches_sql(assemble.assemble_feature_table(spark, input_dir, out_dir), "assemble_feature_table", input_dir)
@@ -167,7 +164,8 @@ def test_analyses_can_start_from_stored_cleaned_tables(spark, awkward_dir, out_d
     whole_run = data_files(out_dir)
     clean.clean_epidemic_daily(spark, awkward_dir, out_dir)
     assert set(whole_run) < set(data_files(out_dir))
-    for name in ("missingness_report", "coverage_gaps", "feature_table_long", "numeric_correlations"):
+    analyses = ["missingness_report", "coverage_gaps", "numeric_correlations"]
+    for name in [*analyses, "feature_table_long", "assemble_feature_table"]:
         assert_matches_sql(cli.jobs()[name](spark, out_dir), name, awkward_dir)
 
 
@@ -227,7 +225,7 @@ def test_the_command_line_stores_results_and_sets_the_exit_status(spark, awkward
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     assert cli.main(["conflict_hotspots", "--input", awkward_dir, "--output", out_dir, "--count", "2"]) == 0
     expected = sql_rows("FROM conflict_hotspots WHERE position <= 2", awkward_dir)
-    assert spark.read.parquet(f"{out_dir}/results/conflict_hotspots").count() == len(expected) > 0
+    assert stored_table(out_dir, "results/conflict_hotspots").num_rows == len(expected) > 0
     assert cli.main(["clean_risk_index", "--input", awkward_dir, "--strict"]) == cli.EXIT_DATA_WARNINGS
     assert cli.main(["clean_risk_index", "--input", out_dir]) == cli.EXIT_FAILED
     messages = capsys.readouterr().err
