@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrapanel.catalog import SOURCE_TABLES, Rule
 from terrapanel.cleaned_store import holds_cleaned, stored_cleaned
 from terrapanel.frames import collect_small, union_all
+from terrapanel.operators.cells import cells_of, monthly_cells_of
 from terrapanel.operators.cleaning import Cleaned, clean
 from terrapanel.operators.silver import of_known_sources, to_silver
 from terrapanel.session import run_each
@@ -71,12 +72,12 @@ def panel_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feature_cells(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
     """Every feature value as a cell, with annual ones not yet carried to their months."""
-    return union_all(_views(spark, input_dir, Cleaned.cells, tables))
+    return union_all(_views(spark, input_dir, cells_of, tables))
 
 
 def monthly_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """:func:`feature_cells` with the annual ones carried to their months."""
-    return union_all(_views(spark, input_dir, Cleaned.monthly_cells, SOURCE_TABLES))
+    return union_all(_views(spark, input_dir, monthly_cells_of, SOURCE_TABLES))
 
 
 def load_rules(spark: SparkSession, input_dir: str) -> list[Rule]:

@@ -58,12 +58,12 @@ def peer_groups(rows: DataFrame, scores: Sequence[str], groups: int, starts: int
 
 
 def _with_clusters(points: DataFrame, axes: Sequence[str], groups: int, starts: int) -> DataFrame:
-    """MLlib needs at least two clusters, and no more than there are different points."""
+    """MLlib needs at least two clusters, and its seeding steps must find a different point for each of them."""
     clusters = points.selectExpr(*axes).distinct().limit(groups).count()
     if clusters < 2:
         return points.selectExpr("*", "0 AS cluster")
     vectors = with_vector(points, axes)
-    k_means = partial(KMeans, k=clusters, initSteps=3, maxIter=100, predictionCol="cluster")
+    k_means = partial(KMeans, k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster")
     fits = {f"seed {seed}": partial(k_means(seed=seed).fit, vectors) for seed in range(starts)}
     models = run_all(points.sparkSession, fits)
     # Costs that differ only by the order of summation count as equal, so that the same start wins every time.

@@ -131,7 +131,10 @@ def changed_artifacts(landed: DataFrame) -> DataFrame:
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:
-    """The columns, by slug, that a readable version of a file or sheet gained or lost against the one before it."""
+    """The columns, by slug, that a readable version of a file or sheet gained or lost against the one before it.
+
+    The window holds one header per download run.
+    """
     in_order = f"OVER (PARTITION BY {', '.join(ARTIFACT)} ORDER BY snapshot_date, file_id)"
     differences = "stack(2, 'added', array_except(slugs, earlier), 'removed', array_except(earlier, slugs))"
     return (

@@ -1,6 +1,6 @@
 """Cleaning: from Silver rows to one table per source at the grain of country, year and month."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import ANNUAL_KEY, ID_COLUMNS, KEY, Source, sources_of
 from terrapanel.frames import numeric_columns, union_all
-from terrapanel.functions.months import IS_DATED
-from terrapanel.functions.quoting import exprs, literal, quoted
+from terrapanel.functions.quoting import literal, quoted
 from terrapanel.functions.text import is_missing
 from terrapanel.operators.indicators import health_means, risk_indicator_means
-from terrapanel.operators.reshape import CARRIED_FLAG, carry_to_months, feature_names, monthly, widen
+from terrapanel.operators.reshape import carry_to_months, feature_names, widen
 from terrapanel.operators.rollups import roll_up
 from terrapanel.operators.silver import accepted, rejected
 from terrapanel.sources.folders import materialize
@@ -62,8 +61,8 @@ HANDLERS = {
 class Cleaned:
     """The cleaned rows of the sources that share a raw table, kept in their most compact shape.
 
-    ``rows`` has a ``source`` column and the key. Annual rows have no ``month``, and long rows have ``feature`` and
-    ``value`` instead of a column per feature. Each view below pivots or repeats only as much as it has to.
+    ``rows`` has a ``source`` column and the key. Annual rows have no ``month``. They can also be long, with
+    ``feature`` and ``value`` instead of a column per feature. Each view pivots or repeats only as much as it has to.
     """
 
     sources: tuple[Source, ...]
@@ -119,48 +118,6 @@ class Cleaned:
         years = self.rows.selectExpr("source", *ANNUAL_KEY)
         return carry_to_months(years.distinct() if self.is_long else years).selectExpr("source", *KEY)
 
-    def cells(self) -> DataFrame:
-        """One row per dated key and numeric feature that has a value: key, ``feature``, ``source``, ``value``.
-
-        A repeated key gets its mean. An annual value is one cell with a null ``month``, which keeps it at a twelfth
-        of its size through shuffles; ``reshape.monthly`` carries it to the months.
-        """
-        if CARRIED_FLAG in self.rows.columns:
-            return replace(self, rows=self.rows.where("month = 1").drop("month", CARRIED_FLAG)).cells()
-        rows = self.rows.selectExpr("*", "int(NULL) AS month") if self.is_annual else self.rows
-        if self.is_long:
-            (source,) = self.sources
-            prefix = literal(f"{source.prefix}_")
-            feature = f"IF(startswith(feature, {prefix}), feature, concat({prefix}, feature)) AS feature"
-            return rows.selectExpr(*KEY, feature, "source", "value")
-        columns = numeric_columns(self.rows, excluding=KEY + ID_COLUMNS)
-        if columns and self.keys_may_repeat:
-            rows = rows.groupBy("source", *KEY).agg(*exprs(*(f"avg({column}) AS {column}" for column in columns)))
-        pairs = [f"{feature_name_by_source(self.sources, column)}, double({column})" for column in columns]
-        pairs = pairs or ["string(NULL), double(NULL)"]
-        stacked = rows.selectExpr("source", *KEY, f"stack({len(pairs)}, {', '.join(pairs)}) AS (feature, value)")
-        # One condition rather than two: a test of the key alone would be pushed to the scan and parse dates twice.
-        has_cell = f"IF({'year IS NOT NULL' if self.is_annual else IS_DATED}, value, NULL) IS NOT NULL"
-        return stacked.where(has_cell).selectExpr(*KEY, "feature", "source", "value")
-
-    def monthly_cells(self) -> DataFrame:
-        """:meth:`cells` carried to the months.
-
-        A small partition of annual rows grows by their columns times twelve, so they are dealt out to all cores first.
-        """
-        if not self.is_annual and CARRIED_FLAG not in self.rows.columns:
-            return self.cells()
-        return monthly(self.cells().repartition(self.rows.sparkSession.sparkContext.defaultParallelism, *ANNUAL_KEY))
-
-
-def feature_name_by_source(sources: Sequence[Source], column: str) -> str:
-    """A cleaned column's name in the feature table by the row's ``source``; null for one that does not report it."""
-    if len(sources) == 1:
-        return literal(sources[0].feature_name(column))
-    reporting = (source for source in sources if column not in source.unreported)
-    cases = (f"WHEN {literal(source.name)} THEN {literal(source.feature_name(column))}" for source in reporting)
-    return f"CASE source {' '.join(cases)} END"
-
 
 def clean(table: str, silver: DataFrame) -> Cleaned:
     """Clean all sources of one Silver table in a single pass. Rows without a country code are left out."""
@@ -173,11 +130,6 @@ def all_keys(cleaned: Iterable[Cleaned]) -> DataFrame:
     return union_all(part.keys() for part in cleaned)
 
 
-def all_cells(cleaned: Iterable[Cleaned]) -> DataFrame:
-    """:meth:`Cleaned.cells` of all sources. In this long form, assembly is a union and needs no shuffle."""
-    return union_all(part.cells() for part in cleaned)
-
-
 def reject_rows(silver_tables: Iterable[DataFrame]) -> DataFrame:
     """The rows that cleaning leaves out, with ``source``, ``reason`` and all columns of all the tables."""
     reason = f"IF({is_missing('raw_code')}, 'missing', 'white_space') AS reason"

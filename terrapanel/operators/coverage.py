@@ -83,7 +83,7 @@ def gaps(keys: DataFrame) -> DataFrame:
 
 
 def overlap_patterns(keys: DataFrame) -> DataFrame:
-    """Per year, how many keys each combination of sources has to itself."""
+    """Per year, how many keys have exactly each combination of sources. The window holds one row per combination."""
     return (
         keys.groupBy(*KEY)
         .agg(*exprs(f"{flag_set('source', _SOURCE_NAMES)} AS pattern"))

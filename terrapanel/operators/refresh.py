@@ -12,7 +12,7 @@ from terrapanel.catalog import KEY, sources_of
 from terrapanel.frames import union_all
 from terrapanel.functions.months import IS_DATED
 from terrapanel.functions.quoting import exprs
-from terrapanel.operators.cleaning import feature_name_by_source
+from terrapanel.operators.cells import feature_name_by_source
 from terrapanel.operators.rollups import MEASURES
 from terrapanel.operators.silver import accepted
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCES
 from terrapanel.errors import GateFailed, IncompleteOutput
-from terrapanel.frames import collect_small
+from terrapanel.frames import collect_small, union_all
 from terrapanel.inputs import cleaned_tables, monthly_cells, silver_tables
 from terrapanel.operators import assembly
-from terrapanel.operators.cleaning import Cleaned, all_cells, clean
+from terrapanel.operators.cells import cells_of
+from terrapanel.operators.cleaning import Cleaned, clean
 from terrapanel.operators.countries import keyed_by_code, with_canonical_names
 from terrapanel.operators.indicators import LABEL_COLUMNS
 from terrapanel.operators.profiling import column_catalog, column_manifest
@@ -112,5 +113,5 @@ def feature_table_long(spark: SparkSession, input_dir: str, output_dir: str | No
 def canonical_country_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the long feature table by code, year and month alone, so that spellings no longer split a country."""
     cleaned = (clean(table, keyed_by_code(silver)) for table, silver in silver_tables(spark, input_dir).items())
-    cells = with_canonical_names(all_cells(cleaned), read_table(spark, input_dir, "post_lookup"))
+    cells = with_canonical_names(union_all(map(cells_of, cleaned)), read_table(spark, input_dir, "post_lookup"))
     return monthly(cells.selectExpr("iso3", "year", "month", "feature", "country", "source", "value"))

@@ -22,6 +22,7 @@ from terrapanel.errors import GateFailed
 from terrapanel.frames import small_frame, union_all
 from terrapanel.inputs import input_fingerprints, load_rules
 from terrapanel.operators import correlation, coverage, profiling
+from terrapanel.operators.cells import monthly_cells_of
 from terrapanel.operators.cleaning import all_keys
 from terrapanel.operators.silver import of_known_sources
 from terrapanel.plans import assemble, engineer, explore, inventory, standardize
@@ -74,7 +75,7 @@ def _assemble(out: Folder, _: str) -> StageResult:
     cleaned = stored_cleaned(out)
     tasks = {
         "wide": lambda: assemble.store_wide(out, cleaned),
-        "long": lambda: assemble.store_long(out, union_all(part.monthly_cells() for part in cleaned)),
+        "long": lambda: assemble.store_long(out, union_all(map(monthly_cells_of, cleaned))),
     }
     stored = run_all(out.spark, tasks)
     wide, repeating = stored["wide"]

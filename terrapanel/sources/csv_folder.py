@@ -7,17 +7,15 @@ from pyspark.sql.types import StructType
 
 from terrapanel.errors import MissingInput, NoInputFiles, SchemaMismatch, SkippedInput
 from terrapanel.frames import collect_small
-from terrapanel.functions.csv_text import count_fields, is_pointer, split_fields
+from terrapanel.functions.csv_text import count_fields, is_pointer
 from terrapanel.functions.names import slug_name
 from terrapanel.functions.quoting import exprs, literals, quoted
 from terrapanel.functions.reading import read_as
-from terrapanel.functions.text import slug
 from terrapanel.sources.folders import CSV_DIALECT, Folder
 
 MAX_IRREGULAR_FILES = 200_000
 
 _CSV_FILES = "*.csv"
-_LINE_TEXT = "btrim(value, '\ufeff\r')"
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,20 +46,28 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataF
     return records
 
 
+def _header_pattern(schema: StructType) -> str:
+    """Matches a line of the schema's names, with anything but letters and digits around and between their words."""
+    names = (slug_name(name).replace("_", "[^a-z0-9]++") for name in schema.names)
+    return r"(?i)\A" + ",".join(f"[^a-z0-9,]*+{name}[^a-z0-9,]*+" for name in names) + r"\z"
+
+
 def _irregular_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Name and kind of the files whose first line is not simply the expected header followed by LF."""
-    header = f"transform({split_fields(_LINE_TEXT)}, name -> {slug('name')})"
-    kind = f"""CASE
-        WHEN {is_pointer("value")} THEN 'pointer'
-        WHEN {header} <> array({literals(map(slug_name, schema.names))}) THEN 'mismatch'
-        WHEN endswith(value, '\r') THEN 'crlf'
-    END"""
+    """Name and kind of the files whose first line is not simply the expected header followed by LF.
+
+    Lines are reduced to flags before the first of each file is picked; picking among texts would sort them all.
+    """
+    flags = {
+        "pointer": is_pointer("value"),
+        "mismatch": f"value NOT RLIKE r'{_header_pattern(schema)}'",
+        "crlf": r"endswith(value, '\r')",
+    }
+    first_flag = " ".join(f"WHEN min_by({flag}, line_order) THEN '{kind}'" for kind, flag in flags.items())
     return (
-        lines.where(f"_metadata.file_block_start = 0 AND {_LINE_TEXT} <> ''")
+        lines.where(r"_metadata.file_block_start = 0 AND value NOT IN ('', '\r', '\uFEFF', '\uFEFF\r')")
         .selectExpr("_metadata.file_name", "value", "monotonically_increasing_id() AS line_order")
         .groupBy("file_name")
-        .agg(*exprs("min_by(value, line_order) AS value"))
-        .selectExpr("file_name", f"{kind} AS kind")
+        .agg(*exprs(f"CASE {first_flag} END AS kind"))
         .where("kind IS NOT NULL")
     )
 

@@ -129,7 +129,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "admin1_pcode": ["P1", "P2", "null", None],
         "admin2_pcode": [f"D{number}" for number in range(7)] + [" ", "n/a", None],
         "sheet_name": ["HRP_1", "-hrp 3", "Non-HRP ", "HRP", "hrp_", "non hrp 2", "Other"],
-        "workbook": ["political_violence", "political_violence", "civilian_targeting", "demonstration_events"],
+        "workbook": [*["political_violence"] * 3, "civilian_targeting", "demonstration_events", "Not/listed=1"],
         "events": COUNTS * 2 + [400],
         "fatalities": COUNTS,
         "retrieved_at_utc": ARRIVALS,
