@@ -84,7 +84,7 @@ def refresh_feature_table(
     """Bring the monthly cells in ``features/refreshed`` up to date from the rows that have arrived since the last run.
 
     There is one load up to each cutoff and one for the rest. Late rows change the month that they belong to.
-    The input must only ever gain rows: a full new download of old rows would be counted again.
+    The input must only ever gain rows that arrived later; a new download of old rows would be counted again.
     """
     silver = silver_tables(spark, input_dir, tuple(MEASURES))
     _, end = _arrival_span(union_all(rows.select("retrieved_at_utc") for rows in silver.values()))

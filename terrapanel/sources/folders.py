@@ -86,7 +86,9 @@ class Folder:
 
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
         """Store the rows here as Parquet, in place of an earlier run's, and return them as stored."""
-        rows.write.options(**options).parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
+        # In a session that overwrites dynamically, partitions without new rows would otherwise linger.
+        writer = rows.write.options(partitionOverwriteMode="static", **options)
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
         if not partition_by:
             return self.spark.read.schema(rows.schema).parquet(self.pattern)
         # Partitioned files do not say where their partition columns stood, and without rows there are no files.

@@ -80,8 +80,8 @@ def _text(item: ElementTree.Element) -> str:
 
 
 def sheets_as_csv(data: bytes) -> list[tuple[str, str]] | None:
-    """Name and CSV text of every sheet, or None if the bytes are not a sound workbook."""
+    """Name and CSV text of every sheet that is not blank, or None if the bytes are not a sound workbook."""
     try:
-        return list(_Workbook(data).sheets())
+        return [(name, text) for name, text in _Workbook(data).sheets() if text]
     except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, OverflowError):
         return None

@@ -32,7 +32,11 @@ def stream_epidemic_monthly(spark: SparkSession, input_dir: str, output_dir: str
     months = roll_up("epidemic_daily", accepted(reports), *arrivals).drop("source")
 
     def store(changed_months: DataFrame, batch_id: int) -> None:
-        table.upsert(str(batch_id), changed_months, KEY)
+        if str(batch_id) in table.batches:
+            # Stored before a stop, but the state store only moves on if the replayed batch is computed.
+            changed_months.write.format("noop").mode("append").save()
+        else:
+            table.upsert(str(batch_id), changed_months, KEY)
 
     writers = {
         "months": months.writeStream.outputMode("update").foreachBatch(store),

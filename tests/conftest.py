@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Common on clusters, and it must not make the partitions of an earlier output linger.
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -85,14 +87,19 @@ def with_settings(spark):
 
 @pytest.fixture
 def stop_once(monkeypatch):
-    """Makes a function raise :class:`Stopped` on the first call whose arguments meet a condition, as a crash would."""
+    """Makes a function raise :class:`Stopped` on the first call whose arguments meet a condition, as a crash would.
 
-    def arrange(owner: object, name: str, when=lambda *_: True) -> None:
+    The crash comes before the function has done its work, or right ``after``.
+    """
+
+    def arrange(owner: object, name: str, when=lambda *_: True, after: bool = False) -> None:
         original = getattr(owner, name)
 
         def stopping(*arguments, **options):
             if when(*arguments):
                 monkeypatch.setattr(owner, name, original)
+                if after:
+                    original(*arguments, **options)
                 raise Stopped(name)
             return original(*arguments, **options)
 

@@ -53,6 +53,15 @@ def test_a_stream_survives_a_stop_and_takes_in_later_files(spark, awkward_dir, t
         assert sorted(stored_table(work, "manifest")["file_id"].to_pylist()) == sorted(row["file_id"] for row in rows)
 
 
+@pytest.mark.parametrize("name", ["stream_epidemic_monthly", "stream_landed_files"])
+def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, awkward_dir, out_dir, stop_once, name):
+    _, last_committed, _ = STREAMS[name]
+    stop_once(Folder, "write_note", when=second_commit_of(last_committed), after=True)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        getattr(jobs, name)(spark, awkward_dir, out_dir)
+    assert_matches_sql(getattr(jobs, name)(spark, awkward_dir, out_dir), name, awkward_dir)
+
+
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, awkward_dir, tmp_path, out_dir):
     rows = rows_of(awkward_dir, "disaster_alerts")
     jobs.stream_latest_alerts(spark, write_table(tmp_path, "disaster_alerts", rows), out_dir)

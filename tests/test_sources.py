@@ -171,7 +171,7 @@ def test_workbook_cells_become_csv_fields():
         <row><c r="A3" s="1"><v>44260</v></c><c s="1"><v>44260.5</v></c><c r="AA3" s="2"><v>1.5</v></c></row>"""
     data = workbook({"Data": rows, "Empty": ""}, "<si><r><t>Price, </t></r><r><t>local</t></r></si>")
     expected = '"Price, local",,True\r\n2021-03-05,2021-03-05 12:00:00' + "," * 25 + "1.5\r\n"
-    assert sheets_as_csv(data) == [("Data", expected), ("Empty", "")]
+    assert sheets_as_csv(data) == [("Data", expected)]
     assert sheets_as_csv(data[:100]) is None
 
 
@@ -182,6 +182,7 @@ def test_downloads_become_features(spark, tmp_path, out_dir):
     with pytest.raises(NoInputFiles):
         land_downloads(spark, str(downloads), out_dir)
     sheets = {
+        "Left blank": "",
         "TOU": sheet("Terms", "Cite the publisher"),
         "Non_HRP": sheet("Country,ISO3,Month,Year,Events", "Avalon,AAA,March,2021,2"),
         "HRP_1": sheet("Country,Admin2,ISO3,Month,Year,Events,Fatalities", "Avalon,Shire,AAA,mar,2021,3,1"),
