@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,6 +34,8 @@ OWNER_NOTE = "_terrapanel.json"
 SCHEMA_NOTE = "_schema.json"
 STATUS_NOTE = "_status.json"
 
+_scoped_scratch: ContextVar[list["ScratchFolder"]] = ContextVar("scoped_scratch")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -114,6 +117,14 @@ class Folder:
         rows.write.json(self.path, mode="overwrite", ignoreNullFields=False)
         return self.spark.read.json(self.pattern, rows.schema)
 
+    def change_extensions(self, written: str, wanted: str) -> None:
+        """Give the files that Spark has just written here the extension of what they really hold."""
+        for name in self.names():
+            if name.startswith("part-") and name.endswith(written):
+                target = self / (name.removesuffix(written) + wanted)
+                if not self._file_system.rename((self / name)._location, target._location):
+                    raise IncompleteOutput(f"{target.path} could not be put in place")
+
     def write_text(self, name: str, text: str) -> None:
         """Store a short text in a file inside the folder."""
         stream = self._file_system.create((self / name)._location, True)
@@ -210,16 +221,30 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once into the shared folder, where they stay until the application ends.
+    """Compute the rows once into the shared folder, until the application or the :func:`scratch_scope` ends.
 
     That cuts their lineage, survives lost executors, and tells the optimizer their true size.
     """
     folder = ScratchFolder(shared_folder(rows.sparkSession), "scratch")
     stored = folder.write_table(rows, partition_by)
     folder.remove_on_exit()
+    _scoped_scratch.get([]).append(folder)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread materializes in the block when the block ends. Store its result elsewhere."""
+    made: list[ScratchFolder] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def _data_files(paths: Sequence[Folder]) -> DataFrame:
     return paths[0].spark.read.load([folder.pattern for folder in paths], "binaryFile", recursiveFileLookup=True)
 
