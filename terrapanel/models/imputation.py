@@ -5,17 +5,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrapanel.functions.quoting import literal, quoted
+from terrapanel.frames import collect_small
+from terrapanel.functions.aggregates import DECIMALS
+from terrapanel.functions.quoting import exprs, literal, quoted
 from terrapanel.models.risk_profiles import score_spreads
-from terrapanel.models.vectors import with_vector
 
 # Scores that are computed from each other make the correlation matrix nearly singular. This keeps it invertible.
 RIDGE = 1e-4
-COMPLETE_PROFILES_PER_SCORE = 3
+# Enough for every pattern of known and unknown among sixteen scores.
+MAX_PATTERNS = 2**16
+MAX_STEPS = 300
+TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -32,19 +35,54 @@ class ScoreModel:
 
 
 def fit_scores(profiles: DataFrame, scores: Sequence[str]) -> ScoreModel:
-    """Fit on the complete profiles. If there are too few, use all, with each score's mean in its gaps."""
-    training = profiles.dropna(subset=list(scores))
-    count, means, deviations = score_spreads(training, scores)
-    if count < COMPLETE_PROFILES_PER_SCORE * len(scores):
-        training = profiles
-        count, means, deviations = score_spreads(training, scores)
-    correlations = np.eye(len(scores))
-    if count > 1:
-        filled = (f"coalesce({quoted(score)}, {mean or 0.0!r}D)" for score, mean in zip(scores, means, strict=True))
-        (matrix,) = Correlation.corr(with_vector(training, filled), "features").first()
-        varying = np.array(deviations) > 0
-        correlations = np.where(np.outer(varying, varying), np.nan_to_num(matrix.toArray()), correlations)
-    return ScoreModel(tuple(scores), np.array(means, dtype=float), np.array(deviations), correlations)
+    """The maximum-likelihood fit to all profiles, however few scores each of them has, by expectation-maximization.
+
+    Profiles that know the same scores enter the likelihood only through their sums and products. One aggregation
+    therefore serves all steps.
+    """
+    _, means, deviations = score_spreads(profiles, scores)
+    means, deviations, correlations = np.array(means, dtype=float), np.array(deviations), np.eye(len(scores))
+    if len(varying := np.flatnonzero(deviations)):
+        z_scores = [f"({quoted(scores[at])} - ({means[at]}D)) / {deviations[at]}D" for at in varying]
+        centre, covariance = _maximize_likelihood(*_pattern_moments(profiles, z_scores))
+        spread = np.sqrt(np.diag(covariance))
+        means[varying] += deviations[varying] * centre
+        deviations[varying] *= spread
+        correlations[np.ix_(varying, varying)] = covariance / np.outer(spread, spread)
+    return ScoreModel(tuple(scores), means, deviations, correlations)
+
+
+def _pattern_moments(profiles: DataFrame, values: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pattern of known values, and the summed outer products of its profiles' ``(1, *values)``, unknown as 0."""
+    terms = ["1D", *(f"coalesce({value}, 0)" for value in values)]
+    rows, columns = np.triu_indices(len(terms))
+    sums = ", ".join(f"sum(term_{row} * term_{column})" for row, column in zip(rows, columns, strict=True))
+    pattern = f"array({', '.join(f'{value} IS NOT NULL' for value in values)}) AS known"
+    named = profiles.selectExpr(pattern, *(f"{term} AS term_{place}" for place, term in enumerate(terms)))
+    per_pattern = named.where("array_contains(known, TRUE)").groupBy("known").agg(*exprs(f"array({sums})"))
+    known, products = zip(*sorted(collect_small(per_pattern, MAX_PATTERNS, "patterns of known scores")), strict=True)
+    moments = np.zeros((len(known), len(terms), len(terms)))
+    moments[:, rows, columns] = moments[:, columns, rows] = np.round(products, DECIMALS)
+    return np.array(known), moments
+
+
+def _maximize_likelihood(known: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance. Each step completes every pattern's moments by regression, for all patterns at once."""
+    counts, identity = moments[:, 0, 0], np.eye(known.shape[1])
+    both_known = known[:, :, np.newaxis] & known[:, np.newaxis]
+    centre, covariance = np.zeros(len(identity)), identity
+    for _ in range(MAX_STEPS):
+        ridged = covariance + RIDGE * identity
+        slopes = ridged @ (np.linalg.inv(np.where(both_known, ridged, identity)) * both_known)
+        completion = np.concatenate([(centre - slopes @ centre)[:, :, np.newaxis], slopes], axis=2)
+        completed = completion @ moments
+        unexplained = np.tensordot(counts, ridged - slopes @ ridged, axes=1)
+        centre = completed[:, :, 0].sum(axis=0) / counts.sum()
+        squares = ((completed @ completion.mT).sum(axis=0) + unexplained) / counts.sum()
+        previous, covariance = covariance, (squares + squares.T) / 2 - np.outer(centre, centre)
+        if np.abs(covariance - previous).max() < TOLERANCE:
+            break
+    return centre, covariance
 
 
 def impute(profiles: DataFrame, model: ScoreModel) -> DataFrame:

@@ -1,13 +1,21 @@
-"""A baseline for the chance that a country's next month is deadly: logistic regression on its recent past."""
+"""A baseline for the chance that a country's next month is deadly: logistic regression on its recent past.
 
-from pyspark.ml import Pipeline, PipelineModel
+It looks at the conflict counts over several spans, and at last month's value of every feature of every source.
+"""
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from terrapanel.catalog import DEADLY_MONTH_DEATHS, DEATHS_FEATURE
+from terrapanel.frames import collect_small
+from terrapanel.functions.aggregates import DECIMALS
 from terrapanel.functions.months import MONTH_INDEX
-from terrapanel.functions.quoting import exprs
+from terrapanel.functions.quoting import exprs, literal
+from terrapanel.operators.reshape import monthly
+from terrapanel.operators.signals import once_known
+from terrapanel.sources.folders import materialize
 
 # The monthly counts that the model looks back on, and over how many months it averages each.
 INPUT_FEATURES = (
@@ -17,6 +25,8 @@ INPUT_FEATURES = (
     "demonstration_events_events",
 )
 LOOKBACK_MONTHS = (1, 3, 12)
+# MLlib's generalized linear models take at most 4,096 inputs.
+MAX_FEATURES = 4_000
 
 _INPUTS = [f"{feature}_past_{months}" for feature in INPUT_FEATURES for months in LOOKBACK_MONTHS] + ["deadly_share"]
 
@@ -28,23 +38,29 @@ def _past(months: int) -> str:
 def examples(cells: DataFrame) -> DataFrame:
     """One row per code and month whose deaths, and those of the month before, are known.
 
-    Every input is taken from a window that ends with the month before, so the ``outcome`` cannot leak into it.
+    Every input is taken from a window that ends with the month before, so the ``outcome`` cannot leak into it. The
+    map ``latest`` has that month's features on a scale that tames heavy tails; annual ones are of the year before it.
     """
-    totals = (f"sum(value) FILTER (WHERE feature = '{feature}') AS {feature}" for feature in INPUT_FEATURES)
+    latest = "map_from_entries(collect_list(struct(feature, level))) AS levels"
+    totals = (f"sum(total) FILTER (WHERE feature = '{feature}') AS {feature}" for feature in INPUT_FEATURES)
     history = (
         f"log1p(greatest(avg({feature}) {_past(months)}, 0)) AS {feature}_past_{months}"
         for feature in INPUT_FEATURES
         for months in LOOKBACK_MONTHS
     )
     return (
-        cells.groupBy("iso3", "year", "month")
-        .agg(*exprs(f"{MONTH_INDEX} AS month_index", *totals))
+        monthly(once_known(cells))
+        .groupBy("iso3", "year", "month", "feature")
+        .agg(*exprs("sum(value) AS total", "asinh(avg(value)) AS level"))
+        .groupBy("iso3", "year", "month")
+        .agg(*exprs(f"{MONTH_INDEX} AS month_index", latest, *totals))
         .selectExpr("*", f"{DEATHS_FEATURE} >= {DEADLY_MONTH_DEATHS} AS outcome")
+        .selectExpr("*", "lag(levels) OVER (PARTITION BY iso3 ORDER BY month_index) AS latest")
         .selectExpr(
             "*", *history, f"avg(int(outcome)) {_past(12)} AS deadly_share", f"count(outcome) {_past(1)} AS follows_on"
         )
         .where("outcome IS NOT NULL AND follows_on = 1")
-        .selectExpr("iso3", "year", "month", "outcome", "double(outcome) AS label", *_INPUTS)
+        .selectExpr("iso3", "year", "month", "outcome", "double(outcome) AS label", "latest", *_INPUTS)
     )
 
 
@@ -57,9 +73,18 @@ def fit(training: DataFrame, rate: float) -> PipelineModel:
     """A model that adds ``probability`` to :func:`examples`. Without both outcomes to learn from, it is ``rate``."""
     if rate in (0, 1) or training.isEmpty():
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate}D AS probability FROM __THIS__")])
+    means = training.selectExpr("explode(latest)").groupBy("key").agg(*exprs(f"round(avg(value), {DECIMALS})"))
+    # Features are centred, so that one that a country lacks counts as average.
+    centred = {
+        f"latest_{slot}": f"coalesce(try_element_at(latest, {literal(feature)}) - ({mean!r}D), 0) AS latest_{slot}"
+        for slot, (feature, mean) in enumerate(sorted(collect_small(means, MAX_FEATURES, "features")))
+    }
+    spread = SQLTransformer(statement=f"SELECT *, {', '.join(centred.values())} FROM __THIS__")
+    inputs = VectorAssembler(inputCols=[*_INPUTS, *centred], outputCol="features")
     # Reweighted least squares needs about ten passes over the examples, where gradient methods need dozens.
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, predictionCol="probability")
-    return Pipeline(stages=[VectorAssembler(inputCols=_INPUTS, outputCol="features"), regression]).fit(training)
+    vectors = materialize(inputs.transform(spread.transform(training)).select("label", "features"))
+    return PipelineModel([spread, inputs, regression.fit(vectors)])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -5,13 +5,18 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
+from terrapanel.catalog import DEATHS_FEATURE, SOURCE_TABLES, SOURCES
 from terrapanel.frames import small_frame
-from terrapanel.models import imputation, selection
+from terrapanel.models import imputation, selection, violence
+from terrapanel.operators.signals import CALENDAR_FIELDS, SIGNALS
 from terrapanel.plans import model
+from terrapanel.sources.folders import Folder
 from tests.awkward import SCORES
 from tests.support import assert_same_rows, sql_rows, stored_report, write_table
 
+CELL_SCHEMA = "iso3 STRING, country STRING, year INT, month INT, feature STRING, source STRING, value DOUBLE"
 SCORE_COLUMNS = ", ".join(f"wri_{score} AS {score}" for score in SCORES)
 
 
@@ -90,6 +95,19 @@ def test_a_score_is_predicted_by_regression_on_the_others_only(spark):
     assert [row.predicted for row in predicted.collect()] == pytest.approx(expected, abs=1e-2)
 
 
+def test_incomplete_profiles_move_the_fit_to_the_likelihoods_maximum(spark):
+    draw = np.random.default_rng(0)
+    a = np.append(draw.normal(size=100), draw.normal(3, 2, size=300))
+    b = 2 * a[:100] + draw.normal(size=100)
+    rows = [{"a": one, "b": other} for one, other in zip(a, [*b, *[None] * 300], strict=True)]
+    fitted = imputation.fit_scores(small_frame(spark, rows, "a DOUBLE, b DOUBLE"), ["a", "b"])
+    # Where only one score has gaps, the maximum is the regression on the complete profiles applied to all.
+    slope, intercept = np.polyfit(a[:100], b, 1)
+    variance = np.var(b - slope * a[:100]) + slope**2 * a.var()
+    assert fitted.means == pytest.approx([a.mean(), intercept + slope * a.mean()], rel=0.01)
+    assert fitted.deviations**2 == pytest.approx([a.var(), variance], rel=0.01) and fitted.means[1] > b.mean() + 3
+
+
 def test_a_score_that_training_never_saw_is_not_predicted(spark, tmp_path):
     rows = [{"iso3_code": "AAA", "year": 2020, "w": 2.0}, {"iso3_code": "AAA", "year": 2024, "e": 1.0}]
     result = model.impute_risk_index(spark, write_table(tmp_path, "risk_index", rows)).where("year = 2024")
@@ -118,34 +136,58 @@ def test_the_violence_model_scores_every_later_example(spark, request, out_dir,
     assert tuple(map(float, stored.values())) == pytest.approx((len(scored), error, baseline))
     if len(scored) >= 500:
         assert error <= 0.8 * baseline
+        inputs = PipelineModel.load(Folder(spark, f"{out_dir}/models/violence").pattern).stages[0].getStatement()
+        assert all(f"'{source.prefix}_" in inputs for source in SOURCES.values())
         assert_same_rows(model.predict_next_month_violence(spark, input_dir, out_dir), result)
 
 
+def test_a_violence_example_sees_neither_its_own_month_nor_its_own_years_annual_values(spark):
+    months = [(2022, 12), (2023, 1), (2023, 2)]
+    rows = [{"year": year, "month": month, "feature": DEATHS_FEATURE, "value": month} for year, month in months]
+    rows += [{"year": year, "feature": "annual", "value": year} for year in (2021, 2022, 2023)]
+    examples = violence.examples(small_frame(spark, (row | {"iso3": "AAA"} for row in rows), CELL_SCHEMA))
+    seen = {row.month: {name: round(np.sinh(x)) for name, x in row.latest.items()} for row in examples.collect()}
+    assert seen == {1: {DEATHS_FEATURE: 12, "annual": 2021}, 2: {DEATHS_FEATURE: 1, "annual": 2022}}
+
+
 @pytest.mark.parametrize(("years", "probability"), [((2023, 2024), 0), ((2024,), 0.5)])
 def test_without_both_outcomes_the_violence_model_gives_the_base_rate(spark, tmp_path, years, probability):
     quiet = {"iso3": "AAA", "fatalities": 0, "workbook": "political_violence", "sheet_name": "Data"}
     rows = [quiet | {"year": year, "month": month} for year in years for month in ("May", "June")]
+    for table in SOURCE_TABLES:
+        write_table(tmp_path, table, [])
     scored = model.predict_next_month_violence(spark, write_table(tmp_path, "conflict_events", rows))
     assert list(map(tuple, scored.collect())) == [("AAA", 2024, 6, False, probability)]
 
 
-def test_selection_finds_a_planted_signal_and_drops_one_that_fails_on_later_years(spark):
+def planted_cells(spark, later_sign: int):
+    """Next month is deadly after a high ``omen`` or an extreme ``swing``. In 2024 ``fickle`` has ``later_sign``."""
     draw, rows = random.Random(0), []
-    for country in range(40):
+    for country in range(80):
         deaths = 0
         for year, month in ((year, month) for year in (2022, 2023, 2024) for month in range(1, 13)):
-            omen = draw.gauss(0, 1)
-            fickle = (omen + draw.gauss(0, 0.5)) * (-1 if year == 2024 else 1)
-            values = {"political_violence_fatalities": deaths, "omen": omen, "fickle": fickle, "flat": 1}
+            omen, swing = draw.gauss(0, 1), draw.gauss(0, 1)
+            fickle = (omen + draw.gauss(0, 0.5)) * (later_sign if year == 2024 else 1)
+            values = {DEATHS_FEATURE: deaths, "omen": omen, "swing": swing, "fickle": fickle, "flat": 1}
             key = {"iso3": f"C{country}", "year": year, "month": month, "source": "source"}
             rows += [key | {"feature": feature, "value": value} for feature, value in values.items()]
-            deaths = 100 if omen > 0.5 else 0
-    schema = "iso3 STRING, country STRING, year INT, month INT, feature STRING, source STRING, value DOUBLE"
-    ranking = selection.rank_features(small_frame(spark, rows, schema), holdout_year=2024).orderBy("position").collect()
-    assert len(ranking) == 4 * len(selection.SIGNALS)
+            deaths = 100 if omen > 0.5 or abs(swing) > 1.5 else 0
+    return small_frame(spark, rows, CELL_SCHEMA)
+
+
+def test_selection_weighs_every_column_and_finds_planted_signals_without_the_held_out_years(spark):
+    ranking = selection.rank_features(planted_cells(spark, -1), holdout_year=2024).orderBy("position").collect()
+    assert len(ranking) == 5 * len(SIGNALS) + len(CALENDAR_FIELDS)
+    assert all(row.importance is not None for row in ranking)
     assert (ranking[0].feature, ranking[0].signal, ranking[0].selected) == ("omen", "value", True)
     assert ranking[0].holdout_correlation > 0.6
-    assert not any(row.selected for row in ranking if row.feature in ("fickle", "flat"))
+    values = {row.feature: row for row in ranking if row.signal == "value"}
+    assert values["swing"].selected and abs(values["swing"].correlation) < 0.1
+    assert values["fickle"].holdout_correlation < 0 < values["fickle"].correlation
+    assert not any(row.selected for row in ranking if row.feature == "flat")
+
+    other = selection.rank_features(planted_cells(spark, 1), holdout_year=2024).orderBy("position").collect()
+    assert [(*row[:3], *row[-2:]) for row in other] == [(*row[:3], *row[-2:]) for row in ranking]
 
 
 def test_selection_prefers_conflict_features_on_realistic_tables(spark, medium_dir):
