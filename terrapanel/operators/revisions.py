@@ -12,6 +12,8 @@ from terrapanel.operators.silver import LACKS_CODE, accepted
 
 AREA_KEY = ("workbook", "iso3", "admin2_pcode", "year", "month")
 MONTH_KEY = ("workbook", "iso3", "year", "month")
+# The area key with time first: a batch speaks of few months, so stored rows in this order are found by their range.
+STORAGE_ORDER = ("year", "month", "workbook", "iso3", "admin2_pcode")
 HORIZONS = (1, 3, 6, 12)
 
 # The greatest such struct wins: the latest, then the higher counts. A null is smaller than any count.

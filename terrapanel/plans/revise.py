@@ -1,16 +1,15 @@
 """Keeping stored tables current as late and restated rows arrive."""
 
 import uuid
-from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.frames import union_all
-from terrapanel.inputs import input_fingerprints, silver_table, silver_tables
+from terrapanel.inputs import input_fingerprints, silver_table
 from terrapanel.operators import refresh, revisions
-from terrapanel.operators.rollups import MEASURES
+from terrapanel.refreshed_store import refresh_cells
 from terrapanel.session import run_all
 from terrapanel.sources.folders import output_folder
 from terrapanel.sources.merged_table import MergedTable
@@ -19,19 +18,6 @@ DELIVERIES = 3
 # The arrival times at which the first build and the first refresh end.
 LOAD_CUTOFFS = (datetime(2021, 1, 1), datetime(2023, 1, 1))
 
-_TICK = timedelta(microseconds=1)
-
-
-def _arrival_span(rows: DataFrame) -> tuple[datetime, datetime]:
-    """The first arrival, and the moment just after the last."""
-    first, last = rows.selectExpr("min(retrieved_at_utc)", "max(retrieved_at_utc)").first()
-    return (first, last + _TICK) if first else (datetime.min, datetime.min + _TICK)
-
-
-def _arrived(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """A filter that reaches the scan, so that files holding only other arrivals are skipped."""
-    return rows.where(f"retrieved_at_utc >= TIMESTAMP_NTZ '{start}' AND retrieved_at_utc < TIMESTAMP_NTZ '{end}'")
-
 
 def upsert_conflict_revisions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
@@ -45,14 +31,14 @@ def upsert_conflict_revisions(
     (fingerprint,) = input_fingerprints(spark, input_dir, ["conflict_events"]).values()
     origin = uuid.uuid5(uuid.NAMESPACE_URL, fingerprint)
     out = output_folder(spark, output_dir)
-    table = MergedTable(out / "revised/conflict_areas", partition_by="year")
+    table = MergedTable(out / "revised/conflict_areas", revisions.STORAGE_ORDER, revisions.latest_statements)
 
     def merge_deliveries() -> None:
-        first, end = _arrival_span(silver)
+        first, end = refresh.arrival_span(silver)
         bounds = [first + (end - first) * step // deliveries for step in range(deliveries + 1)]
         for start, stop in pairwise(bounds):
-            rows = revisions.statements(_arrived(silver, start, stop))
-            table.merge(f"{start} to {stop} of {origin}", rows, revisions.latest_statements)
+            rows = revisions.statements(refresh.arrived(silver, start, stop))
+            table.merge(f"{start} to {stop} of {origin}", rows)
 
     def quarantine() -> None:
         (out / f"quarantine/conflict_revisions/input={origin}").write_table(revisions.without_key(silver))
@@ -67,28 +53,14 @@ def conflict_totals_as_known(spark: SparkSession, input_dir: str) -> DataFrame:
     return revisions.totals_as_known(revisions.statements(silver))
 
 
-def apply_load(table: MergedTable, silver: Mapping[str, DataFrame], until: datetime) -> None:
-    """Add to the stored cells the rows that arrived since the table's last load and before ``until``.
-
-    A load is recorded under the time it ends, in the same commit as its rows. That is where the next one starts.
-    """
-    since = datetime.fromisoformat(table.batches[-1]) if table.batches else datetime.min
-    if until > since:
-        new_rows = {name: _arrived(rows, since, until) for name, rows in silver.items()}
-        table.merge(until.isoformat(), refresh.cell_states(new_rows, len(table.batches) + 1), refresh.combine_states)
-
-
 def refresh_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Bring the monthly cells in ``features/refreshed`` up to date from the rows that have arrived since the last run.
 
-    There is one load up to each cutoff and one for the rest. Late rows change the month that they belong to.
-    The input must only ever gain rows that arrived later; a new download of old rows would be counted again.
+    There is one load up to each cutoff and one for the rest. Late rows change the month that they belong to. Every
+    row of a new input file counts, whatever its arrival time. A table that was rewritten as a whole is recognized as
+    such, and rebuilt if its earlier rows are no longer the same.
     """
-    silver = silver_tables(spark, input_dir, tuple(MEASURES))
-    _, end = _arrival_span(union_all(rows.select("retrieved_at_utc") for rows in silver.values()))
-    table = MergedTable(output_folder(spark, output_dir) / "features/refreshed", partition_by="year")
-    for cutoff in [*sorted(cutoffs), end]:
-        apply_load(table, silver, min(cutoff, end))
-    return refresh.cell_values(table.read())
+    folder = output_folder(spark, output_dir) / "features/refreshed"
+    return refresh.cell_values(refresh_cells(folder, input_dir, cutoffs))

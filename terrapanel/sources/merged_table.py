@@ -1,95 +1,155 @@
-"""A Parquet table that batches are merged into, each exactly once."""
+"""A Parquet table that batches are merged into, each exactly once and at a cost that follows the batch's size."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrapanel.errors import MissingInput
-from terrapanel.frames import join_null_safe
 from terrapanel.sources.folders import Folder, ScratchFolder
 
-_PARTITION = "part"
+REMEMBERED_BATCHES = 32
+COMPACTED_TOGETHER = 4
+
 # Commits go to the two notes in turn, so a half-written one leaves the one before it in force.
 _COMMIT_NOTES = ("_commit-even.json", "_commit-odd.json")
+_NO_COMMIT = {"number": 0, "batches": [], "versions": {}, "ledger": None, "facts": {}}
+_VERSION = "version"
 
 
 class MergedTable:
-    """A partitioned table with one writer, in which a batch rewrites only the partitions that it touches.
+    """A table with one writer, stored as a few versions that are merged when it is read.
 
-    New files always go to a new folder. A commit note then names the batch and says which folder holds each partition.
-    Until it is written, readers and reruns see the table as it was, so a stopped merge loses and doubles nothing.
+    ``reduce`` is an aggregation that turns any rows of one ``key`` into one such row. A batch is reduced and written
+    to a new folder. Once several of the newest versions have outgrown the oldest of them they are compacted into one,
+    so a row is rewritten, and a read meets versions, only in proportion to the logarithm of the table's size.
 
-    ``partition_by`` is an integer expression over the table's key with a modest number of values, such as ``year``.
+    A commit note names the versions in force. Until it is written, readers and reruns see the table as it was, so a
+    stopped merge loses and doubles nothing.
     """
 
-    def __init__(self, folder: Folder, partition_by: str):
-        self._folder = folder
-        self._partition_by = partition_by
+    def __init__(self, folder: Folder, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]):
+        self._folder, self._key, self._reduce = folder, key, reduce
         self._own_versions: dict[str, ScratchFolder] = {}
-        notes = filter(None, map(folder.read_note, _COMMIT_NOTES))
-        self._commit = max(notes, key=lambda note: len(note["batches"]), default={"batches": [], "partitions": {}})
+        notes = sorted(filter(None, map(folder.read_note, _COMMIT_NOTES)), key=lambda note: note["number"])
+        self._previous, self._commit = [_NO_COMMIT, _NO_COMMIT, *notes][-2:]
 
     @property
     def batches(self) -> list[str]:
-        """The batches merged so far, in order."""
+        """The last ``REMEMBERED_BATCHES`` batches, in order."""
         return list(self._commit["batches"])
 
+    @property
+    def facts(self) -> dict:
+        """What the last merge noted about its progress."""
+        return dict(self._commit["facts"])
+
+    def ledger(self) -> DataFrame | None:
+        """The table that the last merge stored about its progress."""
+        return self._commit["ledger"] and (self._folder / self._commit["ledger"]).read_table()
+
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        if not self.batches:
+        return self._reduce(self._stored())
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of the stored ``keys`` in their columns, which are non-null parts of the key.
+
+        Files are sorted by the key, so the keys' range lets the scan skip most row groups. Only matches are merged.
+        """
+        bounds = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+        rows = self._stored()
+        for name, (low, high) in zip(keys.columns, bounds, strict=True):
+            rows = rows.where(F.col(name).between(low, high))
+        return self._reduce(rows.join(keys, keys.columns, "semi"))
+
+    def merge(
+        self,
+        batch: str,
+        rows: DataFrame,
+        facts: Mapping | None = None,
+        ledger: DataFrame | None = None,
+        start_over: bool = False,
+    ) -> None:
+        """Fold rows into the table, unless they are one of its last :attr:`batches`.
+
+        A few ``facts`` and a ``ledger`` of any size are committed with them. ``start_over`` forgets all earlier rows.
+        """
+        if batch in self._commit["batches"]:
+            return
+        reduced = self._reduce(rows)
+        versions = ({} if start_over else self._commit["versions"]) | self._write_version(reduced)
+        if outgrown := _outgrown(versions):
+            compacted = self._write_version(self._reduce(self._scan(outgrown, reduced.schema)))
+            versions = {name: size for name, size in versions.items() if name not in outgrown} | compacted
+        commit = {
+            "number": self._commit["number"] + 1,
+            "batches": [*self.batches, batch][-REMEMBERED_BATCHES:],
+            "versions": versions,
+            "ledger": None if ledger is None else self._write(ledger),
+            "facts": dict(facts or {}),
+            "schema": reduced.schema.jsonValue(),
+        }
+        self._folder.write_note(_COMMIT_NOTES[commit["number"] % 2], commit)
+        self._previous, self._commit = self._commit, commit
+        for name in self._own_versions.keys() - self._referenced():
+            self._own_versions.pop(name).remove()
+
+    def unreferenced(self) -> list[str]:
+        """The paths that earlier runs left and no commit needs. A run removes only its own; these may be deleted."""
+        names = {name for name in self._folder.names() if name.startswith(_VERSION)} - self._referenced()
+        return [(self._folder / name).path for name in sorted(names)]
+
+    def _referenced(self) -> set[str]:
+        return {name for note in (self._previous, self._commit) for name in (*note["versions"], note["ledger"])}
+
+    def _stored(self) -> DataFrame:
+        if not self._commit["number"]:
             raise MissingInput(f"Nothing has been merged into {self._folder.path} yet")
-        return self._scan(self._commit["partitions"], StructType.fromJson(self._commit["schema"]))
+        return self._scan(list(self._commit["versions"]), StructType.fromJson(self._commit["schema"]))
 
-    def read_changed(self) -> DataFrame:
-        """All rows of the partitions that the last batch touched."""
-        changed = _only(self._commit["partitions"], self._commit["changed"])
-        return self._scan(changed, StructType.fromJson(self._commit["schema"]))
+    def _scan(self, versions: Sequence[str], schema: StructType) -> DataFrame:
+        return self._folder.spark.read.schema(schema).parquet(*((self._folder / name).pattern for name in versions))
 
-    def merge(self, batch: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold rows into the table with an aggregation that turns any rows of one key into one such row."""
-        self._apply(batch, reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
+    def _write(self, rows: DataFrame) -> str:
+        folder = ScratchFolder(self._folder, _VERSION)
+        name = folder.path.rpartition("/")[2]
+        self._own_versions[name] = folder
+        rows.write.parquet(folder.path)
+        return name
 
-    def upsert(self, batch: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store rows in place of those with the same key."""
-        self._apply(batch, rows, lambda stored, new: join_null_safe(stored, new, key, "anti").unionByName(new))
+    def _write_version(self, rows: DataFrame) -> dict[str, int]:
+        """The new version's name and bytes."""
+        name = self._write(rows.sortWithinPartitions(*self._key))
+        return {name: self._own_versions[name].byte_count()}
 
-    def replace_partitions(self, batch: str, rows: DataFrame) -> None:
-        """Store rows in place of everything in their partitions."""
-        self._apply(batch, rows, None)
 
-    def _apply(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None) -> None:
-        if batch in self._commit["batches"]:
-            return
-        stored = self._commit["partitions"]
-        written = self._write(rows)
-        shared = stored.keys() & written.keys()
-        if combine and shared:
-            sides = (self._scan(_only(partitions, shared), rows.schema) for partitions in (stored, written))
-            written |= self._write(combine(*sides))
-        commit = {
-            "batches": [*self.batches, batch],
-            "partitions": stored | written,
-            "changed": sorted(written),
-            "schema": rows.schema.jsonValue(),
-        }
-        self._folder.write_note(_COMMIT_NOTES[len(commit["batches"]) % 2], commit)
-        self._commit = commit
-        for version in self._own_versions.keys() - {*stored.values(), *written.values()}:
-            self._own_versions.pop(version).remove()
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder, and return that folder's name for each partition in it."""
-        folder = ScratchFolder(self._folder, "version")
-        version = folder.path.rpartition("/")[2]
-        self._own_versions[version] = folder
-        rows.selectExpr("*", f"{self._partition_by} AS {_PARTITION}").write.parquet(folder.path, partitionBy=_PARTITION)
-        return {name: version for name in folder.names() if name.startswith(f"{_PARTITION}=")}
-
-    def _scan(self, partitions: Mapping[str, str], schema: StructType) -> DataFrame:
-        paths = [(self._folder / version / partition).pattern for partition, version in partitions.items()]
-        return self._folder.spark.read.schema(schema).parquet(*paths)
-
-
-def _only(partitions: Mapping[str, str], names: Iterable[str]) -> dict[str, str]:
-    return {name: partitions[name] for name in names}
+def _outgrown(versions: Mapping[str, int]) -> list[str]:
+    """The longest run of newest versions that is worth compacting: its first is no larger than the rest together."""
+    names, sizes = list(versions), list(versions.values())
+    starts = range(len(names) - COMPACTED_TOGETHER + 1)
+    return next((names[start:] for start in starts if sizes[start] <= sum(sizes[start + 1 :])), [])
+
+
+class UpsertedTable:
+    """A :class:`MergedTable` in which the rows of a numbered batch replace those of earlier ones with their key."""
+
+    def __init__(self, folder: Folder, key: Sequence[str]):
+        self.key = key
+        self._table = MergedTable(folder, key, partial(_of_latest_batch, key))
+
+    def has(self, batch: int) -> bool:
+        return str(batch) in self._table.batches
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        self._table.merge(str(batch), rows.selectExpr("*", f"{batch}L AS _batch"))
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("_batch")
+
+
+def _of_latest_batch(key: Sequence[str], rows: DataFrame) -> DataFrame:
+    latest = (F.max_by(name, "_batch").alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*latest).select(*rows.columns)

@@ -5,62 +5,61 @@ has a watermark, because rows can be more than a year late and none may be dropp
 country-month, Spark's state store holds it. Where it grows with the raw rows, the stored table is the state.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import KEY
 from terrapanel.operators import acquisition, disasters, revisions
-from terrapanel.operators.landed import open_files
 from terrapanel.operators.rollups import roll_up
 from terrapanel.operators.silver import accepted, rejected, to_silver
 from terrapanel.session import run_all
-from terrapanel.sources.folders import output_folder
-from terrapanel.sources.merged_table import MergedTable
+from terrapanel.sources.folders import materialize, output_folder, scratch_scope
+from terrapanel.sources.merged_table import MergedTable, UpsertedTable
 from terrapanel.streaming.feeds import append_batch, catch_up, open_feed
 
-# Alerts are numbered as they are raised, so a batch touches few runs of ids and leaves most partitions alone.
-ALERT_PARTITION = "pmod(id DIV 1000000, 32)"
-# Every download run touches most artifacts, so finer partitions would only mean more files.
-ARTIFACT_PARTITION = "pmod(hash(file_name), 4)"
+# Enough for some hundred thousand country-months in each.
+STATE_PARTITIONS = 8
+
 
+def stream_epidemic_monthly(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> DataFrame:
+    """Keep the monthly epidemic features current while daily reports come in.
 
-def stream_epidemic_monthly(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the monthly epidemic features current while daily reports come in."""
+    The number of state partitions is fixed by the stream's first run.
+    """
     work = output_folder(spark, output_dir) / "streams/epidemic_monthly"
     reports = to_silver("epidemic_daily", open_feed(input_dir, "epidemic_daily", work))
-    table = MergedTable(work / "months", partition_by="coalesce(year, 0)")
+    table = UpsertedTable(work / "months", KEY)
     arrivals = ("count(*) AS row_count", "max(retrieved_at_utc) AS last_retrieved_at_utc")
     months = roll_up("epidemic_daily", accepted(reports), *arrivals).drop("source")
 
     def store(changed_months: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in table.batches:
+        if table.has(batch_id):
             # Stored before a stop, but the state store only moves on if the replayed batch is computed.
             changed_months.write.format("noop").mode("append").save()
         else:
-            table.upsert(str(batch_id), changed_months, KEY)
+            table.upsert(batch_id, changed_months)
 
     writers = {
         "months": months.writeStream.outputMode("update").foreachBatch(store),
         "quarantine": rejected(reports).writeStream.format("parquet").option("path", (work / "quarantine").path),
     }
-    catch_up(work, writers, partitions=spark.sparkContext.defaultParallelism)
+    catch_up(work, writers, state_partitions)
     return table.read()
 
 
 def stream_landed_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a manifest of all that lands, and a register of the newest readable version of each file and sheet."""
     work = output_folder(spark, output_dir) / "streams/landed_files"
-    register = MergedTable(work / "register", ARTIFACT_PARTITION)
+    register = MergedTable(work / "register", acquisition.ARTIFACT, acquisition.combine_entries)
 
     def take_in(landed: DataFrame, batch_id: int) -> None:
-        def record() -> None:
-            manifest = append_batch(work / "manifest", batch_id, acquisition.arrival_manifest(landed))
-            register.merge(str(batch_id), acquisition.register_entries(manifest), acquisition.combine_entries)
-
-        def quarantine() -> None:
-            unreadable = open_files(landed).where("read_status <> 'ok'")
-            append_batch(work / "quarantine", batch_id, unreadable.selectExpr(*landed.columns, "read_status"))
-
-        run_all(spark, {"record": record, "quarantine": quarantine})
+        manifest = append_batch(work / "manifest", batch_id, acquisition.arrival_manifest(landed))
+        unreadable = landed.join(manifest.where("read_status <> 'ok'").select("file_id", "read_status"), "file_id")
+        append_batch(work / "quarantine", batch_id, unreadable)
+        register.merge(str(batch_id), acquisition.register_entries(manifest))
 
     catch_up(work, {"register": open_feed(input_dir, "landed_files", work).writeStream.foreachBatch(take_in)})
     current = ("current.file_id AS current_file_id", "current.row_count", "current.content_sha256")
@@ -73,12 +72,12 @@ def stream_latest_alerts(spark: SparkSession, input_dir: str, output_dir: str |
     Distinct issues are rows of a table of their own, so no alert's history has to fit into one row or one task.
     """
     work = output_folder(spark, output_dir) / "streams/latest_alerts"
-    issues, alerts = MergedTable(work / "issues", ALERT_PARTITION), MergedTable(work / "alerts", ALERT_PARTITION)
+    issues = MergedTable(work / "issues", ("id", "retrieved_at_utc"), disasters.one_row_per_issue)
+    alerts = UpsertedTable(work / "alerts", ("id",))
 
     def take_in(silver: DataFrame, batch_id: int) -> None:
         def update() -> None:
-            issues.merge(str(batch_id), disasters.issues(silver), disasters.one_row_per_issue)
-            alerts.replace_partitions(str(batch_id), disasters.current_alerts(issues.read_changed()))
+            _merge_and_summarize(batch_id, disasters.issues(silver), issues, disasters.current_alerts, alerts)
 
         def quarantine() -> None:
             append_batch(work / "quarantine", batch_id, silver.where("id IS NULL"))
@@ -93,12 +92,12 @@ def stream_latest_alerts(spark: SparkSession, input_dir: str, output_dir: str |
 def stream_conflict_revised_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep country-month conflict totals current, with each area counting only by its latest statement."""
     work = output_folder(spark, output_dir) / "streams/conflict_totals"
-    areas, totals = MergedTable(work / "areas", "year"), MergedTable(work / "totals", "year")
+    areas = MergedTable(work / "areas", revisions.STORAGE_ORDER, revisions.latest_statements)
+    totals = UpsertedTable(work / "totals", revisions.MONTH_KEY)
 
     def take_in(silver: DataFrame, batch_id: int) -> None:
         def update() -> None:
-            areas.merge(str(batch_id), revisions.statements(silver), revisions.latest_statements)
-            totals.replace_partitions(str(batch_id), revisions.revised_totals(areas.read_changed()))
+            _merge_and_summarize(batch_id, revisions.statements(silver), areas, revisions.revised_totals, totals)
 
         def quarantine() -> None:
             append_batch(work / "quarantine", batch_id, revisions.without_key(silver))
@@ -108,3 +107,17 @@ def stream_conflict_revised_totals(spark: SparkSession, input_dir: str, output_d
     feed = to_silver("conflict_events", open_feed(input_dir, "conflict_events", work))
     catch_up(work, {"totals": feed.writeStream.foreachBatch(take_in)})
     return totals.read()
+
+
+def _merge_and_summarize(
+    batch_id: int,
+    rows: DataFrame,
+    details: MergedTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    summaries: UpsertedTable,
+) -> None:
+    """Merge a batch into the detail rows, and renew the summaries of just the keys that it touches."""
+    details.merge(str(batch_id), rows)
+    with scratch_scope():
+        touched = materialize(rows.select(*summaries.key).distinct())
+        summaries.upsert(batch_id, summarize(details.read_matching(touched)))

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from terrapanel.errors import ChangedInput
+from terrapanel.errors import ChangedInput, DataWarning
+from terrapanel.inputs import feature_cells
+from terrapanel.operators.rollups import MEASURES
 from terrapanel.plans.revise import refresh_feature_table, upsert_conflict_revisions
 from terrapanel.sources.folders import Folder
 from terrapanel.streaming import jobs
@@ -98,3 +100,42 @@ def test_a_stopped_refresh_goes_on_without_the_earlier_rows(spark, awkward_dir,
     write_table(tmp_path, "disaster_alerts", [late], part="late")
     added = refresh_feature_table(spark, input_dir, out_dir).exceptAll(refreshed)
     assert list(map(tuple, added.collect())) == [("NEW", None, 2019, 5, "gdacs_event_count", 1, None, 4)]
+
+
+class TestLaterDeliveries:
+    NEWEST = datetime(2024, 6, 1)
+    ALERT = {"id": 1, "iso3": "AAA", "from_date": "2019-05-05", "severity_value": 2.0, "retrieved_at_utc": NEWEST}
+    REPORT = {"country_code": "AAA", "date_reported": "2020-05-05", "new_cases": "5"}
+    LAGGING = REPORT | {"retrieved_at_utc": datetime(2020, 5, 31)}
+
+    @pytest.fixture
+    def input_dir(self, spark, tmp_path, out_dir) -> str:
+        """Tables that one run has taken in: a folder of alerts, a folder of reports, and conflicts in a single file."""
+        write_table(tmp_path, "disaster_alerts", [self.ALERT], part="first")
+        write_table(tmp_path, "epidemic_daily", [self.REPORT | {"retrieved_at_utc": self.NEWEST}] * 2, part="first")
+        refresh_feature_table(spark, write_table(tmp_path, "conflict_events", []), out_dir)
+        return str(tmp_path)
+
+    @staticmethod
+    def assert_refresh_equals_rebuild(spark, input_dir: str, out_dir: str) -> None:
+        rebuilt = feature_cells(spark, input_dir, tuple(MEASURES)).drop("source")
+        assert_same_rows(refresh_feature_table(spark, input_dir, out_dir).select(*rebuilt.columns), rebuilt)
+
+    def test_equal_and_earlier_stamps_count_once_even_after_stops(self, spark, input_dir, out_dir, stop_once):
+        write_table(input_dir, "disaster_alerts", [self.ALERT], part="second")
+        write_table(input_dir, "epidemic_daily", [self.LAGGING], part="second")
+        for after in (False, True):
+            stop_once(Folder, "write_note", when=lambda folder, *_: folder.path.endswith("refreshed"), after=after)
+            with pytest.raises(Stopped):
+                refresh_feature_table(spark, input_dir, out_dir)
+        self.assert_refresh_equals_rebuild(spark, input_dir, out_dir)
+        values = dict(refresh_feature_table(spark, input_dir, out_dir).select("feature", "value").collect())
+        assert (values["gdacs_event_count"], values["who_covid_covid_new_cases"]) == (2, 15)
+
+    def test_a_file_that_gains_rows_is_rebuilt_and_one_that_loses_them_is_refused(self, spark, input_dir, out_dir):
+        write_table(input_dir, "disaster_alerts", [self.ALERT] * 3, part="first")
+        with pytest.warns(DataWarning, match="disaster_alerts was rewritten"):
+            self.assert_refresh_equals_rebuild(spark, input_dir, out_dir)
+        write_table(input_dir, "epidemic_daily", [self.LAGGING], part="first")
+        with pytest.raises(ChangedInput):
+            refresh_feature_table(spark, input_dir, out_dir)

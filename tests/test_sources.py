@@ -3,13 +3,16 @@
 import hashlib
 import io
 import zipfile
+from dataclasses import asdict
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from terrapanel.catalog import DEFAULT_RULES
 from terrapanel.errors import (
     ForeignFolder,
     IncompleteOutput,
@@ -18,18 +21,21 @@ from terrapanel.errors import (
     SchemaMismatch,
     SkippedInput,
     TooManyRows,
+    UnreadableInput,
 )
 from terrapanel.frames import collect_small, small_frame
 from terrapanel.functions.quoting import exprs
 from terrapanel.inputs import load_rules
+from terrapanel.operators import landed
 from terrapanel.plans.assemble import feature_table_long
 from terrapanel.plans.ingest import extract_source_tables, land_downloads
 from terrapanel.session import preferring
+from terrapanel.sources import merged_table
 from terrapanel.sources.csv_folder import read_csv_folder
-from terrapanel.sources.folders import Folder, checksums, materialize, output_folder, shared_folder
-from terrapanel.sources.merged_table import MergedTable
+from terrapanel.sources.folders import Folder, checksums, materialize, output_folder, scratch_scope, shared_folder
+from terrapanel.sources.merged_table import MergedTable, UpsertedTable
 from terrapanel.sources.workbook import sheets_as_csv
-from tests.support import Stopped, assert_same_rows, data_files
+from tests.support import Stopped, assert_same_rows, data_files, write_table
 
 AWKWARD_TEXTS = [" padded ", 'a "b", c', "\\", '\\"', '"', "a\r\nb\rc\n", "\r", "#", "é\U0001f30d", "x" * 100_000]
 
@@ -68,7 +74,9 @@ def test_a_stopped_publish_withdraws_the_earlier_one(spark, out_dir):
         folder.require_published()
 
 
-def test_checksums_describe_the_files_on_disk(spark, out_dir):
+@pytest.mark.parametrize("largest_loaded_file", ["10", "1000000"])
+def test_checksums_describe_the_files_on_disk(spark, out_dir, with_settings, largest_loaded_file):
+    with_settings({"spark.sql.sources.binaryFile.maxLength": largest_loaded_file})
     folder = Folder(spark, out_dir)
     (folder / "table").write_table(spark.range(10, numPartitions=2))
     assert sorted(map(tuple, checksums(folder, "table").collect())) == [
@@ -82,6 +90,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        within = materialize(spark.range(1))
+    assert [Folder(spark, rows.inputFiles()[0]).exists() for rows in (before, within)] == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -120,6 +135,14 @@ def test_csv_folder_takes_files_as_publishers_write_them(spark, tmp_path):
     assert rows.count() == 4
 
 
+@pytest.mark.parametrize("large_file_bytes", [5, 1000])
+def test_csv_folder_takes_both_line_ends_within_one_file(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", large_file_bytes)
+    (tmp_path / "one.csv").write_bytes(b"id,note\n1,a\r\n2,b\r\n")
+    (tmp_path / "other.csv").write_bytes(b'id,note\r\n3,a\n4,b\n5,"c\r"\n')
+    assert sorted(read_pairs(spark, tmp_path).collect()) == [(1, "a"), (2, "b"), (3, "a"), (4, "b"), (5, "c\r")]
+
+
 def test_csv_folder_errors_are_distinct(spark, tmp_path):
     with pytest.raises(MissingInput):
         read_pairs(spark, tmp_path / "absent")
@@ -127,8 +150,9 @@ def test_csv_folder_errors_are_distinct(spark, tmp_path):
     with pytest.raises(NoInputFiles):
         read_pairs(spark, tmp_path)
     (tmp_path / "long.csv").write_text('id,note\n1,"a,b"\n2,c,d\n')
-    with pytest.raises(Exception, match="starting with 2 is longer"):
-        read_pairs(spark, tmp_path).collect()
+    with pytest.raises(UnreadableInput, match="longer than its header: long.csv"):
+        read_pairs(spark, tmp_path)
+    (tmp_path / "long.csv").unlink()
     (tmp_path / "swapped.csv").write_text("note,id\na,1\n")
     with pytest.raises(SchemaMismatch, match="swapped.csv"):
         read_pairs(spark, tmp_path)
@@ -193,7 +217,11 @@ def test_downloads_become_features(spark, tmp_path, out_dir):
     (downloads / "latin.csv").write_bytes("é".encode("latin-1"))
 
     assert land_downloads(spark, str(downloads), out_dir, date(2025, 1, 6)).count() == 6
-    extract_source_tables(spark, f"{out_dir}/tables", out_dir)
+    routes = "file_name,source_name\nPolitical-Violence events.xlsx,political_violence\nindex.csv,risk_index\n"
+    Path(out_dir, "tables/source_routes.csv").write_text(routes)
+    write_table(f"{out_dir}/tables", "cleaning_rules", map(asdict, DEFAULT_RULES))
+    with pytest.warns(SkippedInput, match="2 failed"):
+        extract_source_tables(spark, f"{out_dir}/tables", out_dir)
     cells = feature_table_long(spark, f"{out_dir}/tables", out_dir).where("month = 3")
     assert {cell.feature: cell.value for cell in cells.collect()} == {
         "political_violence_events": 5,
@@ -203,28 +231,46 @@ def test_downloads_become_features(spark, tmp_path, out_dir):
     }
 
 
+def sum_by_year(rows):
+    return rows.groupBy("year").agg(*exprs("sum(total) AS total"))
+
+
 class TestMergedTable:
     @pytest.fixture
     def add(self, spark):
         def merge(table: MergedTable, batch: str, *years: int) -> None:
-            rows = small_frame(spark, ({"year": year, "total": 1} for year in years), "year INT, total BIGINT")
-            table.merge(batch, rows, lambda rows: rows.groupBy("year").agg(*exprs("sum(total) AS total")))
+            rows = ({"year": year, "total": 1} for year in years)
+            table.merge(batch, small_frame(spark, rows, "year INT, total BIGINT"))
 
         return merge
 
     @pytest.fixture
     def reopen(self, spark, out_dir):
-        return lambda: MergedTable(Folder(spark, out_dir), "year")
+        return lambda: MergedTable(Folder(spark, out_dir), ["year"], sum_by_year)
 
-    def test_a_batch_rewrites_only_its_partitions_and_only_once(self, reopen, add):
+    def test_a_batch_is_merged_only_once(self, spark, reopen, add):
         table = reopen()
         add(table, "first", 2020, 2021)
-        untouched = {path for path in table.read().inputFiles() if "=2020" in path}
         add(table, "second", 2021, 2022)
         add(reopen(), "second", 2021, 2022)
         assert dict(reopen().read().collect()) == {2020: 1, 2021: 2, 2022: 1}
-        assert dict(reopen().read_changed().collect()) == {2021: 2, 2022: 1}
-        assert untouched < set(table.read().inputFiles())
+        keys = small_frame(spark, [{"year": 2021}, {"year": 2022}], "year INT")
+        assert dict(reopen().read_matching(keys).collect()) == {2021: 2, 2022: 1}
+
+    def test_small_batches_never_rewrite_a_large_table_or_swell_its_commit(self, reopen, add, out_dir, monkeypatch):
+        monkeypatch.setattr(merged_table, "REMEMBERED_BATCHES", 3)
+        add(reopen(), "large", *range(100_000))
+        for batch in range(12):
+            add(reopen(), str(batch), 7, 99_000 + batch)
+        assert sum(pq.read_metadata(path).num_rows for path in data_files(out_dir)) < 100_000 + 4 * 24
+        assert len({Path(path).parent for path in reopen().read().inputFiles()}) <= 5
+        assert reopen().batches == ["9", "10", "11"] and reopen().read().where("year = 7").first().total == 13
+
+    def test_an_upsert_replaces_whole_rows(self, spark, out_dir):
+        table = UpsertedTable(Folder(spark, out_dir), ["year"])
+        for batch, rows in enumerate([[{"year": 1, "total": 5}, {"total": 6}], [{"year": 1}], [{"total": 2}]]):
+            table.upsert(batch, small_frame(spark, rows, "year INT, total INT"))
+        assert dict(table.read().collect()) == {1: None, None: 2}
 
     def test_a_merge_stopped_before_its_commit_can_be_repeated(self, reopen, add, stop_once):
         add(reopen(), "first", 2020)
@@ -247,9 +293,10 @@ class TestMergedTable:
         add(reopen(), "earlier run", 2020)
         (inherited,) = Path(out_dir).glob("version-*")
         table = reopen()
-        for batch in "abc":
+        for batch in "abcd":
             add(table, batch, 2020)
         assert inherited.exists() and len(list(Path(out_dir).glob("version-*"))) == 3
+        assert table.unreferenced() == [str(inherited)] and dict(table.read().collect()) == {2020: 5}
 
     def test_an_empty_batch_gives_an_empty_table(self, reopen, add):
         add(reopen(), "nothing")
