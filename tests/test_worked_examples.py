@@ -1,13 +1,28 @@
 """A few rows per job with results worked out by hand, to pin down the rules at their edges."""
 
+import json
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
-from terrapanel.plans import acquire, analyze, clean, inventory, quality, revise, standardize
-from tests.support import write_table
+from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.plans import (
+    acquire,
+    analyze,
+    assemble,
+    clean,
+    convert,
+    explore,
+    inventory,
+    quality,
+    revise,
+    standardize,
+)
+from tests.support import stored_report, write_table
 
 VIOLENCE = {"workbook": "political_violence", "sheet_name": "HRP_1", "iso3": "AAA", "year": 2020, "month": "January"}
+NO_SOURCES = dict.fromkeys(SOURCE_TABLES, ())
 
 
 @pytest.fixture
@@ -90,12 +105,14 @@ def test_a_revision_is_unknown_until_the_month_it_arrives(run):
     assert known == {(1, 0, 8), (3, 10, 8), (6, 7, 8), (12, 7, 8)}
 
 
-def test_an_alerts_own_code_wins_over_its_post(run):
+def test_an_alerts_own_code_wins_over_its_post(run, out_dir):
     lookup = [{"post": "Port Évian", "iso3": "BBB"}] * 2 + [{"post": "port évian ", "iso3": "AAA"}]
     alerts = [{"id": 1, "post": "PORT ÉVIAN"}, {"id": 2, "post": "Port Évian", "iso3": "CCC"}, {"id": 3, "iso3": " "}]
     tables = {"disaster_alerts": alerts, "post_lookup": lookup}
-    resolved = run(standardize.standardize_country_by_post, "id iso3 resolved_by", **tables)
-    assert resolved == {(1, "BBB", "post"), (2, "CCC", "source"), (3, None, "none")}
+    job = partial(standardize.standardize_country_by_post, output_dir=out_dir)
+    assert run(job, "id iso3 resolved_by", **tables) == {(1, "BBB", "post"), (2, "CCC", "source"), (3, None, "none")}
+    report = stored_report(out_dir, "reports/post_resolution")
+    assert {row["resolved_by"]: row["row_count"] for row in report} == {"post": "1", "source": "1", "none": "1"}
 
 
 def test_drift_skips_unreadable_versions_and_changes_count_every_byte(run):
@@ -118,3 +135,113 @@ def test_keys_in_files_are_compared_as_text_with_missing_values_equal(run):
     rows = [{"file_id": 1, "file_name": "feed.csv", "content": content}]
     repeats = run(inventory.repeated_key_records, "record_number first_record_number", landed_files=rows)
     assert repeats == {(4, 3), (5, 1)}
+
+
+def test_a_direct_url_beats_a_named_resource_which_beats_an_earlier_table(run, out_dir):
+    resources = [{"id": "pdf", "format": "PDF"}, {"id": "any", "url": "u/all.CSV"}, {"id": "own", "name": "A+B.csv 2"}]
+    answer = json.dumps({"result": {"resources": resources}})
+    sources = {"direct": ("u/d", "a+b.csv", answer), "named": ("", "a+b.csv", answer), "other": (None, "", answer)}
+    rows = [
+        {"source_id": name, "direct_url": url, "expected_filename": wanted, "catalog_response": response}
+        for name, (url, wanted, response) in (sources | {"cut": (None, "a+b.csv", answer[:-1])}).items()
+    ]
+    job = partial(acquire.choose_catalog_resource, output_dir=out_dir)
+    assert run(job, "source_id chosen_by url resource_id", source_registry=rows) == {
+        ("direct", "direct", "u/d", None),
+        ("named", "name", None, "own"),
+        ("other", "format", "u/all.CSV", "any"),
+        ("cut", "none", None, None),
+    }
+    assert [row["source_id"] for row in stored_report(out_dir, "reports/unresolved_sources")] == ["cut"]
+
+
+def test_silver_columns_are_provenance_then_known_columns_then_the_rest(run):
+    content = "Note,Events, ISO ,From Date\nx,1,AAA,2021-03-05\n"
+    sheet = {"file_id": 1, "snapshot_date": date(2025, 1, 6), "file_name": "b.xlsx", "sheet_name": "S"}
+    columns = "position column_name origin from_header"
+    layout = run(convert.silver_column_layout, columns, landed_files=[sheet | {"content": content}])
+    assert [row[1:] for row in sorted(layout)] == [
+        *((name, "provenance", None) for name in ("source_dataset", "source_file", "source_sheet_name", "hrp_status")),
+        ("iso3", "alias", " ISO "),
+        ("year", "date", "From Date"),
+        ("month", "date", "From Date"),
+        ("month_name", "derived", None),
+        ("country_month", "derived", None),
+        ("events", "header", "Events"),
+        ("note", "header", "Note"),
+        ("iso", "header", " ISO "),
+        ("from_date", "header", "From Date"),
+    ]
+
+
+def test_the_canonical_panel_averages_over_the_raw_rows_of_all_spellings(run):
+    spellings = [("AAA", "Avalon", 1.0), ("AAA", "Avalon", 1.0), (" aaa", None, 7.0), ("OLD", "Avalon", 9.0)]
+    alerts = [
+        {"iso3": code, "country": name, "severity_value": severity, "from_date": "2020-01-01"}
+        for code, name, severity in spellings
+    ]
+    lookup = [{"iso3": "AAA", "country": name} for name in ("Isle of Avalon", "Avalonia", " ", " ")]
+    tables = NO_SOURCES | {"disaster_alerts": alerts, "post_lookup": lookup}
+    cells = run(assemble.canonical_country_panel, "feature iso3 country value", **tables)
+    assert {cell[1:] for cell in cells if "mean" in cell[0]} == {("AAA", "Avalonia", 3), ("OLD", "OLD", 9)}
+
+
+def test_each_declared_rule_counts_its_own_violations(run, out_dir):
+    tables = NO_SOURCES | {
+        "conflict_events": [VIOLENCE | {"events": -1, "fatalities": -1}, VIOLENCE | {"country": "Avalon"}],
+        "disaster_alerts": [{"iso3": "AAA", "from_date": "2020-01-01"}],
+        "epidemic_daily": [
+            {"country_code": "AAA", "date_reported": day, "cumulative_cases": total}
+            for day, total in (("2020-01-31", "9"), ("2020-02-01", "8"))
+        ],
+        "risk_indicators": [{"iso3": "AAA", "indicatorid": label} for label in ("HAZ", "haz")],
+        "health_statistics": [{"numericvalue": value} for value in ("<5", "<5", "NA", "5")],
+    }
+    checks = run(partial(quality.declared_rule_checks, output_dir=out_dir), "source check_name violations", **tables)
+    assert {check for check in checks if check[2]} == {
+        ("political_violence", "one_row_per_iso3_month", 1),
+        ("political_violence", "nonnegative", 1),
+        ("disaster_alerts", "positive_count", 1),
+        ("epidemic_daily", "cumulative_monotone", 1),
+        ("risk_indicators", "distinct_labels", 1),
+        ("health_statistics", "numeric_values", 2),
+    }
+    verdicts = sorted(row["passed"] for row in stored_report(out_dir, "reports/rule_checks"))
+    assert verdicts == ["false"] * 6 + ["true"] * 11
+
+
+def test_forecasts_are_scored_against_the_deaths_of_all_spellings(run):
+    deaths = [VIOLENCE | {"fatalities": 20}, VIOLENCE | {"fatalities": 5, "country": "A"}, VIOLENCE | {"iso3": "BBB"}]
+    forecasts = [
+        {"isoab": code, "year": 2020, "month": month, "main_mean": mean, "main_dich": chance}
+        for code, month, mean, chance in [("AAA", 1, 18, 0.5), ("BBB", 1, 1, 0), ("CCC", 1, 9, 1), ("AAA", 2, 1, 1)]
+    ]
+    columns = "month forecast_rows scored_rows mean_forecast mean_actual mae rmse brier"
+    assert run(analyze.forecast_backtest, columns, conflict_events=deaths, conflict_forecasts=forecasts) == {
+        (1, 3, 2, 9.5, 12.5, 4, 5, 0.125),
+        (2, 1, 0, None, None, None, None, None),
+    }
+
+
+def test_a_lag_is_counted_in_calendar_months_not_in_rows(run):
+    months = {1: (1, 9), 2: (2, 10), 3: (3, 20), 4: (7, 30), 7: (0, 30)}
+    rows = [VIOLENCE | {"month": str(month), "events": n, "fatalities": dead} for month, (n, dead) in months.items()]
+    columns = "feature lag_months pair_count correlation"
+    found = run(explore.lagged_correlations, columns, **NO_SOURCES | {"conflict_events": rows})
+    assert {row[1:] for row in found if row[0].endswith("events")} == {(1, 3, 1), (3, 2, None), (6, 1, None)}
+
+
+def test_repeated_keys_multiply_in_the_assembly_report(run, out_dir):
+    tables = NO_SOURCES | {
+        "conflict_events": [VIOLENCE, VIOLENCE, VIOLENCE | {"year": 2021}],
+        "conflict_forecasts": [{"isoab": "AAA", "year": 2020, "month": 1}] * 3,
+        "risk_index": [{"iso3_code": "AAA", "year": 2020}] * 2,
+    }
+    columns = "source input_rows feature_columns duplicate_key_rows assembled_rows assembled_duplicate_key_rows"
+    report = run(partial(assemble.assembly_report, output_dir=out_dir), columns, **tables)
+    assert {row for row in report if row[1]} == {
+        ("political_violence", 2, 2, 0, 29, 16),
+        ("conflict_forecasts", 3, 3, 2, 29, 16),
+        ("risk_index", 24, 13, 12, 29, 16),
+    }
+    assert [row["gate_passed"] for row in stored_report(out_dir, assemble.ASSEMBLY_REPORT)] == ["false"] * 9
