@@ -31,10 +31,12 @@ class DigestIndex:
             folder.write_note(LAYOUT_NOTE, layout)
         self._spark = spark
         self._buckets = layout["buckets"]
-        # Spark knows of buckets only through its catalog, so the folder is entered there as an external table.
+        # Spark knows of buckets only through its catalog, so the folder is entered there as an external table. The
+        # option keeps it from taking brackets and stars in the path for wildcards.
         self._table = f"digest_index_{hashlib.sha256(folder.uri().encode()).hexdigest()[:24]}_{self._buckets}"
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet
+            OPTIONS (__globPaths__ = false)
             CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION {literal(folder.uri())}""")
 
     def entries(self) -> DataFrame:
