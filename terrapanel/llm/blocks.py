@@ -1,5 +1,6 @@
 """Running NumPy code over blocks of whole texts, so that a task's memory does not depend on its input's size."""
 
+import typing
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,12 +26,13 @@ def blocks(texts: pa.Array) -> Iterator[pa.Array]:
 def blockwise(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Callable[[Column], Column]:
     """A function of a non-null text or binary column. Each task calls ``prepare`` once, and its result per block."""
 
-    def per_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    # Spark tells the kind of function from these hints, and knows only the ones from ``typing``.
+    def per_block(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
             yield from map(compute, blocks(batch))
 
-    return F.arrow_udf(per_block, result_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(per_block, result_type)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

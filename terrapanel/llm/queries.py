@@ -1,5 +1,7 @@
 """Jobs that apply one corpus operator to a whole input table and report on every row of it."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ from terrapanel.sources.tables import read_table
 QUALITY_PASS_MARK = 0.3
 
 
+def plain_statement(name: str) -> str:
+    """A job's result as DuckDB SQL from the ``sql`` folder, written for clarity rather than speed."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def find_exact_duplicates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for every document which document stands for its text, and add the new texts to a digest index.
 
