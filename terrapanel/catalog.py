@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from terrapanel.functions.names import prefixed, source_prefix
 
-KEY = ("iso3", "country", "year", "month")
+KEY_TYPES = {"iso3": "string", "country": "string", "year": "int", "month": "int"}
+KEY = tuple(KEY_TYPES)
 ANNUAL_KEY = KEY[:3]
 
 # Publishers' own identifiers: kept in the cleaned tables for tracing, never used as features.

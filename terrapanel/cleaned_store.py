@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import SOURCE_TABLES, SOURCES, Rule
 from terrapanel.errors import IncompleteOutput, MissingInput
-from terrapanel.frames import collect_small, small_frame
+from terrapanel.frames import small_frame
 from terrapanel.functions.names import table_name
-from terrapanel.functions.quoting import exprs
-from terrapanel.operators.cleaning import Cleaned, clean, reject_rows
+from terrapanel.functions.quoting import literals
+from terrapanel.operators.cleaning import HANDLERS, Cleaned, clean, clean_and_count, reject_rows
 from terrapanel.operators.keys import KeyCheck, check_key
-from terrapanel.operators.silver import LACKS_CODE, of_known_sources
 from terrapanel.session import attempt_all, run_all
 from terrapanel.sources.folders import Folder
 
@@ -86,13 +85,14 @@ def store_cleaned(
     tasks = {table: partial(_store_table, out, table, silver[table], rules_by_table[table]) for table in silver}
 
     with (out / CLEAN_FOLDER).publishing() as facts:
-        done, failed = attempt_all(out.spark, tasks | {REJECTS_TABLE: partial(store_rejects, out, silver.values())})
-        rejects = done.pop(REJECTS_TABLE, None)
+        done, failed = attempt_all(out.spark, tasks | {REJECTS_TABLE: partial(_count_rejects, out, silver.values())})
+        rejects, rejected_rows = done.pop(REJECTS_TABLE, (None, None))
         if failed.pop(REJECTS_TABLE, None):
             # The rejects of all sources are one table, so a source that cannot be read spoils the first attempt.
-            rejects = store_rejects(out, (silver[table] for table in done))
-        for _, stored in done.values():
-            outcomes |= stored
+            rejects, rejected_rows = _count_rejects(out, (silver[table] for table in done))
+        for _, checks in done.values():
+            for rule, (accepted_rows, check) in checks.items():
+                outcomes[rule] = _outcome(out, rule, accepted_rows, rejected_rows.get(rule.source_name, 0), check)
         for table, error in (errors | failed).items():
             for rule in rules_by_table[table]:
                 outcomes[rule] = Outcome(rule.source_name, rule.output_name, "error", error=str(error))
@@ -122,48 +122,38 @@ def _location(out: Folder, source_name: str, output_name: str) -> Folder:
 
 def _store_table(
     out: Folder, table: str, silver: DataFrame, rules: Sequence[Rule]
-) -> tuple[DataFrame, dict[Rule, Outcome]]:
-    """Write and validate the sources of one raw table. Validation reads the written files."""
-    cleaned = clean(table, silver)
-    # Rows that feed several tables, or first give the column names and then the values, are computed only once.
-    is_read_again = len(cleaned.sources) > 1 or cleaned.is_long
-    if is_read_again:
-        cleaned = cleaned.materialized()
-    folders = {rule.source_name: _location(out, rule.source_name, rule.output_name) for rule in rules}
-
-    def store(source_name: str) -> tuple[DataFrame, KeyCheck]:
-        written = folders[source_name].write_table(cleaned.table(SOURCES[source_name]))
+) -> tuple[DataFrame, dict[Rule, tuple[int, KeyCheck]]]:
+    """Write the sources of one raw table in a single scan of it. Gives each one's accepted rows and key check."""
+    # Aggregated rows may feed several tables, or give first the column names and then the values, so they are stored.
+    aggregates = HANDLERS[table].aggregates
+    cleaned, accepted_rows = clean_and_count(table, silver) if aggregates else (clean(table, silver), {})
+
+    def store(rule: Rule) -> tuple[DataFrame, KeyCheck]:
+        folder = _location(out, rule.source_name, rule.output_name)
+        written = folder.write_table(cleaned.table(SOURCES[rule.source_name]))
         return written, check_key(written)
 
-    tasks = {source_name: partial(store, source_name) for source_name in folders}
-    results = run_all(out.spark, tasks | {"counts": partial(_count_rows, of_known_sources(table, silver))})
-    rows, outcomes = cleaned.rows, {}
+    results = run_all(out.spark, {rule.source_name: partial(store, rule) for rule in rules})
+    rows, checks = cleaned.rows, {}
     for rule in rules:
         written, check = results[rule.source_name]
-        outcomes[rule] = _outcome(rule, results["counts"].get(rule.source_name), check, folders[rule.source_name])
-        if not is_read_again:
+        checks[rule] = accepted_rows.get(rule.source_name, check.rows), check
+        if not aggregates:
             rows = Cleaned.of_table(SOURCES[rule.source_name], written).rows
-    return rows, outcomes
+    return rows, checks
 
 
-def _count_rows(silver: DataFrame) -> dict[str, tuple[int, int]]:
-    """All rows and rejected rows of each source that has any."""
-    counts = silver.groupBy("source_dataset").agg(*exprs("count(*)", f"count_if({LACKS_CODE})"))
-    return {source: (rows, rejected) for source, rows, rejected in collect_small(counts, len(SOURCES), "sources")}
-
-
-def _outcome(rule: Rule, counts: tuple[int, int] | None, check: KeyCheck, folder: Folder) -> Outcome:
-    if counts is None:
+def _outcome(out: Folder, rule: Rule, accepted_rows: int, rejected_rows: int, check: KeyCheck) -> Outcome:
+    if not accepted_rows and not rejected_rows:
         return Outcome(rule.source_name, rule.output_name, "missing_source")
-    input_rows, rejected_rows = counts
     return Outcome(
         rule.source_name,
         rule.output_name,
         "ok",
-        input_rows=input_rows,
+        input_rows=accepted_rows + rejected_rows,
         output_rows=check.rows,
         rejected_rows=rejected_rows,
-        output_bytes=folder.byte_count(),
+        output_bytes=_location(out, rule.source_name, rule.output_name).byte_count(),
         duplicate_key_rows=check.duplicate_key_rows,
         key_unique=check.key_unique,
         missing_key_columns=";".join(check.missing_key_columns),
@@ -182,6 +172,12 @@ def store_rejects(out: Folder, silver: Iterable[DataFrame]) -> DataFrame:
     return (out / REJECTS_TABLE).write_table(reject_rows(tables))
 
 
+def _count_rejects(out: Folder, silver: Iterable[DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """The rejects as stored, and how many each source of the catalog has."""
+    rejects = store_rejects(out, silver)
+    return rejects, dict(rejects.where(f"source IN ({literals(SOURCES)})").groupBy("source").count().collect())
+
+
 def holds_cleaned(out: Folder) -> bool:
     """Whether cleaning has ever written to the folder."""
     return (out / CLEAN_FOLDER).was_published_to()

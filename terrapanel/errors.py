@@ -21,6 +21,10 @@ class SchemaMismatch(JobError):
     """An input does not have the columns that were declared for it."""
 
 
+class UnreadableInput(JobError):
+    """A file that a table consists of is damaged."""
+
+
 class NameCollision(JobError):
     """Two different columns would end up with one name."""
 

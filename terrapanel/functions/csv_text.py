@@ -9,6 +9,7 @@ matching takes linear time and constant stack, however long a file or a field is
 POINTER_SIGNATURE = "version https://git-lfs."
 
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_OPEN_FIELD = r'"(?=[^"]*+(?:""[^"]*+)*+\z)'
 _PLAIN_FIELD = r'(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
 # The next line if it has at most %d commas between its fields. Otherwise the rest of the text, with nothing captured.
@@ -21,6 +22,22 @@ def is_pointer(content: str) -> str:
     return f"startswith({content}, '{POINTER_SIGNATURE}')"
 
 
+def has_no_lines(content: str) -> str:
+    """Whether the text is nothing but line ends."""
+    return rf"{content} RLIKE r'\A(?:\r?\n)*+\z'"
+
+
+def has_no_records(content: str) -> str:
+    """Whether readable text ends after its header. Only the header is looked at."""
+    return rf"{content} RLIKE r'\A\x{{FEFF}}?+(?:\r?\n)*+{_FIELD}(?:,{_FIELD})*+(?:\r?\n)*+\z'"
+
+
+def ends_in_quotes(lines: str) -> str:
+    """Whether whole lines end inside a quoted field; null if their quoting is broken before that."""
+    rest = rf"regexp_extract({lines}, r'\A(?:{_FIELD}(?:,|\r?\n))*+({_OPEN_FIELD}|(?s:.{{0,2}}))', 1)"
+    return f"""try_element_at(map('', FALSE, '"', TRUE), {rest})"""
+
+
 def first_line(content: str) -> str:
     """The header's text; empty if there is none or its quoting is broken."""
     return f"regexp_extract({content}, r'{_LINE % _ANY_WIDTH}', 1)"
@@ -48,3 +65,9 @@ def split_fields(line: str) -> str:
     """The fields of one line, with their quoting undone."""
     unquoted = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""IF(contains({line}, '"'), transform({_raw_fields(line)}, raw -> {unquoted}), split({line}, ','))"""
+
+
+def join_fields(fields: str) -> str:
+    """An array of texts as one line, quoted where need be. Null is the empty field."""
+    quoted = """concat('"', replace(field, '"', '""'), '"')"""
+    return rf"""array_join(transform({fields}, field -> IF(field RLIKE r'[",\r\n]', {quoted}, field)), ',', '')"""

@@ -20,7 +20,8 @@ def table_name(output_name: str) -> str:
 
 def source_prefix(output_name: str) -> str:
     """The feature prefix that a cleaned table's name implies: ``clean_gdacs_country_month.csv`` gives ``gdacs``."""
-    return table_name(output_name).removeprefix("clean_").removesuffix("_country_month")
+    stem = re.sub(r"\.(csv|parquet)\Z", "", output_name)
+    return slug_name(stem.removeprefix("clean_").removesuffix("_country_month")) or "source"
 
 
 def prefixed(prefix: str, column: str) -> str:

@@ -1,4 +1,4 @@
-"""The sources of an input folder at each step of refinement, as plans that store nothing on the way.
+"""The sources of an input folder at each step of refinement.
 
 Where cleaned tables are asked for, the input folder may also be the output folder of a cleaning run. Its stored
 tables are then used, which spares repeated analyses of large sources the scan of the raw rows.
@@ -61,8 +61,8 @@ def _views(spark: SparkSession, input_dir: str, view: Callable[[Cleaned], T], ta
 
 
 def cleaned_tables(spark: SparkSession, input_dir: str) -> list[Cleaned]:
-    """All cleaned sources, with a column per feature."""
-    return _views(spark, input_dir, lambda part: part.pivoted, SOURCE_TABLES)
+    """All cleaned sources. Long ones are stored, because reports count both their keys and their features."""
+    return _views(spark, input_dir, lambda part: part.materialized() if part.is_long else part, SOURCE_TABLES)
 
 
 def panel_keys(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrapanel.catalog import KEY, Source
-from terrapanel.frames import join_null_safe, union_all
+from terrapanel.catalog import ID_COLUMNS, KEY, Source
+from terrapanel.errors import SchemaMismatch
+from terrapanel.frames import join_null_safe, numeric_columns, union_all
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.names import require_distinct
-from terrapanel.functions.quoting import exprs, literal
+from terrapanel.functions.quoting import exprs, literal, quoted
 from terrapanel.operators.cleaning import Cleaned
+from terrapanel.operators.keys import check_key
 from terrapanel.operators.reshape import CARRIED_FLAG
 
 
@@ -23,7 +25,7 @@ def _in_column_order(cleaned: Sequence[Cleaned]) -> list[tuple[Source, Cleaned]]
 
 
 def _row_count(source: Source) -> str:
-    return f"_rows_{source.name}"
+    return quoted(f"_rows_{source.name}")
 
 
 def feature_columns(cleaned: Sequence[Cleaned]) -> list[str]:
@@ -37,6 +39,18 @@ def feature_columns(cleaned: Sequence[Cleaned]) -> list[str]:
     return [feature for _, feature in renames]
 
 
+def as_source(name: str, table: DataFrame) -> tuple[Cleaned, dict[str, str]]:
+    """Any stored table with the key as a source whose prefix its name implies, and its features' original names."""
+    check = check_key(table)
+    if check.missing_key_columns:
+        raise SchemaMismatch(f"{name} lacks the key columns {', '.join(check.missing_key_columns)}")
+    source = Source(name, table=name, output_name=name)
+    renames = [(column, source.feature_name(column)) for column in table.columns if column not in KEY + ID_COLUMNS]
+    require_distinct((f"{name}.{column}", feature) for column, feature in renames)
+    rows = table.selectExpr(*KEY, *(f"{quoted(column)} AS {quoted(feature)}" for column, feature in renames))
+    return Cleaned.of_table(source, rows, not check.key_unique), {feature: column for column, feature in renames}
+
+
 def align(cleaned: Sequence[Cleaned]) -> DataFrame:
     """One row per key that any source has, with all features and the number of rows each source has for it.
 
@@ -48,9 +62,9 @@ def align(cleaned: Sequence[Cleaned]) -> DataFrame:
             is_own = f"source = {literal(source.name)}"
             yield f"IF({is_own}, 1, NULL) AS {_row_count(source)}"
             for column, feature in part.feature_columns(source).items():
-                yield f"IF({is_own}, {column}, NULL) AS {feature}"
+                yield f"IF({is_own}, {quoted(column)}, NULL) AS {quoted(feature)}"
 
-    features = [f"max({feature}) AS {feature}" for feature in feature_columns(cleaned)]
+    features = [f"max({feature}) AS {feature}" for feature in map(quoted, feature_columns(cleaned))]
     counts = [f"count({_row_count(source)}) AS {_row_count(source)}" for source, _ in _in_column_order(cleaned)]
     stacked = union_all(part.wide.selectExpr(*KEY, *own_columns(part)) for part in cleaned)
     return stacked.groupBy(*KEY).agg(*exprs(*features, *counts))
@@ -65,16 +79,19 @@ def feature_table(aligned: DataFrame, cleaned: Sequence[Cleaned]) -> DataFrame:
     for source, part in _in_column_order(cleaned):
         if part.keys_may_repeat:
             names = part.feature_columns(source)
-            rows = part.table(source).selectExpr(*KEY, *(f"{old} AS {new}" for old, new in names.items()))
+            rows = part.table(source).selectExpr(*KEY, *map(quoted, names)).toDF(*KEY, *names.values())
             repeated_keys = table.where(f"{_row_count(source)} > 1").drop(*names.values())
             table = table.where(f"{_row_count(source)} <= 1").unionByName(join_null_safe(repeated_keys, rows, KEY))
-    return _in_key_order(table.selectExpr(*KEY, *feature_columns(cleaned)))
+    return in_key_order(table.selectExpr(*KEY, *map(quoted, feature_columns(cleaned))))
 
 
-def _in_key_order(table: DataFrame) -> DataFrame:
-    """Sort by key with nulls last. Ties go by the task a row comes from, so one huge key can span output files."""
-    labelled = table.selectExpr("*", "spark_partition_id() AS _origin")
-    return labelled.orderBy(*map(F.asc_nulls_last, KEY), "_origin").drop("_origin")
+def in_key_order(table: DataFrame) -> DataFrame:
+    """Sort by key with nulls last, and the same way every time.
+
+    Ties go by a hash of the row and then by the task that it comes from, so one huge key can span output files.
+    """
+    labelled = table.selectExpr("*", "xxhash64(*) AS _content", "spark_partition_id() AS _origin")
+    return labelled.orderBy(*map(F.asc_nulls_last, KEY), "_content", "_origin").drop("_content", "_origin")
 
 
 def count_filled(table: DataFrame, sources: Sequence[Source]) -> DataFrame:
@@ -97,7 +114,7 @@ def key_report(aligned: DataFrame, cleaned: Sequence[Cleaned]) -> DataFrame:
         f"""struct(
             {literal(source.name)} AS source,
             {total(_row_count(source))} AS input_rows,
-            {len(part.feature_columns(source))} AS feature_columns,
+            {part.feature_count(source)} AS feature_columns,
             {total(f"greatest({_row_count(source)} - 1, 0)")} AS duplicate_key_rows
         )"""
         for source, part in sources
@@ -110,7 +127,7 @@ def key_report(aligned: DataFrame, cleaned: Sequence[Cleaned]) -> DataFrame:
         "* EXCEPT (assembled_rows, keys)",
         "duplicate_key_rows = 0 AS key_unique",
         "assembled_rows",
-        f"{len(KEY) + len(feature_columns(cleaned))} AS assembled_columns",
+        f"{len(KEY) + sum(part.feature_count(source) for source, part in sources)} AS assembled_columns",
         "assembled_rows - keys AS assembled_duplicate_key_rows",
         "assembled_rows = keys AS assembled_key_unique",
         # A key that any source repeats is repeated in the result, so the result's verdict covers the sources' too.
@@ -129,3 +146,24 @@ def first_keys(aligned: DataFrame, cleaned: Sequence[Cleaned], count: int, featu
     )
     position = f"row_number() OVER (ORDER BY {', '.join(f'{column} NULLS LAST' for column in KEY)}) AS position"
     return summary.orderBy(*map(F.asc_nulls_last, KEY)).limit(count).selectExpr(position, "*")
+
+
+def column_totals(table: DataFrame) -> DataFrame:
+    """Per feature of a wide table: how many rows and countries fill it, and its sum, in which true counts as 1."""
+    features = [name for name in table.columns if name not in KEY]
+    summable = {*numeric_columns(table), *(name for name, data_type in table.dtypes if data_type == "boolean")}
+    per_feature = (
+        f"struct({literal(name)}, count({quoted(name)}), sum(double({quoted(name) if name in summable else 'NULL'})))"
+        for name in features
+    )
+    fields = "assembled_column: STRING, filled: BIGINT, amount: DOUBLE"
+    aggregates = exprs(
+        "sum(filled) AS filled_rows", "count(IF(filled > 0, iso3, NULL)) AS countries", "sum(amount) AS value_sum"
+    )
+    return (
+        table.groupBy("iso3")
+        .agg(*exprs(f"CAST(array({', '.join(per_feature)}) AS ARRAY<STRUCT<{fields}>>) AS features"))
+        .selectExpr("iso3", "inline(features)")
+        .groupBy("assembled_column")
+        .agg(*aggregates)
+    )

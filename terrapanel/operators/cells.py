@@ -14,6 +14,7 @@ from terrapanel.functions.months import IS_DATED
 from terrapanel.functions.quoting import exprs, literal
 from terrapanel.operators.cleaning import Cleaned
 from terrapanel.operators.reshape import CARRIED_FLAG, monthly
+from terrapanel.session import shuffle_partitions
 
 _COLUMNS = (*KEY, "feature", "source", "value")
 _NO_MONTH = "int(NULL) AS month"
@@ -58,9 +59,10 @@ def _unpivot(cleaned: Cleaned, rows: DataFrame, is_dated: str) -> DataFrame:
 def monthly_cells_of(cleaned: Cleaned) -> DataFrame:
     """:func:`cells_of` carried to the months.
 
-    A small partition of annual rows grows by their columns times twelve, so they are dealt out to all cores first.
+    A small partition of annual rows grows by their columns times twelve, so they are dealt out first: to as many tasks
+    as the session uses for data of this size, which adaptive execution must not merge again.
     """
     cells = cells_of(cleaned)
     if cleaned.is_annual or CARRIED_FLAG in cleaned.rows.columns:
-        return monthly(cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *ANNUAL_KEY))
+        return monthly(cells.repartition(shuffle_partitions(cells.sparkSession), *ANNUAL_KEY))
     return cells

@@ -1,5 +1,6 @@
 """Cleaning: from Silver rows to one table per source at the grain of country, year and month."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -8,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import ANNUAL_KEY, ID_COLUMNS, KEY, Source, sources_of
 from terrapanel.frames import numeric_columns, union_all
-from terrapanel.functions.quoting import literal, quoted
+from terrapanel.functions.quoting import literal, literals, quoted
 from terrapanel.functions.text import is_missing
-from terrapanel.operators.indicators import health_means, risk_indicator_means
+from terrapanel.operators.indicators import IS_CELL, health_groups, risk_indicator_groups
 from terrapanel.operators.reshape import carry_to_months, feature_names, widen
 from terrapanel.operators.rollups import roll_up
 from terrapanel.operators.silver import accepted, rejected
@@ -40,9 +41,13 @@ def select_index_scores(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Handler:
-    """How one raw table is cleaned: from its accepted Silver rows to rows in a shape that :class:`Cleaned` knows."""
+    """How one raw table is cleaned: from its accepted Silver rows to rows in a shape that :class:`Cleaned` knows.
 
-    transform: Callable[[DataFrame], DataFrame]
+    One that ``aggregates`` takes further aggregates, and every row goes into one of its groups. If these are long,
+    those that lack a part of the key or the value are no cells and are dropped afterwards.
+    """
+
+    transform: Callable[..., DataFrame]
     aggregates: bool = True
 
 
@@ -51,8 +56,8 @@ HANDLERS = {
     "epidemic_daily": Handler(partial(roll_up, "epidemic_daily")),
     "disaster_alerts": Handler(partial(roll_up, "disaster_alerts")),
     "conflict_forecasts": Handler(select_forecasts, aggregates=False),
-    "risk_indicators": Handler(risk_indicator_means),
-    "health_statistics": Handler(health_means),
+    "risk_indicators": Handler(risk_indicator_groups),
+    "health_statistics": Handler(health_groups),
     "risk_index": Handler(select_index_scores, aggregates=False),
 }
 
@@ -89,6 +94,16 @@ class Cleaned:
             return self
         return replace(self, rows=widen(self.rows, ("source", *ANNUAL_KEY), feature_names(self.rows)))
 
+    @cached_property
+    def without_indicators(self) -> "Cleaned":
+        """The same rows with only the columns that do not depend on the data, for reports that need no pivot."""
+        return replace(self, rows=self.rows.select("source", *ANNUAL_KEY).distinct()) if self.is_long else self
+
+    @cached_property
+    def indicator_count(self) -> int:
+        """The number of columns that :attr:`without_indicators` leaves out. For long rows, this runs a job."""
+        return self.rows.select("feature").distinct().count() if self.is_long else 0
+
     @cached_property
     def wide(self) -> DataFrame:
         """Monthly rows with a column per feature."""
@@ -107,9 +122,13 @@ class Cleaned:
         columns = (column for column in self.columns(source) if column not in KEY + ID_COLUMNS)
         return {column: source.feature_name(column) for column in columns}
 
+    def feature_count(self, source: Source) -> int:
+        """The number of :meth:`feature_columns`, however many there are."""
+        return len(self.without_indicators.feature_columns(source)) + self.indicator_count
+
     def table(self, source: Source) -> DataFrame:
         """One source's cleaned table."""
-        return self.wide.where(f"source = {literal(source.name)}").selectExpr(*self.columns(source))
+        return self.wide.where(f"source = {literal(source.name)}").selectExpr(*map(quoted, self.columns(source)))
 
     def keys(self) -> DataFrame:
         """``source`` and the key of every row of the cleaned tables, repeats included."""
@@ -121,8 +140,19 @@ class Cleaned:
 
 def clean(table: str, silver: DataFrame) -> Cleaned:
     """Clean all sources of one Silver table in a single pass. Rows without a country code are left out."""
-    handler = HANDLERS[table]
-    return Cleaned(sources_of(table), handler.transform(accepted(silver)), keys_may_repeat=not handler.aggregates)
+    return _as_cleaned(table, HANDLERS[table].transform(accepted(silver)))
+
+
+def clean_and_count(table: str, silver: DataFrame) -> tuple[Cleaned, dict[str, int]]:
+    """:func:`clean` for a table that aggregates, stored, and each source's accepted rows from the same pass."""
+    groups = materialize(HANDLERS[table].transform(accepted(silver), "count(*) AS _raw_rows"))
+    known = groups.where(f"source IN ({literals(source.name for source in sources_of(table))})")
+    return _as_cleaned(table, groups.drop("_raw_rows")), dict(known.groupBy("source").sum("_raw_rows").collect())
+
+
+def _as_cleaned(table: str, rows: DataFrame) -> Cleaned:
+    cells = rows.where(IS_CELL) if "feature" in rows.columns else rows
+    return Cleaned(sources_of(table), cells, keys_may_repeat=not HANDLERS[table].aggregates)
 
 
 def all_keys(cleaned: Iterable[Cleaned]) -> DataFrame:
@@ -131,6 +161,13 @@ def all_keys(cleaned: Iterable[Cleaned]) -> DataFrame:
 
 
 def reject_rows(silver_tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows that cleaning leaves out, with ``source``, ``reason`` and all columns of all the tables."""
+    """The rows that cleaning leaves out, with ``source``, ``reason`` and all columns of all the tables.
+
+    A column that has different types in different tables becomes text.
+    """
+    tables = list(map(rejected, silver_tables))
+    types = Counter(name for name, _ in {column for table in tables for column in table.dtypes})
+    as_text = {name: f"string({quoted(name)}) AS {quoted(name)}" for name, count in types.items() if count > 1}
+    aligned = (table.selectExpr(*(as_text.get(name, quoted(name)) for name in table.columns)) for table in tables)
     reason = f"IF({is_missing('raw_code')}, 'missing', 'white_space') AS reason"
-    return union_all(map(rejected, silver_tables)).selectExpr("source_dataset AS source", reason, "*")
+    return union_all(aligned).drop("source", "reason").selectExpr("source_dataset AS source", reason, "*")

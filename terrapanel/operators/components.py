@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from terrapanel.frames import join_null_safe
 from terrapanel.functions.quoting import exprs
-from terrapanel.sources.folders import materialize
+from terrapanel.sources.folders import ScratchFolder, shared_folder
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -13,9 +13,13 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. The number of steps grows with the logarithm of the longest chain. A node's
     neighbours are never listed in one place: each step is a ``min`` aggregate and a join, so hubs are harmless.
     """
-    links = materialize(_pointing_down(edges))
+    shared = shared_folder(edges.sparkSession)
+    current = ScratchFolder(shared, "links")
+    links = current.hold(_pointing_down(edges))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, current = current, ScratchFolder(shared, "links")
+        links = current.hold(_small_star(_large_star(links)))
+        previous.remove()
     return links
 
 

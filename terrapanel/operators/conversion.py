@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from terrapanel.frames import collect_small, with_costly
+from terrapanel.functions.csv_text import has_no_records
 from terrapanel.functions.months import MONTH_NAME, MONTH_START
 from terrapanel.functions.quoting import exprs, literal, literals, quoted
 from terrapanel.functions.reading import read_date, read_month, read_year
@@ -21,23 +22,27 @@ from terrapanel.sources.folders import materialize
 # Sheets with these slugs hold a workbook's terms of use rather than data.
 TERMS_SHEETS = ("tou", "terms", "licensing")
 SILVER_SUFFIX = "__country_month_year"
+IS_TABULAR = "(endswith(file_name, '.csv') OR endswith(file_name, '.xlsx'))"
 
 _FILE = ["snapshot_date", "source_file"]
 VERDICT_COLUMNS = (*_FILE, "sheet_name", "raw_name", "source_dataset", "row_count", "status", "error")
 
 
+def _tabular(landed: DataFrame) -> DataFrame:
+    """The CSV files and sheets, with the names that they go by once converted."""
+    sheet_slug = f"IF(sheet_name IS NULL, NULL, {slug('sheet_name')}) AS sheet_slug"
+    return with_costly(landed.where(IS_TABULAR), f"{DATASET} AS source_dataset", sheet_slug).selectExpr(
+        "*", "file_name AS source_file", "concat_ws('__', source_dataset, sheet_slug) AS raw_name"
+    )
+
+
 def classify(opened: DataFrame) -> DataFrame:
     """The parts to convert among opened files or blocks: CSV files, and sheets that are not empty.
 
     Each gets a ``status`` and, if it spoils its file, an ``error``.
     """
-    tabular = opened.where("endswith(file_name, '.csv') OR endswith(file_name, '.xlsx')")
-    named = with_costly(
-        tabular.where("sheet_name IS NULL OR NOT row_count <=> 0"),
-        f"{DATASET} AS source_dataset",
-        f"IF(sheet_name IS NULL, NULL, {slug('sheet_name')}) AS sheet_slug",
-        f"transform(header, name -> {slug('name')}) AS slugs",
-    )
+    parts = _tabular(opened.where("sheet_name IS NULL OR NOT row_count <=> 0"))
+    named = with_costly(parts, f"transform(header, name -> {slug('name')}) AS slugs")
     is_terms = f"sheet_slug IN ({literals(TERMS_SHEETS)})"
     error = f"""CASE
         WHEN read_status = 'lfs_pointer' THEN 'a pointer landed instead of the data'
@@ -46,13 +51,7 @@ def classify(opened: DataFrame) -> DataFrame:
         WHEN size(array_distinct(slugs)) < size(slugs) THEN 'two headers have the same cleaned name'
         WHEN arrays_overlap(slugs, array({literals(PROVENANCE_COLUMNS)})) THEN 'a header has a reserved name'
     END"""
-    return named.selectExpr(
-        "*",
-        "file_name AS source_file",
-        "concat_ws('__', source_dataset, sheet_slug) AS raw_name",
-        f"IF({is_terms}, 'raw_only', 'normalized') AS status",
-        f"{error} AS error",
-    )
+    return named.selectExpr("*", f"IF({is_terms}, 'raw_only', 'normalized') AS status", f"{error} AS error")
 
 
 def failed_files(parts: DataFrame) -> DataFrame:
@@ -66,6 +65,11 @@ def sound_parts(parts: DataFrame, failed: DataFrame) -> DataFrame:
     return parts.join(failed, _FILE, "anti")
 
 
+def raw_copies(landed: DataFrame, failed: DataFrame) -> DataFrame:
+    """The landed rows that :func:`sound_parts` keeps, found without splitting their content."""
+    return sound_parts(_tabular(landed.where(f"sheet_name IS NULL OR NOT {has_no_records('content')}")), failed)
+
+
 def convertible(landed: DataFrame, opener: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """:func:`sound_parts` of landed rows, opened by ``open_files`` or ``open_blocks``.
 
@@ -97,14 +101,14 @@ def _with_field_positions(sound: DataFrame) -> DataFrame:
     return with_costly(sound.where("status = 'normalized'"), *positions)
 
 
-def silver_rows(sound_blocks: DataFrame) -> DataFrame:
+def silver_rows(sound_blocks: DataFrame, *carried: str) -> DataFrame:
     """One row per record: provenance, the common columns, and all its own values by header slug in ``fields``."""
     blocks = _with_field_positions(sound_blocks).selectExpr(
         "*", "sheet_name AS source_sheet_name", f"{hrp_status('sheet_name')} AS hrp_status"
     )
-    origin = ("snapshot_date", "file_id", "record_number", *PROVENANCE_COLUMNS)
+    origin = ("snapshot_date", "file_id", "record_number", *PROVENANCE_COLUMNS, *carried)
     positions = [f"{field}_at" for field in FIELD_COLUMNS]
-    records = explode_records(blocks, "snapshot_date", "file_id", *PROVENANCE_COLUMNS, "slugs", *positions)
+    records = explode_records(blocks, "snapshot_date", "file_id", *PROVENANCE_COLUMNS, *carried, "slugs", *positions)
     texts = (f"get(fields, {field}_at) AS {field}_text" for field in FIELD_COLUMNS)
     values = f"transform(slugs, (name, position) -> {present('get(fields, position)')})"
     return (

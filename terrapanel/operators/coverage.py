@@ -33,7 +33,7 @@ def source_summary(cleaned: Sequence[Cleaned]) -> DataFrame:
         )
     )
     widths = (
-        {"source": source.name, "column_count": len(part.columns(source))}
+        {"source": source.name, "column_count": len(part.without_indicators.columns(source)) + part.indicator_count}
         for part in cleaned
         for source in part.sources
     )

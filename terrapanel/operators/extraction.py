@@ -1,72 +1,56 @@
-"""From landed files to typed source tables: recognizing which table a file belongs to, and typing its columns."""
+"""From the routed records of landed files to the typed source tables that cleaning reads."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from terrapanel.catalog import sources_of
-from terrapanel.frames import with_costly
-from terrapanel.functions.quoting import exprs, literal, literals, quoted
+from terrapanel.catalog import SOURCES, sources_of
+from terrapanel.functions.quoting import exprs, literal, literals, lookup, quoted
 from terrapanel.functions.reading import read_as, read_number
-from terrapanel.functions.text import present
-from terrapanel.operators.landed import explode_records
+from terrapanel.operators.silver import COMMON_COLUMNS, FIELD_COLUMNS
 
-# The header slugs by which a file is recognized as part of each raw table.
-SIGNATURES = {
-    "conflict_events": ("iso3", "year", "month", "events"),
-    "epidemic_daily": ("date_reported", "new_cases"),
-    "disaster_alerts": ("from_date", "severity_value"),
-    "conflict_forecasts": ("isoab", "main_mean"),
-    "risk_indicators": ("indicatorid", "indicatorscore"),
-    "health_statistics": ("indicatorcode", "numericvalue"),
-    "risk_index": ("wri_country", "iso3_code"),
-}
+# The one table whose features are whatever numeric columns its publisher includes.
+OPEN_ENDED_TABLE = "risk_index"
 
+_FIELD_OF_COLUMN = {column: field for field, columns in FIELD_COLUMNS.items() for column in columns}
 # Columns of the raw tables that describe the file rather than come from its records.
-FILE_COLUMNS = ("workbook", "sheet_name", "retrieved_at_utc")
-
-
-def recognized_records(blocks: DataFrame) -> DataFrame:
-    """The records of convertible blocks that belong to a raw table, with their values by header slug in ``fields``.
-
-    A conflict file's ``workbook`` is the source that its name starts with, or else its dataset.
-    """
-    tables = (
-        f"WHEN size(array_except(array({literals(signature)}), slugs)) = 0 THEN '{table}'"
-        for table, signature in SIGNATURES.items()
-    )
-    workbooks = (
-        f"WHEN startswith(source_dataset, '{source.name}') THEN '{source.name}'"
-        for source in sources_of("conflict_events")
-    )
-    files = with_costly(
-        blocks.where("status = 'normalized'").fillna({"sheet_name": "data"}),
-        f"CASE {' '.join(tables)} END AS table_name",
-        f"CASE {' '.join(workbooks)} ELSE source_dataset END AS workbook",
-    )
-    records = explode_records(files.where("table_name IS NOT NULL"), "table_name", "slugs", *FILE_COLUMNS)
-    by_slug = "map_from_arrays(slugs, transform(slugs, (name, position) -> get(fields, position))) AS fields"
-    return records.selectExpr("table_name", *FILE_COLUMNS, by_slug)
+_FROM_FILE = {"workbook": "source_name", "sheet_name": "source_sheet_name", "retrieved_at_utc": "retrieved_at_utc"}
+_NEVER_SCORES = {*_FIELD_OF_COLUMN, *_FROM_FILE, *COMMON_COLUMNS, "raw_code", "landed_file"}
 
 
 def column_census(records: DataFrame) -> DataFrame:
     """Per table and header slug: the records that have the column, fill it, and fill it with a number."""
+    table = lookup("source_name", {name: source.table for name, source in SOURCES.items()})
     aggregates = exprs(
-        "count(*) AS row_count",
-        f"count({present('text')}) AS filled_rows",
-        f"count({read_number('text')}) AS numeric_rows",
+        "count(*) AS row_count", "count(text) AS filled_rows", f"count({read_number('text')}) AS numeric_rows"
     )
-    values = records.selectExpr("table_name", "explode(fields) AS (column_name, text)")
+    values = records.selectExpr(f"{table} AS table_name", "explode(fields) AS (column_name, text)")
     return values.groupBy("table_name", "column_name").agg(*aggregates)
 
 
-def typed_table(records: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
-    """One table's records as columns of the given types. Text stays exactly as it landed, missing tokens too."""
+def further_scores(census: DataFrame) -> DataFrame:
+    """The ``column_name`` of each header of the open-ended table whose values are all numbers."""
+    numeric = census.where(f"table_name = '{OPEN_ENDED_TABLE}' AND filled_rows > 0 AND numeric_rows = filled_rows")
+    return numeric.where(f"column_name NOT IN ({literals(sorted(_NEVER_SCORES))})").select("column_name")
+
+
+def typed_table(records: DataFrame, table: str, declared: Mapping[str, str], scores: Iterable[str]) -> DataFrame:
+    """One table's records in its declared columns, with the landed file that each came from.
+
+    Code, name, year and month are the standardized ones, under whichever header a file had them. A table that is dated
+    by a day gets the year and month as columns too. Any other column comes from the header with its name.
+    """
 
     def column(name: str, data_type: str) -> str:
-        if name in FILE_COLUMNS:
-            return name
+        field = _FIELD_OF_COLUMN.get(name, "date")
         text = f"try_element_at(fields, {literal(name)})"
-        return f"{text if data_type == 'string' else read_as(text, data_type)} AS {quoted(name)}"
-
-    return records.where(f"table_name = '{table}'").selectExpr(*(column(*entry) for entry in types.items()))
+        value = text if data_type == "string" else read_as(text, data_type)
+        return f"{_FROM_FILE.get(name, value) if field == 'date' else field} AS {quoted(name)}"
+
+    types = dict(declared)
+    if declared.keys() & set(FIELD_COLUMNS["date"]):
+        types |= {"year": "int", "month": "int"}
+    if table == OPEN_ENDED_TABLE:
+        types |= {score: "double" for score in sorted(scores) if score not in declared}
+    own = records.where(f"source_name IN ({literals(source.name for source in sources_of(table))})")
+    return own.selectExpr(*(column(*entry) for entry in types.items()), "source_file AS landed_file")

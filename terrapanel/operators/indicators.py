@@ -13,30 +13,31 @@ from terrapanel.operators.reshape import carry_to_months, widen
 from terrapanel.operators.silver import LACKS_CODE
 
 LABEL_COLUMNS = {"risk_indicators": "indicatorid", "health_statistics": "indicatorcode"}
+# Only what has a whole key and a value can become a cell of the pivoted table.
+IS_CELL = "country IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL"
 
 _RISK_FEATURE = f"concat('inform_', {feature_label('indicatorid')})"
 _HEALTH_FEATURE = f"concat('whs_', {feature_label('indicatorcode')})"
 _HEALTH_VALUE = read_number("numericvalue")
 
 
-def _observations(rows: DataFrame, feature: str, value: str, *extra: str) -> DataFrame:
-    """The rows that have a whole key and a value. Nothing else can become a cell of the pivoted table."""
-    columns = ("source_dataset AS source", *ANNUAL_KEY, f"{feature} AS feature", f"{value} AS value", *extra)
-    return rows.selectExpr(*columns).where("country IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL")
+def _labelled(rows: DataFrame, feature: str, value: str, *extra: str) -> DataFrame:
+    columns = (f"{feature} AS feature", f"{value} AS value", *extra)
+    return rows.selectExpr("source_dataset AS source", *ANNUAL_KEY, *columns)
 
 
-def _annual_means(observations: DataFrame) -> DataFrame:
-    return observations.groupBy("source", *ANNUAL_KEY, "feature").agg(*exprs("avg(value) AS value"))
+def _annual_groups(labelled: DataFrame, *extra_aggregates: str) -> DataFrame:
+    return labelled.groupBy("source", *ANNUAL_KEY, "feature").agg(*exprs("avg(value) AS value", *extra_aggregates))
 
 
-def risk_indicator_means(rows: DataFrame) -> DataFrame:
+def risk_indicator_groups(rows: DataFrame, *extra_aggregates: str) -> DataFrame:
     """The mean score per country, year and indicator. Ids that differ only in case or punctuation are one."""
-    return _annual_means(_observations(rows, _RISK_FEATURE, "indicatorscore"))
+    return _annual_groups(_labelled(rows, _RISK_FEATURE, "indicatorscore"), *extra_aggregates)
 
 
-def health_means(rows: DataFrame) -> DataFrame:
+def health_groups(rows: DataFrame, *extra_aggregates: str) -> DataFrame:
     """The mean value per country, year and indicator, over all population groups."""
-    return _annual_means(_observations(rows, _HEALTH_FEATURE, _HEALTH_VALUE))
+    return _annual_groups(_labelled(rows, _HEALTH_FEATURE, _HEALTH_VALUE), *extra_aggregates)
 
 
 def chosen_indicators_wide(means: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -46,7 +47,8 @@ def chosen_indicators_wide(means: DataFrame, features: Sequence[str]) -> DataFra
 
 def health_means_by_group(rows: DataFrame) -> DataFrame:
     """Annual health features, named after the population group too wherever an indicator has more than one."""
-    observations = _observations(rows, _HEALTH_FEATURE, _HEALTH_VALUE, f"{feature_label('disaggregation')} AS subgroup")
+    subgroup = f"{feature_label('disaggregation')} AS subgroup"
+    observations = _labelled(rows, _HEALTH_FEATURE, _HEALTH_VALUE, subgroup).where(IS_CELL)
     means = observations.groupBy(*ANNUAL_KEY, "feature", "subgroup").agg(
         *exprs("avg(value) AS value", "count(*) AS row_count")
     )

@@ -4,6 +4,7 @@ A file is one value, so the task that reads it also finds its records. Ordinary
 their text is never shuffled. A large file is cut into blocks of records, which are dealt out to many tasks.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -64,9 +65,25 @@ def large_file_blocks(landed: DataFrame) -> DataFrame:
     return blocks.repartition("file_id", "records_before")
 
 
+@dataclass(frozen=True)
+class OpenedFiles:
+    """Ordinary files, which are ``whole`` in one row each, and the ``blocks`` of large ones, in the same columns."""
+
+    whole: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, landed: DataFrame) -> "OpenedFiles":
+        return cls(ordinary_files(landed), large_file_blocks(landed))
+
+    @property
+    def all(self) -> DataFrame:
+        return self.whole.unionByName(self.blocks)
+
+
 def open_blocks(landed: DataFrame) -> DataFrame:
     """All files as blocks of a bounded number of records: the start of any work on single records."""
-    return ordinary_files(landed).unionByName(large_file_blocks(landed))
+    return OpenedFiles.of(landed).all
 
 
 def explode_records(blocks: DataFrame, *columns: str, outer: bool = False) -> DataFrame:
@@ -80,6 +97,11 @@ def explode_records(blocks: DataFrame, *columns: str, outer: bool = False) -> Da
     return with_costly(numbered, f"{split_fields('record')} AS fields").drop("record")
 
 
+def newest_snapshot(landed: DataFrame) -> date | None:
+    """The last download run, if there is one."""
+    return landed.selectExpr("max(snapshot_date)").first()[0]
+
+
 def snapshot_dates(landed: DataFrame) -> list[date]:
     """The download runs, oldest first."""
     rows = collect_small(landed.select("snapshot_date").distinct(), MAX_SNAPSHOTS, "download runs")

@@ -3,18 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from terrapanel.catalog import SOURCES
+from terrapanel.catalog import ANNUAL_KEY, ID_COLUMNS, KEY, SOURCES
 from terrapanel.frames import numeric_columns, small_frame, union_all
 from terrapanel.functions.aggregates import most_frequent, nulls_last, percent
 from terrapanel.functions.months import MONTH_NAME
-from terrapanel.functions.names import require_distinct
-from terrapanel.functions.quoting import exprs, literal, quoted
+from terrapanel.functions.quoting import exprs, literal, literals, lookup, quoted
 from terrapanel.functions.reading import month_rule, read_date, read_month, read_number, read_year
 from terrapanel.functions.text import is_missing, present, slug
 from terrapanel.operators.cleaning import INDEX_PREFIX, Cleaned, index_scores
-
+from terrapanel.operators.reshape import CARRIED_FLAG
 # The text columns that cleaning reads tolerantly, and as what.
 READ_COLUMNS = {
     "conflict_events": {"month": read_month},
@@ -111,7 +109,22 @@ def audit_reading(table: str, raw: DataFrame) -> DataFrame:
 def _filled_rows(cleaned: Sequence[Cleaned]) -> DataFrame:
     """``total_rows`` and ``filled_rows`` for each column of each cleaned table that has rows."""
 
+    def of_long(rows: DataFrame) -> DataFrame:
+        """Each annual row stands for twelve months, in all of which the key and the flag are filled."""
+        filled = f"concat(array({literals([*KEY, CARRIED_FLAG])}), collect_list(feature)) AS filled"
+        return (
+            rows.groupBy("source", *ANNUAL_KEY)
+            .agg(*exprs(filled))
+            .selectExpr("source", "explode(filled) AS column_name")
+            .groupBy("source", "column_name")
+            .agg(*exprs("12 * count(*) AS filled_rows"))
+            .groupBy("source")
+            .agg(*exprs("max(filled_rows) AS total_rows", "collect_list(struct(column_name, filled_rows)) AS columns"))
+        )
+
     def of_part(part: Cleaned) -> DataFrame:
+        if part.is_long:
+            return of_long(part.rows)
         by_source = []
         for source in part.sources:
             counts = (f"struct('{name}' AS column_name, count({name}) AS filled_rows)" for name in part.columns(source))
@@ -134,20 +147,29 @@ def missingness(cleaned: Sequence[Cleaned]) -> DataFrame:
 
 
 def column_catalog(cleaned: Sequence[Cleaned]) -> DataFrame:
-    """Each column of the feature table with its source, its original name and how many cleaned rows fill it."""
-    lineage = [
-        {"assembled_column": feature, "source": source.name, "column_name": column}
+    """Each column of the feature table with its source, its original name and how many cleaned rows fill it.
+
+    Computing it fails if two columns would get one name.
+    """
+    filled = _filled_rows(cleaned).where(f"column_name NOT IN ({literals(KEY + ID_COLUMNS)})").drop("total_rows")
+    # Rows of weight 0 give the columns of an empty table their place in the catalog.
+    fixed = (
+        {"source": source.name, "column_name": column, "filled_rows": 0}
         for part in cleaned
         for source in part.sources
-        for column, feature in part.feature_columns(source).items()
-    ]
-    require_distinct((f"{entry['source']}.{entry['column_name']}", entry["assembled_column"]) for entry in lineage)
-    filled = _filled_rows(cleaned)
-    columns = small_frame(filled.sparkSession, lineage, "assembled_column STRING, source STRING, column_name STRING")
-    # The broadcast side has one row per column, whatever the number of rows.
-    return columns.join(F.broadcast(filled), ["source", "column_name"], "left").selectExpr(
-        "assembled_column", "source", "column_name AS original_column", "coalesce(filled_rows, 0) AS filled_rows"
+        for column in part.without_indicators.feature_columns(source)
+    )
+    prefix = lookup("source", {source.name: f"{source.prefix}_" for part in cleaned for source in part.sources})
+    name = f"IF(startswith(column_name, {prefix}), column_name, concat({prefix}, column_name)) AS assembled_column"
+    is_unique = "min(struct(source, column_name)) = max(struct(source, column_name))"
+    clash = "raise_error(concat('Several columns would be named ', max(column_name), ' in the feature table'))"
+    aggregates = exprs(
+        f"IF({is_unique}, min(source), {clash}) AS source",
+        "min(column_name) AS original_column",
+        "sum(filled_rows) AS filled_rows",
     )
+    columns = filled.unionByName(small_frame(filled.sparkSession, fixed, filled.schema.toNullable().toDDL()))
+    return columns.groupBy(*exprs(name)).agg(*aggregates)
 
 
 def describe_scores(index_rows: DataFrame, codebook: DataFrame) -> DataFrame:

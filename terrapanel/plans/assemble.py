@@ -5,52 +5,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.catalog import SOURCES
+from terrapanel.catalog import KEY_TYPES, SOURCES
 from terrapanel.errors import GateFailed, IncompleteOutput
-from terrapanel.frames import collect_small, union_all
+from terrapanel.frames import collect_small, small_frame, union_all
 from terrapanel.inputs import cleaned_tables, monthly_cells, silver_tables
 from terrapanel.operators import assembly
 from terrapanel.operators.cells import cells_of
 from terrapanel.operators.cleaning import Cleaned, clean
 from terrapanel.operators.countries import keyed_by_code, with_canonical_names
 from terrapanel.operators.indicators import LABEL_COLUMNS
+from terrapanel.operators.keys import check_key
 from terrapanel.operators.profiling import column_catalog, column_manifest
 from terrapanel.operators.reshape import monthly
 from terrapanel.plans.clean import ensure_cleaned
-from terrapanel.session import WIDE_TABLE_SETTINGS, preferring, run_all
+from terrapanel.session import WIDE_TABLE_SETTINGS, preferring, run_all, run_each
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
-from terrapanel.sources.tables import read_table
+from terrapanel.sources.tables import discover_tables, read_table
 
 WIDE_TABLE = "features/wide"
 LONG_TABLE = "features/long"
 ASSEMBLY_REPORT = "reports/assembly"
 COLUMN_CATALOG = "reports/feature_columns"
 
+# Keeps exported files at a size that other tools can open.
+ROWS_PER_FILE = 500_000
+
 PREVIEW_KEYS = 100
 PREVIEW_FEATURES = ("political_violence_events", "gdacs_event_count")
 
 
-def store_wide(out: Folder, cleaned: Sequence[Cleaned]) -> tuple[DataFrame, list[str]]:
+def store_wide(
+    out: Folder, cleaned: Sequence[Cleaned], catalog: DataFrame | None = None
+) -> tuple[DataFrame, list[str]]:
     """Write the wide table, its report and its column catalog. Returns the table and the sources that repeat keys."""
+    catalog = column_catalog(cleaned) if catalog is None else catalog
     with preferring(out.spark, WIDE_TABLE_SETTINGS):
         aligned = materialize(assembly.align(cleaned))
         writes = {
             "table": lambda: (out / WIDE_TABLE).write_table(assembly.feature_table(aligned, cleaned)),
             "report": lambda: (out / ASSEMBLY_REPORT).write_csv(assembly.key_report(aligned, cleaned)),
-            "catalog": lambda: (out / COLUMN_CATALOG).write_csv(column_catalog(cleaned)),
+            "catalog": lambda: (out / COLUMN_CATALOG).write_csv(catalog),
         }
         written = run_all(out.spark, writes)
-    report, rows = collect_small(written["report"], len(SOURCES), "sources"), written["table"].count()
+    sources = sum(len(part.sources) for part in cleaned)
+    report, rows = collect_small(written["report"], sources, "sources"), written["table"].count()
     if rows != report[0].assembled_rows:
         raise IncompleteOutput(f"The feature table has {rows} rows, but its keys call for {report[0].assembled_rows}")
     return written["table"], [source.source for source in report if not source.key_unique]
 
 
-def _assemble(out: Folder, input_dir: str) -> DataFrame:
-    table, repeating = store_wide(out, ensure_cleaned(out, input_dir))
-    if repeating:
-        warnings.warn(GateFailed(f"The feature table repeats keys, because of {', '.join(repeating)}"), stacklevel=3)
-    return table
+def warn_about_repeats(sources: Sequence[str]) -> None:
+    """The key gate of the feature table. Call it once everything is written."""
+    if sources:
+        warnings.warn(GateFailed(f"The feature table repeats keys, because of {', '.join(sources)}"), stacklevel=3)
 
 
 def store_long(out: Folder, cells: DataFrame) -> DataFrame:
@@ -64,31 +71,63 @@ def assemble_feature_table(spark: SparkSession, input_dir: str, output_dir: str
     The stored table has every indicator column. So that the result's schema does not depend on the data, it has the
     number of filled indicators per source instead. Repeated keys raise a :class:`GateFailed` warning at the end.
     """
-    table = _assemble(output_folder(spark, output_dir), input_dir)
+    out = output_folder(spark, output_dir)
+    table, repeating = store_wide(out, ensure_cleaned(out, input_dir))
+    warn_about_repeats(repeating)
     return assembly.count_filled(table, [SOURCES[name] for name in LABEL_COLUMNS])
 
 
 def export_feature_table_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the wide table and export it as headered CSV in key order, for tools that cannot read Parquet.
 
-    Files, checksums and a manifest go to ``export_csv``. The manifest, which is returned, is taken from the CSV files:
-    each column's position and how many rows fill it.
+    Files, checksums and a manifest go to ``export_csv``; the order runs through the files by their names. The manifest,
+    which is returned, is taken from the CSV files: each column's position and how many rows fill it.
     """
     out = output_folder(spark, output_dir)
-    table, export = _assemble(out, input_dir), out / "export_csv"
+    table, repeating = store_wide(out, ensure_cleaned(out, input_dir))
+    export = out / "export_csv"
     with export.publishing(), preferring(spark, WIDE_TABLE_SETTINGS):
-        exported = (export / "feature_table").write_csv(table)
+        exported = (export / "feature_table").write_csv(assembly.in_key_order(table), maxRecordsPerFile=ROWS_PER_FILE)
         writes = {
             "manifest": lambda: (export / "manifest").write_csv(column_manifest(exported)),
             "checksums": lambda: (export / "checksums").write_json(checksums(export, "feature_table")),
         }
-        return run_all(spark, writes)["manifest"]
+        manifest = run_all(spark, writes)["manifest"]
+        if (written := manifest.first().row_count) != (rows := table.count()):
+            raise IncompleteOutput(f"{export.path} holds {written} of {rows} rows")
+    warn_about_repeats(repeating)
+    return manifest
+
+
+def assemble_clean_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Assemble whichever cleaned tables lie in a folder, so that a new source needs no code.
+
+    A table is a CSV or Parquet file, or a folder of them, with the four key columns. Its features get the prefix that
+    its name implies. Writes the wide table with its report and catalog, and returns how each of its columns is filled.
+    Repeated keys raise a :class:`GateFailed` warning at the end.
+    """
+    tables = discover_tables(Folder(spark, str(input_dir)), KEY_TYPES)
+    sources = run_each(spark, lambda name: assembly.as_source(name, tables[name]), tables)
+    lineage = (
+        {"assembled_column": feature, "source_file": name, "original_column": column}
+        for name, (_, originals) in sources.items()
+        for feature, column in originals.items()
+    )
+    catalog = small_frame(spark, lineage, "assembled_column STRING, source_file STRING, original_column STRING")
+    cleaned = [part for part, _ in sources.values()]
+    table, repeating = store_wide(output_folder(spark, output_dir), cleaned, catalog.coalesce(1))
+    check = check_key(table)
+    warn_about_repeats(repeating)
+    filled = catalog.join(assembly.column_totals(table), "assembled_column", "left")
+    return filled.fillna(0, ["filled_rows", "countries"]).selectExpr(
+        "*", f"{check.rows}L AS assembled_rows", f"{check.duplicate_key_rows}L AS assembled_duplicate_key_rows"
+    )
 
 
 def assembly_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report what each source adds to the feature table and whether keys are unique, without building the table."""
     cleaned = cleaned_tables(spark, input_dir)
-    report = assembly.key_report(assembly.align(cleaned), cleaned)
+    report = assembly.key_report(assembly.align([part.without_indicators for part in cleaned]), cleaned)
     return (output_folder(spark, output_dir) / ASSEMBLY_REPORT).write_csv(report)
 
 
@@ -100,7 +139,7 @@ def feature_column_catalog(spark: SparkSession, input_dir: str, output_dir: str
 
 def feature_table_preview(spark: SparkSession, input_dir: str, keys: int = PREVIEW_KEYS) -> DataFrame:
     """Show the first keys of the feature table in its stored order."""
-    cleaned = cleaned_tables(spark, input_dir)
+    cleaned = [part.without_indicators for part in cleaned_tables(spark, input_dir)]
     return assembly.first_keys(assembly.align(cleaned), cleaned, keys, PREVIEW_FEATURES)
 
 

@@ -1,13 +1,16 @@
 """Converting landed files to Silver, and publishing Silver snapshots."""
 
+import warnings
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.operators import conversion
-from terrapanel.operators.landed import open_blocks, open_files, snapshot_dates
+from terrapanel.errors import SkippedInput
+from terrapanel.operators import conversion, dataset_tables
+from terrapanel.operators.landed import newest_snapshot, open_blocks, open_files, snapshot_dates
 from terrapanel.operators.silver import COMMON_COLUMNS
-from terrapanel.session import run_all
+from terrapanel.session import run_all, shuffle_partitions
+from terrapanel.sources.csv_files import CsvFiles
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
 from terrapanel.sources.tables import read_table
 
@@ -20,10 +23,9 @@ def store_conversion(folder: Folder, landed: DataFrame, converted_at: datetime |
     Raw copies and Silver rows are partitioned by download run. Within a run, a file's rows lie together and carry
     their ``source_dataset``; a folder for each dataset would mean as many tiny files as there are downloads.
     """
-    parts = conversion.classify(open_files(landed))
-    verdicts = materialize(parts.select(*conversion.VERDICT_COLUMNS))
+    verdicts = materialize(conversion.classify(open_files(landed)).select(*conversion.VERDICT_COLUMNS))
     failed = materialize(conversion.failed_files(verdicts))
-    raw = conversion.sound_parts(parts, failed).select(*RAW_COLUMNS)
+    raw = conversion.raw_copies(landed, failed).select(*RAW_COLUMNS)
     silver = conversion.silver_rows(conversion.sound_parts(conversion.classify(open_blocks(landed)), failed))
     stamp = (converted_at or datetime.now(UTC)).astimezone(UTC).isoformat()
     manifest = conversion.manifest(verdicts, failed).selectExpr("*", f"'{stamp}' AS converted_at_utc")
@@ -82,3 +84,29 @@ def replace_silver_snapshot(spark: SparkSession, input_dir: str, output_dir: str
     if not snapshots:
         store_conversion(folder, landed)
     return conversion.dataset_summary(published_silver(folder))
+
+
+def write_silver_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each dataset of the newest download run as a table of its own, and profile the stored columns.
+
+    A table is the folder ``silver_tables/silver_name=<name>`` of headered CSV files, with just the dataset's columns
+    and a workbook's sheets combined. A rerun replaces all tables. Failed files go to ``reports/unconverted_files``.
+    """
+    landed = read_table(spark, input_dir, "landed_files")
+    landed = landed.where(landed.snapshot_date == newest_snapshot(landed))
+    out = output_folder(spark, output_dir)
+    parts = materialize(conversion.classify(open_files(landed)).drop("content", "records"))
+    failed = (out / "reports/unconverted_files").write_csv(conversion.failed_files(parts))
+    layouts = materialize(dataset_tables.layouts(conversion.sound_parts(parts, failed)))
+    silver = conversion.silver_rows(conversion.sound_parts(conversion.classify(open_blocks(landed)), failed))
+
+    folder = out / "silver_tables"
+    lines = dataset_tables.csv_lines(silver, layouts, shuffle_partitions(spark))
+    with folder.publishing():
+        writer = lines.write.partitionBy("silver_name").options(partitionOverwriteMode="static").mode("overwrite")
+        writer.text(folder.path, compression="none", lineSep="\n")
+        folder.change_extensions(".txt", ".csv")
+    if count := failed.count():
+        warnings.warn(SkippedInput(f"{count} files could not be converted"), stacklevel=2)
+    stored = open_blocks(landed.limit(0)) if layouts.isEmpty() else CsvFiles(folder, depth=2).open().all
+    return dataset_tables.column_profiles(stored.selectExpr("*", "regexp_extract(file_name, '=(.*)/') AS silver_name"))

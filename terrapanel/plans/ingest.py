@@ -1,23 +1,38 @@
-"""From a folder of downloaded CSV files and workbooks to the input tables of all other jobs.
+"""From downloaded CSV files and workbooks to the input tables of all other jobs, and on to the feature table.
 
-Both jobs write to ``tables`` in the output folder, which then serves as an ``input_dir``.
+Tables go to ``tables`` in the output folder, which then serves as an ``input_dir``. The table ``source_routes`` says
+which source each file feeds.
 """
 
-from dataclasses import asdict
+import warnings
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.catalog import DEFAULT_RULES, SOURCE_TABLES
-from terrapanel.frames import collect_small, small_frame
-from terrapanel.operators import conversion, extraction
-from terrapanel.operators.landed import open_blocks
+from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.cleaned_store import store_cleaned, stored_cleaned
+from terrapanel.errors import IncompleteOutput, SkippedInput
+from terrapanel.frames import collect_small, union_all
+from terrapanel.functions.quoting import literals
+from terrapanel.inputs import input_fingerprints, load_rules
+from terrapanel.operators import extraction, routing
+from terrapanel.operators.cells import monthly_cells_of
+from terrapanel.operators.inventory import misreported_files
+from terrapanel.operators.landed import newest_snapshot
 from terrapanel.operators.reshape import MAX_WIDE_COLUMNS
+from terrapanel.operators.silver import to_silver
+from terrapanel.plans import assemble
 from terrapanel.session import run_all
 from terrapanel.sources.downloads import read_downloads
-from terrapanel.sources.folders import materialize, output_folder
-from terrapanel.sources.tables import SCHEMAS, declared_schema, read_table
+from terrapanel.sources.folders import Folder, materialize, output_folder
+from terrapanel.sources.tables import declared_schema, read_table, read_tables
+
+ACCOUNT_REPORT = "reports/landed_account"
+QUARANTINE_TABLE = "quarantine/landed_files"
+CENSUS_REPORT = "reports/extracted_columns"
+
+_INPUT_TABLES = ("landed_files", "source_routes", "cleaning_rules")
 
 
 def land_downloads(
@@ -33,24 +48,79 @@ def land_downloads(
     return run.write_table(landed).drop("content")
 
 
+def store_account(out: Folder, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write and verify the fate of every landed row, and quarantine the doubtful ones with a warning.
+
+    Returns the account, and the stored records that reach cleaning.
+    """
+    landed, routes, rules = read_tables(out.spark, input_dir, _INPUT_TABLES).values()
+    newest = newest_snapshot(landed)
+    current = landed.where(landed.snapshot_date == newest)
+    fates = materialize(routing.fates(landed, routes, rules, newest))
+    records = materialize(routing.routed_records(current, fates), partition_by=["source_name"])
+    doubtful = fates.where(f"fate IN ({literals(routing.QUARANTINED)})").drop("file_name")
+    writes = {
+        "account": partial((out / ACCOUNT_REPORT).write_csv, routing.account(fates, records)),
+        "quarantine": partial((out / QUARANTINE_TABLE).write_table, current.join(doubtful, "file_id")),
+    }
+    account, quarantined = run_all(out.spark, writes).values()
+
+    lost = account.where("accepted_rows + rejected_rows <> record_count").select("file_id")
+    if wrong := misreported_files(landed, account).select("file_id").union(lost).first():
+        raise IncompleteOutput(f"File {wrong.file_id} does not have exactly one fate for all its records")
+    if counts := sorted(quarantined.groupBy("fate").count().collect()):
+        listing = ", ".join(f"{count} {fate}" for fate, count in counts)
+        warnings.warn(SkippedInput(f"Landed rows in {QUARANTINE_TABLE}: {listing}"), stacklevel=3)
+    return account, records
+
+
+def _source_tables(out: Folder, input_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The raw tables that the routed records make, and the stored census of their columns."""
+    _, records = store_account(out, input_dir)
+    census = (out / CENSUS_REPORT).write_csv(extraction.column_census(records))
+    scores = [name for (name,) in collect_small(extraction.further_scores(census), MAX_WIDE_COLUMNS, "scores")]
+    declared = {table: {f.name: f.dataType.simpleString() for f in declared_schema(table)} for table in SOURCE_TABLES}
+    return {table: extraction.typed_table(records, table, declared[table], scores) for table in declared}, census
+
+
+def account_landed_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell for every landed file and sheet which source it feeds, or why it never reaches cleaning.
+
+    Only the newest download run feeds anything. Files that failed, have no route or are routed to a source without a
+    handler go to ``quarantine/landed_files``, and a :class:`SkippedInput` warning counts them.
+    """
+    account, _ = store_account(output_folder(spark, output_dir), input_dir)
+    return account
+
+
 def extract_source_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the raw source tables from the newest download run, recognizing each file by its header.
+    """Build the raw source tables from the routed files of the newest download run, accounting for all others.
 
-    Declared columns get their declared types. Any other column is a double if all its values are numbers, else text.
-    A rule table that cleans every source is written with them. Returns a census of the columns that were found.
+    The rule table is stored with them unless it is there already. Returns a census of the routed files' columns.
     """
-    landed = read_table(spark, input_dir, "landed_files")
-    (newest,) = landed.selectExpr("max(snapshot_date)").first()
-    blocks = conversion.convertible(landed.where(landed.snapshot_date == newest), open_blocks)
-    records = materialize(extraction.recognized_records(blocks), partition_by=["table_name"])
     out = output_folder(spark, output_dir)
-    census = (out / "reports/extracted_columns").write_csv(extraction.column_census(records))
-
-    types = {table: {f.name: f.dataType.simpleString() for f in declared_schema(table)} for table in SOURCE_TABLES}
-    for table, column, _, filled, numeric in sorted(collect_small(census, MAX_WIDE_COLUMNS, "different headers")):
-        if column and column not in extraction.FILE_COLUMNS:
-            types[table].setdefault(column, "double" if 0 < numeric == filled else "string")
-    tables = {table: extraction.typed_table(records, table, types[table]) for table in SOURCE_TABLES}
-    tables["cleaning_rules"] = small_frame(spark, map(asdict, DEFAULT_RULES), SCHEMAS["cleaning_rules"]).coalesce(1)
+    tables, census = _source_tables(out, input_dir)
+    if (out / "tables").uri() != Folder(spark, str(input_dir)).uri():
+        tables["cleaning_rules"] = read_table(spark, input_dir, "cleaning_rules")
     run_all(spark, {name: partial((out / f"tables/{name}.parquet").write_table, rows) for name, rows in tables.items()})
     return census
+
+
+def build_features_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from the newest landed files to the feature table: convert, route, clean and assemble. Returns its cells.
+
+    Writes the account of the files, the cleaned tables, the rejected records with their ``landed_file``, the wide and
+    the long table, and the reports of each step. Repeated keys raise a :class:`GateFailed` warning at the end.
+    """
+    inputs = input_fingerprints(spark, input_dir, _INPUT_TABLES)
+    out = output_folder(spark, output_dir)
+    tables, _ = _source_tables(out, input_dir)
+    store_cleaned(out, lambda table: to_silver(table, tables[table]), load_rules(spark, input_dir), inputs)
+    cleaned = stored_cleaned(out)
+    writes = {
+        "wide": partial(assemble.store_wide, out, cleaned),
+        "long": partial(assemble.store_long, out, union_all(map(monthly_cells_of, cleaned))),
+    }
+    (_, repeating), cells = run_all(spark, writes).values()
+    assemble.warn_about_repeats(repeating)
+    return cells

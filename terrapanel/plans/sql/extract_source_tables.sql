@@ -1,24 +1,5 @@
-WITH files AS (
-    SELECT file_id, list(header_slug ORDER BY position) AS slugs
-    FROM conversion_verdicts
-    JOIN landed_headers USING (file_id)
-    WHERE status = 'normalized' AND snapshot_date = (SELECT max(snapshot_date) FROM landed_files)
-    GROUP BY file_id
-),
-texts AS (
-    SELECT CASE WHEN list_has_all(slugs, ['iso3', 'year', 'month', 'events']) THEN 'conflict_events'
-                WHEN list_has_all(slugs, ['date_reported', 'new_cases']) THEN 'epidemic_daily'
-                WHEN list_has_all(slugs, ['from_date', 'severity_value']) THEN 'disaster_alerts'
-                WHEN list_has_all(slugs, ['isoab', 'main_mean']) THEN 'conflict_forecasts'
-                WHEN list_has_all(slugs, ['indicatorid', 'indicatorscore']) THEN 'risk_indicators'
-                WHEN list_has_all(slugs, ['indicatorcode', 'numericvalue']) THEN 'health_statistics'
-                WHEN list_has_all(slugs, ['wri_country', 'iso3_code']) THEN 'risk_index' END AS table_name,
-           unnest(slugs) AS column_name, unnest(fields) AS text
-    FROM files
-    JOIN landed_records USING (file_id)
-)
-SELECT table_name, column_name, count(*) AS row_count, count(text) AS filled_rows,
-       count(read_number(text)) AS numeric_rows
-FROM texts
-WHERE table_name IS NOT NULL
-GROUP BY table_name, column_name
+SELECT if(source IN ('civilian_targeting', 'demonstration_events', 'political_violence'), 'conflict_events', source)
+           AS table_name,
+       column_name, count(*) AS row_count, count(text) AS filled_rows, count(read_number(text)) AS numeric_rows
+FROM routed_fields
+GROUP BY ALL

@@ -21,12 +21,16 @@ FLAT_TABLES = tuple(table for table in SOURCE_TABLES if len(sources_of(table)) =
 
 
 def store_silver(out: Folder, input_dir: str, table: str) -> DataFrame:
-    """Write one raw table to ``silver/<table>``, with a folder for each source if it holds several."""
+    """Write one raw table to ``silver/<table>``, with a folder for each source if it holds several.
+
+    If that fails, the table of an earlier run is marked unfinished, and reading it is refused.
+    """
     folder = out / SILVER_FOLDER / table
-    if table in FLAT_TABLES:
-        return folder.write_table(silver_table(out.spark, input_dir, table))
-    with preferring(out.spark, FEW_PARTITIONS_SETTINGS):
-        return folder.write_table(silver_table(out.spark, input_dir, table, spread=True), ["source_dataset"])
+    with folder.publishing():
+        if table in FLAT_TABLES:
+            return folder.write_table(silver_table(out.spark, input_dir, table))
+        with preferring(out.spark, FEW_PARTITIONS_SETTINGS):
+            return folder.write_table(silver_table(out.spark, input_dir, table, spread=True), ["source_dataset"])
 
 
 def standardize_conflict_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

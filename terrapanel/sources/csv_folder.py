@@ -1,91 +1,81 @@
-"""Reading a folder of headered CSV files under a declared schema."""
+"""Reading headered CSV files as one typed table, under a declared schema or the one that their values suggest."""
 
 import warnings
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from terrapanel.errors import MissingInput, NoInputFiles, SchemaMismatch, SkippedInput
-from terrapanel.frames import collect_small
-from terrapanel.functions.csv_text import count_fields, is_pointer
-from terrapanel.functions.names import slug_name
+from terrapanel.errors import SchemaMismatch, SkippedInput, UnreadableInput
+from terrapanel.functions.names import require_distinct, slug_name
 from terrapanel.functions.quoting import exprs, literals, quoted
-from terrapanel.functions.reading import read_as
-from terrapanel.sources.folders import CSV_DIALECT, Folder
+from terrapanel.functions.reading import read_as, value_kind
+from terrapanel.functions.text import slug
+from terrapanel.operators.landed import explode_records
+from terrapanel.sources.csv_files import CsvFiles
+from terrapanel.sources.folders import Folder
 
-MAX_IRREGULAR_FILES = 200_000
+_NAMES_IN_A_MESSAGE = 10
 
-_CSV_FILES = "*.csv"
 
+def read_csv_folder(spark: SparkSession, path: str | Sequence[str], schema: StructType) -> DataFrame:
+    """The records of all ``.csv`` files in a folder, or of the given such files, typed by the schema.
 
-def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records of all ``.csv`` files in a folder, or of one such file, typed by the schema.
-
-    Text comes back unchanged; missing values, and values that do not fit their type, are null. Headers must name the
-    schema's columns in order, give or take case, padding, punctuation and a byte-order mark. Pointer files are left
-    out with a :class:`SkippedInput` warning. A record longer than its header fails the read instead of being cut.
+    Text comes back unchanged; missing values, and values that do not fit their type, are null. Lines may end in LF or
+    CRLF, also within one file. Headers must name the schema's columns in order, give or take case, padding,
+    punctuation and a byte-order mark. Pointer files are left out with a :class:`SkippedInput` warning. Broken quoting
+    or a record longer than its header fails the read instead of being cut.
     """
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise MissingInput(f"There is no folder {path}")
-    lines = spark.read.text(folder.pattern, lineSep="\n", pathGlobFilter=_CSV_FILES)
-    if not lines.inputFiles():
-        raise NoInputFiles(f"{path} holds no CSV files")
-
-    files: dict[str, list[str]] = {"pointer": [], "mismatch": [], "crlf": []}
-    for name, kind in sorted(collect_small(_irregular_files(lines, schema), MAX_IRREGULAR_FILES, "irregular files")):
-        files[kind].append(name)
-    if files["mismatch"]:
-        raise SchemaMismatch(f"Headers in {path} differ from {schema.names}: {', '.join(files['mismatch'])}")
-    if files["pointer"]:
-        warnings.warn(SkippedInput(f"Pointers instead of data in {path}: {', '.join(files['pointer'])}"), stacklevel=2)
-
-    records = _read_records(folder, schema, "\n", f"NOT {_is_among(files['pointer'] + files['crlf'])}")
-    if files["crlf"]:
-        records = records.union(_read_records(folder, schema, "\r\n", _is_among(files["crlf"])))
-    return records
-
-
-def _header_pattern(schema: StructType) -> str:
-    """Matches a line of the schema's names, with anything but letters and digits around and between their words."""
-    names = (slug_name(name).replace("_", "[^a-z0-9]++") for name in schema.names)
-    return r"(?i)\A" + ",".join(f"[^a-z0-9,]*+{name}[^a-z0-9,]*+" for name in names) + r"\z"
+    blocks = _readable_blocks([Folder(spark, one) for one in ([path] if isinstance(path, str) else path)])
+    differs = f"transform(header, name -> {slug('name')}) <> array({literals(map(slug_name, schema.names))})"
+    if names := _some_names(blocks.where(differs)):
+        raise SchemaMismatch(f"These headers differ from {schema.names}: {names}")
+    return _typed(blocks, {field.name: field.dataType.simpleString() for field in schema})
 
 
-def _irregular_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Name and kind of the files whose first line is not simply the expected header followed by LF.
+def infer_csv_table(location: Folder, declared: Mapping[str, str]) -> DataFrame:
+    """A CSV file, or a folder of them with one header, with the columns that it names.
 
-    Lines are reduced to flags before the first of each file is picked; picking among texts would sort them all.
+    A column that is not ``declared`` is a boolean, an integer or a double if all its values are, and otherwise text.
     """
-    flags = {
-        "pointer": is_pointer("value"),
-        "mismatch": f"value NOT RLIKE r'{_header_pattern(schema)}'",
-        "crlf": r"endswith(value, '\r')",
-    }
-    first_flag = " ".join(f"WHEN min_by({flag}, line_order) THEN '{kind}'" for kind, flag in flags.items())
-    return (
-        lines.where(r"_metadata.file_block_start = 0 AND value NOT IN ('', '\r', '\uFEFF', '\uFEFF\r')")
-        .selectExpr("_metadata.file_name", "value", "monotonically_increasing_id() AS line_order")
-        .groupBy("file_name")
-        .agg(*exprs(f"CASE {first_flag} END AS kind"))
-        .where("kind IS NOT NULL")
-    )
-
-
-def _is_among(file_names: list[str]) -> str:
-    """A filter that Spark applies to its list of files, so the others are never opened."""
-    return f"(_metadata.file_name IN ({literals(file_names)}))" if file_names else "FALSE"
-
-
-def _read_records(folder: Folder, schema: StructType, line_end: str, file_filter: str) -> DataFrame:
-    """Naming the line end matters: a reader that has to guess it also rewrites line breaks inside quoted values."""
-    texts = ", ".join(f"{quoted(name)} STRING" for name in [*schema.names, "_misfit"])
-    reader = folder.spark.read.options(**CSV_DIALECT).options(lineSep=line_end, pathGlobFilter=_CSV_FILES)
-    columns = [(quoted(field.name), field.dataType.simpleString()) for field in schema]
-    too_long = f"raise_error(format_string('The record starting with %s is longer than its header', {columns[0][0]}))"
-    return (
-        reader.csv(folder.pattern, texts, columnNameOfCorruptRecord="_misfit")
-        .where(file_filter)
-        .where(f"IF({count_fields('_misfit')} > {len(columns)}, {too_long}, TRUE)")
-        .selectExpr(*(f"{read_as(column, data_type)} AS {column}" for column, data_type in columns))
-    )
+    blocks = _readable_blocks([location])
+    headers = blocks.select("header").distinct().take(2)
+    if len(headers) != 1:
+        raise SchemaMismatch(f"The files of {location.path} do not have one header in common")
+    names = headers[0].header
+    require_distinct(zip(names, names, strict=True))
+
+    values = explode_records(blocks).selectExpr("posexplode(fields) AS (place, text)").distinct()
+    kinds = values.selectExpr("place", f"{value_kind('text')} AS kind", f"{read_as('text', 'bigint')} AS whole")
+    narrowest = """CASE
+        WHEN bool_and(kind = 'boolean') THEN 'boolean'
+        WHEN bool_and(kind = 'integer' AND whole IS NOT NULL) THEN 'bigint'
+        WHEN bool_and(kind IN ('integer', 'decimal')) THEN 'double'
+        ELSE 'string'
+    END"""
+    found = dict(kinds.where("kind IS NOT NULL").groupBy("place").agg(*exprs(narrowest)).collect())
+    return _typed(blocks, {name: declared.get(name, found.get(place, "double")) for place, name in enumerate(names)})
+
+
+def _readable_blocks(locations: Sequence[Folder]) -> DataFrame:
+    """A file of zero bytes, as writers leave for an empty partition, simply has no records."""
+    blocks = CsvFiles(*locations).open().all
+    others = blocks.where("read_status <> 'ok' AND byte_count > 0")
+    if not others.isEmpty():
+        if names := _some_names(others.where("read_status = 'error'")):
+            raise UnreadableInput(f"Not UTF-8, badly quoted, or with a record that is longer than its header: {names}")
+        warnings.warn(SkippedInput(f"Pointers instead of data: {_some_names(others)}"), stacklevel=3)
+    return blocks.where("read_status = 'ok'")
+
+
+def _some_names(blocks: DataFrame) -> str:
+    """The blocks' files for a message; empty if there are none."""
+    names = blocks.select("file_name").distinct()
+    first = [row.file_name for row in names.orderBy("file_name").take(_NAMES_IN_A_MESSAGE)]
+    return ", ".join(first) + (f" ({names.count()} in all)" if len(first) == _NAMES_IN_A_MESSAGE else "")
+
+
+def _typed(blocks: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    fields = (f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(types))
+    texts = explode_records(blocks).selectExpr(*fields)
+    return texts.selectExpr(*(f"{read_as(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()))

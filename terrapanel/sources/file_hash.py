@@ -1,0 +1,24 @@
+"""Hashing a stored file in a task without holding it in memory."""
+
+import hashlib
+import re
+import sys
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# Tasks get this module's code with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BYTES_AT_ONCE = 1 << 20
+
+
+def streamed_sha256(path: str) -> str:
+    """The SHA-256 of a file that Spark names by ``path``, on any storage that Arrow can open."""
+    file_system, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe="/:@")))
+    digest = hashlib.sha256()
+    with file_system.open_input_stream(name, compression=None) as stream:
+        while part := stream.read(BYTES_AT_ONCE):
+            digest.update(part)
+    return digest.hexdigest()

@@ -11,11 +11,13 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrapanel.errors import ForeignFolder, IncompleteOutput
 from terrapanel.functions.quoting import quoted
+from terrapanel.sources.file_hash import streamed_sha256
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,9 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A larger file is hashed as a stream, because a task would have to hold it whole.
+LARGEST_LOADED_FILE = 256 << 20
+
 OWNER_NOTE = "_terrapanel.json"
 SCHEMA_NOTE = "_schema.json"
 STATUS_NOTE = "_status.json"
@@ -99,16 +104,18 @@ class Folder:
         return self.read_table()
 
     def read_table(self) -> DataFrame:
-        """The rows that :meth:`write_table` stored here."""
+        """The rows that :meth:`write_table` stored here. Refuses a table that is marked unfinished."""
+        if self.was_published_to():
+            self.require_published()
         note = self.read_note(SCHEMA_NOTE)
         if note is None:
             return self.spark.read.parquet(self.pattern)
         schema = StructType.fromJson(note)
         return self.spark.read.schema(schema).parquet(self.pattern).selectExpr(*map(quoted, schema.names))
 
-    def write_csv(self, rows: DataFrame) -> DataFrame:
+    def write_csv(self, rows: DataFrame, **options: object) -> DataFrame:
         """Store the rows here as headered CSV, in place of an earlier run's, and return them as stored."""
-        rows.write.options(**CSV_DIALECT).csv(self.path, mode="overwrite")
+        rows.write.options(**CSV_DIALECT, **options).csv(self.path, mode="overwrite")
         # With a null marker that no value equals, the reader tells an empty field (null) from "" (empty text).
         return self.spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex).csv(self.pattern, rows.schema)
 
@@ -117,13 +124,18 @@ class Folder:
         rows.write.json(self.path, mode="overwrite", ignoreNullFields=False)
         return self.spark.read.json(self.pattern, rows.schema)
 
+    def move_to(self, target: "Folder") -> None:
+        """Give a file that this run wrote its final name."""
+        if not self._file_system.rename(self._location, target._location):
+            raise IncompleteOutput(f"{target.path} could not be put in place")
+
     def change_extensions(self, written: str, wanted: str) -> None:
-        """Give the files that Spark has just written here the extension of what they really hold."""
+        """Give the files that Spark has just written here, or in partitions, the extension of what they really hold."""
         for name in self.names():
-            if name.startswith("part-") and name.endswith(written):
-                target = self / (name.removesuffix(written) + wanted)
-                if not self._file_system.rename((self / name)._location, target._location):
-                    raise IncompleteOutput(f"{target.path} could not be put in place")
+            if "=" in name:
+                (self / name).change_extensions(written, wanted)
+            elif name.startswith("part-") and name.endswith(written):
+                (self / name).move_to(self / (name.removesuffix(written) + wanted))
 
     def write_text(self, name: str, text: str) -> None:
         """Store a short text in a file inside the folder."""
@@ -190,6 +202,13 @@ class ScratchFolder(Folder):
     def remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)
 
+    def hold(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store the rows here until the application or the :func:`scratch_scope` ends, and return them as stored."""
+        stored = self.write_table(rows, partition_by)
+        self.remove_on_exit()
+        _scoped_scratch.get([]).append(self)
+        return stored
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -225,11 +244,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     That cuts their lineage, survives lost executors, and tells the optimizer their true size.
     """
-    folder = ScratchFolder(shared_folder(rows.sparkSession), "scratch")
-    stored = folder.write_table(rows, partition_by)
-    folder.remove_on_exit()
-    _scoped_scratch.get([]).append(folder)
-    return stored
+    return ScratchFolder(shared_folder(rows.sparkSession), "scratch").hold(rows, partition_by)
 
 
 @contextmanager
@@ -249,6 +264,11 @@ def _data_files(paths: Sequence[Folder]) -> DataFrame:
     return paths[0].spark.read.load([folder.pattern for folder in paths], "binaryFile", recursiveFileLookup=True)
 
 
+def file_listing(folder: Folder) -> DataFrame:
+    """``path``, size and time of change of the data files at or below a path, as listed now. No data is read."""
+    return _data_files([folder]).selectExpr("path", "length", "unix_micros(modificationTime) AS changed_at")
+
+
 def fingerprint(*paths: Folder) -> str:
     """Text that changes when data files at or below the paths are added, dropped or rewritten. No data is read.
 
@@ -263,10 +283,15 @@ def fingerprint(*paths: Folder) -> str:
 
 
 def checksums(folder: Folder, *tables: str) -> DataFrame:
-    """Relative path, size and SHA-256 of the data files of tables in a folder. Executors hash one file at a time."""
-    return _data_files([folder / table for table in tables]).selectExpr(
-        f"substr(path, {len(folder.uri()) + 2}) AS path",
-        "substring_index(path, '/', -1) AS filename",
-        "length AS byte_count",
-        "sha2(content, 256) AS content_sha256",
-    )
+    """Relative path, size and SHA-256 of the data files of tables in a folder, whatever their size."""
+
+    def described(files: DataFrame, digest: Column) -> DataFrame:
+        relative, name = F.expr(f"substr(path, {len(folder.uri()) + 2})"), F.substring_index("path", "/", -1)
+        return files.select(relative, name, "length", digest).toDF("path", "filename", "byte_count", "content_sha256")
+
+    files = _data_files([folder / table for table in tables])
+    limit = min(LARGEST_LOADED_FILE, int(folder.spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    loaded = described(files.where(f"length <= {limit}"), F.sha2("content", 256))
+    if all((folder / table).byte_count() <= limit for table in tables):
+        return loaded
+    return loaded.union(described(files.where(f"length > {limit}"), F.udf(streamed_sha256, useArrow=False)("path")))

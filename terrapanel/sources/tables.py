@@ -1,6 +1,6 @@
 """The input tables: their declared columns, and how they are found in an input folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrapanel.catalog import SOURCE_TABLES
-from terrapanel.errors import MissingInput
+from terrapanel.errors import MissingInput, NoInputFiles
 from terrapanel.session import run_each
-from terrapanel.sources.csv_folder import read_csv_folder
-from terrapanel.sources.folders import Folder
+from terrapanel.sources.csv_folder import infer_csv_table, read_csv_folder
+from terrapanel.sources.folders import Folder, materialize
 
 MIN_BYTES_PER_TASK = 400_000
 
@@ -43,6 +43,7 @@ SCHEMAS = {
     "source_registry": """
         source_id STRING, dataset_slug STRING, direct_url STRING, expected_filename STRING, file_type STRING,
         source_family STRING, catalog_response STRING""",
+    "source_routes": "file_name STRING, source_name STRING",
     "post_lookup": "post STRING, mission STRING, country STRING, iso3 STRING, region STRING",
     "cleaning_rules": "source_name STRING, source_role STRING, observed_grain STRING, output_name STRING",
     "index_codebook": "sheet_name STRING, code STRING, label STRING, unit STRING",
@@ -73,15 +74,21 @@ def tasks_for(location: Folder) -> int:
     return max(1, min(location.spark.sparkContext.defaultParallelism, location.byte_count() // MIN_BYTES_PER_TASK))
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """An input table. Parquet brings its own columns, so a publisher may add some or leave optional ones out.
+def read_table(
+    spark: SparkSession, input_dir: str, table: str, spread: bool = False, files: Sequence[str] = ()
+) -> DataFrame:
+    """An input table, or just some of its ``files``.
+
+    Parquet brings its own columns, so a publisher may add some or leave optional ones out.
 
     Parquet packs these tables so tightly that a million rows can be a single split. With ``spread``, for work that is
     costly per row, such a table is dealt out to the idle cores in blocks. A table with enough splits is not shuffled.
     """
     location = locate_table(spark, input_dir, table)
     if location.path.endswith(".csv"):
-        return read_csv_folder(spark, location.path, declared_schema(table))
+        return read_csv_folder(spark, files or location.path, declared_schema(table))
+    if files and location.is_directory():
+        return spark.read.option("basePath", location.path).parquet(*(Folder(spark, file).pattern for file in files))
     rows = spark.read.parquet(location.pattern)
     if spread and (tasks := tasks_for(location)) > 2 and tasks > 2 * rows.rdd.getNumPartitions():
         return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))
@@ -91,3 +98,23 @@ def read_table(spark: SparkSession, input_dir: str, table: str, spread: bool = F
 def read_tables(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Several input tables by name, listed and opened side by side."""
     return run_each(spark, partial(read_table, spark, input_dir), tables)
+
+
+def discover_tables(folder: Folder, declared: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Whichever tables a folder holds, by name and ready to be read several times.
+
+    ``*.parquet`` is Parquet. ``*.csv`` and any other folder are CSV, typed by their values unless ``declared``.
+    """
+    if not folder.exists():
+        raise MissingInput(f"There is no folder {folder.path}")
+    visible = (name for name in folder.names() if not name.startswith((".", "_")))
+    names = [name for name in visible if name.endswith((".csv", ".parquet")) or (folder / name).is_directory()]
+    if not names:
+        raise NoInputFiles(f"{folder.path} holds no tables")
+
+    def read(name: str) -> DataFrame:
+        if name.endswith(".parquet"):
+            return (folder / name).read_table()
+        return materialize(infer_csv_table(folder / name, declared))
+
+    return run_each(folder.spark, read, names)

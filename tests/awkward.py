@@ -58,6 +58,7 @@ HEADERS = [
 CLASHING_HEADERS = [["iso3", "year", "YEAR", "month"], ["country", "Source File"]]
 FIELDS = ["AAA", "2020", "2021", "3", "03", "NA", "", " ", "true", "1.5", "2021-03-05", 'x"y', '"a,""b""\r\n\nc"', '""']
 FIELDS += ["lone\rreturn", '"2020"', "9" * 400, "back\\"]
+ROUTES = [*SOURCES, *["political_violence"] * 4, "grain_prices", "index_codebook", "RISK_INDEX", "unruled", "NA", " "]
 BROKEN_CONTENTS = [
     None,
     "",
@@ -211,6 +212,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             }
             for number, name in enumerate(expected_names)
         ],
+        "source_routes": [{"file_name": name, "source_name": draw.choice(ROUTES)} for name in [*file_names[2:], "x"]],
     }
     for table, rows in tables.items():
         write_table(folder, table, rows)

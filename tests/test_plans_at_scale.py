@@ -1,6 +1,7 @@
 """Properties of the physical plans that do not show on small tables but decide how the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,11 +10,11 @@ from terrapanel.catalog import SOURCE_TABLES, SOURCES
 from terrapanel.cli import jobs
 from terrapanel.frames import join_null_safe
 from terrapanel.inputs import cleaned_table, feature_cells
-from terrapanel.operators import assembly, landed
+from terrapanel.operators import assembly, cleaning, landed
 from terrapanel.operators.cleaning import Cleaned
 from terrapanel.operators.signals import with_signals
-from terrapanel.plans import analyze, convert, explore, quality, revise
-from terrapanel.sources.folders import materialize
+from terrapanel.plans import analyze, clean, convert, explore, quality, revise
+from terrapanel.sources.folders import Folder, materialize
 from tests.support import assert_matches_sql
 
 # HotSpot interprets methods of more bytes than this instead of compiling them.
@@ -40,6 +41,57 @@ def keyed_rows(spark, count: int, code: str) -> DataFrame:
     )
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch, with_settings) -> list[str]:
+    """Fills with the plan of everything that the test writes or collects."""
+    with_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plans = []
+
+    def record(owner: type, name: str, position: int) -> None:
+        def recording(*arguments, original=getattr(owner, name), **options):
+            plans.append(plan_of(arguments[position]))
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    for name in ("write_table", "write_csv"):
+        record(Folder, name, 1)
+    for name in ("collect", "count"):
+        record(type(spark.range(0)), name, 0)
+    return plans
+
+
+def scans(plans: list[str]) -> Counter:
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", "\n".join(plans)))
+
+
+def test_cleaning_scans_each_raw_table_twice(spark, small_dir, plans_run):
+    clean.clean_all_sources(spark, small_dir)
+    assert {scans(plans_run)[table] for table in SOURCE_TABLES} == {2}
+
+
+def test_conversion_splits_the_content_twice(spark, small_dir, plans_run):
+    convert.convert_landed_files(spark, small_dir)
+    assert sum("regexp_extract_all(content" in plan for plan in plans_run) == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "missingness_report",
+        "top_missing_columns",
+        "source_coverage_summary",
+        "feature_column_catalog",
+        "assembly_report",
+        "feature_table_preview",
+    ],
+)
+def test_reports_neither_pivot_nor_scan_a_table_twice(spark, small_dir, plans_run, monkeypatch, name):
+    monkeypatch.delattr(cleaning, "widen")
+    jobs()[name](spark, small_dir).collect()
+    assert scans(plans_run) == dict.fromkeys(SOURCE_TABLES, 1)
+
+
 def test_cells_scan_each_table_once_and_only_for_the_columns_they_need(spark, small_dir, with_settings):
     with_settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(feature_cells(spark, small_dir))

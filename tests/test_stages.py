@@ -100,12 +100,15 @@ def test_an_incomplete_inventory_is_refused(spark, awkward_dir, out_dir):
 
 
 def test_a_broken_source_does_not_stop_standardizing(spark, input_dir, out_dir):
+    standardize.store_silver(output_folder(spark, out_dir), input_dir, "risk_index")
     Path(input_dir, "risk_index.parquet").write_text("corrupted for the test")
     with pytest.warns(SkippedInput, match="risk_index"):
         rows = standardize.standardize_flat_sources(spark, input_dir, out_dir)
     assert {row.source for row in rows.collect()} == set(standardize.FLAT_TABLES) - {"risk_index"}
     columns = stored_table(out_dir, "silver/disaster_alerts").column_names
     assert columns[:6] == ["source_dataset", "source_file", "country", "iso3", "year", "month"] and "summary" in columns
+    with pytest.raises(IncompleteOutput):
+        Folder(spark, f"{out_dir}/silver/risk_index").read_table()
 
 
 def test_cleaning_reports_every_status_and_goes_on(spark, input_dir, out_dir):
@@ -194,6 +197,31 @@ def test_the_csv_export_holds_exactly_the_wide_table(spark, awkward_dir, out_dir
     assert_checksums_cover(Path(out_dir, "export_csv"), "feature_table")
 
 
+def test_the_csv_export_is_in_key_order_across_unequal_files(spark, small_dir, out_dir, with_settings, monkeypatch):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(assemble, "ROWS_PER_FILE", 150)
+    manifest = assemble.export_feature_table_csv(spark, small_dir, out_dir)
+    assert len({path.stat().st_size for path in data_files(f"{out_dir}/export_csv/feature_table")}) > 8
+    rows = stored_report(out_dir, "export_csv/feature_table")
+    keys = [[(not row[name], row[name].zfill(4 * (name in KEY[2:]))) for name in KEY] for row in rows]
+    assert keys == sorted(keys)
+    assert len(keys) == manifest.first().row_count == stored_table(out_dir, assemble.WIDE_TABLE).num_rows
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "tables"),
+    [
+        (convert.convert_landed_files, "converted", ["raw", "silver", "manifest"]),
+        (engineer.export_feature_files, "export", ["features"]),
+        (assemble.export_feature_table_csv, "export_csv", ["feature_table"]),
+    ],
+)
+def test_files_too_large_to_load_get_checksums(spark, awkward_dir, out_dir, with_settings, job, folder, tables):
+    with_settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    job(spark, awkward_dir, out_dir)
+    assert_checksums_cover(Path(out_dir, folder), *tables)
+
+
 def test_a_missing_input_stops_the_run_before_anything_is_written(spark, input_dir, out_dir):
     Path(input_dir, "cleaning_rules.parquet").unlink()
     with pytest.raises(MissingInput, match="cleaning_rules"):
