@@ -7,8 +7,9 @@ import logging
 import pkgutil
 import sys
 import warnings
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,31 +21,38 @@ from terrapanel.sources.folders import output_folder
 EXIT_FAILED = 1
 EXIT_DATA_WARNINGS = 3
 
-_OPTION_TYPES = {int: int, float: float, str: str, date | None: date.fromisoformat}
+Job = Callable[..., DataFrame]
 
+_OPTION_TYPES = {int: int, float: float, str: str, str | None: str, date | None: date.fromisoformat}
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of ``(spark, input_dir)`` among the plans and streams."""
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions of ``(spark, input_dir)``, by name."""
     found = {}
-    for package in (plans, streaming):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                takes_input = list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
-                if takes_input and function.__module__ == listed.name and not name.startswith("_"):
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes_input = list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+            if takes_input and function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return found
 
 
-def _tunable(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def jobs() -> dict[str, Job]:
+    """Every job among the plans and streams."""
+    listed = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(*(importlib.import_module(module.name) for modules in listed for module in modules))
+
+
+def _tunable(job: Job) -> list[inspect.Parameter]:
     """The job's own optional parameters that a single word on the command line can set."""
-    parameters = inspect.signature(job).parameters.values()
+    parameters = (one for one in inspect.signature(job).parameters.values() if one.name != "output_dir")
     return [one for one in parameters if one.default is not one.empty and one.annotation in _OPTION_TYPES]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="terrapanel", description="Build and examine a country-month feature table.")
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="terrapanel", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -71,9 +79,9 @@ def _run(options: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run the chosen job, print the start of its result and any warnings, and return the exit status."""
-    options = _parser().parse_args(arguments)
+    options = _parser(offered or jobs()).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("terrapanel").setLevel(logging.INFO)
     with warnings.catch_warnings(record=True) as caught:
