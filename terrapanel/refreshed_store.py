@@ -31,9 +31,11 @@ def refresh_cells(folder: Folder, input_dir: str, cutoffs: Sequence[datetime]) -
     """
     stored = MergedTable(folder, KEY, refresh.combine_states)
     feeds = run_each(folder.spark, lambda table: _Feed(folder.spark, input_dir, table, stored), MEASURES)
-    due = [*sorted(cutoffs), None][stored.facts.get("loads", 0) :]
-    for cutoff in due or [None] * any(feed.has_new_files for feed in feeds.values()):
-        _apply_load(folder.spark, stored, feeds, cutoff)
+    if not stored.facts.get("caught_up"):
+        for cutoff in [*sorted(cutoffs)[stored.facts.get("loads", 0) :], None]:
+            _apply_load(folder.spark, stored, feeds, cutoff)
+    elif any(feed.has_new_files for feed in feeds.values()):
+        _apply_load(folder.spark, stored, feeds, None)
     return stored.read()
 
 
@@ -49,7 +51,7 @@ def _apply_load(spark: SparkSession, stored: MergedTable, feeds: Mapping[str, "_
     states = run_each(spark, lambda table: refresh.cell_states(table, feeds[table].take(end), load), feeds)
     if obsolete:
         states["kept"] = stored.read().where(f"feature NOT IN ({literals(obsolete)})")
-    facts = {"loads": load} | {table: feed.progress for table, feed in feeds.items()}
+    facts = {"loads": load, "caught_up": end is None} | {table: feed.progress for table, feed in feeds.items()}
     ledger = union_all(feed.next_ledger() for feed in feeds.values())
     stored.merge(str(load), union_all(states.values()), facts, ledger, start_over=bool(obsolete))
 
@@ -62,13 +64,11 @@ class _Feed:
         progress = stored.facts.get(table, {"until": datetime.min.isoformat(), "tally": [0, 0]})
         self._until, self._tally = datetime.fromisoformat(progress["until"]), progress["tally"]
         self._files = file_listing(locate_table(spark, input_dir, table))
-        self._rows = self._silver(self._files)
-        self._late: list[DataFrame] = []
-        self.has_new_files, self.is_rewritten = True, False
-        if stored.facts:
-            unknown = self._files.subtract(self._ledger())
-            self.has_new_files = not unknown.isEmpty()
-            self._late = self._late_rows(unknown) if self.has_new_files else []
+        unknown = self._files.subtract(self._ledger()) if stored.facts else self._files
+        self.has_new_files, self.is_rewritten = not unknown.isEmpty(), False
+        # Once a load has taken all there was, the files of the ledger have nothing left and are not opened again.
+        self._rows = self._silver(unknown if stored.facts.get("caught_up") else self._files)
+        self._late = self._late_rows(unknown) if stored.facts and self.has_new_files else []
 
     @property
     def progress(self) -> dict:
@@ -94,8 +94,9 @@ class _Feed:
 
     def _silver(self, files: DataFrame) -> DataFrame:
         """The rows of exactly these files. Their paths are what any scan of them holds anyway."""
-        raw = read_table(self._spark, self._input_dir, self._table, files=[file.path for file in files.collect()])
-        return of_known_sources(self._table, to_silver(self._table, raw))
+        paths = [file.path for file in files.collect()]
+        raw = read_table(self._spark, self._input_dir, self._table, files=paths)
+        return of_known_sources(self._table, to_silver(self._table, raw if paths else raw.limit(0)))
 
     def _late_rows(self, unknown: DataFrame) -> list[DataFrame]:
         """The rows of new files that arrived before the stored moment, unless those files rewrite earlier ones."""
@@ -103,7 +104,7 @@ class _Feed:
         gone = self._ledger("was_there").subtract(self._files)
         if gone.isEmpty() or late.isEmpty():
             return [late]
-        earlier = refresh.arrived(self._rows, end=self._until)
+        earlier = refresh.arrived(self._silver(self._files), end=self._until)
         tally = refresh.arrival_tally(earlier)
         if tally == self._tally:
             return []
