@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.catalog import SOURCE_TABLES, Rule
-from terrapanel.cleaned_store import holds_cleaned, stored_cleaned
+from terrapanel.cleaned_store import CLEAN_FOLDER, holds_cleaned, stored_cleaned
 from terrapanel.frames import collect_small, union_all
 from terrapanel.operators.cells import cells_of, monthly_cells_of
 from terrapanel.operators.cleaning import Cleaned, clean
@@ -89,3 +89,11 @@ def load_rules(spark: SparkSession, input_dir: str) -> list[Rule]:
 def input_fingerprints(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> dict[str, str]:
     """What tells whether stored outputs still stem from these inputs. Raises if one of the tables is missing."""
     return {table: fingerprint(locate_table(spark, input_dir, table)) for table in tables}
+
+
+def cell_fingerprints(spark: SparkSession, input_dir: str) -> dict[str, str]:
+    """The fingerprints of whatever :func:`feature_cells` would read in this folder."""
+    folder = Folder(spark, str(input_dir))
+    if holds_cleaned(folder):
+        return {CLEAN_FOLDER: fingerprint(folder / CLEAN_FOLDER)}
+    return input_fingerprints(spark, input_dir, SOURCE_TABLES)

@@ -7,7 +7,7 @@ from terrapanel.errors import IncompleteOutput
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.months import start_of
 from terrapanel.functions.quoting import exprs, literal
-from terrapanel.inputs import feature_cells
+from terrapanel.inputs import cell_fingerprints, feature_cells
 from terrapanel.operators.correlation import CLOSE_CORRELATION, prune_redundant
 from terrapanel.operators.distributions import scale_among_peers
 from terrapanel.operators.signals import forward_fill, with_signals
@@ -70,14 +70,23 @@ def _describe_export(exported: DataFrame, files: DataFrame) -> DataFrame:
 
 def engineer_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add calendar fields, lags and rolling statistics to every feature of every country."""
-    cells = feature_cells(spark, input_dir)
-    return store_engineered(output_folder(spark, output_dir), cells)
+    inputs, cells = cell_fingerprints(spark, input_dir), feature_cells(spark, input_dir)
+    out = output_folder(spark, output_dir)
+    with (out / ENGINEERED_TABLE).publishing() as facts:
+        facts["inputs"] = inputs
+        return store_engineered(out, cells)
 
 
 def export_feature_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the engineered features, and nothing else, for another platform. Returns the export's manifest."""
-    engineered = with_signals(feature_cells(spark, input_dir))
-    return store_export(output_folder(spark, output_dir), engineered)
+    """Export the engineered features, and nothing else, for another platform. Returns the export's manifest.
+
+    If :func:`engineer_features` has stored them in the output folder from the same inputs, they are not computed again.
+    """
+    out = output_folder(spark, output_dir)
+    facts = (out / ENGINEERED_TABLE).published()
+    if facts and facts["inputs"] == cell_fingerprints(spark, input_dir):
+        return store_export(out, (out / ENGINEERED_TABLE).read_table())
+    return store_export(out, with_signals(feature_cells(spark, input_dir)))
 
 
 def dense_panel_forward_fill(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -188,6 +188,15 @@ def test_a_new_export_leaves_nothing_of_the_old_one(spark, input_dir, out_dir):
     assert_checksums_cover(export, "features")
 
 
+def test_the_export_reuses_engineered_features_until_an_input_changes(spark, input_dir, out_dir, stop_once):
+    engineer.engineer_features(spark, input_dir, out_dir)
+    stop_once(engineer, "feature_cells")
+    assert_matches_sql(engineer.export_feature_files(spark, input_dir, out_dir), "export_feature_files", input_dir)
+    write_table(input_dir, "risk_index", [])
+    with pytest.raises(Stopped):
+        engineer.export_feature_files(spark, input_dir, out_dir)
+
+
 def test_the_csv_export_holds_exactly_the_wide_table(spark, awkward_dir, out_dir):
     assemble.export_feature_table_csv(spark, awkward_dir, out_dir)
     wide = pq.read_table(f"{out_dir}/{assemble.WIDE_TABLE}")
