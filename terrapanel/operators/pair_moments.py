@@ -21,6 +21,8 @@ _TRUSTED_SHARE = 1e-4
 _TRUSTED_VARIANCE = 1e-16
 # Keys per matrix product: few enough for its temporaries to stay in the processor's cache.
 _BLOCK_KEYS = 256
+# The values of the dense matrix that is built at once, so that more features mean fewer rows rather than more memory.
+MATRIX_VALUES = 1 << 23
 
 
 def _as_matrix(country_years: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,5 +77,8 @@ def _pair_rows(names: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
 def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each batch of country-years' ``cells`` to one row per pair of features, self-pairs included."""
     for batch in batches:
-        if batch.num_rows:
-            yield _pair_rows(*_as_matrix(batch.column("cells")))
+        cells = batch.column("cells")
+        features = len(cells.flatten().field("feature").unique())
+        rows = MATRIX_VALUES // (12 * max(features, 1)) + 1
+        for start in range(0, len(cells), rows):
+            yield _pair_rows(*_as_matrix(cells.slice(start, rows)))
