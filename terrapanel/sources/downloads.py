@@ -1,11 +1,13 @@
 """Reading a folder of downloaded files as rows of the landing area."""
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.errors import MissingInput, NoInputFiles
+from terrapanel.frames import small_frame, union_all
 from terrapanel.sources.folders import Folder
 from terrapanel.sources.workbook import sheets_as_csv
 
@@ -13,8 +15,8 @@ from terrapanel.sources.workbook import sheets_as_csv
 def read_downloads(spark: SparkSession, path: str, snapshot: date) -> DataFrame:
     """One ``landed_files`` row per file in the folder, or per sheet of a workbook.
 
-    Content is null, and so unreadable later, for a damaged workbook and for text that is not UTF-8. Spark does not
-    list files of zero bytes; the completeness check reports a registered one as missing.
+    Content is null, and so reported as unreadable later, for a damaged workbook, for text that is not UTF-8, and for a
+    file that is empty or too large to be one value. The last two count as having arrived when the run's day began.
     """
     folder = Folder(spark, path)
     if not folder.exists():
@@ -23,18 +25,24 @@ def read_downloads(spark: SparkSession, path: str, snapshot: date) -> DataFrame:
     if not files.inputFiles():
         raise NoInputFiles(f"{path} holds no files")
 
+    listed = ({"path": unquote(uri)} for uri in files.inputFiles())
+    files = files.where(f"length <= {spark.conf.get('spark.sql.sources.binaryFile.maxLength')}")
+    file_name = "substring_index(path, '/', -1)"
+    unloaded = small_frame(spark, listed, "path STRING").selectExpr(f"{file_name} AS path")
+    unloaded = unloaded.subtract(files.selectExpr(file_name))
+
     is_workbook = "endswith(_metadata.file_name, '.xlsx')"
     texts = files.where(f"NOT {is_workbook}").selectExpr(
         "path", "modificationTime", "string(NULL) AS sheet_name", "try_validate_utf8(string(content)) AS content"
     )
     decode = F.udf(sheets_as_csv, "ARRAY<STRUCT<sheet_name: STRING, content: STRING>>", useArrow=False)
     sheets = files.where(is_workbook).select("path", "modificationTime", F.inline_outer(decode("content")))
-    file_name = "substring_index(path, '/', -1)"
-    return texts.unionByName(sheets).selectExpr(
+    arrival = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+    return union_all([texts, sheets, unloaded]).selectExpr(
         f"xxhash64('{snapshot}', {file_name}, sheet_name) AS file_id",
         f"DATE '{snapshot}' AS snapshot_date",
         f"{file_name} AS file_name",
         "sheet_name",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS retrieved_at_utc",
+        f"coalesce({arrival}, TIMESTAMP_NTZ '{snapshot}') AS retrieved_at_utc",
         "content",
     )

@@ -200,7 +200,7 @@ def test_workbook_cells_become_csv_fields():
 
 
 def test_downloads_become_features(spark, tmp_path, out_dir):
-    # Made-up downloads, two of them corrupted on purpose.
+    # Made-up downloads, three of them spoiled on purpose.
     downloads = tmp_path / "downloads"
     downloads.mkdir()
     with pytest.raises(NoInputFiles):
@@ -213,14 +213,15 @@ def test_downloads_become_features(spark, tmp_path, out_dir):
     }
     (downloads / "Political-Violence events.xlsx").write_bytes(workbook(sheets))
     (downloads / "index.csv").write_text("WRI.Country,ISO3.Code,Year,W,X_09,Remark\nAvalon,AAA,2021,1.5,4,high\n")
+    (downloads / "nothing yet.csv").touch()
     (downloads / "torn.xlsx").write_bytes(b"PK")
     (downloads / "latin.csv").write_bytes("é".encode("latin-1"))
 
-    assert land_downloads(spark, str(downloads), out_dir, date(2025, 1, 6)).count() == 6
+    assert land_downloads(spark, str(downloads), out_dir, date(2025, 1, 6)).count() == 7
     routes = "file_name,source_name\nPolitical-Violence events.xlsx,political_violence\nindex.csv,risk_index\n"
     Path(out_dir, "tables/source_routes.csv").write_text(routes)
     write_table(f"{out_dir}/tables", "cleaning_rules", map(asdict, DEFAULT_RULES))
-    with pytest.warns(SkippedInput, match="2 failed"):
+    with pytest.warns(SkippedInput, match="3 failed"):
         extract_source_tables(spark, f"{out_dir}/tables", out_dir)
     cells = feature_table_long(spark, f"{out_dir}/tables", out_dir).where("month = 3")
     assert {cell.feature: cell.value for cell in cells.collect()} == {
