@@ -22,7 +22,7 @@ from terrapanel.sources.folders import materialize
 MAX_EXAMPLES = 10_000
 MAX_PREFERENCES = 40_000
 PARTNERS = 4
-PENALTY = 1e-4
+PENALTY = 1e-6
 
 # Strengths are counted in steps, and those beyond the range in the outermost ones.
 _STEP = 1 / 32
