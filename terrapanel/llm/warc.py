@@ -103,9 +103,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per response or revisit, joined with the other records of its transaction.
 
     A request or metadata record belongs to a capture if either names the other in ``WARC-Concurrent-To``, or both name
-    the same record; they may lie in different files. Records with the same id count once. Records without an id, of
-    other types or of no capture are left out. The records are read several times, so pass stored ones. All their
-    columns are carried along.
+    the same record; they may lie in different files. A record that several captures name, such as a file's warcinfo,
+    marks no transaction. Records with the same id count once. Records without an id, of other types or of no capture
+    are left out. The records are read several times, so pass stored ones. All their columns are carried along.
 
     Returns ``record_id``, the ``response`` record, and the lists ``requests`` and ``metadata`` in the order of their
     ids. A revisit also has ``original``: id, payload size and digest of the response that it refers to, or null if
@@ -116,8 +116,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     companions = nested.where("record.record_type IN ('request', 'metadata')")
 
     handle = "explode(array_union(array(record.record_id), coalesce(record.concurrent_to, array()))) AS handle"
-    handles = captures.selectExpr("record.record_id", handle).distinct()
-    linked = companions.selectExpr("record.record_id AS own_id", "record", handle).join(handles, "handle")
+    owner = "IF(bool_or(record_id = handle), handle, IF(min(record_id) = max(record_id), min(record_id), NULL))"
+    handles = captures.selectExpr("record.record_id", handle).groupBy("handle").agg(F.expr(owner).alias("record_id"))
+    linked = companions.selectExpr("record.record_id AS own_id", "record", handle).join(handles.dropna(), "handle")
     in_order = "sort_array(collect_list(struct(own_id, record)) FILTER (WHERE record.record_type = '{}')).record AS {}"
     lists = exprs(in_order.format("request", "requests"), in_order.format("metadata", "metadata"))
     transactions = linked.dropDuplicates(["record_id", "own_id"]).groupBy("record_id").agg(*lists)

@@ -72,8 +72,10 @@ def test_transactions_are_joined_across_files_whichever_record_names_the_other(s
     first = record("warcinfo", "info") + record("response", "a", bytes(range(256))) + record("request", "b-request")
     first += record("metadata", "a-2", concurrent_to="a") + record("request", "stray", concurrent_to="absent")
     second = record("request", "a-request", concurrent_to="a") + record("metadata", "a-1", concurrent_to="a")
-    second += record("revisit", "b", concurrent_to="b-request", refers_to="a") + record("revisit", "c", refers_to="x")
-    second += record("metadata", "b-1", concurrent_to="b-request")
+    second += record("revisit", "b", concurrent_to="b-request", refers_to="a")
+    second += record("metadata", "b-1", concurrent_to="b-request") + record("metadata", "log", concurrent_to="info")
+    second += record("revisit", "c", concurrent_to="info", refers_to="absent")
+    second += record("response", "d", concurrent_to="info")
     (tmp_path / "first.warc.gz").write_bytes(first * 2)
     (tmp_path / "second.warc").write_bytes(gzip.decompress(second))
 
@@ -83,6 +85,7 @@ def test_transactions_are_joined_across_files_whichever_record_names_the_other(s
         ("<a>", bytes(range(256)), ["<a-request>"], ["<a-1>", "<a-2>"], None),
         ("<b>", b"", ["<b-request>"], ["<b-1>"], 256),
         ("<c>", b"", [], [], None),
+        ("<d>", b"", [], [], None),
     ]
 
 
