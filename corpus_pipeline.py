@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter by quality and language, deduplicate, and pack.
 
-Every stage takes the session, the documents that the stage before it kept, and the input folder.
+Every stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
+return rows of their input unchanged, whatever further columns it has, and an empty table gives an empty one. Texts are
+read whole however long they are, and any column may hold nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,42 @@ from terrapanel.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that rank below the quantile which best separates the good from the bad ``labels``."""
+    """Drop the documents that rank below the quantile which best separates the good from the bad ``labels``.
+
+    A null text is scored as an empty one. Equal texts, and so repeated rows, are all kept or all dropped.
+    """
     return train_quality_model(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognizably in one of the languages that ``lang`` names."""
+    """Drop the documents that are not recognizably in one of the languages that ``lang`` names.
+
+    Null texts and others without a letter go. Equal texts, and so repeated rows, are all kept or all dropped.
+    """
     return train_language_model(docs).keep(docs)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal once A to Z are lowered, keep the one with the largest id."""
+    """Of texts that are equal once A to Z are lowered, keep the one with the largest id.
+
+    Null and empty texts are equal, a null id is the smallest, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the one with the smallest id.
+
+    Texts without words are linked with nothing and stay. A null id is the largest, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs, Similarity(threshold=0.8, width=5))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is just the separator token, and a repeated row is packed again. Other columns are left out.
+    """
     return pack(cut_into_pieces(docs, BytePairCodec(spark)))
 
 
