@@ -1,8 +1,10 @@
 """Each stage of the corpus pipeline takes out what was planted for it, and nothing else."""
 
+from collections import Counter
+
 import corpus_pipeline
 from terrapanel.sources.folders import materialize
-from tests.llm.corpora import frame, prose, write_rows
+from tests.llm.corpora import frame, prose, with_clashing_columns, write_rows
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABELS = "doc_id BIGINT, quality INT"
@@ -11,18 +13,19 @@ LABELS = "doc_id BIGINT, quality INT"
 def test_each_stage_removes_its_own_planted_documents(spark, tmp_path):
     # Made-up documents; those from 100 to 119 are corrupted on purpose.
     texts = {n: prose(n, 150) for n in range(60)} | {n: prose(n, 90).replace(" ", "### ") for n in range(100, 120)}
-    texts |= {200: prose(0, 150, ["qz", "wk", "vu", "pbj", "cf", "dm", "x"])}
-    texts |= {300: texts[1][0].lower() + texts[1][1:], 400: texts[2] + " An the."}
-    rows = ((n, text, None if n == 200 else "en", None, len(text)) for n, text in texts.items())
-    docs = materialize(frame(spark, rows, DOCUMENTS))
-    write_rows(tmp_path, "labels", frame(spark, ((n, int(n < 100)) for n in range(0, 120, 2)), LABELS))
-
-    planted = [set(range(100, 120)), {200}, {1}, {400}, set()]
-    remaining = set(texts)
+    texts |= {200: prose(0, 150, ["qz", "wk", "vu", "pbj", "cf", "dm", "x"]), 201: None, 202: ""}
+    texts |= {300: texts[1][0].lower() + texts[1][1:], 400: texts[2] + " An the.", None: prose("no id", 150)}
+    rows = [(n, text, None if n == 200 else "en", None, None) for n, text in texts.items()]
+    given = docs = materialize(with_clashing_columns(frame(spark, [*rows, rows[5]], DOCUMENTS)))
+    labels = [*((n, int(n < 100)) for n in range(0, 120, 2)), (201, 1)]
+    write_rows(tmp_path, "labels", frame(spark, labels, LABELS))
+
+    planted = [range(100, 120), [200, 201, 202], [1, 5], [400], []]
+    remaining = Counter([*texts, 5])
     for (name, stage), removed in zip(corpus_pipeline.STAGES, planted, strict=True):
-        assert docs.columns == [column.split()[0] for column in DOCUMENTS.split(", ")]
-        docs, remaining = materialize(stage(spark, docs, str(tmp_path))), remaining - removed
-        assert sorted(row.doc_id for row in docs.collect()) == sorted(remaining), name
+        assert docs.columns == given.columns
+        docs, remaining = materialize(stage(spark, docs, str(tmp_path))), remaining - Counter(removed)
+        assert Counter(row.doc_id for row in docs.collect()) == remaining, name
 
 
 def test_a_run_packs_most_of_a_realistic_corpus(spark, small_dir):
