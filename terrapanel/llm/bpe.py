@@ -2,17 +2,19 @@
 
 Every merge produces a token of the vocabulary. If two bytes stand side by side in no token, no merge can ever join
 them, so a text may be cut between them and both sides encoded alone. Together with the tokenizer's own word cuts that
-leaves short fragments, most of them repeats. Each distinct fragment is merged once and the ids are concatenated.
+leaves short fragments, most of them repeats. A block's distinct fragments are merged side by side, each once, and their
+ids are concatenated.
 """
 
 import json
 import os
 import re
-from functools import lru_cache
-from struct import pack
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,8 +26,7 @@ from terrapanel.sources.folders import Folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
-CACHED_FRAGMENTS = 200_000
-LONGEST_CACHED_FRAGMENT = 64
+LONGEST_TABLED_FRAGMENT = 32
 
 # A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the others in order from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -45,10 +46,9 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        definition = _read_definition(spark, path)
-        tokens = _token_bytes(Tokenizer.from_str(definition))
-        self._rules = spark.sparkContext.broadcast((definition, _joinable_pairs(tokens)))
-        self._tokens = spark.sparkContext.broadcast(tokens)
+        rules = _Rules.of(_read_definition(spark, path))
+        self._rules = spark.sparkContext.broadcast(tuple(rules))
+        self._tokens = spark.sparkContext.broadcast(rules.tokens)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length; none for a null or empty one.
@@ -56,7 +56,7 @@ class BytePairCodec:
         No special token is added, but one that is spelled out in the text becomes its id.
         """
         rules = self._rules
-        return blockwise(lambda: _FragmentEncoder(*rules.value).encode, "BINARY")(whole_text(text))
+        return blockwise(lambda: _FragmentEncoder(_Rules(*rules.value)).encode, "BINARY")(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids, special tokens included; empty for null.
@@ -80,7 +80,7 @@ def token_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID_BYTES).cast("bigint")
 
 
-def _read_definition(spark: SparkSession, path: str | None) -> str:
+def _read_definition(spark: SparkSession, path: str | None) -> dict:
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise MissingInput(f"Pass a tokenizer file, or name the folder of {DEFAULT_TOKENIZER} in TOKENIZER_DIR")
@@ -90,7 +90,7 @@ def _read_definition(spark: SparkSession, path: str | None) -> str:
     if definition is None:
         raise MissingInput(f"{path} is not a tokenizer file")
     _require_supported(definition)
-    return json.dumps(definition)
+    return definition
 
 
 def _require_supported(definition: dict) -> None:
@@ -129,6 +129,29 @@ def _joinable_pairs(tokens: pa.Array) -> np.ndarray:
     return joinable
 
 
+def _id_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
+class _Rules(NamedTuple):
+    """A tokenizer as tables. ``merges`` has a row of left, right and merged id for each rank."""
+
+    definition: str
+    tokens: pa.Array
+    joinable: np.ndarray
+    byte_ids: np.ndarray
+    merges: np.ndarray
+
+    @classmethod
+    def of(cls, definition: dict) -> "_Rules":
+        text, ids = json.dumps(definition), definition["model"]["vocab"]
+        tokens = _token_bytes(Tokenizer.from_str(text))
+        byte_ids = [ids[chr(byte).translate(_SPELLING)] for byte in range(256)]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        return cls(text, tokens, _joinable_pairs(tokens), np.array(byte_ids, "<u4"), np.array(merges, "<u4"))
+
+
 class _CharacterKinds:
     """Letter, number, symbol or white space. The tokenizer is asked once per character, so Unicode versions agree."""
 
@@ -180,32 +203,56 @@ def _word_starts(data: np.ndarray, kinds: np.ndarray, edges: np.ndarray) -> np.n
 
 
 class _FragmentEncoder:
-    """One task's encoder. It remembers a bounded number of short fragments."""
+    """One task's encoder."""
 
-    def __init__(self, definition: str, joinable: np.ndarray):
-        tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, rules: _Rules):
+        tokenizer = Tokenizer.from_str(rules.definition)
         added = {token.content.encode(): number for number, token in tokenizer.get_added_tokens_decoder().items()}
-        apply_merges = tokenizer.model.tokenize
-
-        def merge(fragment: bytes) -> bytes:
-            if fragment in added:
-                return pack("<I", added[fragment])
-            tokens = apply_merges(fragment.decode("latin-1").translate(_SPELLING))
-            return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-
-        self._merge, self._recall = merge, lru_cache(CACHED_FRAGMENTS)(merge)
+        self._rules, self._model, self._kinds = rules, tokenizer.model, _CharacterKinds(tokenizer)
+        self._ranks = pd.Index(_id_pairs(rules.merges[:, 0], rules.merges[:, 1]))
         self._added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"(?!)")
-        self._kinds = _CharacterKinds(tokenizer)
-        self._forced = ~joinable
+        self._added_tokens, self._added_ids = pa.array(added, pa.binary()), np.array(list(added.values()), "<u4")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         fragments = binary_array(data, cuts).dictionary_encode()
-        merge, recall = self._merge, self._recall
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False)
-        ids = [recall(one) if len(one) <= LONGEST_CACHED_FRAGMENT else merge(one) for one in distinct]
-        return concatenated(pa.array(ids, pa.binary()).take(fragments.indices), np.searchsorted(cuts, offsets))
+        return concatenated(self._merged(fragments.dictionary).take(fragments.indices), np.searchsorted(cuts, offsets))
+
+    def _merged(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of each fragment. They start as one per byte, and are merged where they stand."""
+        data, offsets = flat_bytes(fragments)
+        ids, starts, counts = self._rules.byte_ids[data], offsets[:-1], np.diff(offsets)
+        added = pc.index_in(fragments, self._added_tokens).fill_null(-1).to_numpy()
+        ids[starts[added >= 0]], counts[added >= 0] = self._added_ids[added[added >= 0]], 1
+
+        long = np.flatnonzero(counts > LONGEST_TABLED_FRAGMENT)
+        self._merge_side_by_side(ids, starts, counts)
+        # The table's work grows with the square of a fragment's length; the library's queue of merges does not.
+        for number in long.tolist():
+            tokens = self._model.tokenize(fragments[number].as_py().decode("latin-1").translate(_SPELLING))
+            ids[starts[number] :][: len(tokens)], counts[number] = [token.id for token in tokens], len(tokens)
+        in_use = np.arange(len(ids)) < np.repeat(starts + counts, np.diff(offsets))
+        return binary_array(ids[in_use], ID_BYTES * np.append(0, np.cumsum(counts)))
+
+    def _merge_side_by_side(self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        """All fragments of one width form a table, in which every row merges its leftmost pair of the lowest rank.
+
+        That makes them one narrower, so they join the fragments of the next width. A row without a merge is done.
+        """
+        rows, table = np.zeros(0, int), np.zeros((0, LONGEST_TABLED_FRAGMENT), ids.dtype)
+        for width in range(LONGEST_TABLED_FRAGMENT, 1, -1):
+            joining, columns = np.flatnonzero(counts == width), np.arange(width)
+            rows, table = np.append(rows, joining), np.vstack([table, ids[starts[joining, None] + columns]])
+            ranks = self._ranks.get_indexer(_id_pairs(table[:, :-1], table[:, 1:]).ravel()).reshape(-1, width - 1)
+            places = ranks.view(np.uintp).argmin(axis=1)  # Unsigned, the -1 of a pair without a rank comes last.
+            best = ranks[np.arange(len(rows)), places]
+            done = best < 0
+            ids[starts[rows[done], None] + columns], counts[rows[done]] = table[done], width
+            table = np.where(columns[:-1] < places[:, None], table[:, :-1], table[:, 1:])
+            table[np.arange(len(rows)), places] = self._rules.merges[best, 2]
+            rows, table = rows[~done], table[~done]
+        ids[starts[rows]], counts[rows] = table[:, 0], 1
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The offsets of all fragments. An added token is one fragment, and ends the words around it."""
@@ -216,7 +263,7 @@ class _FragmentEncoder:
         edges[np.array(added, int)] = True
 
         cuts = _word_starts(data, self._kinds.of(data), edges)
-        cuts[1:-1] |= self._forced[_byte_pairs(data)]
+        cuts[1:-1] |= ~self._rules.joinable[_byte_pairs(data)]
         for start, end in added:
             cuts[start + 1 : end] = False
         return np.flatnonzero(cuts)

@@ -1,6 +1,7 @@
 """Encoding by forced boundaries, and decoding, against the tokenizers library."""
 
 import hashlib
+import json
 import os
 import random
 from pathlib import Path
@@ -26,7 +27,7 @@ def packed(ids: list[int]) -> bytes:
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return bpe._FragmentEncoder(tokenizer.to_str(), bpe._joinable_pairs(bpe._token_bytes(tokenizer)))
+    return bpe._FragmentEncoder(bpe._Rules.of(json.loads(tokenizer.to_str())))
 
 
 def assert_encodes_like(tokenizer, encoder, texts: list[str]) -> None:
