@@ -9,6 +9,7 @@ ids are concatenated.
 import json
 import os
 import re
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 LONGEST_TABLED_FRAGMENT = 32
 
+_ROUND_TRIP_TYPE = "STRUCT<ids: BINARY, decoded: STRING>"
+
 # A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the others in order from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SPELLING = {byte: 0x100 + rank for rank, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
@@ -64,15 +67,20 @@ class BytePairCodec:
         Ids outside the vocabulary are skipped, and a character that the ids cut in two becomes U+FFFD.
         """
         tokens = self._tokens
+        spelled = blockwise(lambda: partial(_spell, tokens.value), "BINARY")(F.coalesce(ids, F.lit(b"")))
+        return whole_text(spelled.cast("string"))
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to. It takes one Python worker instead of two."""
+        rules, tokens = self._rules, self._tokens
 
-        def spell(block: pa.Array) -> pa.Array:
-            data, offsets = flat_bytes(block)
-            if (offsets % ID_BYTES).any():
-                raise ValueError(f"Packed ids must have {ID_BYTES} bytes each")
-            known = np.minimum(data.view("<u4"), len(tokens.value) - 1)
-            return concatenated(tokens.value.take(known), offsets // ID_BYTES)
+        def there_and_back(encoder: _FragmentEncoder, block: pa.Array) -> pa.Array:
+            ids = encoder.encode(block)
+            fields = {"ids": ids, "decoded": _spell(tokens.value, ids).cast(pa.string())}
+            return pa.record_batch(fields).to_struct_array()
 
-        return whole_text(blockwise(lambda: spell, "BINARY")(F.coalesce(ids, F.lit(b""))).cast("string"))
+        both = blockwise(lambda: partial(there_and_back, _FragmentEncoder(_Rules(*rules.value))), _ROUND_TRIP_TYPE)
+        return both(whole_text(text))
 
 
 def token_count(ids: Column | str) -> Column:
@@ -117,6 +125,13 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.binary())
 
 
+def _spell(tokens: pa.Array, packed_ids: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(packed_ids)
+    if (offsets % ID_BYTES).any():
+        raise ValueError(f"Packed ids must have {ID_BYTES} bytes each")
+    return concatenated(tokens.take(np.minimum(data.view("<u4"), len(tokens) - 1)), offsets // ID_BYTES)
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 

@@ -41,12 +41,12 @@ def find_near_duplicates(spark: SparkSession, input_dir: str, threshold: float =
 def audit_tokenization(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its token count and the digests of its ids and decoded text."""
     codec = BytePairCodec(spark, tokenizer)
-    encoded = read_table(spark, input_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, input_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return coded.select(
         "doc_id",
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        token_count("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
