@@ -6,8 +6,8 @@ pairs are never listed:
 1. Documents with the same shingle set become one *node*.
 2. Each bucket takes its best-connected node as *pivot*, and the other nodes of a pivot's buckets are its *circle*.
    Every node is compared with its pivots. That settles a group of near copies in linear time.
-3. A circle that still spans several components loses the nodes that share too few shingles with anything to have a
-   link. That settles documents that merely have a passage in common, again in linear time.
+3. A circle that still spans several components loses the nodes that share too few shingles with other components
+   to have a link. That settles documents that merely have a passage in common, again in linear time.
 4. What is left is compared in tiles of bounded size, leaving out pairs within the circle's largest component.
 """
 
@@ -126,25 +126,18 @@ def _open_circles(circles: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _possible_partners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still be similar to another member of their circle.
+    """The members that could still be similar to a member of their circle from another component.
 
-    A shingle that no other open node has is in no intersection. The rest, ``shareable``, must suffice for a link with
-    a subset of the node's own set, and for one with the smallest set in the circle that passes the same test.
+    Only a shingle that several components have can be in such an intersection. A node's ``shareable`` ones must suffice
+    for a link with a subset of its own set, and for one with the smallest set in the circle that passes the same test.
     """
     shingles = blockwise(lambda: lambda block: hash_lists(similarity.shingle_sets(block)), "ARRAY<BIGINT>")
-    private = (
-        texts.join(members.select("node").distinct(), "node", "left_semi")
-        .select("node", shingles(F.col("text")).alias("shingles"))
-        .select("node", F.explode_outer("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(*exprs("min(node) AS node", "count(*) = 1 AS is_private"))
-        .where("is_private")
-        .groupBy("node")
-        .count()
-    )
-    sizes = texts.join(private, "node", "left").selectExpr(
-        "node", "n_shingles", "n_shingles - coalesce(count, 0) AS shareable"
-    )
+    node = ("node", "component", "n_shingles")
+    sets = texts.join(members.select("node", "component").distinct(), "node").withColumn("set", shingles(texts.text))
+    holders = Groups(sets.select(*node, F.explode_outer("set").alias("shingle")), "shingle", spread_by="node")
+    crossing = holders.summarize("min(component) < max(component) AS crosses").where("crosses")
+    sizes = holders.attach(crossing).groupBy("node", "n_shingles").agg(*exprs("count(*) AS shareable"))
+
     numerator, denominator = similarity.ratio
     hopeful = members.join(sizes, "node").where(f"{denominator} * shareable >= {numerator} * n_shingles")
     with_smallest = _spanning(hopeful, "min(n_shingles) AS smallest")

@@ -71,7 +71,7 @@ def test_the_threshold_is_exact_and_whole_long_texts_are_compared(spark):
     assert [(row.n_shingles, row.component_id) for row in found.orderBy("doc_id").collect()] == expected
 
 
-def test_a_group_of_near_copies_costs_a_few_comparisons_per_member(spark, monkeypatch):
+def test_near_copies_and_shared_passages_cost_a_few_comparisons_per_member(spark, monkeypatch):
     compared = {}
     for step in ("_links_with_pivots", "_links_in_tiles"):
 
@@ -82,8 +82,10 @@ def test_a_group_of_near_copies_costs_a_few_comparisons_per_member(spark, monkey
         monkeypatch.setattr(near_dedup, step, counting)
     template = words("hot", 150)
     texts = [edited(template, seed, 1 + seed % 2) for seed in range(2_000)] + [" ".join(template)] * 1_000
-    assert near_dedup.near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == 1
-    assert compared["_links_with_pivots"] < 6 * 2_000 and compared["_links_in_tiles"] == 0
+    families = (words("passage", 100) + words(family, 50) for family in range(100))
+    texts += [" ".join([*family, ending]) for family in families for ending in ("one", "other")]
+    assert near_dedup.near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == 1 + 100
+    assert compared["_links_with_pivots"] < 6 * 2_200 and compared["_links_in_tiles"] == 0
 
 
 def test_dropping_keeps_all_columns_and_copes_with_null_and_repeated_ids(spark):
