@@ -1,15 +1,14 @@
 """From trees of replies to their best root-to-leaf paths, by pointer doubling.
 
 Step ``k`` of a self-join finds each message's ancestor ``2**k`` replies up, so a tree of depth ``d`` takes
-``log2(d)`` steps. Only a length and a score travel with the pointers. The chosen paths are then filled in by replaying
-the steps backwards, so no row ever holds a list of messages, and texts are joined once, at the end.
+``log2(d)`` steps. Only a length and a score travel with the pointers. The chosen paths are then filled in by following
+those jumps from the longest to the shortest, so no row ever holds a whole path, and texts are joined once, at the end.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from terrapanel.frames import union_all
-from terrapanel.sources.folders import materialize
+from terrapanel.sources.folders import ScratchFolder, shared_folder
 
 # Up to this rank Spark trims a tree's branches in every task before it brings them together.
 MAX_BRANCHES = 1000
@@ -42,21 +41,22 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     if not 1 <= branches <= MAX_BRANCHES:
         raise ValueError(f"Choose between 1 and {MAX_BRANCHES} branches per tree")
-    messages = materialize(_distinct_messages(messages))
-    steps = _climb(messages)
+    _, messages, replies = _store(_distinct_messages(messages), counting="parent_id")
+    climbed, steps = _climb(messages, replies)
 
     parents = messages.selectExpr("tree_id", "parent_id AS message_id").distinct()
-    leaves = _arrived(steps).join(parents, _KEY, "left_anti").withColumn("branch_score", F.expr("score / length"))
+    rooted = climbed.where("above IS NULL").selectExpr(*_KEY, "length", "score / length AS branch_score")
+    leaves = rooted.join(parents, _KEY, "left_anti")
     best_first = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
     chosen = leaves.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
 
     path = ["tree_id", "branch", "branch_score"]
     turns = chosen.selectExpr(*path, "message_id", "length - 1 AS position")
-    for level, step in reversed(list(enumerate(steps[:-1]))):
+    for level in reversed(range(steps)):
         own = "named_struct('message_id', message_id, 'position', position)"
-        ancestor = f"named_struct('message_id', above, 'position', position - {1 << level})"
+        ancestor = f"named_struct('message_id', jumps[{level}], 'position', position - {1 << level})"
         both = f"inline(IF(position >= {1 << level}, array({own}, {ancestor}), array({own})))"
-        turns = turns.join(step.select(*_KEY, "above"), _KEY, "left").selectExpr(*path, both)
+        turns = turns.join(climbed.select(*_KEY, "jumps"), _KEY).selectExpr(*path, both)
     return turns.join(messages, _KEY).select(*path, "position", "message_id", "role", "text")
 
 
@@ -67,28 +67,35 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     return named.withColumn("copy", F.row_number().over(best_first)).where("copy = 1").drop("copy")
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
-    """Per step, the messages that were still climbing: the ``length`` and ``score`` covered, and what is ``above``.
+def _store(rows: DataFrame, counting: str) -> tuple[ScratchFolder, DataFrame, int]:
+    """The rows' folder, the rows as stored, and the number of non-null values of a column from the same pass."""
+    folder, seen = ScratchFolder(shared_folder(rows.sparkSession), "replies"), Observation()
+    stored = folder.hold(rows.observe(seen, F.count(counting).alias("count")))
+    return folder, stored, seen.get.get("count", 0)
+
+
+def _climb(messages: DataFrame, replies: int) -> tuple[DataFrame, int]:
+    """Each message's ``jumps``, the ``length`` and ``score`` that it covers and what is ``above``; and the steps taken.
 
     ``above`` is null once the root is covered. In a forest every step brings some message there, so a step that
     brings none has only cycles left.
     """
-    steps = [messages.selectExpr(*_KEY, "parent_id AS above", "1L AS length", "score")]
-    climbing, before = steps[0].where("above IS NOT NULL").count(), None
+    no_jumps = "array_repeat(parent_id, 0) AS jumps"
+    climbed = messages.selectExpr(*_KEY, "parent_id AS above", "1L AS length", "score", no_jumps)
+    folder, climbing, before, steps = None, replies, None, 0
     while climbing and climbing != before:
-        under_way = steps[-1].where("above IS NOT NULL")
-        latest = _arrived(steps).unionByName(under_way)
-        onward = latest.selectExpr("struct(above, length, score) AS onward", "tree_id", "message_id AS above")
-        doubled = under_way.join(onward, ["tree_id", "above"], "left").selectExpr(
+        # A message that has arrived is joined with itself, or those of one tree would all meet under the key null.
+        asking = climbed.selectExpr("*", "coalesce(above, message_id) AS target")
+        onward = climbed.selectExpr("tree_id", "message_id AS target", "struct(above, length, score) AS onward")
+        doubled = asking.join(onward, ["tree_id", "target"], "left").selectExpr(
             *_KEY,
             "onward.above",
-            "length + coalesce(onward.length, 0) AS length",
-            "score + coalesce(onward.score, 0) AS score",
+            "length + IF(above IS NULL, 0, coalesce(onward.length, 0)) AS length",
+            "score + IF(above IS NULL, 0, coalesce(onward.score, 0)) AS score",
+            "concat(jumps, array(above)) AS jumps",
         )
-        steps.append(materialize(doubled))
-        climbing, before = steps[-1].where("above IS NOT NULL").count(), climbing
-    return steps
-
-
-def _arrived(steps: list[DataFrame]) -> DataFrame:
-    return union_all(steps).where("above IS NULL")
+        previous, before, steps = folder, climbing, steps + 1
+        folder, climbed, climbing = _store(doubled, counting="above")
+        if previous is not None:
+            previous.remove()
+    return climbed, steps
