@@ -137,9 +137,10 @@ def _store_table(
     rows, checks = cleaned.rows, {}
     for rule in rules:
         written, check = results[rule.source_name]
-        checks[rule] = accepted_rows.get(rule.source_name, check.rows), check
         if not aggregates:
             rows = Cleaned.of_table(SOURCES[rule.source_name], written).rows
+            accepted_rows[rule.source_name] = check.rows // (12 if cleaned.is_annual else 1)
+        checks[rule] = accepted_rows.get(rule.source_name, 0), check
     return rows, checks
 
 
