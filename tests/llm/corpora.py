@@ -15,11 +15,11 @@ ODD_TEXTS = [
     "word",
     "Two WORDS",
     "two words",
-    "ÉCOLE İstanbul K ß",
-    "école İstanbul K ß",
-    "no\xa0break　wide\x85space \x00 nul \x1c",
+    "ÉCOLE İstanbul \u212a ß",
+    "école İstanbul \u212a ß",
+    "no\xa0break\u3000wide\x85space \x00 nul \x1c",
     "日本語のテキストには空白がありません。" * 3,
-    "\U0001f30d\U0001f468‍\U0001f469 é ﻿�",
+    "\U0001f30d\U0001f468\u200d\U0001f469 e\u0301 \ufeff\ufffd",
     "12 345 !!! ---",
     "it's <|endoftext|> they'll  'VE  \n\n  end  ",
     "x" * 30_000,

@@ -18,7 +18,7 @@ from terrapanel.llm.blocks import flat_bytes
 from terrapanel.llm.queries import audit_tokenization
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, read_rows, with_clashing_columns, write_rows
 
-TRICKY_PARTS = [*"'strevmld S1!é\n\t\xa0　²漢́", " ", "'", "'ll", "<|endoftext|>", "<|", "endoftext|>", "the"]
+TRICKY_PARTS = [*"'strevmld S1!é\n\t\xa0\u3000²漢\u0301", " ", "'", "'ll", "<|endoftext|>", "<|", "endoftext|>", "the"]
 
 
 def packed(ids: list[int]) -> bytes:
