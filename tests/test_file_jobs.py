@@ -126,7 +126,7 @@ def test_each_dataset_is_a_table_of_its_own_columns_until_it_is_dropped(spark, t
 def test_a_large_file_is_split_into_the_same_records_wherever_it_is_cut(spark, tmp_path, tiny_blocks, with_settings):
     with_settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
     draw = random.Random(0)
-    fields = ["a", "", 'x"y', '""', '"\n"', '"\n\n,""\r\n\n"', '","', '"\n""\n"', "﻿é"]
+    fields = ["a", "", 'x"y', '""', '"\n"', '"\n\n,""\r\n\n"', '","', '"\n""\n"', "\ufeffé"]
     sound = ("\n".join(",".join(draw.choices(fields, k=2)) for _ in range(lines)) for lines in [*range(1, 30), 900])
     arbitrary = ("".join(draw.choices(['"', ",", "\n", "\r\n", "a"], k=10)) for _ in range(150))
     contents = [*sound, *("\n\n\n\na,b,c\n" + text for text in arbitrary), "\n" * 9]
