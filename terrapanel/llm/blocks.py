@@ -6,11 +6,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python just under two blocks at a time, unless the session has a size of its own.
+
+    At Spark's default, copies of the batch take some hundred MB outside the heap in every task. The setting has to
+    last until the caller runs the plan; no result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 15 // 8)
+
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``BLOCK_BYTES``; a longer text is a block of its own."""
@@ -31,7 +43,9 @@ def blockwise(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type
         compute = prepare()
         for batch in batches:
             yield from map(compute, blocks(batch))
+        pa.default_memory_pool().release_unused()
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_block, result_type)
 
 

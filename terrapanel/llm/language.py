@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.frames import collect_small, small_frame
-from terrapanel.llm.blocks import blocks, blockwise, flat_bytes
+from terrapanel.llm.blocks import blocks, blockwise, flat_bytes, prefer_small_batches
 from terrapanel.llm.expressions import whole_text
 from terrapanel.sources.folders import materialize
 
@@ -75,6 +75,7 @@ def train_language_model(documents: DataFrame, order: int = ORDER, max_grams: in
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be between 0 and 6")
+    prefer_small_batches(documents.sparkSession)
     counts = materialize(
         documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
         .where("lang IS NOT NULL")
