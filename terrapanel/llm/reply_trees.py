@@ -84,18 +84,17 @@ def _climb(messages: DataFrame, replies: int) -> tuple[DataFrame, int]:
     climbed = messages.selectExpr(*_KEY, "parent_id AS above", "1L AS length", "score", no_jumps)
     folder, climbing, before, steps = None, replies, None, 0
     while climbing and climbing != before:
-        # A message that has arrived is joined with itself, or those of one tree would all meet under the key null.
-        asking = climbed.selectExpr("*", "coalesce(above, message_id) AS target")
-        onward = climbed.selectExpr("tree_id", "message_id AS target", "struct(above, length, score) AS onward")
-        doubled = asking.join(onward, ["tree_id", "target"], "left").selectExpr(
+        onward = climbed.selectExpr("struct(above, length, score) AS onward", "tree_id", "message_id AS above")
+        under_way = climbed.where("above IS NOT NULL").join(onward, ["tree_id", "above"], "left")
+        doubled = under_way.selectExpr(
             *_KEY,
             "onward.above",
-            "length + IF(above IS NULL, 0, coalesce(onward.length, 0)) AS length",
-            "score + IF(above IS NULL, 0, coalesce(onward.score, 0)) AS score",
+            "length + coalesce(onward.length, 0) AS length",
+            "score + coalesce(onward.score, 0) AS score",
             "concat(jumps, array(above)) AS jumps",
         )
         previous, before, steps = folder, climbing, steps + 1
-        folder, climbed, climbing = _store(doubled, counting="above")
+        folder, climbed, climbing = _store(doubled.union(climbed.where("above IS NULL")), counting="above")
         if previous is not None:
             previous.remove()
     return climbed, steps
