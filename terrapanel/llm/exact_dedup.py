@@ -19,9 +19,9 @@ class DigestIndex:
     """The digest of every text seen so far and the document that stands for it, bucketed and sorted by digest.
 
     The index lives in ``path`` and outlasts the session; without a path it is a new one in the shared folder. Its
-    number of ``buckets`` is fixed when it is made (default: the shuffle partitions), so choose it for the size that
-    the index will reach. A delivery is shuffled to those buckets, while the index is read in place and only ever
-    appended to. One writer at a time may use it.
+    number of ``buckets`` is fixed when it is made (default: the shuffle partitions); :meth:`copy_to` changes it. A
+    delivery is shuffled to those buckets, while the index is read in place and only ever appended to. One writer at
+    a time may use it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
@@ -64,14 +64,25 @@ class DigestIndex:
         texts = documents.select(*row_identity(), whole_text().alias("text"))
         copies = Groups(materialize(texts.select("doc_id", "text_hash", digest)), "digest", spread_by="doc_id")
         distinct = materialize(copies.summarize("max(doc_id) AS keep_id", "count(*) AS group_size"))
-
-        fresh = self.unseen(distinct.select("digest", "keep_id"))
-        fresh.repartition(self._buckets, "digest").write.insertInto(self._table)
+        self._append_unseen(distinct.select("digest", "keep_id"))
 
         resolved = distinct.drop("keep_id").join(self.entries().hint("merge"), "digest")
         verdict = ("doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256")
         return copies.attach(resolved).selectExpr("doc_id", "keep_id", "group_size", *verdict, "text_hash")
 
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """The index at ``path``, with all entries of this one whose digest it lacks. This one stays as it is.
+
+        Every delivery adds a file to each bucket, whereas a new copy has one sorted file in each of its ``buckets``
+        (default: as many as here). Copying again completes a stopped copy, or brings it up to date.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self._buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        self.unseen(entries).repartition(self._buckets, "digest").write.insertInto(self._table)
+
 
 def drop_exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """The documents that :meth:`DigestIndex.add` keeps, with all their columns; a repeated row stays once."""

@@ -62,6 +62,20 @@ def test_the_index_is_bucketed_and_sorted_and_is_joined_without_a_shuffle(spark,
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("buckets", [None, 3, 8])
+def test_a_copy_has_one_sorted_file_per_bucket_and_can_catch_up(spark, out_dir, buckets):
+    deliveries = [documents(spark, ((n, str(n)) for n in range(start, start + 100))) for start in (0, 50, 100)]
+    index = DigestIndex(spark, buckets=2)
+    for delivery in deliveries[:2]:
+        index.add(delivery)
+    assert_same_rows(index.copy_to(out_dir, buckets).entries(), index.entries())
+    files = [pq.ParquetFile(path).read()["digest"].to_pylist() for path in data_files(out_dir)]
+    assert len(files) == (buckets or 2) and all(digests == sorted(digests) for digests in files)
+
+    index.add(deliveries[2])
+    assert_same_rows(index.copy_to(out_dir).entries(), index.entries())
+
+
 def test_null_and_repeated_ids_get_defined_verdicts(spark):
     rows = documents(spark, [(None, "a"), (1, "a"), (1, "a"), (None, "b")])
     expected = [(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True)]
