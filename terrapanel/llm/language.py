@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 ORDER = 3
 MAX_GRAMS = 1_000_000
 MAX_LANGUAGES = 2_000
+GRAMS_AT_ONCE = 2 << 20
 PREDICTION_TYPE = "STRUCT<lang: STRING, confidence: DOUBLE, bits_per_byte: DOUBLE>"
 
 _PENDING_COUNTS = 1_000_000
@@ -89,11 +90,28 @@ def train_language_model(documents: DataFrame, order: int = ORDER, max_grams: in
     return LanguageModel(documents.sparkSession, _pruned(counts, max_grams).toArrow())
 
 
-def context_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram at every byte of the texts, end to end, and each text's offset among them.
+def context_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram at every byte of the texts, end to end, in stretches that each come with the texts' offsets in them.
 
-    Texts are lowered first, and every run of ASCII other than letters becomes one space, or nothing at the start, so
-    that shouting, numbers and markup say nothing about the language.
+    A stretch has a bounded size however long a text is. Contexts reach back across its start, so no gram changes.
+    """
+    data, offsets = _normalized(texts)
+    for start in range(0, len(data), GRAMS_AT_ONCE):
+        low, high = max(start - order, 0), min(start + GRAMS_AT_ONCE, len(data))
+        firsts = offsets[(low <= offsets) & (offsets < high)] - low
+        grams, earlier = data[low:high].astype(np.int64), data[low:high]
+        for distance in range(1, order + 1):
+            earlier = np.roll(earlier, 1)
+            earlier[firsts] = _BEFORE_TEXT
+            grams |= earlier.astype(np.int64) << 8 * distance
+        yield grams[start - low :], np.clip(offsets, start, high) - start
+
+
+def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that are coded, end to end, and each text's offset among them.
+
+    Texts are lowered, and every run of ASCII other than letters becomes one space, or nothing at the start, so that
+    shouting, numbers and markup say nothing about the language.
     """
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     is_gap = (data < ord("a")) | ((data > ord("z")) & (data < 0x80))
@@ -101,15 +119,7 @@ def context_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     firsts = offsets[:-1][np.diff(offsets) > 0]
     dropped[firsts] = is_gap[firsts]
     offsets = offsets - np.searchsorted(np.flatnonzero(dropped), offsets)
-    data = np.where(is_gap, np.uint8(ord(" ")), data)[~dropped]
-
-    firsts = offsets[:-1][np.diff(offsets) > 0]
-    grams, earlier = data.astype(np.int64), data
-    for distance in range(1, order + 1):
-        earlier = np.roll(earlier, 1)
-        earlier[firsts] = _BEFORE_TEXT
-        grams |= earlier.astype(np.int64) << 8 * distance
-    return grams, offsets
+    return np.where(is_gap, np.uint8(ord(" ")), data)[~dropped], offsets
 
 
 class ContextTree:
@@ -162,13 +172,13 @@ class _Classifier:
         self._order = pc.max(counts["order"]).as_py() or 0
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        grams, offsets = context_grams(texts, self._order)
-        sizes = np.diff(offsets)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((max(len(self._trees), 1), len(texts)))
-        for own, tree in zip(bits, self._trees):
-            own[sizes > 0] = np.add.reduceat(tree.code_lengths(distinct)[uses], offsets[:-1][sizes > 0])
+        bits, sizes = np.zeros((max(len(self._trees), 1), len(texts))), np.zeros(len(texts))
+        for grams, offsets in context_grams(texts, self._order):
+            encoded, present = pa.array(grams).dictionary_encode(), np.diff(offsets) > 0
+            distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            sizes += np.diff(offsets)
+            for own, tree in zip(bits, self._trees):
+                own[present] += np.add.reduceat(tree.code_lengths(distinct)[uses], offsets[:-1][present])
 
         decided = _has_letter(texts) & bool(self._trees)
         names = pa.array([*self._languages, UNDETERMINED])
@@ -201,8 +211,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in batches:
         batch = batch.filter(_has_letter(batch["text"]))
         for language in batch["lang"].unique():
-            for block in blocks(batch["text"].filter(pc.equal(batch["lang"], language))):
-                grams, counts = pc.value_counts(pa.array(context_grams(block, order)[0])).flatten()
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for stretch in (stretch for block in blocks(texts) for stretch, _ in context_grams(block, order)):
+                grams, counts = pc.value_counts(pa.array(stretch)).flatten()
                 pending.append(pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}))
                 if sum(map(len, pending)) > _PENDING_COUNTS:
                     yield from summed()

@@ -2,9 +2,11 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +100,36 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert predictions(spark, model, [text])[0].lang == "de"
 
 
+@pytest.mark.parametrize("order", [0, 3, 6])
+@pytest.mark.parametrize("at_once", [1, 2, 7, 1000])
+def test_the_size_of_a_stretch_changes_no_gram(monkeypatch, order, at_once):
+    monkeypatch.setattr(language, "GRAMS_AT_ONCE", at_once)
+    texts = ["", "a", "12", "  The THING, 12 an!", "", "schüthe коing qq", "日本語", ""]
+    found = [[] for _ in texts]
+    for grams, offsets in language.context_grams(pa.array(texts), order):
+        assert len(grams) <= at_once
+        for own, part in zip(found, np.split(grams, offsets[1:-1]), strict=True):
+            own += [((gram >> 8).to_bytes(order), gram & 0xFF) for gram in part.tolist()]
+    assert found == [contexts_and_bytes(text, order) for text in texts]
+
+
+def test_code_lengths_add_up_over_stretches(model, monkeypatch):
+    texts = pa.array(["", *(text for _, text in TRAINING), "12"])
+    whole = language._Classifier(model.counts).predict(texts).to_pylist()
+    monkeypatch.setattr(language, "GRAMS_AT_ONCE", 37)
+    assert language._Classifier(model.counts).predict(texts).to_pylist() == [pytest.approx(one) for one in whole]
+
+
+def test_a_long_text_takes_a_small_multiple_of_its_size(model):
+    text = pa.array([prose(0, 10_000, SYLLABLES["en"]) * 400])
+    tracemalloc.start()
+    try:
+        language._Classifier(model.counts).predict(text)
+        assert tracemalloc.get_traced_memory()[1] < 8 * text.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = language.train_language_model(frame(spark, [("b", "same text"), ("a", "same text")], SCHEMA))
     assert predictions(spark, twins, ["same"])[0][:2] == ("a", 0.5)
