@@ -7,7 +7,7 @@ import pytest
 from terrapanel.cli import jobs
 from terrapanel.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import Stopped
+from tests.support import Stopped, write_table
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +71,20 @@ def job_result(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on tables given as keyword arguments, and returns the chosen columns of its rows as a set."""
+
+    def result(job, columns: str, **tables) -> set[tuple]:
+        for table, rows in tables.items():
+            write_table(tmp_path, table, rows)
+        rows = job(spark, str(tmp_path)).select(*columns.split()).collect()
+        assert len(set(rows)) == len(rows)
+        return set(map(tuple, rows))
+
+    return result
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     """Its name has characters that URLs escape and that Spark's readers take for wildcards."""

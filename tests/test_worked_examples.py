@@ -4,9 +4,6 @@ import json
 from datetime import date, datetime
 from functools import partial
 
-import pytest
-
-from terrapanel.catalog import SOURCE_TABLES
 from terrapanel.plans import (
     acquire,
     analyze,
@@ -19,24 +16,7 @@ from terrapanel.plans import (
     revise,
     standardize,
 )
-from tests.support import stored_report, write_table
-
-VIOLENCE = {"workbook": "political_violence", "sheet_name": "HRP_1", "iso3": "AAA", "year": 2020, "month": "January"}
-NO_SOURCES = dict.fromkeys(SOURCE_TABLES, ())
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """Runs a job on tables given as keyword arguments, and returns the chosen columns of its rows as a set."""
-
-    def result(job, columns: str, **tables) -> set[tuple]:
-        for table, rows in tables.items():
-            write_table(tmp_path, table, rows)
-        rows = job(spark, str(tmp_path)).select(*columns.split()).collect()
-        assert len(set(rows)) == len(rows)
-        return set(map(tuple, rows))
-
-    return result
+from tests.support import NO_SOURCES, VIOLENCE, stored_report
 
 
 def test_month_spellings_meet_but_code_spellings_do_not(run):
