@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from terrapanel.llm import packing, warc
 from terrapanel.llm.bpe import BytePairCodec, token_count
+from terrapanel.llm.clustering import cluster_embeddings
 from terrapanel.llm.exact_dedup import DigestIndex
+from terrapanel.llm.jaccard_join import similar_documents
 from terrapanel.llm.language import train_language_model
+from terrapanel.llm.lexical_search import LexicalIndex
+from terrapanel.llm.max_score import Bm25
 from terrapanel.llm.minhash import Similarity
 from terrapanel.llm.near_dedup import near_duplicates
 from terrapanel.llm.quality import train_quality_model
@@ -101,6 +105,36 @@ def plan_packing(spark: SparkSession, input_dir: str, tokenizer: str | None = No
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def cluster_vectors(
+    spark: SparkSession, input_dir: str, clusters: int = 16, dimensions: int = 64, rounds: int = 3
+) -> DataFrame:
+    """Cluster all embeddings, and report each one's cluster and distance with the cluster's inertia and centroid."""
+    found = cluster_embeddings(read_table(spark, input_dir, "embeddings"), clusters, dimensions, rounds)
+    described = found.clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        f"{found.inertia}L AS inertia",
+        "sha2(array_join(centroid, ','), 256) AS centroid_sha256",
+    )
+    return found.members.join(F.broadcast(described), "cluster").select(*found.members.columns, *described.columns[1:])
+
+
+def search_benchmark_items(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, top: int = 50
+) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25, to find those that may have leaked it.
+
+    The index is kept in the output folder, for further searches.
+    """
+    index = LexicalIndex.build(read_table(spark, input_dir, "documents"), output_dir)
+    return index.search(read_table(spark, input_dir, "benchmark"), top, Bm25(k1=2.0, b=0.5))
+
+
+def join_similar_documents(spark: SparkSession, input_dir: str, threshold: float = 0.9, width: int = 3) -> DataFrame:
+    """Give every document the smallest id that a chain of nearly equal sets of word n-grams leads to."""
+    return similar_documents(read_table(spark, input_dir, "documents"), Similarity(threshold, width))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document belongs to one of several folds that its id decides. A null id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

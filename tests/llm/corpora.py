@@ -38,6 +38,22 @@ def words(seed: object, count: int) -> list[str]:
     return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(count)]
 
 
+def edited(original: list[str], seed: int, edits: int) -> str:
+    """The words with some of them replaced by new ones."""
+    changed = list(original)
+    for place, word in zip(random.Random(seed).sample(range(len(changed)), edits), words(("edit", seed), edits)):
+        changed[place] = word
+    return " ".join(changed)
+
+
+def from_template(count: int) -> list[str]:
+    """Like generated web pages: 200 fixed words with six slots, each filled from 30 values."""
+    draw, template = random.Random(count), words("page", 200)
+    slots = {place: words(("slot", place), 30) for place in range(20, 200, 30)}
+    choices = [slots.get(place, [word]) for place, word in enumerate(template)]
+    return [" ".join(map(draw.choice, choices)) for _ in range(count)]
+
+
 def prose(seed: object, count: int, syllables: Sequence[str] = ("the", "an", "er", "ing", "on", "st", "ly")) -> str:
     """Sentences of about ten words in a language that its syllables define."""
     draw = random.Random(str(seed))
