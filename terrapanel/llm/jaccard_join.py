@@ -4,7 +4,7 @@ With all shingles ordered rarest first, two sets that need an overlap of ``o`` s
 first ``size - o + m`` of each. A longer *prefix* costs more index entries to read but demands more ``matches``, and so
 leaves fewer candidates to verify. Every set takes the length for which it estimates the lowest cost.
 
-Documents with the same set are one *node*. A node is *crowded* if many documents hold a shingle of its prefix, as in a
+Documents with the same text are one *node*. A node is *crowded* if many others hold a shingle of its prefix, as in a
 large group of near copies. Two things keep such groups from being expanded into pairs:
 
 - Crowded nodes probe in blocks, which read an index list once and are verified by one matrix product.
@@ -25,9 +25,9 @@ from terrapanel.functions.quoting import exprs
 from terrapanel.llm import linking
 from terrapanel.llm.blocks import owners
 from terrapanel.llm.minhash import Similarity
-from terrapanel.llm.rarity import OrderedSets, map_ordered_sets, shingled
+from terrapanel.llm.rarity import DistinctTexts, OrderedSets
 from terrapanel.llm.skew import Groups
-from terrapanel.sources.folders import ScratchFolder, materialize, shared_folder
+from terrapanel.sources.folders import materialize
 
 MAX_MATCHES = 8
 # Verifying a candidate costs as much as reading this many index entries, and one more for so many of its shingles.
@@ -41,9 +41,7 @@ BLOCK_SHINGLES = 1 << 18
 BLOCK_NODES = 1 << 10
 
 _COLUMNS_AT_ONCE = 2048
-_PREFIX_SCHEMA = """
-    doc_id BIGINT, set_digest BINARY, n_shingles BIGINT, shared ARRAY<BIGINT>, matches BIGINT, crowd BIGINT,
-    oddity DOUBLE"""
+_NODE_SCHEMA = "digest BINARY, n_shingles BIGINT, shared ARRAY<BIGINT>, matches BIGINT, crowd BIGINT, oddity DOUBLE"
 
 
 def similar_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -56,15 +54,14 @@ def similar_documents(documents: DataFrame, similarity: Similarity = Similarity(
 
     Returns per row ``doc_id``, ``n_shingles`` and ``component_id``, which is the smallest id in its group.
     """
-    folder = ScratchFolder(shared_folder(documents.sparkSession), "shingles")
-    sets = folder.hold(shingled(documents, similarity))
-    rows = materialize(sets.select("doc_id", "n_shingles", "set_digest"))
-    nodes = materialize(_nodes(sets, similarity))
-    folder.remove()
+    texts = DistinctTexts(documents)
+    described = texts.map_ordered_sets(similarity, partial(_nodes, similarity), _NODE_SCHEMA)
+    nodes = materialize(described.withColumn("node", F.monotonically_increasing_id()))
+    roots = _connected(nodes.where("matches IS NOT NULL"), similarity)
 
-    smallest = linking.smallest_ids(nodes, _connected(nodes, similarity))
-    labelled = Groups(rows, "set_digest", spread_by="doc_id").attach(smallest, "left")
-    return labelled.selectExpr("doc_id", "n_shingles", "coalesce(smallest_id, doc_id) AS component_id")
+    numbered = texts.summary.join(nodes.select("digest", "node", "n_shingles"), "digest")
+    labelled = texts.copies.attach(linking.with_smallest_ids(numbered, roots).drop("doc_id"))
+    return labelled.selectExpr("doc_id", "n_shingles", "IF(n_shingles = 0, doc_id, smallest_id) AS component_id")
 
 
 def choose_matches(holders: np.ndarray, offsets: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
@@ -81,37 +78,30 @@ def choose_matches(holders: np.ndarray, offsets: np.ndarray, overlaps: np.ndarra
     return np.where(matches <= overlaps, costs, np.inf).argmin(axis=1) + 1
 
 
-def _prefixes(similarity: Similarity, sets: OrderedSets) -> pa.Table:
-    """The documents that share enough shingles with any others to have a link, in ``_PREFIX_SCHEMA``.
+def _nodes(similarity: Similarity, sets: OrderedSets) -> pa.Table:
+    """Each text's ``shared`` shingles and ``matches``, unless it shares too few with all others to have a link.
 
     Shingles that nobody else has would lead every prefix and are in no intersection, so only their number is kept.
     The ``crowd`` is the first shingle that is about as common as the prefix's last, on which near copies agree.
     The lower its ``oddity``, the fewer rare shingles a set has, and the nearer it is to the middle of its group.
     """
-    sizes, counts, owner = sets.documents["n_shingles"].to_numpy(), np.diff(sets.offsets), owners(sets.offsets)
-    numerator, denominator = similarity.ratio
-    overlaps = -(-sizes * numerator // denominator)
-    matches = choose_matches(sets.holders, sets.offsets, overlaps)
-
-    holders, shingles = np.append(sets.holders, 0), np.append(sets.shingles.view(np.int64), 0)
-    commonest = holders.take(sets.offsets[1:] - overlaps + matches - 1, mode="clip")
-    rarer = np.bincount(owner[2 * sets.holders < commonest[owner]], minlength=len(sizes))
+    (numerator, denominator), counts, owner = similarity.ratio, np.diff(sets.offsets), owners(sets.offsets)
+    overlaps = -(-sets.sizes * numerator // denominator)
+    hopeless, matches = counts < np.maximum(overlaps, 1), choose_matches(sets.holders, sets.offsets, overlaps)
+
+    shingles = sets.shingles.view(np.int64)
+    commonest = np.append(sets.holders, 0).take(sets.offsets[1:] - overlaps + matches - 1, mode="clip")
+    rarer = np.bincount(owner[2 * sets.holders < commonest[owner]], minlength=len(counts))
+    kept_offsets = np.append(0, np.cumsum(np.where(hopeless, 0, counts))).astype(np.int32)
     columns = {
-        "shared": pa.ListArray.from_arrays(sets.offsets.astype(np.int32), shingles),
-        "matches": matches,
-        "crowd": pa.array(shingles[sets.offsets[:-1] + rarer], mask=commonest <= CROWD_HOLDERS),
-        "oddity": sizes - counts + np.bincount(owner, 1 / sets.holders, len(sizes)).astype(float),
+        "digest": sets.digests,
+        "n_shingles": sets.sizes,
+        "shared": pa.ListArray.from_arrays(kept_offsets, shingles[~hopeless[owner]]),
+        "matches": pa.array(matches, mask=hopeless),
+        "crowd": pa.array(np.append(shingles, 0)[sets.offsets[:-1] + rarer], mask=commonest <= CROWD_HOLDERS),
+        "oddity": sets.sizes - counts + np.bincount(owner, 1 / sets.holders, len(counts)).astype(float),
     }
-    own = dict(zip(sets.documents.column_names, sets.documents.columns))
-    return pa.table(own | columns).filter((counts >= overlaps) & (sizes > 0))
-
-
-def _nodes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """One numbered row per distinct set that may have a link, with its smallest id. Store it to fix the numbers."""
-    hopeful = map_ordered_sets(sets, partial(_prefixes, similarity), _PREFIX_SCHEMA)
-    of_any_copy = (f"first({name}) AS {name}" for name in hopeful.drop("doc_id", "set_digest").columns)
-    distinct = Groups(hopeful, "set_digest", spread_by="doc_id").summarize("min(doc_id) AS doc_id", *of_any_copy)
-    return distinct.withColumn("node", F.monotonically_increasing_id())
+    return pa.table(columns)
 
 
 def _entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -47,7 +47,7 @@ def with_components(nodes: DataFrame, roots: DataFrame) -> Groups:
     return Groups(rooted.drop("root"), "component", spread_by="node")
 
 
-def smallest_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per node its ``set_digest`` and ``salts``, and the ``smallest_id`` among the ``doc_id`` of its component."""
+def with_smallest_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes, each with the ``smallest_id`` among the ``doc_id`` of its component."""
     grouped = with_components(nodes, roots)
-    return grouped.attach(grouped.summarize("min(doc_id) AS smallest_id")).select("set_digest", "salts", "smallest_id")
+    return grouped.attach(grouped.summarize("min(doc_id) AS smallest_id"))

@@ -1,92 +1,101 @@
-"""Ordering every document's shingles by the number of documents that hold them, counted over the whole corpus.
+"""Ordering every text's shingles by the number of distinct texts that hold them, counted over the whole corpus.
 
-A row per shingle would take several times the size of the texts, so shingles travel in packed arrays. Each shard of
-documents sends its distinct shingles, already counted, to buckets. A bucket adds up what it gets and answers with the
-shingles that several documents hold. Shards and buckets grow in number with the corpus, not in size.
+A row per shingle would take several times the size of the texts, and even packed sets take twice as much. So it is the
+texts that are dealt out to *shards*, once. Each shard sends its distinct shingles, counted and packed, to buckets. A
+bucket adds up what it gets and answers with the shingles that several texts hold, and the shard then orders its sets.
+Shards and buckets grow in number with the corpus, not in size.
 
 Shingles are counted under a *key*, their hash's leading bits. The few that share a key look a little more common than
-they are. That is the same in every document, so there is still one total order, which is all a prefix filter needs.
+they are. That is the same in every text, so there is still one total order, which is all a prefix filter needs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrapanel.llm.blocks import binary_array, blocks, flat_bytes, owners, prefer_small_batches
+from terrapanel.llm.blocks import binary_array, blocks, flat_bytes, owners
 from terrapanel.llm.expressions import whole_text
 from terrapanel.llm.minhash import Similarity
+from terrapanel.llm.skew import Groups, broadcast_if_small
 from terrapanel.session import shuffle_partitions
+from terrapanel.sources.folders import materialize
 
-SHARD_SHINGLES = 1 << 19
-BUCKET_SHINGLES = 1 << 19
+# The text of a shard, and the text whose shingles fill a bucket.
+SHARD_BYTES = 4 << 20
 
+_ROW_BYTES = 64
 # A key is its bucket followed by 32 bits, and only those are sent.
 _COUNTS_SCHEMA = "bucket BIGINT, shard BIGINT, keys BINARY, holders BINARY"
 
 
 class OrderedSets(NamedTuple):
-    """The shingles that each of a shard's ``documents`` shares with any other, rarest first and end to end."""
+    """A shard's texts and set sizes, and the shingles that each shares with any other, rarest first and end to end."""
 
-    documents: pa.Table
+    digests: pa.Array
+    sizes: np.ndarray
     shingles: np.ndarray
     holders: np.ndarray
     offsets: np.ndarray
 
 
-def shingled(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row ``doc_id``, ``n_shingles``, ``set_digest``, the packed ``shingles`` and a ``shard``. Store the result."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_shard, so_far = TaskContext.get().partitionId() << 32, 0
-        for ids, texts in (batch.columns for batch in batches):
-            for found in map(similarity.shingle_sets, blocks(texts)):
-                sizes = np.array([len(one) for one in found], np.int64)
-                columns = {
-                    "doc_id": ids[: len(found)],
-                    "n_shingles": sizes,
-                    "set_digest": pa.array([xxhash.xxh3_128_digest(one) for one in found], pa.binary()),
-                    "shingles": _packed(np.concatenate(found), np.append(0, np.cumsum(sizes))),
-                    "shard": first_shard + (so_far + np.cumsum(sizes + 1)) // SHARD_SHINGLES,
-                }
-                yield pa.record_batch(columns)
-                ids, so_far = ids[len(found) :], so_far + (sizes + 1).sum()
-
-    prefer_small_batches(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(sets, "doc_id BIGINT, n_shingles BIGINT, set_digest BINARY, shingles BINARY, shard BIGINT")
-
-
-def map_ordered_sets(stored: DataFrame, describe: Callable[[OrderedSets], pa.Table], schema: str) -> DataFrame:
-    """What ``describe`` makes of the :class:`OrderedSets` of each shard of stored :func:`shingled` rows."""
-    total = stored.agg(F.sum("n_shingles")).first()[0] or 0
-    bucket_bits = max(total // BUCKET_SHINGLES, 4 * shuffle_partitions(stored.sparkSession)).bit_length()
-    dropped_bits = np.uint64(32 - min(bucket_bits, 31))
-
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch["shard"].unique():
-                shingles, _ = _unpacked(batch["shingles"].filter(pc.equal(batch["shard"], shard)), np.uint64)
-                yield _by_bucket(shard, (shingles >> dropped_bits).view(np.int64))
-
-    def ordered(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        shingles, offsets = _unpacked(documents["shingles"].combine_chunks(), np.uint64)
-        holders = _looked_up((shingles >> dropped_bits).view(np.int64), answers)
-        shared = np.flatnonzero(holders > 1)
-        offsets = shared.searchsorted(offsets)
-        # The sort is stable and each set is sorted already, so equally rare shingles follow their hashes.
-        order = shared[np.argsort(owners(offsets) << 32 | holders[shared], kind="stable")]
-        return describe(OrderedSets(documents.drop(["shingles", "shard"]), shingles[order], holders[order], offsets))
-
-    asked = stored.select("shard", "shingles").mapInArrow(requests, _COUNTS_SCHEMA)
-    answered = asked.groupBy("bucket").applyInArrow(_answers, _COUNTS_SCHEMA)
-    return stored.groupBy("shard").cogroup(answered.groupBy("shard")).applyInArrow(ordered, schema)
+class DistinctTexts:
+    """The texts of some documents by their ``digest``.
+
+    ``copies`` groups the documents' ids by it, and the stored ``summary`` has each text's smallest ``doc_id``.
+    """
+
+    def __init__(self, documents: DataFrame):
+        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        self._texts = texts.withColumn("digest", F.expr("unhex(left(sha2(text, 256), 32))"))
+        measured = self._texts.selectExpr("doc_id", "digest", f"octet_length(text) + {_ROW_BYTES}L AS bytes")
+        self.copies = Groups(materialize(measured), "digest", spread_by="doc_id")
+        is_hot = f"sum(bytes) - max(bytes) > {SHARD_BYTES}"
+        facts = ("min(doc_id) AS doc_id", f"{is_hot} AS is_hot", f"IF({is_hot}, max(bytes), sum(bytes)) AS dealt_bytes")
+        self.summary = materialize(self.copies.summarize(*facts))
+
+    def map_ordered_sets(
+        self, similarity: Similarity, describe: Callable[[OrderedSets], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``describe`` makes of the :class:`OrderedSets` of each shard. Every text occurs once in them."""
+        total = self.summary.agg(F.sum("dealt_bytes")).first()[0] or 0
+        count = max(total // SHARD_BYTES, 4 * shuffle_partitions(self.summary.sparkSession))
+        dropped_bits = np.uint64(32 - min(count.bit_length() - 1, 31))
+
+        def requests(shard: pa.Table) -> pa.Table:
+            _, shingles, _ = _shingled(shard, similarity)
+            return _by_bucket(shard["shard"][0], (shingles >> dropped_bits).view(np.int64))
+
+        def ordered(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            digests, shingles, sizes = _shingled(shard, similarity)
+            holders = _looked_up((shingles >> dropped_bits).view(np.int64), answers)
+            shared = np.flatnonzero(holders > 1)
+            offsets = shared.searchsorted(np.append(0, np.cumsum(sizes)))
+            # The sort is stable and each set is sorted already, so equally rare shingles follow their hashes.
+            order = shared[np.argsort(owners(offsets) << 32 | holders[shared], kind="stable")]
+            return describe(OrderedSets(digests, sizes, shingles[order], holders[order], offsets))
+
+        # Both steps read the same shuffle of the texts.
+        shards = self._without_hot_copies().withColumn("shard", F.pmod(F.xxhash64("digest"), count)).groupBy("shard")
+        answers = shards.applyInArrow(requests, _COUNTS_SCHEMA).groupBy("bucket").applyInArrow(_answers, _COUNTS_SCHEMA)
+        return shards.cogroup(answers.groupBy("shard")).applyInArrow(ordered, schema)
+
+    def _without_hot_copies(self) -> DataFrame:
+        """Copies meet in their shard, except those that would overfill it. Of these each task hands on just one."""
+        texts, hot = self._texts.drop("doc_id"), broadcast_if_small(self.summary.where("is_hot").select("digest"))
+        return texts.join(hot, "digest", "left_anti").union(texts.join(hot, "digest", "left_semi").distinct())
+
+
+def _shingled(shard: pa.Table, similarity: Similarity) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The digests of the distinct texts, their sets end to end, and the sizes of these."""
+    digests = shard["digest"].unique()
+    texts = shard["text"].take(pc.index_in(digests, shard["digest"])).combine_chunks()
+    sets = [one for block in blocks(texts) for one in similarity.shingle_sets(block)]
+    return digests, np.concatenate(sets), np.array([len(one) for one in sets], np.int64)
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -98,12 +107,12 @@ def _unpacked(column: pa.Array, element: type) -> tuple[np.ndarray, np.ndarray]:
     return data.view(element), offsets // np.dtype(element).itemsize
 
 
-def _by_bucket(shard: pa.Scalar, keys: np.ndarray) -> pa.RecordBatch:
+def _by_bucket(shard: pa.Scalar, keys: np.ndarray) -> pa.Table:
     keys, holders = np.unique(keys, return_counts=True)
     offsets = np.append(np.flatnonzero(np.diff(keys >> 32, prepend=-1)), len(keys))
     origin = {"bucket": keys[offsets[:-1]] >> 32, "shard": pa.repeat(shard, len(offsets) - 1)}
     packed = {"keys": _packed(keys.astype(np.uint32), offsets), "holders": _packed(holders.astype(np.uint32), offsets)}
-    return pa.record_batch(origin | packed)
+    return pa.table(origin | packed)
 
 
 def _answers(requests: pa.Table) -> pa.Table:

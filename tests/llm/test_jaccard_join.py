@@ -50,16 +50,17 @@ def test_no_link_is_lost_in_blocks_or_alone(spark, monkeypatch, threshold, crowd
     """Drifting chains, variants whose original is absent, a shared passage, and short texts of very few words."""
     for name, value in {"CROWD_HOLDERS": crowd_holders, "BLOCK_NODES": 16, "TYPICAL_NODES": 2}.items():
         monkeypatch.setattr(jaccard_join, name, value)
-    monkeypatch.setattr(rarity, "SHARD_SHINGLES", 3_000)
+    monkeypatch.setattr(rarity, "SHARD_BYTES", 3_000)
     strand, template, passage = words("strand", 900), words("template", 120), words("passage", 90)
     draw = random.Random(0)
     texts = [" ".join(strand[start : start + 150]) for start in draw.sample(range(750), 60)]
     texts += [edited(template, seed, 1 + seed % 7) for seed in range(150)]
     texts += [" ".join(passage + words(seed, 1 + seed % 50)) for seed in range(100)]
     texts += [" ".join(draw.choices("abc", k=draw.randint(1, 45))) for _ in range(250)]
+    texts += [texts[0]] * 5 + [""] * 60
     draw.shuffle(texts)
     expected = components_by_all_pairs(texts, threshold, width=3)
-    assert component_ids(spark, texts, Similarity(float(threshold), 3)) == expected and 100 < len(set(expected)) < 500
+    assert component_ids(spark, texts, Similarity(float(threshold), 3)) == expected and 160 < len(set(expected)) < 560
 
 
 def test_the_threshold_is_exact_and_whole_long_texts_are_compared(spark):
