@@ -1,10 +1,10 @@
 """Small DataFrame idioms shared by sources, operators and plans."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
@@ -19,7 +19,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti equi-join in which a null key part matches null. The key columns are the left side's.
+    """An inner, left, semi or anti join in which a null key part matches null. The key columns are the left side's.
 
     This is also the join to use with a side that was just aggregated by the key. A plain join would reuse that
     side's partitioning, and adaptive execution only splits a hot key if both sides come straight from a shuffle.
@@ -62,3 +62,12 @@ def collect_small(frame: DataFrame, at_most: int, what: str) -> list[Row]:
     if len(rows) > at_most:
         raise TooManyRows(f"There are more than {at_most} {what}")
     return rows
+
+
+def write_measured(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: str
+) -> tuple[DataFrame, list]:
+    """What ``write`` returns for the rows, and aggregates from the same pass. Without rows these may all be None."""
+    seen = Observation()
+    stored = write(rows.observe(seen, *(F.expr(text).alias(text) for text in aggregates)))
+    return stored, list(map(seen.get.get, aggregates))

@@ -9,11 +9,10 @@ matching takes linear time and constant stack, however long a file or a field is
 POINTER_SIGNATURE = "version https://git-lfs."
 
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-_OPEN_FIELD = r'"(?=[^"]*+(?:""[^"]*+)*+\z)'
 _PLAIN_FIELD = r'(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
+FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
 # The next line if it has at most %d commas between its fields. Otherwise the rest of the text, with nothing captured.
-_LINE = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)(?:({_FIELD}(?:,{_FIELD}){{0,%d}}+)(?:\r?\n|\z)|(?s:.++))"
+_LINE = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)(?:({FIELD}(?:,{FIELD}){{0,%d}}+)(?:\r?\n|\z)|(?s:.++))"
 _ANY_WIDTH = 2**31 - 1
 
 
@@ -22,20 +21,9 @@ def is_pointer(content: str) -> str:
     return f"startswith({content}, '{POINTER_SIGNATURE}')"
 
 
-def has_no_lines(content: str) -> str:
-    """Whether the text is nothing but line ends."""
-    return rf"{content} RLIKE r'\A(?:\r?\n)*+\z'"
-
-
 def has_no_records(content: str) -> str:
     """Whether readable text ends after its header. Only the header is looked at."""
-    return rf"{content} RLIKE r'\A\x{{FEFF}}?+(?:\r?\n)*+{_FIELD}(?:,{_FIELD})*+(?:\r?\n)*+\z'"
-
-
-def ends_in_quotes(lines: str) -> str:
-    """Whether whole lines end inside a quoted field; null if their quoting is broken before that."""
-    rest = rf"regexp_extract({lines}, r'\A(?:{_FIELD}(?:,|\r?\n))*+({_OPEN_FIELD}|(?s:.{{0,2}}))', 1)"
-    return f"""try_element_at(map('', FALSE, '"', TRUE), {rest})"""
+    return rf"{content} RLIKE r'\A\x{{FEFF}}?+(?:\r?\n)*+{FIELD}(?:,{FIELD})*+(?:\r?\n)*+\z'"
 
 
 def first_line(content: str) -> str:
@@ -53,7 +41,7 @@ def split_lines(content: str, width: str) -> str:
 
 
 def _raw_fields(line: str) -> str:
-    return rf"regexp_extract_all(concat({line}, ','), r'\G({_FIELD}),', 1)"
+    return rf"regexp_extract_all(concat({line}, ','), r'\G({FIELD}),', 1)"
 
 
 def count_fields(line: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from terrapanel.catalog import SOURCES, sources_of
 from terrapanel.functions.quoting import exprs, literal, literals, lookup, quoted
 from terrapanel.functions.reading import read_as, read_number
-from terrapanel.operators.silver import COMMON_COLUMNS, FIELD_COLUMNS
+from terrapanel.operators.silver import COMMON_COLUMNS, FIELD_COLUMNS, PROVENANCE_COLUMNS
 
 # The one table whose features are whatever numeric columns its publisher includes.
 OPEN_ENDED_TABLE = "risk_index"
@@ -15,7 +15,24 @@ OPEN_ENDED_TABLE = "risk_index"
 _FIELD_OF_COLUMN = {column: field for field, columns in FIELD_COLUMNS.items() for column in columns}
 # Columns of the raw tables that describe the file rather than come from its records.
 _FROM_FILE = {"workbook": "source_name", "sheet_name": "source_sheet_name", "retrieved_at_utc": "retrieved_at_utc"}
-_NEVER_SCORES = {*_FIELD_OF_COLUMN, *_FROM_FILE, *COMMON_COLUMNS, "raw_code", "landed_file"}
+_NEVER_SCORES = {*_FIELD_OF_COLUMN, *_FROM_FILE, *PROVENANCE_COLUMNS, *COMMON_COLUMNS, "raw_code", "landed_file"}
+
+
+def may_be_score(table: str, column: str) -> bool:
+    """Whether an undeclared column of a table is a feature, should all its values be numbers."""
+    return table == OPEN_ENDED_TABLE and column not in _NEVER_SCORES
+
+
+def score_texts(records: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Each filled field of the open-ended table that is or may be a ``score``, and whether that ``is_declared``."""
+    scores = [name for name, data_type in declared.items() if data_type == "double"]
+    others = sorted({*_NEVER_SCORES, *declared} - set(scores))
+    return (
+        records.where(f"source_name = '{OPEN_ENDED_TABLE}'")
+        .selectExpr("source_file AS landed_file", "iso3", "country", "year", "explode(fields) AS (score, text)")
+        .where(f"text IS NOT NULL AND score NOT IN ({literals(others)})")
+        .selectExpr("*", f"score IN ({literals(scores)}) AS is_declared")
+    )
 
 
 def column_census(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Converting landed files to Silver, and publishing Silver snapshots."""
 
 import warnings
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,20 @@ from terrapanel.operators import conversion, dataset_tables
 from terrapanel.operators.landed import newest_snapshot, open_blocks, open_files, snapshot_dates
 from terrapanel.operators.silver import COMMON_COLUMNS
 from terrapanel.session import run_all, shuffle_partitions
-from terrapanel.sources.csv_files import CsvFiles
+from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
+from terrapanel.sources.listing import change_extensions
 from terrapanel.sources.tables import read_table
 
 RAW_COLUMNS = ("snapshot_date", "file_id", "raw_name", "source_file", "sheet_name", "content")
 
 
-def store_conversion(folder: Folder, landed: DataFrame, converted_at: datetime | None = None) -> DataFrame:
+def store_conversion(
+    folder: Folder,
+    landed: DataFrame,
+    converted_at: datetime | None = None,
+    partition_by: Sequence[str] = ("snapshot_date",),
+) -> DataFrame:
     """Replace ``raw``, ``silver``, ``manifest`` and ``checksums`` in the folder as one unit; return the manifest.
 
     Raw copies and Silver rows are partitioned by download run. Within a run, a file's rows lie together and carry
@@ -30,8 +37,8 @@ def store_conversion(folder: Folder, landed: DataFrame, converted_at: datetime |
     stamp = (converted_at or datetime.now(UTC)).astimezone(UTC).isoformat()
     manifest = conversion.manifest(verdicts, failed).selectExpr("*", f"'{stamp}' AS converted_at_utc")
     writes = {
-        "raw": lambda: (folder / "raw").write_table(raw, ["snapshot_date"]),
-        "silver": lambda: (folder / "silver").write_table(silver, ["snapshot_date"]),
+        "raw": lambda: (folder / "raw").write_table(raw, partition_by),
+        "silver": lambda: (folder / "silver").write_table(silver, partition_by),
         "manifest": lambda: (folder / "manifest").write_csv(manifest),
     }
     with folder.publishing() as facts:
@@ -105,8 +112,8 @@ def write_silver_tables(spark: SparkSession, input_dir: str, output_dir: str | N
     with folder.publishing():
         writer = lines.write.partitionBy("silver_name").options(partitionOverwriteMode="static").mode("overwrite")
         writer.text(folder.path, compression="none", lineSep="\n")
-        folder.change_extensions(".txt", ".csv")
+        change_extensions(folder, ".txt", ".csv")
     if count := failed.count():
         warnings.warn(SkippedInput(f"{count} files could not be converted"), stacklevel=2)
-    stored = open_blocks(landed.limit(0)) if layouts.isEmpty() else CsvFiles(folder, depth=2).open().all
+    stored = open_blocks(landed.limit(0)) if layouts.isEmpty() else CsvFiles(list_csv_files(folder, 2)).open().all
     return dataset_tables.column_profiles(stored.selectExpr("*", "regexp_extract(file_name, '=(.*)/') AS silver_name"))

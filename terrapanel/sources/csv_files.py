@@ -1,149 +1,140 @@
-"""Opening real CSV files of any size and layout, by the same rules as landed files.
+"""Opening real CSV files of any name, size and layout, by the same rules as landed files.
 
-A small file is read whole. A large one is read line by line in as many tasks as it has splits, and its lines are
-bundled into chunks. A chunk alone cannot tell whether it begins inside a quoted field, so it notes how it would end in
-either case. A scan over these notes settles that, and chunks that continue a field are joined to the one before.
+Only facts about the files are stored or shuffled. Their text is read in place, in four steps that each go no further
+than the caller needs:
+
+1. A task reads just the header of each listed file.
+2. A file's body is divided into *splits* of equal bytes. A split cannot tell whether it begins inside a quoted field,
+   so it notes how it would end in either case. A scan over the notes settles where its first record begins.
+3. These places divide the body into *spans* of whole records, which are checked and counted.
+4. Whenever the result is used, each span is read as blocks of records that know their file's verdict and numbering.
 """
 
-from urllib.parse import unquote
+import math
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from terrapanel.errors import MissingInput, NoInputFiles
-from terrapanel.frames import small_frame, union_all, with_costly
-from terrapanel.functions.csv_text import ends_in_quotes, first_line, has_no_lines, is_pointer
+from terrapanel.errors import NoInputFiles
+from terrapanel.frames import union_all
+from terrapanel.functions.csv_text import split_fields
 from terrapanel.functions.quoting import exprs
+from terrapanel.functions.text import slug
 from terrapanel.operators import landed
-from terrapanel.operators.landed import OpenedFiles, open_files
-from terrapanel.sources.folders import Folder, ScratchFolder, materialize, shared_folder
+from terrapanel.operators.landed import OpenedFiles
+from terrapanel.sources import csv_bytes
+from terrapanel.sources.folders import Folder, materialize
+from terrapanel.sources.listing import list_files
 
-_CSV_FILES = "*.csv"
-_COLUMNS = ("file_name AS file_id", "file_name", "byte_count", "read_status", "header", "records", "row_count")
-_SO_FAR = "OVER (PARTITION BY file_name ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-_OF_FILE = "OVER (PARTITION BY file_name)"
+SPLIT_BYTES = 8 << 20
+SPLITS_PER_TASK = 16
+FILES_PER_TASK = 2_000
 
+_FILE = ("uri", "path", "file_bytes", "changed_at", "header", "slugs")
+_IN_ORDER = "PARTITION BY uri ORDER BY start"
+_SO_FAR = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
-class CsvFiles:
-    """The ``.csv`` files among the paths or directly in them, except those whose name starts with ``.`` or ``_``.
 
-    With ``depth`` 2 they lie in folders within the paths, and a file's name includes its folder.
-    """
+def list_csv_files(root: Folder, depth: int | None = 1) -> DataFrame:
+    """The files of :func:`~terrapanel.sources.listing.list_files` whose name ends in ``.csv``. There must be one."""
+    listing = list_files(root, depth).where("endswith(path, '.csv')")
+    if listing.isEmpty():
+        raise NoInputFiles(f"{root.path} holds no CSV files")
+    return listing
 
-    def __init__(self, *paths: Folder, depth: int = 1):
-        if absent := [folder.path for folder in paths if not folder.exists()]:
-            raise MissingInput(f"There is no folder {absent[0]}")
-        self._spark, self._patterns = paths[0].spark, [folder.pattern for folder in paths]
-        self._options = {"pathGlobFilter": _CSV_FILES, "recursiveFileLookup": depth > 1}
-        self._depth = depth
-        self._files = self._spark.read.load(self._patterns, "binaryFile", **self._options)
-        names = [{"file_name": unquote("/".join(uri.split("/")[-depth:]))} for uri in self._files.inputFiles()]
-        if not names:
-            raise NoInputFiles(f"{paths[0].path} holds no CSV files")
-        self.names = small_frame(self._spark, names, "file_name STRING")
 
-    def open(self) -> OpenedFiles:
-        """Read every file once, and store its records in blocks. Its name serves as its ``file_id``.
+class CsvFiles:
+    """The files of a stored ``listing``, such as :func:`list_csv_files` gives."""
 
-        A file that is empty or not UTF-8 has the status ``error``.
+    def __init__(self, listing: DataFrame):
+        self.listing = listing
+        measures = ("count(*)", f"sum(file_bytes DIV {SPLIT_BYTES})", f"sum(file_bytes) / {SPLIT_BYTES}")
+        files, self._further_splits, volume = (value or 0 for value in listing.agg(*exprs(*measures)).first())
+        cores = min(files + self._further_splits, listing.sparkSession.sparkContext.defaultParallelism)
+        self._tasks = max(1, cores, math.ceil(volume / SPLITS_PER_TASK + files / FILES_PER_TASK))
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """The listing with each file's ``header_status``, for which nothing after its first record is read.
+
+        That is ``lfs_pointer``, ``empty``, ``error`` for a header that is badly quoted or not UTF-8, or ``ok``. A file
+        that is ok also has the fields of its ``header``, their ``slugs``, and the ``body_start`` of its records.
         """
-        # Scans skip files of zero bytes, so only the listing knows of them.
-        empty = self.names.subtract(self._files.selectExpr(self._name())).selectExpr("*", "0L AS length")
-        content = "try_validate_utf8(string(content)) AS content"
-        is_small = f"length <= {landed.LARGE_FILE_BYTES}"
-        small = self._files.where(is_small).selectExpr(self._name(), "length", content)
-        opened = open_files(union_all([small, empty])).drop("byte_count").withColumnRenamed("length", "byte_count")
-        whole = materialize(opened.selectExpr(*_COLUMNS, "0L AS records_before"))
-        if self._files.where(f"NOT {is_small}").isEmpty():
-            return OpenedFiles(whole, whole.limit(0))
-
-        chunks = ScratchFolder(shared_folder(self._spark), "chunks")
-        blocks = materialize(_parsed_blocks(chunks.hold(self._chunks())))
-        chunks.remove()
-        return OpenedFiles(whole, _with_file_facts(blocks))
-
-    def _name(self, uri: str = "_metadata.file_path") -> str:
-        return f"url_decode(replace(substring_index({uri}, '/', -{self._depth}), '+', '%2B')) AS file_name"
-
-    def _chunks(self) -> DataFrame:
-        """The large files' text, with whether it ends in quotes if it begins outside or inside; null if it cannot."""
-        lines = self._spark.read.options(**self._options).text(self._patterns, lineSep="\n")
-        split = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
-        place = f"named_struct('split', file_block_start, 'lines', line DIV {landed.RECORDS_PER_BLOCK}) AS place"
-        text = r"try_validate_utf8(concat(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), '\n'))"
-        chunks = (
-            lines.where(f"_metadata.file_size > {landed.LARGE_FILE_BYTES}")
-            .selectExpr("value", *split, "monotonically_increasing_id() AS line")
-            .groupBy(*exprs("file_path", "file_size AS length", place))
-            .agg(*exprs(f"{text} AS text"))
+        added = "header_status STRING, header_line STRING, body_start BIGINT"
+        found = self._visit(self.listing, csv_bytes.read_header, added)
+        split = found.selectExpr("* EXCEPT (header_line)", f"{split_fields('header_line')} AS header")
+        return materialize(split.selectExpr("*", f"transform(header, name -> {slug('name')}) AS slugs"))
+
+    @property
+    def unreadable(self) -> DataFrame:
+        """The listing of the files whose ``read_status`` is ``lfs_pointer`` or, also if they are empty, ``error``."""
+        broken = self._checked_spans.where("NOT is_readable AND is_first").selectExpr("*", "'error' AS read_status")
+        status = "IF(header_status = 'lfs_pointer', header_status, 'error') AS read_status"
+        headless = self.headers.where("header_status <> 'ok'").selectExpr("*", status)
+        return union_all([broken, headless]).select(*self.listing.columns, "read_status")
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The other files as blocks of ``records``. They must not change while this is in use."""
+        read = self._visit(self._checked_spans.where("is_readable"), csv_bytes.read_records, "records ARRAY<STRING>")
+        return read.selectExpr(*_FILE, "'ok' AS read_status", "row_count", "records_before", "records")
+
+    def open(self) -> OpenedFiles:
+        """All files like opened landed files, with their path as ``file_id`` and ``file_name``."""
+        names = ("path AS file_id", "path AS file_name", "file_bytes AS byte_count")
+        blocks = union_all([self.blocks, self.unreadable]).selectExpr("*", *names)
+        return OpenedFiles(blocks.limit(0), blocks)
+
+    @cached_property
+    def _checked_spans(self) -> DataFrame:
+        verdicts = (
+            "bool_and(span_records IS NOT NULL) OVER (PARTITION BY uri) AS is_readable",
+            "sum(span_records) OVER (PARTITION BY uri) AS row_count",
+            f"sum(span_records) {_SO_FAR} - span_records AS records_before",
+            "start = body_start AS is_first",
+            f"{landed.RECORDS_PER_BLOCK} AS block_records",
         )
-        return with_costly(chunks, """concat('"', text) AS continued""").selectExpr(
-            self._name("file_path"),
-            "length",
-            "place",
-            "text",
-            f"{has_no_lines('text')} AS is_blank",
-            f"{is_pointer('text')} AS is_pointer",
-            f"{ends_in_quotes('text')} AS from_outside",
-            f"{ends_in_quotes('continued')} AS from_inside",
+        counted = self._visit(self._spans(), csv_bytes.count_records, "span_records BIGINT")
+        return materialize(counted.selectExpr("*", *verdicts))
+
+    def _spans(self) -> DataFrame:
+        """The ``start`` and ``stop`` of every span. A file's first span starts with its body, even if that is empty."""
+        bodies = self.headers.where("header_status = 'ok'").select(*_FILE, "body_start")
+        starts = bodies.selectExpr("*", "body_start AS start")
+        if not self._further_splits:
+            return starts.selectExpr("*", "file_bytes AS stop")
+        splits = bodies.where(f"file_bytes - body_start > {SPLIT_BYTES}").selectExpr(
+            "*", f"explode(sequence(body_start, file_bytes - 1, {SPLIT_BYTES})) AS start"
         )
+        notes = self._visit(
+            splits.selectExpr("*", f"least(start + {SPLIT_BYTES}, file_bytes) AS stop"),
+            csv_bytes.trace_quotes,
+            "from_outside BOOLEAN, from_inside BOOLEAN, first_if_outside BIGINT, first_if_inside BIGINT",
+        )
+        cuts = _with_first_records(notes).where("first_record > body_start").select(*bodies.columns, "first_record")
+        return starts.union(cuts).selectExpr("*", f"coalesce(lead(start) OVER ({_IN_ORDER}), file_bytes) AS stop")
+
+    def _visit(self, parts: DataFrame, visit: Callable, added: str) -> DataFrame:
+        """Deal rows that name parts of files out to tasks, which add to each what ``visit`` finds in that part."""
+        nullable = ", ".join(f"{name} {data_type}" for name, data_type in parts.dtypes)
+        schema = StructType.fromDDL(f"{nullable}, {added}")
+        in_task = partial(csv_bytes.visit_files, visit=visit, schema=to_arrow_schema(schema))
+        return parts.repartition(self._tasks).mapInArrow(in_task, schema)
 
 
-def _block_plan(chunks: DataFrame) -> DataFrame:
-    """Each chunk's ``block`` of whole records, from 1 on, and whether the quoting of its file ``is_sound``.
+def _with_first_records(notes: DataFrame) -> DataFrame:
+    """Add each split's ``first_record``; null if one record runs through all of it.
 
-    A chunk keeps the state it begins in, flips it, or sets it whatever it was. Where only one beginning is possible
-    the chunk counts as setting it, and the file is unsound if it began otherwise.
+    A split keeps the state that it begins in, flips it, or sets it whatever it was. So the state at its end is the one
+    that was last set, flipped as often as has happened since.
     """
-    sets = "IF(from_outside <> from_inside, NULL, int(coalesce(from_outside, from_inside, FALSE)))"
-    possible = "IF(begins_inside, from_inside, from_outside) IS NOT NULL"
+    sets = "IF(from_outside = from_inside, int(from_outside), NULL)"
+    begins_inside = f"lag(ends_inside, 1, FALSE) OVER ({_IN_ORDER})"
     return (
-        chunks.drop("text")
-        .selectExpr("*", f"count_if(from_outside AND NOT from_inside) {_SO_FAR} AS flips")
+        notes.selectExpr("*", f"count_if(from_outside AND NOT from_inside) {_SO_FAR} AS flips")
         .selectExpr("*", f"(coalesce(last({sets} + flips, TRUE) {_SO_FAR}, 0) + flips) % 2 = 1 AS ends_inside")
-        .selectExpr("*", "lag(ends_inside, 1, FALSE) OVER (PARTITION BY file_name ORDER BY place) AS begins_inside")
-        .selectExpr(
-            "file_name",
-            "length",
-            "place",
-            f"count_if(NOT begins_inside AND NOT is_blank) {_SO_FAR} AS block",
-            f"first(is_pointer) {_SO_FAR} AS is_pointer",
-            f"""bool_and({possible}) {_OF_FILE} AND NOT max_by(ends_inside, place) {_OF_FILE}
-                AND NOT bool_and(is_blank) {_OF_FILE} AS is_sound""",
-        )
-    )
-
-
-def _parsed_blocks(chunks: DataFrame) -> DataFrame:
-    """Every block opened like a small file under its file's header, and one row for each file that cannot be read."""
-    plan = materialize(_block_plan(chunks))
-    is_readable = "is_sound AND NOT is_pointer"
-
-    def joined(which: str) -> DataFrame:
-        own = chunks.drop("length").join(plan.where(is_readable).where(which), ["file_name", "place"])
-        text = "array_join(sort_array(collect_list(struct(place, text))).text, '') AS text"
-        return own.groupBy("file_name", "length", "block").agg(*exprs(text))
-
-    headers = materialize(joined("block = 1").selectExpr("file_name", f"{first_line('text')} AS first_line"))
-    content = r"IF(block = 1, text, concat(first_line, '\n', text)) AS content"
-    blocks = joined("block > 0").join(headers, "file_name").selectExpr("file_name", "length", "block", content)
-    status = "IF(is_pointer, 'lfs_pointer', 'error') AS read_status"
-    unreadable = plan.where(f"NOT ({is_readable})").selectExpr("file_name", "length", "1L AS block", status).distinct()
-    return union_all([open_files(blocks).drop("content", "byte_count"), unreadable])
-
-
-def _with_file_facts(blocks: DataFrame) -> DataFrame:
-    """A block's status and row count replaced by those of its file. An unreadable file keeps a single, empty block."""
-    facts = blocks.selectExpr(
-        "file_name",
-        "block",
-        f"min(read_status) {_OF_FILE} AS read_status",
-        f"sum(row_count) {_OF_FILE} AS row_count",
-        "sum(row_count) OVER (PARTITION BY file_name ORDER BY block) - row_count AS records_before",
-    )
-    if_readable = (f"IF(read_status = 'ok', {name}, NULL) AS {name}" for name in ("header", "records", "row_count"))
-    return (
-        blocks.drop("read_status", "row_count")
-        .join(materialize(facts.where("read_status = 'ok' OR block = 1")), ["file_name", "block"])
-        .selectExpr("file_name", "length AS byte_count", "read_status", *if_readable, "records_before")
-        .selectExpr(*_COLUMNS, "records_before")
+        .selectExpr("*", f"IF({begins_inside}, first_if_inside, first_if_outside) AS first_record")
     )

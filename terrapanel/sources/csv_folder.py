@@ -1,36 +1,60 @@
 """Reading headered CSV files as one typed table, under a declared schema or the one that their values suggest."""
 
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from terrapanel.errors import SchemaMismatch, SkippedInput, UnreadableInput
+from terrapanel.frames import collect_small, with_costly
 from terrapanel.functions.names import require_distinct, slug_name
 from terrapanel.functions.quoting import exprs, literals, quoted
-from terrapanel.functions.reading import read_as, value_kind
-from terrapanel.functions.text import slug
+from terrapanel.functions.reading import read_as, read_number, value_kind
+from terrapanel.functions.text import is_missing
 from terrapanel.operators.landed import explode_records
-from terrapanel.sources.csv_files import CsvFiles
+from terrapanel.operators.reshape import MAX_WIDE_COLUMNS
+from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder
 
 _NAMES_IN_A_MESSAGE = 10
 
 
-def read_csv_folder(spark: SparkSession, path: str | Sequence[str], schema: StructType) -> DataFrame:
-    """The records of all ``.csv`` files in a folder, or of the given such files, typed by the schema.
+def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """:func:`read_csv_files` for the ``.csv`` files in a folder, or for one such file."""
+    return read_csv_files(CsvFiles(list_csv_files(Folder(spark, path))), schema)
+
+
+def read_csv_files(
+    files: CsvFiles,
+    schema: StructType,
+    required: Collection[str] | None = None,
+    may_be_number: Callable[[str], bool] = lambda _: False,
+    of_file: Sequence[str] = (),
+) -> DataFrame:
+    """The records of all files, typed by the schema, with the listing's columns ``of_file`` after their own.
+
+    Columns are found by their header's slug, so order, case, padding and a byte-order mark do not matter. Every header
+    is checked for the ``required`` columns (default: all) before any record is read. Another column of the schema is
+    null where a file lacks it, and is left out if all do. A header beyond the schema is ignored, unless its slug
+    ``may_be_number`` and all its values are numbers; it then becomes a column of doubles.
 
     Text comes back unchanged; missing values, and values that do not fit their type, are null. Lines may end in LF or
-    CRLF, also within one file. Headers must name the schema's columns in order, give or take case, padding,
-    punctuation and a byte-order mark. Pointer files are left out with a :class:`SkippedInput` warning. Broken quoting
-    or a record longer than its header fails the read instead of being cut.
+    CRLF, also within one file. Pointer files are left out with a :class:`SkippedInput` warning. Broken quoting or a
+    record longer than its header fails the read instead of being cut.
     """
-    blocks = _readable_blocks([Folder(spark, one) for one in ([path] if isinstance(path, str) else path)])
-    differs = f"transform(header, name -> {slug('name')}) <> array({literals(map(slug_name, schema.names))})"
-    if names := _some_names(blocks.where(differs)):
-        raise SchemaMismatch(f"These headers differ from {schema.names}: {names}")
-    return _typed(blocks, {field.name: field.dataType.simpleString() for field in schema})
+    declared = {slug_name(field.name): field for field in schema}
+    needed = list(declared if required is None else map(slug_name, required))
+    headers = files.headers.where("header_status = 'ok'")
+    uses = headers.selectExpr("explode(slugs)").distinct()
+    found = {name for (name,) in collect_small(uses, MAX_WIDE_COLUMNS, "different headers")} or declared.keys()
+    further = sorted(filter(may_be_number, found - declared.keys()))
+    _check_headers(headers, needed, [*declared, *further])
+
+    blocks = _readable_blocks(files)
+    types = {field.name: field.dataType.simpleString() for name, field in declared.items() if name in found}
+    types |= dict.fromkeys(_numeric(blocks, further), "double")
+    return _typed(blocks, types, _places(map(slug_name, types)), of_file)
 
 
 def infer_csv_table(location: Folder, declared: Mapping[str, str]) -> DataFrame:
@@ -38,44 +62,74 @@ def infer_csv_table(location: Folder, declared: Mapping[str, str]) -> DataFrame:
 
     A column that is not ``declared`` is a boolean, an integer or a double if all its values are, and otherwise text.
     """
-    blocks = _readable_blocks([location])
-    headers = blocks.select("header").distinct().take(2)
+    files = CsvFiles(list_csv_files(location))
+    headers = files.headers.where("header_status = 'ok'").select("header").distinct().take(2)
     if len(headers) != 1:
         raise SchemaMismatch(f"The files of {location.path} do not have one header in common")
     names = headers[0].header
     require_distinct(zip(names, names, strict=True))
 
-    values = explode_records(blocks).selectExpr("posexplode(fields) AS (place, text)").distinct()
+    blocks = _readable_blocks(files)
+    values = explode_records(blocks).selectExpr("posexplode(fields) AS (place, text)")
     kinds = values.selectExpr("place", f"{value_kind('text')} AS kind", f"{read_as('text', 'bigint')} AS whole")
     narrowest = """CASE
         WHEN bool_and(kind = 'boolean') THEN 'boolean'
-        WHEN bool_and(kind = 'integer' AND whole IS NOT NULL) THEN 'bigint'
-        WHEN bool_and(kind IN ('integer', 'decimal')) THEN 'double'
-        ELSE 'string'
+        WHEN bool_and(kind = 'integer') AND count(whole) = count(kind) THEN 'bigint'
+        WHEN bool_or(kind NOT IN ('integer', 'decimal')) THEN 'string'
+        ELSE 'double'
     END"""
-    found = dict(kinds.where("kind IS NOT NULL").groupBy("place").agg(*exprs(narrowest)).collect())
-    return _typed(blocks, {name: declared.get(name, found.get(place, "double")) for place, name in enumerate(names)})
+    found = dict(kinds.groupBy("place").agg(*exprs(narrowest)).collect())
+    types = {name: declared.get(name, found.get(place, "double")) for place, name in enumerate(names)}
+    return _typed(blocks, types, f"sequence(0, {len(names) - 1})")
+
+
+def _texts(values: Collection[str]) -> str:
+    return f"CAST(array({literals(values)}) AS ARRAY<STRING>)"
+
+
+def _check_headers(headers: DataFrame, needed: Collection[str], used: Collection[str]) -> None:
+    lacking = f"array_except({_texts(needed)}, slugs)"
+    repeated = f"filter({_texts(used)}, name -> size(array_remove(slugs, name)) < size(slugs) - 1)"
+    faults = f"transform({lacking}, name -> 'no ' || name) || transform({repeated}, name -> 'more than one ' || name)"
+    faulty = headers.selectExpr("path", f"{faults} AS faults").where("size(faults) > 0")
+    if listed := _some_names(faulty.selectExpr("path || ' has ' || array_join(faults, ' and ') AS path")):
+        raise SchemaMismatch(f"Headers do not fit: {listed}")
+
+
+def _places(slugs: Collection[str]) -> str:
+    """Where a block's records have each of these columns; -1 if they do not."""
+    return f"transform({_texts(slugs)}, name -> int(array_position(slugs, name)) - 1)"
+
+
+def _numeric(blocks: DataFrame, slugs: Sequence[str]) -> list[str]:
+    """Those of the columns that have a number, and no value that is none."""
+    if not slugs:
+        return []
+    records = explode_records(with_costly(blocks, f"{_places(slugs)} AS places"), "places")
+    values = records.selectExpr("posexplode(transform(places, place -> get(fields, place))) AS (column, text)")
+    is_number = f"bool_and({read_number('text')} IS NOT NULL)"
+    verdicts = dict(values.where(f"NOT {is_missing('text')}").groupBy("column").agg(*exprs(is_number)).collect())
+    return [name for column, name in enumerate(slugs) if verdicts.get(column)]
 
 
-def _readable_blocks(locations: Sequence[Folder]) -> DataFrame:
+def _readable_blocks(files: CsvFiles) -> DataFrame:
     """A file of zero bytes, as writers leave for an empty partition, simply has no records."""
-    blocks = CsvFiles(*locations).open().all
-    others = blocks.where("read_status <> 'ok' AND byte_count > 0")
+    others = files.unreadable.where("file_bytes > 0")
     if not others.isEmpty():
         if names := _some_names(others.where("read_status = 'error'")):
             raise UnreadableInput(f"Not UTF-8, badly quoted, or with a record that is longer than its header: {names}")
         warnings.warn(SkippedInput(f"Pointers instead of data: {_some_names(others)}"), stacklevel=3)
-    return blocks.where("read_status = 'ok'")
+    return files.blocks
 
 
-def _some_names(blocks: DataFrame) -> str:
-    """The blocks' files for a message; empty if there are none."""
-    names = blocks.select("file_name").distinct()
-    first = [row.file_name for row in names.orderBy("file_name").take(_NAMES_IN_A_MESSAGE)]
-    return ", ".join(first) + (f" ({names.count()} in all)" if len(first) == _NAMES_IN_A_MESSAGE else "")
+def _some_names(files: DataFrame) -> str:
+    """The files' paths for a message; empty if there are none."""
+    first = [row.path for row in files.select("path").orderBy("path").take(_NAMES_IN_A_MESSAGE)]
+    return ", ".join(first) + (f" ({files.count()} in all)" if len(first) == _NAMES_IN_A_MESSAGE else "")
 
 
-def _typed(blocks: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    fields = (f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(types))
-    texts = explode_records(blocks).selectExpr(*fields)
-    return texts.selectExpr(*(f"{read_as(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()))
+def _typed(blocks: DataFrame, types: Mapping[str, str], places: str, of_file: Sequence[str] = ()) -> DataFrame:
+    records = explode_records(with_costly(blocks, f"{places} AS places"), "places", *of_file)
+    fields = (f"get(fields, places[{column}]) AS _{column}" for column in range(len(types)))
+    values = (f"{read_as(f'_{column}', kind)} AS {quoted(name)}" for column, (name, kind) in enumerate(types.items()))
+    return records.selectExpr(*fields, *of_file).selectExpr(*values, *of_file)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrapanel.errors import ForeignFolder, IncompleteOutput
+from terrapanel.frames import write_measured
 from terrapanel.functions.quoting import quoted
-from terrapanel.sources.file_hash import streamed_sha256
+from terrapanel.sources.storage import streamed_sha256
 
 log = logging.getLogger(__name__)
 
@@ -116,8 +117,12 @@ class Folder:
     def write_csv(self, rows: DataFrame, **options: object) -> DataFrame:
         """Store the rows here as headered CSV, in place of an earlier run's, and return them as stored."""
         rows.write.options(**CSV_DIALECT, **options).csv(self.path, mode="overwrite")
+        return self.read_csv(rows.schema)
+
+    def read_csv(self, schema: StructType | str) -> DataFrame:
+        """The rows that :meth:`write_csv` stored here."""
         # With a null marker that no value equals, the reader tells an empty field (null) from "" (empty text).
-        return self.spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex).csv(self.pattern, rows.schema)
+        return self.spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex).csv(self.pattern, schema)
 
     def write_json(self, rows: DataFrame) -> DataFrame:
         """Store the rows here as JSON lines, in place of an earlier run's, and return them as stored."""
@@ -129,14 +134,6 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise IncompleteOutput(f"{target.path} could not be put in place")
 
-    def change_extensions(self, written: str, wanted: str) -> None:
-        """Give the files that Spark has just written here, or in partitions, the extension of what they really hold."""
-        for name in self.names():
-            if "=" in name:
-                (self / name).change_extensions(written, wanted)
-            elif name.startswith("part-") and name.endswith(written):
-                (self / name).move_to(self / (name.removesuffix(written) + wanted))
-
     def write_text(self, name: str, text: str) -> None:
         """Store a short text in a file inside the folder."""
         stream = self._file_system.create((self / name)._location, True)
@@ -247,6 +244,11 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return ScratchFolder(shared_folder(rows.sparkSession), "scratch").hold(rows, partition_by)
 
 
+def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """:func:`materialize` with aggregates from the same pass, as by ``write_measured``."""
+    return write_measured(materialize, rows, *aggregates)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what this thread materializes in the block when the block ends. Store its result elsewhere."""
@@ -264,11 +266,6 @@ def _data_files(paths: Sequence[Folder]) -> DataFrame:
     return paths[0].spark.read.load([folder.pattern for folder in paths], "binaryFile", recursiveFileLookup=True)
 
 
-def file_listing(folder: Folder) -> DataFrame:
-    """``path``, size and time of change of the data files at or below a path, as listed now. No data is read."""
-    return _data_files([folder]).selectExpr("path", "length", "unix_micros(modificationTime) AS changed_at")
-
-
 def fingerprint(*paths: Folder) -> str:
     """Text that changes when data files at or below the paths are added, dropped or rewritten. No data is read.
 

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.catalog import SOURCE_TABLES, Source
 from terrapanel.errors import MissingInput, NoInputFiles
+from terrapanel.frames import small_frame
+from terrapanel.operators.extraction import may_be_score
 from terrapanel.session import run_each
-from terrapanel.sources.csv_folder import infer_csv_table, read_csv_folder
+from terrapanel.sources.csv_files import CsvFiles, list_csv_files
+from terrapanel.sources.csv_folder import infer_csv_table, read_csv_files
 from terrapanel.sources.folders import Folder, materialize
 
 MIN_BYTES_PER_TASK = 400_000
@@ -49,12 +52,28 @@ SCHEMAS = {
     "index_codebook": "sheet_name STRING, code STRING, label STRING, unit STRING",
 }
 
+# What a source's CSV files must have for its features to be made. Other tables need all their columns.
+REQUIRED_COLUMNS = {
+    "conflict_events": "iso3 country month year workbook sheet_name",
+    "epidemic_daily": "date_reported country_code country new_cases cumulative_cases new_deaths cumulative_deaths",
+    "disaster_alerts": "id iso3 country severity_value from_date",
+    "conflict_forecasts": "name isoab year month",
+    "risk_indicators": "iso3 countryname gnayear indicatorid indicatorscore",
+    "health_statistics": "indicatorcode location locationcode year numericvalue",
+    "risk_index": "wri_country iso3_code year",
+}
+
 
 def declared_schema(table: str) -> StructType:
     """The schema under which a table is read from CSV or as a stream."""
     return StructType.fromDDL(SCHEMAS[table])
 
 
+def declared_types(table: str) -> dict[str, str]:
+    """The declared columns with the names of their types."""
+    return {field.name: field.dataType.simpleString() for field in declared_schema(table)}
+
+
 def find_table(spark: SparkSession, input_dir: str, table: str) -> Folder | None:
     """The file or folder ``<table>.parquet``, or else ``<table>.csv``, in the input folder."""
     candidates = (Folder(spark, str(input_dir)) / f"{table}.{extension}" for extension in ("parquet", "csv"))
@@ -74,27 +93,42 @@ def tasks_for(location: Folder) -> int:
     return max(1, min(location.spark.sparkContext.defaultParallelism, location.byte_count() // MIN_BYTES_PER_TASK))
 
 
-def read_table(
-    spark: SparkSession, input_dir: str, table: str, spread: bool = False, files: Sequence[str] = ()
-) -> DataFrame:
-    """An input table, or just some of its ``files``.
-
-    Parquet brings its own columns, so a publisher may add some or leave optional ones out.
+def read_table(spark: SparkSession, input_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """An input table. Columns go by their names, so a publisher may add some or leave optional ones out.
 
     Parquet packs these tables so tightly that a million rows can be a single split. With ``spread``, for work that is
     costly per row, such a table is dealt out to the idle cores in blocks. A table with enough splits is not shuffled.
     """
     location = locate_table(spark, input_dir, table)
     if location.path.endswith(".csv"):
-        return read_csv_folder(spark, files or location.path, declared_schema(table))
-    if files and location.is_directory():
-        return spark.read.option("basePath", location.path).parquet(*(Folder(spark, file).pattern for file in files))
+        return read_csv_table(CsvFiles(list_csv_files(location)), table)
     rows = spark.read.parquet(location.pattern)
     if spread and (tasks := tasks_for(location)) > 2 and tasks > 2 * rows.rdd.getNumPartitions():
         return rows.repartition(tasks, F.expr("_metadata.row_index DIV 256"))
     return rows
 
 
+def read_csv_table(
+    files: CsvFiles, table: str, without: Sequence[str] = (), of_file: Sequence[str] = ()
+) -> DataFrame:
+    """CSV files as a declared table, ``without`` some of its columns. See ``read_csv_files``."""
+    schema = StructType([field for field in declared_schema(table) if field.name not in without])
+    required = REQUIRED_COLUMNS[table].split() if table in REQUIRED_COLUMNS else schema.names
+    needed = [name for name in required if name not in without]
+    return read_csv_files(files, schema, needed, partial(may_be_score, table), of_file)
+
+
+def read_source_csv(folder: Folder, source: Source) -> DataFrame:
+    """The file or folder ``<source>.csv`` as rows of the source's table; none if it is absent."""
+    location = folder / f"{source.name}.csv"
+    if not location.exists():
+        return small_frame(folder.spark, [], SCHEMAS[source.table])
+    # Where sources share a table, the file's name says what its ``workbook`` column would.
+    origin = {} if source.name == source.table else {"workbook": source.name, "sheet_name": None}
+    rows = read_csv_table(CsvFiles(list_csv_files(location)), source.table, without=list(origin))
+    return rows.select("*", *(F.lit(value).cast("string").alias(name) for name, value in origin.items()))
+
+
 def read_tables(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Several input tables by name, listed and opened side by side."""
     return run_each(spark, partial(read_table, spark, input_dir), tables)
@@ -103,12 +137,17 @@ def read_tables(spark: SparkSession, input_dir: str, tables: Sequence[str] = SOU
 def discover_tables(folder: Folder, declared: Mapping[str, str]) -> dict[str, DataFrame]:
     """Whichever tables a folder holds, by name and ready to be read several times.
 
-    ``*.parquet`` is Parquet. ``*.csv`` and any other folder are CSV, typed by their values unless ``declared``.
+    ``*.parquet`` is Parquet. ``*.csv`` and any other folder are CSV, typed by their values unless ``declared``. Of
+    the names that start with ``.`` or ``_``, which writers give to their own files, only ``*.csv`` is a table.
     """
     if not folder.exists():
         raise MissingInput(f"There is no folder {folder.path}")
-    visible = (name for name in folder.names() if not name.startswith((".", "_")))
-    names = [name for name in visible if name.endswith((".csv", ".parquet")) or (folder / name).is_directory()]
+
+    def is_table(name: str) -> bool:
+        is_visible = not name.startswith((".", "_"))
+        return name.endswith(".csv") or (is_visible and (name.endswith(".parquet") or (folder / name).is_directory()))
+
+    names = list(filter(is_table, folder.names()))
     if not names:
         raise NoInputFiles(f"{folder.path} holds no tables")
 

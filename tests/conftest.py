@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from terrapanel.cli import jobs
+from terrapanel.operators import landed
 from terrapanel.session import build_session
+from terrapanel.sources import csv_files
 from tests.awkward import write_awkward_tables
 from tests.support import Stopped, write_table
 
@@ -106,6 +108,17 @@ def with_settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Has real CSV files read in splits of so many bytes, and in blocks of two records."""
+
+    def arrange(split_bytes: int) -> None:
+        monkeypatch.setattr(csv_files, "SPLIT_BYTES", split_bytes)
+        monkeypatch.setattr(landed, "RECORDS_PER_BLOCK", 2)
+
+    return arrange
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """Makes a function raise :class:`Stopped` on the first call whose arguments meet a condition, as a crash would.

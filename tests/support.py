@@ -3,6 +3,8 @@
 import csv
 import math
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -11,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from terrapanel import plain_sql
-from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.catalog import DEFAULT_RULES, SOURCE_TABLES
 from terrapanel.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -33,6 +35,7 @@ UNSTATED_COLUMNS = {
 
 VIOLENCE = {"workbook": "political_violence", "sheet_name": "HRP_1", "iso3": "AAA", "year": 2020, "month": "January"}
 NO_SOURCES = dict.fromkeys(SOURCE_TABLES, ())
+RUN_DATES = [date(2025, 1, 6) + timedelta(weeks=week) for week in range(20)]
 
 
 class Stopped(Exception):
@@ -72,6 +75,37 @@ def write_table(folder: Path | str, table: str, rows: Iterable[Mapping], part: s
     return str(folder)
 
 
+def land(folder: Path, *runs: Iterable[tuple[str, str | None, str | None, str | None]]) -> str:
+    """Download runs of ``(file_name, sheet_name, source_name, content)``, with their routes and the usual rules."""
+    files = [(snapshot, *file) for snapshot, run in zip(RUN_DATES, runs) for file in run]
+    rows = (
+        {"file_id": number, "snapshot_date": snapshot, "file_name": name, "sheet_name": sheet, "content": content}
+        for number, (snapshot, name, sheet, _, content) in enumerate(files)
+    )
+    routes = {name: source for _, name, _, source, _ in files}
+    write_table(folder, "source_routes", ({"file_name": name, "source_name": to} for name, to in routes.items()))
+    write_table(folder, "cleaning_rules", map(asdict, DEFAULT_RULES))
+    return write_table(folder, "landed_files", rows)
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write files byte for byte at paths within a folder, and return the folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def as_real_files(input_dir: str, folder: Path) -> str:
+    """Write each landed content to a file named by its id."""
+    landed = pq.read_table(f"{input_dir}/landed_files.parquet").to_pylist()
+    return write_files(folder, {f"{row['file_id']}.csv": row["content"] or "" for row in landed})
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, input_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

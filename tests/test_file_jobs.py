@@ -1,60 +1,32 @@
 """Jobs that start from files: routing, a table per dataset, and whole folders. All files are made up for the tests."""
 
 import random
-from dataclasses import asdict
-from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from terrapanel.catalog import DEFAULT_RULES
 from terrapanel.errors import GateFailed, MissingInput, NameCollision, NoInputFiles, SchemaMismatch, SkippedInput
 from terrapanel.operators import dataset_tables, landed
 from terrapanel.plans import assemble, convert, ingest, inventory
-from terrapanel.sources.csv_files import CsvFiles
+from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder
 from terrapanel.sources.tables import read_table
 from tests.support import (
+    as_real_files,
     assert_matches_sql,
     assert_same_rows,
     data_files,
+    land,
     sql_rows,
     stored_report,
     stored_table,
-    write_table,
 )
 
 KEY_HEADER = "iso3,country,year,month"
 
 
-def land(folder: Path, files: list[tuple[str, str | None, str | None, str]]) -> str:
-    """One download run of ``(file_name, sheet_name, source_name, content)``, with its routes and the usual rules."""
-    run = {"snapshot_date": date(2025, 1, 6)}
-    rows = (
-        run | {"file_id": number, "file_name": name, "sheet_name": sheet, "content": content}
-        for number, (name, sheet, _, content) in enumerate(files)
-    )
-    routes = {name: source for name, _, source, _ in files}
-    write_table(folder, "source_routes", ({"file_name": name, "source_name": to} for name, to in routes.items()))
-    write_table(folder, "cleaning_rules", map(asdict, DEFAULT_RULES))
-    return write_table(folder, "landed_files", rows)
-
-
-def as_real_files(input_dir: str, folder: Path) -> str:
-    folder.mkdir()
-    for row in pq.read_table(f"{input_dir}/landed_files.parquet").to_pylist():
-        (folder / f"{row['file_id']}.csv").write_bytes((row["content"] or "").encode())
-    return str(folder)
-
-
-@pytest.fixture
-def tiny_blocks(monkeypatch):
-    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 5)
-    monkeypatch.setattr(landed, "RECORDS_PER_BLOCK", 2)
-
-
 def test_files_become_features_by_their_route_and_a_rerun_forgets_dropped_ones(spark, tmp_path, out_dir):
     files = [
         ("unrest_7.xlsx", "HRP_1", "political_violence", "ISO,From Date,Events\nAAA,2021-03-05,2\n ,2021-03-05,9\n"),
@@ -123,15 +95,17 @@ def test_each_dataset_is_a_table_of_its_own_columns_until_it_is_dropped(spark, t
     assert (path.suffix, path.read_text()) == (".csv", "source_dataset,source_file,only\n")
 
 
-def test_a_large_file_is_split_into_the_same_records_wherever_it_is_cut(spark, tmp_path, tiny_blocks, with_settings):
-    with_settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
+@pytest.mark.parametrize("split", [5, 40, 1 << 20])
+def test_a_file_has_the_same_verdict_and_records_wherever_it_is_cut(spark, tmp_path, tiny_blocks, split):
+    tiny_blocks(split)
     draw = random.Random(0)
     fields = ["a", "", 'x"y', '""', '"\n"', '"\n\n,""\r\n\n"', '","', '"\n""\n"', "\ufeffé"]
     sound = ("\n".join(",".join(draw.choices(fields, k=2)) for _ in range(lines)) for lines in [*range(1, 30), 900])
-    arbitrary = ("".join(draw.choices(['"', ",", "\n", "\r\n", "a"], k=10)) for _ in range(150))
-    contents = [*sound, *("\n\n\n\na,b,c\n" + text for text in arbitrary), "\n" * 9]
+    arbitrary = ("".join(draw.choices(['"', ",", "\n", "\r\n", "\r", "a"], k=10)) for _ in range(300))
+    endings = ("a\n" * 30 + ending for ending in ('"1"\r', '"1"', "1\r", '"1', "\r"))
+    contents = [*sound, *(draw.choice(["\n\n\n\na,b,c\n", ""]) + text for text in arbitrary), *endings, "\n" * 9]
     input_dir = land(tmp_path, [("any.csv", None, None, content) for content in contents])
-    opened = CsvFiles(Folder(spark, as_real_files(input_dir, tmp_path / "files"))).open().all
+    opened = CsvFiles(list_csv_files(Folder(spark, as_real_files(input_dir, tmp_path / "files")))).open().all
     numbered = opened.selectExpr("* EXCEPT (file_id)", "bigint(replace(file_id, '.csv')) AS file_id")
     whole = landed.open_files(read_table(spark, input_dir, "landed_files")).selectExpr("*", "0 AS records_before")
     columns = ("file_id", "read_status", "header", "row_count")
@@ -140,9 +114,9 @@ def test_a_large_file_is_split_into_the_same_records_wherever_it_is_cut(spark, t
 
 
 @pytest.mark.parametrize("in_blocks", [False, True])
-def test_real_files_are_inspected_like_landed_ones(spark, awkward_dir, tmp_path, out_dir, request, in_blocks):
+def test_real_files_are_inspected_like_landed_ones(spark, awkward_dir, tmp_path, out_dir, tiny_blocks, in_blocks):
     if in_blocks:
-        request.getfixturevalue("tiny_blocks")
+        tiny_blocks(50)
     folder = Path(as_real_files(awkward_dir, tmp_path / "real [files]"))
     (folder / "notes.txt").write_text("Not a table")
     (folder / "50% é+latin.csv").write_bytes("iso3\nCôte\n".encode("latin-1"))
@@ -163,15 +137,15 @@ def test_every_real_file_has_a_row_and_its_findings(spark, tmp_path, out_dir):
         inventory.inventory_csv_folder(spark, str(tmp_path / "absent"))
     with pytest.raises(NoInputFiles):
         inventory.inventory_csv_folder(spark, str(tmp_path))
-    contents = {"empty": "", "stub": "version https://git-lfs.example/", "x_meta": "a\n", "good": f"{KEY_HEADER}\n"}
+    contents = {"empty": "", "stub": "version https://git-lfs.example/", ".x_meta": "a\n", "_good": f"{KEY_HEADER}\n"}
     for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_text(content)
     found = inventory.inventory_csv_folder(spark, str(tmp_path), out_dir).select("file_name", "findings")
     assert dict(found.collect()) == {
         "empty.csv": "csv_read",
         "stub.csv": "git_lfs",
-        "x_meta.csv": "country_key|country_month_year_grain|time_key",
-        "good.csv": "",
+        ".x_meta.csv": "country_key|country_month_year_grain|time_key",
+        "_good.csv": "",
     }
     reports = (inventory.FILE_REPORT, inventory.COLUMN_REPORT, inventory.FINDINGS_REPORT)
     assert [len(stored_report(out_dir, report)) for report in reports] == [4, 5, 5]

@@ -26,7 +26,6 @@ from terrapanel.errors import (
 from terrapanel.frames import collect_small, small_frame
 from terrapanel.functions.quoting import exprs
 from terrapanel.inputs import load_rules
-from terrapanel.operators import landed
 from terrapanel.plans.assemble import feature_table_long
 from terrapanel.plans.ingest import extract_source_tables, land_downloads
 from terrapanel.session import preferring
@@ -135,9 +134,9 @@ def test_csv_folder_takes_files_as_publishers_write_them(spark, tmp_path):
     assert rows.count() == 4
 
 
-@pytest.mark.parametrize("large_file_bytes", [5, 1000])
-def test_csv_folder_takes_both_line_ends_within_one_file(spark, tmp_path, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", large_file_bytes)
+@pytest.mark.parametrize("split_bytes", [5, 1000])
+def test_csv_folder_takes_both_line_ends_within_one_file(spark, tmp_path, tiny_blocks, split_bytes):
+    tiny_blocks(split_bytes)
     (tmp_path / "one.csv").write_bytes(b"id,note\n1,a\r\n2,b\r\n")
     (tmp_path / "other.csv").write_bytes(b'id,note\r\n3,a\n4,b\n5,"c\r"\n')
     assert sorted(read_pairs(spark, tmp_path).collect()) == [(1, "a"), (2, "b"), (3, "a"), (4, "b"), (5, "c\r")]
@@ -153,8 +152,8 @@ def test_csv_folder_errors_are_distinct(spark, tmp_path):
     with pytest.raises(UnreadableInput, match="longer than its header: long.csv"):
         read_pairs(spark, tmp_path)
     (tmp_path / "long.csv").unlink()
-    (tmp_path / "swapped.csv").write_text("note,id\na,1\n")
-    with pytest.raises(SchemaMismatch, match="swapped.csv"):
+    (tmp_path / "other.csv").write_text("note,Note\na,1\n")
+    with pytest.raises(SchemaMismatch, match="other.csv has no id and more than one note"):
         read_pairs(spark, tmp_path)
 
 
