@@ -5,8 +5,6 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
-from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,8 +16,10 @@ from pyspark.sql.types import StructType
 from terrapanel.functions.quoting import exprs
 from terrapanel.llm.blocks import BLOCK_BYTES
 from terrapanel.llm.skew import Groups
-from terrapanel.llm.warc_format import BLANK_LINE, MAGIC, Fields, compressed_record, split_records
+from terrapanel.llm.warc_format import BLANK_LINE, PART_BYTES, Fields, compressed_record, read_archive
 from terrapanel.sources.folders import Folder, output_folder
+from terrapanel.sources.listing import change_extensions, list_files
+from terrapanel.sources.storage import open_file
 
 MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,6 +32,7 @@ RECORD_SCHEMA = """
 # The characters that a URI may hold besides letters and digits; all others are percent-encoded.
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _PAGES_AT_ONCE = 256
+_BYTES_PER_TASK = 32 << 20
 
 
 def write_archives(
@@ -72,7 +73,7 @@ def write_archives(
     # The text writer passes bytes through, and commits a task's file once however often the task is run.
     lines = transactions.selectExpr("string(records)").write.mode("overwrite")
     lines.text(folder.path, compression="none", lineSep="\0")
-    folder.change_extensions(".txt", ".warc.gz")
+    change_extensions(folder, ".txt", ".warc.gz")
     return folder.path
 
 
@@ -80,23 +81,21 @@ def read_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One row per record of the ``.warc.gz`` and ``.warc`` files below a folder, in ``RECORD_SCHEMA``.
 
     The ``payload`` is the block without its ``http_header``, as it was transferred; its size and SHA-256 are measured,
-    not taken from the record's fields. Bytes that are no whole record give a row of the type ``damaged``. A task
-    streams a compressed file of any size, but holds an uncompressed one whole.
+    not taken from the record's fields. Bytes that are no whole record, as after a cut, a flipped bit or a wrong length,
+    give a row of the type ``damaged``, and every intact record after them is still read. Each file is streamed.
     """
-    folder = Folder(spark, archive_dir)
-    compressed = spark.read.text(folder.pattern, lineSep=MAGIC, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    plain = spark.read.text(folder.pattern, wholetext=True, pathGlobFilter="*.warc", recursiveFileLookup=True)
-    columns = ("_metadata.file_path AS archive", "binary(value) AS part")
+    archives = list_files(Folder(spark, archive_dir)).where("endswith(path, '.warc.gz') OR endswith(path, '.warc')")
+    count, size = archives.agg(F.count("*"), F.sum("file_bytes")).first()
+    tasks = max(1, min(count, max((size or 0) // _BYTES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)))
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
-        for archive, own in groupby(rows, key=itemgetter(0)):
-            parts = (MAGIC.encode() + part if number else part for number, (_, part) in enumerate(own))
-            name = archive.rpartition("/")[2]
-            yield from _batched((_record(name, *found) for found in split_records(parts)), schema)
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            with open_file(uri, PART_BYTES) as file:
+                found = read_archive(file, is_compressed=uri.endswith(".gz"))
+                yield from _batched((_record(uri.rpartition("/")[2], *record) for record in found), schema)
 
-    return compressed.selectExpr(*columns).union(plain.selectExpr(*columns)).mapInArrow(parse, RECORD_SCHEMA)
+    return archives.select("uri").repartition(tasks).mapInArrow(parse, RECORD_SCHEMA)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

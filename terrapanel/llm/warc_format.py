@@ -1,13 +1,26 @@
-"""The framing of single WARC 1.1 records (ISO 28500)."""
+"""The framing of WARC 1.1 records (ISO 28500), and finding it again after damage."""
 
 import gzip
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from typing import BinaryIO
 
 MAGIC = "WARC/1."
 BLANK_LINE = b"\r\n\r\n"
 
+# A record that declares more than this is damaged. That bounds what a wrong length can make a reader hold.
+LONGEST_BLOCK_BYTES = 256 << 20
+PART_BYTES = 1 << 20
+
 Fields = dict[str, list[str]]
+# A record's fields and block. Bytes that are no whole record have no fields.
+Record = tuple[Fields | None, bytes]
+
+_RECORD_START = MAGIC.encode()
+_MEMBER_START = b"\x1f\x8b\x08"
+_COMPRESSED_BYTES_AT_ONCE = 1 << 13
 
 
 def compressed_record(fields: Mapping[str, str], block: bytes) -> bytes:
@@ -27,30 +40,121 @@ def named_fields(lines: bytes) -> Fields:
     return dict(fields)
 
 
-def split_records(parts: Iterable[bytes]) -> Iterator[tuple[Fields | None, bytes]]:
-    """The fields and block of each record in a file that arrives in parts.
+def read_archive(file: BinaryIO, is_compressed: bool) -> Iterator[Record]:
+    """The records of a file of any size, which is streamed.
+
+    No record reaches beyond its gzip member. A member that is cut or fails its checksum spoils its last record, and
+    reading goes on at the next member that can be found.
+    """
+    if not is_compressed:
+        yield from split_records(iter(partial(file.read, PART_BYTES), b""))
+        return
+    size, start, is_lost = file.seek(0, 2), 0, False
+    while start < size:
+        file.seek(start)
+        member, unconfirmed = _Member(file), None
+        for record in split_records(member.inflated()):
+            if unconfirmed:
+                yield unconfirmed
+            unconfirmed = record
+        if member.is_whole and unconfirmed:
+            yield unconfirmed
+        elif not member.is_whole and (unconfirmed or not is_lost):
+            yield None, unconfirmed[1] if unconfirmed else b""
+        is_lost = not member.is_whole
+        start = _next_member(file, start + 1) if is_lost else file.tell()
+
+
+def split_records(parts: Iterable[bytes]) -> Iterator[Record]:
+    """The records in uncompressed bytes that arrive in parts.
 
-    Records are framed by their declared length, so a block may itself look like a record. Bytes that are no whole
-    record are given without fields, and reading goes on at the next record.
+    Records are framed by their declared length, so a block may itself look like a record. A length counts only if a
+    record's end is found there. After anything else, reading goes on at the next record that has an id.
     """
-    pending, needed = bytearray(), 0
-    for part in parts:
-        pending += part
-        while len(pending) >= needed:
-            start = pending.find(MAGIC.encode())
-            header_end = pending.find(BLANK_LINE, start) if start >= 0 else -1
-            if header_end < 0:
-                break
-            fields, block_start = named_fields(pending[start:header_end]), header_end + len(BLANK_LINE)
-            length = fields.get("content-length", [""])[0]
-            end = block_start + int(length) if length.isdecimal() else block_start
-            if end > len(pending):
-                needed = end
-                break
-            if pending[:start].strip():
-                yield None, bytes(pending[:start])
-            yield (fields, bytes(pending[block_start:end])) if length.isdecimal() else (None, bytes(pending[start:end]))
-            del pending[:end]
-            needed = 0
-    if pending.strip():
-        yield None, bytes(pending)
+    pending, damaged, is_lost = _Pending(parts), bytearray(), False
+    while pending.has(1):
+        fields, block_start, end = _framed(pending)
+        if fields and (not is_lost or "warc-record-id" in fields):
+            if damaged.strip():
+                yield None, bytes(damaged)
+            yield fields, pending.take(end)[block_start:]
+            damaged, is_lost = bytearray(), False
+            continue
+        following = pending.find(_RECORD_START, 1)
+        skipped = pending.take(following if following > 0 else PART_BYTES - len(_RECORD_START))
+        damaged += skipped
+        is_lost = is_lost or not skipped.isspace()
+        if len(damaged) >= PART_BYTES:
+            yield None, bytes(damaged)
+            damaged.clear()
+    if damaged.strip():
+        yield None, bytes(damaged)
+
+
+class _Pending:
+    """The bytes of a stream that have been looked at but not taken."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self._parts, self.data = iter(parts), bytearray()
+
+    def has(self, size: int) -> bool:
+        while len(self.data) < size and (part := next(self._parts, None)) is not None:
+            self.data += part
+        return len(self.data) >= size
+
+    def find(self, marker: bytes, start: int) -> int:
+        """The marker's place within the next ``PART_BYTES``, or -1."""
+        self.has(PART_BYTES)
+        return self.data.find(marker, start, PART_BYTES)
+
+    def take(self, size: int) -> bytes:
+        taken = bytes(self.data[:size])
+        del self.data[:size]
+        return taken
+
+
+def _framed(pending: _Pending) -> tuple[Fields | None, int, int]:
+    """The fields of the record that the bytes begin with, and where its block starts and ends; or no fields."""
+    pending.has(len(_RECORD_START))
+    header_end = pending.find(BLANK_LINE, 0) if pending.data.startswith(_RECORD_START) else -1
+    fields = named_fields(pending.data[:header_end]) if header_end > 0 else {}
+    length = fields.get("content-length", [""])[0]
+    if not length.isdecimal() or float(length) > LONGEST_BLOCK_BYTES:
+        return None, 0, 0
+    start = header_end + len(BLANK_LINE)
+    end, lookahead = start + int(length), len(BLANK_LINE + _RECORD_START)
+    pending.has(end + lookahead)
+    after = pending.data[end : end + lookahead]
+    ends_here = after.startswith(BLANK_LINE) or after.lstrip().startswith(_RECORD_START) or not after.strip()
+    return fields if ends_here and pending.has(end) else None, start, end
+
+
+class _Member:
+    """The gzip member at a file's position. If it turns out that it ``is_whole``, the file is left right after it."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self.is_whole = file, False
+
+    def inflated(self) -> Iterator[bytes]:
+        stream = zlib.decompressobj(wbits=31)
+        while not stream.eof:
+            data = stream.unconsumed_tail or self._file.read(_COMPRESSED_BYTES_AT_ONCE)
+            try:
+                part = stream.decompress(data, PART_BYTES)
+            except zlib.error:
+                return
+            if not data and not part:
+                return
+            yield part
+        self._file.seek(-len(stream.unused_data), 1)
+        self.is_whole = True
+
+
+def _next_member(file: BinaryIO, start: int) -> int:
+    """The first place from ``start`` on that looks like the beginning of a member, or the end of the file."""
+    while True:
+        file.seek(start)
+        data = file.read(_COMPRESSED_BYTES_AT_ONCE)
+        if (found := data.find(_MEMBER_START)) >= 0 or len(data) < _COMPRESSED_BYTES_AT_ONCE:
+            return start + (found if found >= 0 else len(data))
+        start += len(data) - len(_MEMBER_START)

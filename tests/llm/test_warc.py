@@ -2,7 +2,9 @@
 
 import gzip
 import hashlib
+import io
 import re
+import tracemalloc
 import zlib
 from datetime import UTC, datetime
 
@@ -10,10 +12,10 @@ import pytest
 
 from terrapanel.llm import skew, warc
 from terrapanel.llm.queries import archive_pages, plain_statement
-from terrapanel.llm.warc_format import compressed_record, split_records
+from terrapanel.llm.warc_format import compressed_record, read_archive, split_records
 from terrapanel.sources.folders import materialize
 from tests.llm.corpora import ODD_TEXTS, frame, with_clashing_columns, write_rows
-from tests.support import assert_same_rows, data_files, run_sql
+from tests.support import assert_same_rows, data_files, run_sql, write_files
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/WARC/1." * 2
@@ -98,5 +100,51 @@ def test_damage_is_reported_and_reading_goes_on(part_size):
     assert [block.decode() if fields else None for fields, block in found] == [LOOKALIKE, None] * 3
 
 
+def numbered_records(count: int) -> list[bytes]:
+    return [record("resource", str(number), f"<p>{number}</p>".encode() * 9) for number in range(count)]
+
+
+def test_every_intact_record_of_a_damaged_archive_is_read(spark, tmp_path):
+    # Deliberately corrupted: record 2 of each archive is damaged in another way.
+    members = numbered_records(103)
+    before, member, after = b"".join(members[:2]), members[2], b"".join(members[3:])
+    archives = {
+        "cut.warc.gz": before + after + member[:-20],
+        "torn.warc.gz": before + member[:40] + after,
+        "flipped.warc.gz": before + member[:30] + bytes([member[30] ^ 1]) + member[31:] + after,
+        "checksum.warc.gz": before + member[:-8] + bytes(8) + after,
+    }
+    for length in (5, 1_000, 10**6, 10**30):
+        wrong = gzip.compress(re.sub(rb"Length: \d+", b"Length: %d" % length, gzip.decompress(member)))
+        archives[f"{length}.warc.gz"] = before + wrong + after
+        archives[f"{length}.warc"] = gzip.decompress(before + wrong + after)
+        archives[f"_one-member-{length}.warc.gz"] = gzip.compress(archives[f"{length}.warc"])
+
+    found = warc.read_records(spark, write_files(tmp_path, archives)).collect()
+    expected = sorted(["damaged", *(f"<{number}>" for number in range(103) if number != 2)])
+    for name in archives:
+        assert sorted(row.record_id or row.record_type for row in found if row.archive == name) == expected, name
+
+
+def test_no_single_wrong_byte_costs_more_than_its_own_record():
+    first, second, third = numbered_records(3)
+    intact = list(read_archive(io.BytesIO(first + second + third), is_compressed=True))
+    for place in range(len(second)):
+        spoiled = second[:place] + bytes([second[place] ^ 0x55]) + second[place + 1 :]
+        found = list(read_archive(io.BytesIO(first + spoiled + third), is_compressed=True))
+        assert found == intact or (found[::2] == intact[::2] and found[1][0] is None)
+
+
+def test_a_wrong_length_does_not_make_the_reader_hold_the_rest_of_a_file():
+    whole = gzip.decompress(record("resource", "a", bytes(100_000)))
+    file = io.BytesIO(b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n" + b"junk" * 5_000_000 + whole * 300)
+    tracemalloc.start()
+    try:
+        assert sum(fields is not None for fields, _ in read_archive(file, is_compressed=False)) == 300
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert archive_pages(spark, write_rows(tmp_path, "pages", frame(spark, [], PAGES))).collect() == []
