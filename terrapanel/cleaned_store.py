@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import SOURCE_TABLES, SOURCES, Rule
 from terrapanel.errors import IncompleteOutput, MissingInput
-from terrapanel.frames import small_frame
+from terrapanel.frames import small_frame, write_measured
 from terrapanel.functions.names import table_name
-from terrapanel.functions.quoting import literals
+from terrapanel.functions.quoting import literal
 from terrapanel.operators.cleaning import HANDLERS, Cleaned, clean, clean_and_count, reject_rows
-from terrapanel.operators.keys import KeyCheck, check_key
-from terrapanel.session import attempt_all, run_all
+from terrapanel.operators.keys import KeyCheck, check_keys
+from terrapanel.session import attempt_all, run_all, run_each
 from terrapanel.sources.folders import Folder
 
 CLEAN_FOLDER = "clean"
@@ -74,46 +74,51 @@ class CleaningRun:
 
 
 def store_cleaned(
-    out: Folder, load_silver: Callable[[str], DataFrame], rules: Sequence[Rule], inputs: Mapping[str, str]
+    out: Folder,
+    load_silver: Callable[[str], DataFrame],
+    rules: Sequence[Rule],
+    inputs: Mapping[str, str],
+    by_source: bool = False,
 ) -> CleaningRun:
     """Clean the sources that the rules ask for, side by side. One that fails is reported and stops no other.
 
-    ``load_silver`` gives a raw table's Silver rows, and ``inputs`` are the fingerprints to store with the result.
+    ``load_silver`` gives the Silver rows of a raw table, or with ``by_source`` those of a single source. ``inputs`` are
+    the fingerprints to store with the result.
     """
-    outcomes, rules_by_table = _route(rules)
-    silver, errors = attempt_all(out.spark, {table: partial(load_silver, table) for table in rules_by_table})
-    tasks = {table: partial(_store_table, out, table, silver[table], rules_by_table[table]) for table in silver}
+    outcomes, rules_by_input = _route(rules, by_source)
+    silver, errors = attempt_all(out.spark, {name: partial(load_silver, name) for name in rules_by_input})
+    tasks = {name: partial(_store_table, out, silver[name], rules_by_input[name]) for name in silver}
 
     with (out / CLEAN_FOLDER).publishing() as facts:
-        done, failed = attempt_all(out.spark, tasks | {REJECTS_TABLE: partial(_count_rejects, out, silver.values())})
+        done, failed = attempt_all(out.spark, tasks | {REJECTS_TABLE: partial(store_rejects, out, silver.values())})
         rejects, rejected_rows = done.pop(REJECTS_TABLE, (None, None))
         if failed.pop(REJECTS_TABLE, None):
             # The rejects of all sources are one table, so a source that cannot be read spoils the first attempt.
-            rejects, rejected_rows = _count_rejects(out, (silver[table] for table in done))
+            rejects, rejected_rows = store_rejects(out, (silver[name] for name in done))
         for _, checks in done.values():
             for rule, (accepted_rows, check) in checks.items():
-                outcomes[rule] = _outcome(out, rule, accepted_rows, rejected_rows.get(rule.source_name, 0), check)
-        for table, error in (errors | failed).items():
-            for rule in rules_by_table[table]:
+                outcomes[rule] = _outcome(out, rule, accepted_rows, rejected_rows[rule.source_name], check)
+        for name, error in (errors | failed).items():
+            for rule in rules_by_input[name]:
                 outcomes[rule] = Outcome(rule.source_name, rule.output_name, "error", error=str(error))
 
         in_order = [outcomes[rule] for rule in rules]
         report = _store_report(out, in_order)
         facts.update(inputs=dict(inputs), outcomes=[asdict(outcome) for outcome in in_order])
-    return CleaningRun(in_order, {table: rows for table, (rows, _) in done.items()}, report, rejects)
+    return CleaningRun(in_order, {name: rows for name, (rows, _) in done.items()}, report, rejects)
 
 
-def _route(rules: Sequence[Rule]) -> tuple[dict[Rule, Outcome], dict[str, list[Rule]]]:
-    """The outcomes of the rules that need no work, and the other rules by raw table."""
-    settled, by_table = {}, defaultdict(list)
+def _route(rules: Sequence[Rule], by_source: bool) -> tuple[dict[Rule, Outcome], dict[str, list[Rule]]]:
+    """The outcomes of the rules that need no work, and the other rules by the input that they read."""
+    settled, by_input = {}, defaultdict(list)
     for rule in rules:
         if rule.source_role == "metadata":
             settled[rule] = Outcome(rule.source_name, rule.output_name, "metadata_skipped")
         elif rule.source_name not in SOURCES:
             settled[rule] = Outcome(rule.source_name, rule.output_name, "missing_handler")
         else:
-            by_table[SOURCES[rule.source_name].table].append(rule)
-    return settled, by_table
+            by_input[rule.source_name if by_source else SOURCES[rule.source_name].table].append(rule)
+    return settled, by_input
 
 
 def _location(out: Folder, source_name: str, output_name: str) -> Folder:
@@ -121,27 +126,23 @@ def _location(out: Folder, source_name: str, output_name: str) -> Folder:
 
 
 def _store_table(
-    out: Folder, table: str, silver: DataFrame, rules: Sequence[Rule]
+    out: Folder, silver: DataFrame, rules: Sequence[Rule]
 ) -> tuple[DataFrame, dict[Rule, tuple[int, KeyCheck]]]:
     """Write the sources of one raw table in a single scan of it. Gives each one's accepted rows and key check."""
+    table = SOURCES[rules[0].source_name].table
     # Aggregated rows may feed several tables, or give first the column names and then the values, so they are stored.
     aggregates = HANDLERS[table].aggregates
     cleaned, accepted_rows = clean_and_count(table, silver) if aggregates else (clean(table, silver), {})
 
-    def store(rule: Rule) -> tuple[DataFrame, KeyCheck]:
-        folder = _location(out, rule.source_name, rule.output_name)
-        written = folder.write_table(cleaned.table(SOURCES[rule.source_name]))
-        return written, check_key(written)
+    def store(rule: Rule) -> DataFrame:
+        return _location(out, rule.source_name, rule.output_name).write_table(cleaned.table(SOURCES[rule.source_name]))
 
-    results = run_all(out.spark, {rule.source_name: partial(store, rule) for rule in rules})
-    rows, checks = cleaned.rows, {}
-    for rule in rules:
-        written, check = results[rule.source_name]
-        if not aggregates:
-            rows = Cleaned.of_table(SOURCES[rule.source_name], written).rows
-            accepted_rows[rule.source_name] = check.rows // (12 if cleaned.is_annual else 1)
-        checks[rule] = accepted_rows.get(rule.source_name, 0), check
-    return rows, checks
+    written = run_all(out.spark, {rule.source_name: partial(store, rule) for rule in rules})
+    rows, checks = cleaned.rows, check_keys(written)
+    for name in () if aggregates else written:
+        rows = Cleaned.of_table(SOURCES[name], written[name]).rows
+        accepted_rows[name] = checks[name].rows // (12 if cleaned.is_annual else 1)
+    return rows, {rule: (accepted_rows[rule.source_name], checks[rule.source_name]) for rule in rules}
 
 
 def _outcome(out: Folder, rule: Rule, accepted_rows: int, rejected_rows: int, check: KeyCheck) -> Outcome:
@@ -167,16 +168,12 @@ def _store_report(out: Folder, outcomes: Sequence[Outcome]) -> DataFrame:
     return (out / VALIDATION_REPORT).write_csv(report.coalesce(1))
 
 
-def store_rejects(out: Folder, silver: Iterable[DataFrame]) -> DataFrame:
-    """Write the rejected rows of all the Silver tables as one table, even if there are none."""
+def store_rejects(out: Folder, silver: Iterable[DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """Write the rejected rows of all the Silver tables as one table, even if there are none; count them by source."""
     tables = list(silver) or [small_frame(out.spark, [], _NO_SILVER_SCHEMA)]
-    return (out / REJECTS_TABLE).write_table(reject_rows(tables))
-
-
-def _count_rejects(out: Folder, silver: Iterable[DataFrame]) -> tuple[DataFrame, dict[str, int]]:
-    """The rejects as stored, and how many each source of the catalog has."""
-    rejects = store_rejects(out, silver)
-    return rejects, dict(rejects.where(f"source IN ({literals(SOURCES)})").groupBy("source").count().collect())
+    by_source = (f"count_if(source = {literal(name)})" for name in SOURCES)
+    rejects, counts = write_measured((out / REJECTS_TABLE).write_table, reject_rows(tables), *by_source)
+    return rejects, {name: count or 0 for name, count in zip(SOURCES, counts, strict=True)}
 
 
 def holds_cleaned(out: Folder) -> bool:
@@ -203,13 +200,19 @@ def require_cleaned(out: Folder) -> list[Outcome]:
 
 def stored_cleaned(out: Folder, tables: Sequence[str] = SOURCE_TABLES) -> list[Cleaned]:
     """The last run's cleaned tables of the sources in these raw tables, in the catalog's order."""
-    stored = {outcome.source_name: outcome for outcome in require_cleaned(out) if outcome.has_table}
+    wanted = {name for name, source in SOURCES.items() if source.table in tables}
+    cleaned = load_cleaned(out, (outcome for outcome in require_cleaned(out) if outcome.source_name in wanted))
+    if not cleaned:
+        raise MissingInput(f"The rule table names no source of {', '.join(tables)}")
+    return cleaned
 
-    def load(outcome: Outcome) -> Cleaned:
-        table = _location(out, outcome.source_name, outcome.output_name).read_table()
-        return Cleaned.of_table(SOURCES[outcome.source_name], table, keys_may_repeat=not outcome.passed)
 
-    wanted = [name for name, source in SOURCES.items() if name in stored and source.table in tables]
-    if not wanted:
-        raise MissingInput(f"The rule table names no source of {', '.join(tables)}")
-    return list(run_all(out.spark, {name: partial(load, stored[name]) for name in wanted}).values())
+def load_cleaned(out: Folder, outcomes: Iterable[Outcome]) -> list[Cleaned]:
+    """The tables of those outcomes that have one, in the catalog's order."""
+    stored = {outcome.source_name: outcome for outcome in outcomes if outcome.has_table}
+
+    def load(name: str) -> Cleaned:
+        table = _location(out, name, stored[name].output_name).read_table()
+        return Cleaned.of_table(SOURCES[name], table, keys_may_repeat=not stored[name].passed)
+
+    return list(run_each(out.spark, load, (name for name in SOURCES if name in stored)).values())

@@ -16,6 +16,8 @@ from terrapanel.operators.cleaning import Cleaned
 from terrapanel.operators.reshape import CARRIED_FLAG, monthly
 from terrapanel.session import shuffle_partitions
 
+CELL_SCHEMA = "iso3 STRING, country STRING, year INT, month INT, feature STRING, source STRING, value DOUBLE"
+
 _COLUMNS = (*KEY, "feature", "source", "value")
 _NO_MONTH = "int(NULL) AS month"
 
@@ -29,12 +31,17 @@ def feature_name_by_source(sources: Sequence[Source], column: str) -> str:
     return f"CASE source {' '.join(cases)} END"
 
 
+def prefixed_feature(source: Source) -> str:
+    """The name in the feature table of the cleaned column that a row's ``feature`` names."""
+    prefix = literal(f"{source.prefix}_")
+    return f"IF(startswith(feature, {prefix}), feature, concat({prefix}, feature))"
+
+
 def cells_of(cleaned: Cleaned) -> DataFrame:
     """A cell for each dated key and numeric feature that has a value. A repeated key gets its mean."""
     if cleaned.is_long:
         (source,) = cleaned.sources
-        prefix = literal(f"{source.prefix}_")
-        feature = f"IF(startswith(feature, {prefix}), feature, concat({prefix}, feature)) AS feature"
+        feature = f"{prefixed_feature(source)} AS feature"
         return cleaned.rows.selectExpr(*ANNUAL_KEY, _NO_MONTH, feature, "source", "value")
     if cleaned.is_annual:
         return _unpivot(cleaned, cleaned.rows.selectExpr("*", _NO_MONTH), "year IS NOT NULL")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import ANNUAL_KEY, ID_COLUMNS, KEY, Source, sources_of
 from terrapanel.frames import numeric_columns, union_all
-from terrapanel.functions.quoting import literal, literals, quoted
+from terrapanel.functions.quoting import literal, quoted
 from terrapanel.functions.text import is_missing
 from terrapanel.operators.indicators import IS_CELL, health_groups, risk_indicator_groups
 from terrapanel.operators.reshape import carry_to_months, feature_names, widen
 from terrapanel.operators.rollups import roll_up
 from terrapanel.operators.silver import accepted, rejected
-from terrapanel.sources.folders import materialize
+from terrapanel.sources.folders import materialize, materialize_measured
 
 FORECAST_FIELDS = ("main_mean", "main_dich", "main_mean_ln")
 INDEX_PREFIX = "wri_"
@@ -145,9 +145,10 @@ def clean(table: str, silver: DataFrame) -> Cleaned:
 
 def clean_and_count(table: str, silver: DataFrame) -> tuple[Cleaned, dict[str, int]]:
     """:func:`clean` for a table that aggregates, stored, and each source's accepted rows from the same pass."""
-    groups = materialize(HANDLERS[table].transform(accepted(silver), "count(*) AS _raw_rows"))
-    known = groups.where(f"source IN ({literals(source.name for source in sources_of(table))})")
-    return _as_cleaned(table, groups.drop("_raw_rows")), dict(known.groupBy("source").sum("_raw_rows").collect())
+    names = [source.name for source in sources_of(table)]
+    totals = (f"sum(IF(source = {literal(name)}, _raw_rows, 0))" for name in names)
+    groups, counts = materialize_measured(HANDLERS[table].transform(accepted(silver), "count(*) AS _raw_rows"), *totals)
+    return _as_cleaned(table, groups.drop("_raw_rows")), {name: count or 0 for name, count in zip(names, counts)}
 
 
 def _as_cleaned(table: str, rows: DataFrame) -> Cleaned:

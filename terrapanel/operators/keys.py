@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import KEY
 from terrapanel.frames import small_frame, union_all
-from terrapanel.functions.aggregates import nulls_last, total
-from terrapanel.functions.quoting import exprs, quoted
+from terrapanel.functions.aggregates import nulls_last
+from terrapanel.functions.quoting import exprs, literal, quoted
 from terrapanel.operators.silver import of_known_sources, to_silver
 
 # 2**14 registers give a sketch of 16 KiB at most, with a standard error of 0.8 percent.
@@ -31,11 +31,23 @@ class KeyCheck:
 
 def check_key(table: DataFrame) -> KeyCheck:
     """Count a table's rows, and those beyond the first of their key. Null key parts equal each other."""
-    missing = tuple(column for column in KEY if column not in table.columns)
-    if missing:
-        return KeyCheck(table.count(), None, missing)
-    rows, repeats = table.groupBy(*KEY).count().agg(*exprs(total("count"), total("count - 1"))).first()
-    return KeyCheck(rows, repeats)
+    return check_keys({"table": table})["table"]
+
+
+def check_keys(tables: Mapping[str, DataFrame]) -> dict[str, KeyCheck]:
+    """:func:`check_key` for several tables in one job."""
+    checks, keys = {}, []
+    for name, table in tables.items():
+        if missing := tuple(column for column in KEY if column not in table.columns):
+            checks[name] = KeyCheck(table.count(), None, missing)
+        else:
+            checks[name] = KeyCheck(0, 0)
+            keys.append(table.selectExpr(f"{literal(name)} AS name", *KEY))
+    if keys:
+        per_key = union_all(keys).groupBy("name", *KEY).count()
+        totals = per_key.groupBy("name").agg(*exprs("sum(count)", "sum(count - 1)")).collect()
+        checks |= {name: KeyCheck(rows, repeats) for name, rows, repeats in totals}
+    return checks
 
 
 def repeated_raw_keys(raw_tables: Mapping[str, DataFrame]) -> DataFrame:

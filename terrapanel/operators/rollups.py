@@ -3,6 +3,7 @@
 The measures are declared once, and batch cleaning, incremental refresh and streaming all take them from here.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Literal
 
@@ -21,6 +22,8 @@ class Measure:
     name: str
     kind: Literal["sum", "max", "mean"]
     value: str
+    is_optional: bool = False
+    """Whether the value is a column that a publisher may leave out, and the feature with it."""
 
     @property
     def aggregate(self) -> str:
@@ -30,8 +33,8 @@ class Measure:
 
 MEASURES = {
     "conflict_events": (
-        Measure("events", "sum", "events"),
-        Measure("fatalities", "sum", "fatalities"),
+        Measure("events", "sum", "events", is_optional=True),
+        Measure("fatalities", "sum", "fatalities", is_optional=True),
     ),
     "epidemic_daily": (
         Measure("covid_new_cases", "sum", read_number("new_cases")),
@@ -47,6 +50,11 @@ MEASURES = {
 }
 
 
+def measures_of(table: str, columns: Collection[str]) -> list[Measure]:
+    """The measures that rows of a table with these columns have."""
+    return [measure for measure in MEASURES[table] if measure.value in columns or not measure.is_optional]
+
+
 def roll_up(table: str, rows: DataFrame, *extra_aggregates: str) -> DataFrame:
     """One row per source and key with the table's measures. Null key parts form groups like any other value.
 
@@ -54,9 +62,9 @@ def roll_up(table: str, rows: DataFrame, *extra_aggregates: str) -> DataFrame:
     only one partial row per country-month.
     """
     aggregates = []
-    for measure in MEASURES[table]:
+    for measure in measures_of(table, rows.columns):
         silent = [source.name for source in sources_of(table) if measure.name in source.unreported]
         value = f"IF(source IN ({literals(silent)}), NULL, {measure.aggregate})" if silent else measure.aggregate
         aggregates.append(f"{value} AS {measure.name}")
-    by_source = rows.withColumnRenamed("source_dataset", "source").groupBy("source", *KEY)
-    return by_source.agg(*exprs(*aggregates, *extra_aggregates))
+    rows, aggregates = rows.withColumnRenamed("source_dataset", "source"), exprs(*aggregates, *extra_aggregates)
+    return rows.groupBy("source", *KEY).agg(*aggregates) if aggregates else rows.select("source", *KEY).distinct()

@@ -15,7 +15,7 @@ from terrapanel.operators.cleaning import Cleaned
 from terrapanel.operators.signals import with_signals
 from terrapanel.plans import analyze, clean, convert, explore, quality, revise
 from terrapanel.sources.folders import Folder, materialize
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 # HotSpot interprets methods of more bytes than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -27,10 +27,6 @@ TINY_SKEW_LIMITS = {
 }
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def shuffles(rows: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", plan_of(rows)))
 
@@ -70,6 +66,14 @@ def test_cleaning_scans_each_raw_table_twice(spark, small_dir, plans_run):
     assert {scans(plans_run)[table] for table in SOURCE_TABLES} == {2}
 
 
+@pytest.mark.parametrize(("job", "most"), [(clean.clean_conflict_events, 11), (clean.clean_epidemic_daily, 9)])
+def test_cleaning_takes_its_counts_from_its_writes(spark, small_dir, job, most):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", job.__name__)
+    job(spark, small_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)) <= most
+
+
 def test_conversion_splits_the_content_twice(spark, small_dir, plans_run):
     convert.convert_landed_files(spark, small_dir)
     assert sum("regexp_extract_all(content" in plan for plan in plans_run) == 2
