@@ -19,6 +19,11 @@ IS_CELL = "country IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL"
 _RISK_FEATURE = f"concat('inform_', {feature_label('indicatorid')})"
 _HEALTH_FEATURE = f"concat('whs_', {feature_label('indicatorcode')})"
 _HEALTH_VALUE = read_number("numericvalue")
+# The feature that a row of each table belongs to, and its value.
+OBSERVATIONS = {
+    "risk_indicators": (_RISK_FEATURE, "indicatorscore"),
+    "health_statistics": (_HEALTH_FEATURE, _HEALTH_VALUE),
+}
 
 
 def _labelled(rows: DataFrame, feature: str, value: str, *extra: str) -> DataFrame:
@@ -32,12 +37,12 @@ def _annual_groups(labelled: DataFrame, *extra_aggregates: str) -> DataFrame:
 
 def risk_indicator_groups(rows: DataFrame, *extra_aggregates: str) -> DataFrame:
     """The mean score per country, year and indicator. Ids that differ only in case or punctuation are one."""
-    return _annual_groups(_labelled(rows, _RISK_FEATURE, "indicatorscore"), *extra_aggregates)
+    return _annual_groups(_labelled(rows, *OBSERVATIONS["risk_indicators"]), *extra_aggregates)
 
 
 def health_groups(rows: DataFrame, *extra_aggregates: str) -> DataFrame:
     """The mean value per country, year and indicator, over all population groups."""
-    return _annual_groups(_labelled(rows, _HEALTH_FEATURE, _HEALTH_VALUE), *extra_aggregates)
+    return _annual_groups(_labelled(rows, *OBSERVATIONS["health_statistics"]), *extra_aggregates)
 
 
 def chosen_indicators_wide(means: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,21 +1,9 @@
-"""Feature cells that can take in new rows without the old ones being read again.
-
-A cell's state is an ``amount``, which is a running sum or maximum, and a ``weight``, which counts the values behind a
-mean. The same two numbers as of the first load are kept beside them, to show what late rows changed.
-"""
+"""Choosing rows by their time of arrival."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from terrapanel.catalog import KEY, sources_of
-from terrapanel.functions.aggregates import total
-from terrapanel.functions.months import IS_DATED
-from terrapanel.functions.quoting import exprs
-from terrapanel.operators.cells import feature_name_by_source
-from terrapanel.operators.rollups import MEASURES
-from terrapanel.operators.silver import accepted
-
 _TICK = timedelta(microseconds=1)
 
 
@@ -28,54 +16,3 @@ def arrival_span(rows: DataFrame) -> tuple[datetime, datetime]:
 def arrived(rows: DataFrame, start: datetime = datetime.min, end: datetime = datetime.max) -> DataFrame:
     """A filter that reaches the scan, so that files holding only other arrivals are skipped."""
     return rows.where(f"retrieved_at_utc >= TIMESTAMP_NTZ '{start}' AND retrieved_at_utc < TIMESTAMP_NTZ '{end}'")
-
-
-def arrival_tally(rows: DataFrame) -> list[int]:
-    """The number of rows and a checksum of their arrival times. Both add up over loads."""
-    return list(rows.selectExpr("count(*)", total("hash(retrieved_at_utc) % 65536")).first())
-
-
-def cell_states(table: str, silver: DataFrame, load: int) -> DataFrame:
-    """The states of the cells that one load of a raw table's Silver rows contributes to. Loads count from 1."""
-    states = (
-        f"""struct(
-            {feature_name_by_source(sources_of(table), measure.name)} AS feature,
-            '{measure.kind}' AS kind,
-            double({f"sum({measure.value})" if measure.kind == "mean" else measure.aggregate}) AS amount,
-            bigint({f"count({measure.value})" if measure.kind == "mean" else "NULL"}) AS weight
-        )"""
-        for measure in MEASURES[table]
-    )
-    initial = ("amount", "weight") if load == 1 else ("double(NULL)", "bigint(NULL)")
-    return (
-        accepted(silver)
-        .withColumnRenamed("source_dataset", "source")
-        .groupBy("source", *KEY)
-        .agg(*exprs(f"IF({IS_DATED}, array({', '.join(states)}), NULL) AS states"))
-        .selectExpr(*KEY, "inline(states)")
-        .where("feature IS NOT NULL AND amount IS NOT NULL")
-        .selectExpr("*", f"{initial[0]} AS initial_amount", f"{initial[1]} AS initial_weight", f"{load} AS first_load")
-    )
-
-
-def combine_states(states: DataFrame) -> DataFrame:
-    """One state per cell from the states of several loads."""
-    aggregates = exprs(
-        "IF(kind = 'max', max(amount), sum(amount)) AS amount",
-        "sum(weight) AS weight",
-        "max(initial_amount) AS initial_amount",
-        "max(initial_weight) AS initial_weight",
-        "min(first_load) AS first_load",
-    )
-    return states.groupBy(*KEY, "feature", "kind").agg(*aggregates)
-
-
-def cell_values(states: DataFrame) -> DataFrame:
-    """Each cell's value now and after the first load, and the load that brought the cell into being."""
-    return states.selectExpr(
-        *KEY,
-        "feature",
-        "amount / coalesce(weight, 1) AS value",
-        "initial_amount / coalesce(initial_weight, 1) AS initial_value",
-        "first_load",
-    )

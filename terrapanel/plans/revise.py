@@ -54,13 +54,21 @@ def conflict_totals_as_known(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def refresh_feature_table(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
+    vanished_files: str | None = None,
 ) -> DataFrame:
     """Bring the monthly cells in ``features/refreshed`` up to date from the rows that have arrived since the last run.
 
-    There is one load up to each cutoff and one for the rest. Late rows change the month that they belong to. Every
-    row of a new input file counts, whatever its arrival time. A table that was rewritten as a whole is recognized as
-    such, and rebuilt if its earlier rows are no longer the same.
+    There is one load up to each cutoff and one for the rest. Late rows change the month that they belong to, and every
+    row of a new input file counts, whatever its arrival time. A corrected file is taken back and applied again, and
+    files that were merely compacted or copied count once.
+
+    A file that is gone counts as archived: its rows stay in the cells. If other files bring early rows at the same
+    time, these may or may not be its own. The job then refuses to guess, and ``vanished_files`` has to say ``archived``
+    or ``withdrawn``. Withdrawn files, and rows that a rewritten file has lost, are taken back.
     """
     folder = output_folder(spark, output_dir) / "features/refreshed"
-    return refresh.cell_values(refresh_cells(folder, input_dir, cutoffs))
+    return refresh_cells(folder, input_dir, cutoffs, vanished_files).drop("source")

@@ -2,118 +2,155 @@
 
 A table's progress is a moment and a ledger of files: of the files in the ledger, the rows that arrived before that
 moment are in the cells. A load adds the rows from that moment on, and the earlier ones of files that the ledger lacks.
-So neither an equal time stamp nor a table that lags behind loses a row, and files that were taken in may be archived.
+So neither an equal time stamp nor a table that lags behind loses a row.
+
+Each file has partial states of its own, so it can be taken back. What it means that a file is gone is decided by
+:func:`_withdrawn`, from what the rows prove and what the caller says, and is refused where neither settles it.
 """
 
 import warnings
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.catalog import KEY, sources_of
+from terrapanel.cell_store import CellStore
 from terrapanel.errors import ChangedInput, DataWarning
 from terrapanel.frames import union_all
-from terrapanel.functions.quoting import literals
-from terrapanel.operators import refresh
+from terrapanel.functions.aggregates import nulls_last, total
+from terrapanel.functions.quoting import exprs, quoted
+from terrapanel.operators.partials import partial_states
+from terrapanel.operators.refresh import arrived
 from terrapanel.operators.rollups import MEASURES
 from terrapanel.operators.silver import of_known_sources, to_silver
 from terrapanel.session import run_each
-from terrapanel.sources.folders import Folder, file_listing
-from terrapanel.sources.merged_table import MergedTable
-from terrapanel.sources.tables import locate_table, read_table
+from terrapanel.sources.folders import Folder, materialize, materialize_measured
+from terrapanel.sources.table_files import TableFiles
+
+VANISHED_FILES = ("archived", "withdrawn")
 
+_LEDGER_SCHEMA = "table_name STRING, file_key BIGINT, path STRING, rows BIGINT, digest DECIMAL(30), is_present BOOLEAN"
 
-def refresh_cells(folder: Folder, input_dir: str, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Apply the loads up to the cutoffs that are still due, and one for all else. Returns the cells' states.
+
+def refresh_cells(folder: Folder, input_dir: str, cutoffs: Sequence[datetime], vanished: str | None) -> DataFrame:
+    """Apply the loads up to the cutoffs that are still due, and one for all else. Returns the cells.
 
     A load's rows and the progress of all tables are committed together.
     """
-    stored = MergedTable(folder, KEY, refresh.combine_states)
-    feeds = run_each(folder.spark, lambda table: _Feed(folder.spark, input_dir, table, stored), MEASURES)
-    if not stored.facts.get("caught_up"):
-        for cutoff in [*sorted(cutoffs)[stored.facts.get("loads", 0) :], None]:
-            _apply_load(folder.spark, stored, feeds, cutoff)
-    elif any(feed.has_new_files for feed in feeds.values()):
-        _apply_load(folder.spark, stored, feeds, None)
-    return stored.read()
-
-
-def _apply_load(spark: SparkSession, stored: MergedTable, feeds: Mapping[str, "_Feed"], end: datetime | None) -> None:
-    load = stored.facts.get("loads", 0) + 1
-    obsolete = [
-        source.feature_name(measure.name)
-        for table, feed in feeds.items()
-        if feed.is_rewritten
-        for source in sources_of(table)
-        for measure in MEASURES[table]
-    ]
-    states = run_each(spark, lambda table: refresh.cell_states(table, feeds[table].take(end), load), feeds)
-    if obsolete:
-        states["kept"] = stored.read().where(f"feature NOT IN ({literals(obsolete)})")
-    facts = {"loads": load, "caught_up": end is None} | {table: feed.progress for table, feed in feeds.items()}
-    ledger = union_all(feed.next_ledger() for feed in feeds.values())
-    stored.merge(str(load), union_all(states.values()), facts, ledger, start_over=bool(obsolete))
+    if vanished not in (None, *VANISHED_FILES):
+        raise ValueError(f"Vanished files are {' or '.join(VANISHED_FILES)}, not {vanished}")
+    store = CellStore(folder, _LEDGER_SCHEMA)
+    feeds = run_each(folder.spark, lambda table: _Feed(folder.spark, input_dir, table, store, vanished), MEASURES)
+    if not store.facts.get("caught_up"):
+        ends = [*sorted(cutoffs)[store.facts.get("load", 0) :], None]
+    else:
+        ends = [None] if any(feed.has_changes for feed in feeds.values()) else []
+
+    if ends or any(feed.has_lost_files for feed in feeds.values()):
+        ledger = materialize(union_all(feed.ledger for feed in feeds.values()))
+        for end in ends:
+            _apply_load(store, feeds, ledger, end)
+        if not ends:
+            store.update(store.facts["load"], None, ledger, store.facts)
+    for notice in (notice for feed in feeds.values() for notice in feed.notices):
+        warnings.warn(DataWarning(notice), stacklevel=3)
+    return store.cells()
+
+
+def _apply_load(store: CellStore, feeds: Mapping[str, "_Feed"], ledger: DataFrame, end: datetime | None) -> None:
+    states = run_each(ledger.sparkSession, lambda table: feeds[table].take(end, ledger), feeds)
+    facts = {"caught_up": end is None} | {table: feed.progress for table, feed in feeds.items()}
+    store.update(store.facts.get("load", 0) + 1, union_all(states.values()), ledger, facts)
 
 
 class _Feed:
-    """The files that one raw table has at this moment, and which of their rows are still to be taken in."""
-
-    def __init__(self, spark: SparkSession, input_dir: str, table: str, stored: MergedTable):
-        self._spark, self._input_dir, self._table, self._stored = spark, input_dir, table, stored
-        progress = stored.facts.get(table, {"until": datetime.min.isoformat(), "tally": [0, 0]})
-        self._until, self._tally = datetime.fromisoformat(progress["until"]), progress["tally"]
-        self._files = file_listing(locate_table(spark, input_dir, table))
-        unknown = self._files.subtract(self._ledger()) if stored.facts else self._files
-        self.has_new_files, self.is_rewritten = not unknown.isEmpty(), False
-        # Once a load has taken all there was, the files of the ledger have nothing left and are not opened again.
-        self._rows = self._silver(unknown if stored.facts.get("caught_up") else self._files)
-        self._late = self._late_rows(unknown) if stored.facts and self.has_new_files else []
+    """The files that one raw table has at this moment, its next ``ledger``, and which rows are still to be taken in."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, table: str, store: CellStore, vanished: str | None):
+        self._table, self._files = table, TableFiles(spark, input_dir, table)
+        self._until, self._last_arrival = map(datetime.fromisoformat, store.facts.get(table, [str(datetime.min)] * 2))
+        self._is_caught_up, self._owes_early_rows = store.facts.get("caught_up", False), bool(store.facts)
+        listing, known = self._files.listing, store.ledger.where(f"table_name = '{table}'")
+
+        new = listing.join(known, "file_key", "anti")
+        self._new_rows = self._files.read(new.selectExpr("min(changed_at)").first()[0] if store.facts else 0)
+        surveyed = self._surveyed(new, store.facts.get("revision", 0))
+        self._new, (count, last_arrival) = materialize_measured(surveyed, "count(*)", "string(max(last_arrival))")
+        if last_arrival:
+            self._last_arrival = max(self._last_arrival, datetime.fromisoformat(last_arrival))
+
+        gone = known.where("is_present").join(listing, "file_key", "anti")
+        self.has_lost_files = bool(store.facts) and not gone.isEmpty()
+        withdrawn, self.notices = _withdrawn(table, gone, self._new, vanished) if self.has_lost_files else (gone, [])
+        self.has_changes = bool(count) or (self.has_lost_files and not withdrawn.isEmpty())
+
+        files = union_all([known.join(withdrawn, "file_key", "anti").drop("is_present"), self._new])
+        marked = files.join(listing.selectExpr("file_key", "TRUE AS is_present"), "file_key", "left")
+        self.ledger = marked.fillna({"is_present": False}).select(*known.columns)
 
     @property
-    def progress(self) -> dict:
-        return {"until": self._until.isoformat(), "tally": self._tally}
-
-    def take(self, end: datetime | None) -> DataFrame:
-        """The rows not taken yet that arrived before ``end``, or all of them."""
-        end = max(self._until, end or refresh.arrival_span(refresh.arrived(self._rows, self._until))[1])
-        rows = union_all([refresh.arrived(self._rows, self._until, end), *self._late])
-        self._tally = [old + new for old, new in zip(self._tally, refresh.arrival_tally(rows), strict=True)]
-        self._until, self._late, self.is_rewritten = end, [], False
-        return rows
-
-    def next_ledger(self) -> DataFrame:
-        """Every file that the table has ever had, and whether it still ``was_there`` in this run."""
-        files = self._files.selectExpr("*", "TRUE AS was_there")
-        if self._stored.facts:
-            files = files.union(self._ledger().subtract(self._files).selectExpr("*", "FALSE AS was_there"))
-        return files.selectExpr("*", f"'{self._table}' AS table_name")
-
-    def _ledger(self, condition: str = "TRUE") -> DataFrame:
-        return self._stored.ledger().where(f"table_name = '{self._table}' AND {condition}").select(*self._files.columns)
-
-    def _silver(self, files: DataFrame) -> DataFrame:
-        """The rows of exactly these files. Their paths are what any scan of them holds anyway."""
-        paths = [file.path for file in files.collect()]
-        raw = read_table(self._spark, self._input_dir, self._table, files=paths)
-        return of_known_sources(self._table, to_silver(self._table, raw if paths else raw.limit(0)))
-
-    def _late_rows(self, unknown: DataFrame) -> list[DataFrame]:
-        """The rows of new files that arrived before the stored moment, unless those files rewrite earlier ones."""
-        late = refresh.arrived(self._silver(unknown), end=self._until)
-        gone = self._ledger("was_there").subtract(self._files)
-        if gone.isEmpty() or late.isEmpty():
-            return [late]
-        earlier = refresh.arrived(self._silver(self._files), end=self._until)
-        tally = refresh.arrival_tally(earlier)
-        if tally == self._tally:
-            return []
-        if tally[0] >= self._tally[0]:
-            warnings.warn(DataWarning(f"{self._table} was rewritten with other rows, and is rebuilt"), stacklevel=2)
-            self._tally, self.is_rewritten = [0, 0], True
-            return [earlier]
-        if not gone.join(unknown, "path", "semi").isEmpty():
-            raise ChangedInput(f"A file of {self._table} lost rows that were taken in; start a new output folder")
-        message = f"New files of {self._table} replace others and hold early rows; these are counted as late deliveries"
-        warnings.warn(DataWarning(message), stacklevel=2)
-        return [late]
+    def progress(self) -> list[str]:
+        """The moment up to which rows have been taken, and the last arrival in any file."""
+        return [str(self._until), str(self._last_arrival)]
+
+    def take(self, end: datetime | None, ledger: DataFrame) -> DataFrame:
+        """The states of the rows not taken yet that arrived before ``end``, or of all of them."""
+        end = max(self._until, end or self._last_arrival + timedelta(microseconds=1))
+        if self._is_caught_up:
+            parts = [self._states(arrived(self._new_rows), self._new)]
+        else:
+            parts = [self._states(arrived(self._files.read(), self._until, end), ledger)]
+            if self._owes_early_rows:
+                parts.append(self._states(arrived(self._new_rows, end=self._until), self._new))
+        self._until, self._owes_early_rows = end, False
+        return union_all(parts)
+
+    def _states(self, raw: DataFrame, files: DataFrame) -> DataFrame:
+        states = partial_states(self._table, of_known_sources(self._table, to_silver(self._table, raw)), "file_key")
+        return states.join(files.select("file_key", "origin"), "file_key")
+
+    def _surveyed(self, new: DataFrame, revision: int) -> DataFrame:
+        """New files with the number and a digest of their rows, and of the ``early`` ones before the stored moment."""
+        raw, is_early = self._new_rows, f"retrieved_at_utc < TIMESTAMP_NTZ '{self._until}'"
+        digest = f"CAST(xxhash64({nulls_last(*map(quoted, sorted(raw.drop('file_key').columns)))}) AS DECIMAL(20))"
+        aggregates = exprs(
+            "count(*) AS rows",
+            "sum(digest) AS digest",
+            f"count_if({is_early}) AS early_rows",
+            f"sum(digest) FILTER (WHERE {is_early}) AS early_digest",
+            "max(retrieved_at_utc) AS last_arrival",
+        )
+        totals = raw.selectExpr("file_key", "retrieved_at_utc", f"{digest} AS digest").groupBy("file_key")
+        named = new.selectExpr("*", f"'{self._table}' AS table_name", f"xxhash64(file_key, {revision}) AS origin")
+        return named.join(totals.agg(*aggregates), "file_key", "left").fillna(0)
+
+
+def _withdrawn(table: str, gone: DataFrame, new: DataFrame, vanished: str | None) -> tuple[DataFrame, list[str]]:
+    """Which of the files that are gone must be taken back, and what the caller should be told. The others stay counted.
+
+    All are taken back if the caller says so, or if the early rows of the new files are exactly theirs, as after a
+    compaction. Otherwise only *corrected* ones are: those whose name now holds early rows again.
+    """
+    lost = gone.selectExpr(total("rows"), total("digest")).first()
+    if vanished == "withdrawn" or lost == new.selectExpr(total("early_rows"), total("early_digest")).first():
+        return gone, []
+    versions = materialize(gone.join(new.select("path", "early_rows"), "path", "full"))
+    is_corrected = "rows > 0 AND coalesce(early_rows, 0) > 0"
+    corrected, shrunk, absent, reused, has_more = versions.selectExpr(
+        f"count_if({is_corrected})",
+        f"min(path) FILTER (WHERE {is_corrected} AND early_rows < rows)",
+        f"min(path) FILTER (WHERE rows > 0 AND NOT ({is_corrected}))",
+        "min(path) FILTER (WHERE rows > 0 AND early_rows = 0)",
+        "bool_or(early_rows > coalesce(rows, 0))",
+    ).first()
+    if shrunk:
+        raise ChangedInput(f"{shrunk} of {table} lost rows; if they were withdrawn, say so with vanished_files")
+    if absent and has_more and vanished is None:
+        raise ChangedInput(
+            f"{absent} of {table} is gone, and new files hold early rows that may or may not stand for its own; "
+            "say with vanished_files whether it was archived or withdrawn"
+        )
+    notices = [f"{table} was rewritten; {corrected} of its files are taken back and applied again"] * bool(corrected)
+    if reused and vanished is None:
+        notices.append(f"{reused} of {table} now holds only later rows; its earlier ones count as archived")
+    return versions.where(is_corrected), notices

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrapanel.errors import MissingInput
+from terrapanel.frames import small_frame
 from terrapanel.sources.folders import Folder, ScratchFolder
 
 REMEMBERED_BATCHES = 32
@@ -27,11 +28,13 @@ class MergedTable:
     so a row is rewritten, and a read meets versions, only in proportion to the logarithm of the table's size.
 
     A commit note names the versions in force. Until it is written, readers and reruns see the table as it was, so a
-    stopped merge loses and doubles nothing.
+    stopped merge loses and doubles nothing. With a ``schema``, the table is empty rather than absent before the first.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]):
-        self._folder, self._key, self._reduce = folder, key, reduce
+    def __init__(
+        self, folder: Folder, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame], schema: str | None = None
+    ):
+        self._folder, self._key, self._reduce, self._schema = folder, key, reduce, schema
         self._own_versions: dict[str, ScratchFolder] = {}
         notes = sorted(filter(None, map(folder.read_note, _COMMIT_NOTES)), key=lambda note: note["number"])
         self._previous, self._commit = [_NO_COMMIT, _NO_COMMIT, *notes][-2:]
@@ -52,7 +55,16 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        return self._reduce(self._stored())
+        return self._reduce(self.unmerged())
+
+    def unmerged(self, previous: bool = False) -> DataFrame:
+        """The stored rows of the last commit, or of the one before it, without ``reduce``."""
+        commit = self._previous if previous else self._commit
+        if commit["number"]:
+            return self._scan(list(commit["versions"]), StructType.fromJson(commit["schema"]))
+        if self._schema is None:
+            raise MissingInput(f"Nothing has been merged into {self._folder.path} yet")
+        return small_frame(self._folder.spark, [], self._schema)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the stored ``keys`` in their columns, which are non-null parts of the key.
@@ -60,27 +72,20 @@ class MergedTable:
         Files are sorted by the key, so the keys' range lets the scan skip most row groups. Only matches are merged.
         """
         bounds = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
-        rows = self._stored()
+        rows = self.unmerged()
         for name, (low, high) in zip(keys.columns, bounds, strict=True):
             rows = rows.where(F.col(name).between(low, high))
         return self._reduce(rows.join(keys, keys.columns, "semi"))
 
-    def merge(
-        self,
-        batch: str,
-        rows: DataFrame,
-        facts: Mapping | None = None,
-        ledger: DataFrame | None = None,
-        start_over: bool = False,
-    ) -> None:
+    def merge(self, batch: str, rows: DataFrame, facts: Mapping | None = None, ledger: DataFrame | None = None) -> None:
         """Fold rows into the table, unless they are one of its last :attr:`batches`.
 
-        A few ``facts`` and a ``ledger`` of any size are committed with them. ``start_over`` forgets all earlier rows.
+        A few ``facts`` and a ``ledger`` of any size are committed with them.
         """
         if batch in self._commit["batches"]:
             return
         reduced = self._reduce(rows)
-        versions = ({} if start_over else self._commit["versions"]) | self._write_version(reduced)
+        versions = self._commit["versions"] | self._write_version(reduced)
         if outgrown := _outgrown(versions):
             compacted = self._write_version(self._reduce(self._scan(outgrown, reduced.schema)))
             versions = {name: size for name, size in versions.items() if name not in outgrown} | compacted
@@ -105,11 +110,6 @@ class MergedTable:
     def _referenced(self) -> set[str]:
         return {name for note in (self._previous, self._commit) for name in (*note["versions"], note["ledger"])}
 
-    def _stored(self) -> DataFrame:
-        if not self._commit["number"]:
-            raise MissingInput(f"Nothing has been merged into {self._folder.path} yet")
-        return self._scan(list(self._commit["versions"]), StructType.fromJson(self._commit["schema"]))
-
     def _scan(self, versions: Sequence[str], schema: StructType) -> DataFrame:
         return self._folder.spark.read.schema(schema).parquet(*((self._folder / name).pattern for name in versions))
 

@@ -1,6 +1,7 @@
 """Merges, refreshes and streams give the same result however the rows are split, repeated or interrupted."""
 
 import json
+import warnings
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -15,7 +16,15 @@ from terrapanel.operators.rollups import MEASURES
 from terrapanel.plans.revise import refresh_feature_table, upsert_conflict_revisions
 from terrapanel.sources.folders import Folder
 from terrapanel.streaming import jobs
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, sql_rows, stored_table, write_table
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    sql_rows,
+    stored_table,
+    write_files,
+    write_table,
+)
 
 WITHOUT_KEY = "FROM conflict_rows WHERE NOT has_code OR year IS NULL OR month IS NULL"
 
@@ -117,9 +126,13 @@ class TestLaterDeliveries:
         return str(tmp_path)
 
     @staticmethod
-    def assert_refresh_equals_rebuild(spark, input_dir: str, out_dir: str) -> None:
+    def assert_refresh_equals_rebuild(spark, input_dir: str, out_dir: str, **options) -> None:
         rebuilt = feature_cells(spark, input_dir, tuple(MEASURES)).drop("source")
-        assert_same_rows(refresh_feature_table(spark, input_dir, out_dir).select(*rebuilt.columns), rebuilt)
+        assert_same_rows(refresh_feature_table(spark, input_dir, out_dir, **options).select(*rebuilt.columns), rebuilt)
+
+    @staticmethod
+    def cases_by_month(refreshed) -> dict[int, float]:
+        return dict(refreshed.where("feature = 'who_covid_covid_new_cases'").select("month", "value").collect())
 
     def test_equal_and_earlier_stamps_count_once_even_after_stops(self, spark, input_dir, out_dir, stop_once):
         write_table(input_dir, "disaster_alerts", [self.ALERT], part="second")
@@ -139,3 +152,37 @@ class TestLaterDeliveries:
         write_table(input_dir, "epidemic_daily", [self.LAGGING], part="first")
         with pytest.raises(ChangedInput):
             refresh_feature_table(spark, input_dir, out_dir)
+        self.assert_refresh_equals_rebuild(spark, input_dir, out_dir, vanished_files="withdrawn")
+
+    def test_values_and_months_that_are_corrected_under_the_same_stamp_replace_the_old(self, spark, input_dir, out_dir):
+        stamped = self.REPORT | {"retrieved_at_utc": self.NEWEST}
+        corrected = [stamped | {"new_cases": "500"}, stamped | {"date_reported": "2020-02-02"}]
+        write_table(input_dir, "epidemic_daily", corrected, part="first")
+        write_table(input_dir, "disaster_alerts", [self.ALERT | {"severity_value": 1.0}], part="first")
+        self.assert_refresh_equals_rebuild(spark, input_dir, out_dir)
+        assert self.cases_by_month(refresh_feature_table(spark, input_dir, out_dir)) == {5: 500, 2: 5}
+
+    def test_late_rows_beside_a_vanished_file_need_the_callers_word(self, spark, input_dir, out_dir):
+        Path(input_dir, "epidemic_daily.parquet/first.parquet").unlink()
+        late = [self.LAGGING | {"date_reported": "2020-02-02"}] * 2
+        write_table(input_dir, "epidemic_daily", late, part="late")
+        with pytest.raises(ChangedInput, match="first.parquet of epidemic_daily is gone"):
+            refresh_feature_table(spark, input_dir, out_dir)
+        archived = refresh_feature_table(spark, input_dir, out_dir, vanished_files="archived")
+        assert self.cases_by_month(archived) == {5: 10, 2: 10}
+
+        # The same rows in other files are recognized by their digest, and the archived ones stay.
+        Path(input_dir, "epidemic_daily.parquet/late.parquet").unlink()
+        for number, row in enumerate(late):
+            write_table(input_dir, "epidemic_daily", [row], part=f"rewritten-{number}")
+        with warnings.catch_warnings(action="error", category=DataWarning):
+            assert self.cases_by_month(refresh_feature_table(spark, input_dir, out_dir)) == {5: 10, 2: 10}
+
+    def test_a_table_of_csv_files_is_followed_file_by_file(self, spark, tmp_path, out_dir):
+        header = "id,iso3,country,severity_value,from_date,retrieved_at_utc\n"
+        for table in ("conflict_events", "epidemic_daily"):
+            input_dir = write_table(tmp_path, table, [])
+        for severities in ({"a.csv": 9, "b.csv": 2}, {"a.csv": 1}):
+            files = {name: f"{header}1,AAA,A,{value},2019-05-05,{self.NEWEST}" for name, value in severities.items()}
+            write_files(tmp_path / "disaster_alerts.csv", files)
+            self.assert_refresh_equals_rebuild(spark, input_dir, out_dir, cutoffs=())
