@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from terrapanel.errors import MissingInput
 from terrapanel.frames import collect_small, with_costly
 from terrapanel.functions.csv_text import count_fields, first_line, is_pointer, split_fields, split_lines
 from terrapanel.functions.text import slug
@@ -97,9 +98,11 @@ def explode_records(blocks: DataFrame, *columns: str, outer: bool = False) -> Da
     return with_costly(numbered, f"{split_fields('record')} AS fields").drop("record")
 
 
-def newest_snapshot(landed: DataFrame) -> date | None:
-    """The last download run, if there is one."""
-    return landed.selectExpr("max(snapshot_date)").first()[0]
+def newest_snapshot(landed: DataFrame, wanted: date | None = None) -> date | None:
+    """The last download run, if there is one; or the ``wanted`` one, which must exist."""
+    if wanted and landed.where(landed.snapshot_date == wanted).isEmpty():
+        raise MissingInput(f"No file landed in a download run of {wanted}")
+    return wanted or landed.selectExpr("max(snapshot_date)").first()[0]
 
 
 def snapshot_dates(landed: DataFrame) -> list[date]:

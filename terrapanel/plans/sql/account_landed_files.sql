@@ -1,25 +1,6 @@
-WITH routed AS (
-    SELECT file_id, file_name, snapshot_date, row_count, if(is_blank(source_name), NULL, source_name) AS source_name
-    FROM landed_status
-    LEFT JOIN source_routes USING (file_name)
-),
-fated AS (
-    SELECT routed.*,
-           CASE WHEN snapshot_date < (SELECT max(snapshot_date) FROM landed_files) THEN 'superseded'
-                WHEN NOT regexp_matches(file_name, '\.(csv|xlsx)$') THEN 'ignored'
-                WHEN (snapshot_date, file_name) IN (
-                    SELECT (snapshot_date, file_name) FROM conversion_verdicts WHERE status = 'failed'
-                ) THEN 'failed'
-                WHEN status IS NULL THEN 'empty_sheet'
-                WHEN status = 'raw_only' THEN 'raw_only'
-                WHEN source_name IS NULL THEN 'unrouted'
-                WHEN source_role = 'metadata' THEN 'metadata_skipped'
-                WHEN source_role IS NULL OR source_name NOT IN (SELECT source FROM source_prefixes)
-                    THEN 'missing_handler'
-                ELSE 'routed' END AS fate
-    FROM routed
-    LEFT JOIN (SELECT file_id, status FROM conversion_verdicts) USING (file_id)
-    LEFT JOIN cleaning_rules USING (source_name)
+WITH fated AS (
+    SELECT * REPLACE (if(snapshot_date < (SELECT max(snapshot_date) FROM landed_files), 'superseded', fate) AS fate)
+    FROM fates_by_run
 ),
 codes AS (
     SELECT file_id, count(*) FILTER (NOT is_blank(iso3)) AS accepted FROM standardize_landed_rows GROUP BY file_id

@@ -1,8 +1,3 @@
--- Every field of every record that reaches cleaning, with the record's standardized key.
-SELECT source_name AS source, file_id, record_number, iso3, country, year, month, header_slug AS column_name,
-       fields[position] AS text
-FROM standardize_landed_rows
-JOIN account_landed_files USING (file_id)
-JOIN landed_records USING (file_id, record_number)
-JOIN landed_headers USING (file_id)
-WHERE fate = 'routed'
+SELECT * EXCLUDE (snapshot_date)
+FROM routed_fields_by_run
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM landed_files)
