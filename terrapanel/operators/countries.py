@@ -11,6 +11,7 @@ from terrapanel.functions.aggregates import most_frequent, nulls_last
 from terrapanel.functions.quoting import exprs
 from terrapanel.functions.text import code_key, is_blank, name_key, present
 from terrapanel.operators.components import smallest_connected
+from terrapanel.operators.edit_join import within_edits
 from terrapanel.sources.folders import materialize
 
 _PLACE = ("iso3", "country", "mission", "region")
@@ -57,6 +58,31 @@ def fill_country_from_post(silver: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def nearest_posts(alerts: DataFrame, places: DataFrame, edits: int) -> DataFrame:
+    """For each distinct ``typed_post``, the nearest of the stored ``places`` within so many edits, and its country.
+
+    Of several that are equally near, the first by name is given, but as ``ambiguous`` and without a country.
+    """
+    named = alerts.where("typed_post IS NOT NULL").groupBy("typed_post")
+    typed = materialize(named.agg(*exprs("count(*) AS alert_rows")))
+    by_distance = ", ".join(f"count_if(distance = {distance})" for distance in range(edits + 1))
+    aggregates = exprs(
+        "count(*) AS candidates",
+        "min(struct(distance, known)).known AS post_key",
+        "min(distance) AS distance",
+        f"array({by_distance})[min(distance)] > 1 AS ambiguous",
+    )
+    near = within_edits(typed.select("typed_post"), places.select("post_key"), edits)
+    certain = (f"IF(ambiguous, NULL, {name}) AS {name}" for name in ("iso3", "country"))
+    matches = (
+        near.groupBy(*exprs("typed AS typed_post"))
+        .agg(*aggregates)
+        .join(places, "post_key")
+        .selectExpr("typed_post", "candidates", "post_key", "distance", "ambiguous", *certain)
+    )
+    return typed.join(matches, "typed_post", "left").fillna({"candidates": 0, "ambiguous": False})
+
+
 def most_listed(lookup: DataFrame, column: str) -> DataFrame:
     """Each code of the post lookup with the non-blank value of ``column`` that is listed with it most often."""
     return (
