@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.catalog import KEY_TYPES, SOURCES
+from terrapanel.bucketed_store import BucketedPanel
+from terrapanel.catalog import KEY_TYPES, SOURCE_TABLES, SOURCES, sources_of
 from terrapanel.errors import GateFailed, IncompleteOutput
 from terrapanel.frames import collect_small, small_frame, union_all
-from terrapanel.inputs import cleaned_tables, monthly_cells, silver_tables
+from terrapanel.inputs import cleaned_table, cleaned_tables, input_fingerprints, monthly_cells, silver_tables
 from terrapanel.operators import assembly
 from terrapanel.operators.cells import cells_of
 from terrapanel.operators.cleaning import Cleaned, clean
@@ -24,6 +25,8 @@ from terrapanel.sources.tables import discover_tables, read_table
 
 WIDE_TABLE = "features/wide"
 LONG_TABLE = "features/long"
+REASSEMBLED_TABLE = "features/reassembled"
+BUCKETED_SOURCES = "bucketed"
 ASSEMBLY_REPORT = "reports/assembly"
 COLUMN_CATALOG = "reports/feature_columns"
 
@@ -77,6 +80,29 @@ def assemble_feature_table(spark: SparkSession, input_dir: str, output_dir: str
     return assembly.count_filled(table, [SOURCES[name] for name in LABEL_COLUMNS])
 
 
+def reassemble_feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the wide table in ``features/reassembled`` up to date, cleaning only the raw tables that have changed.
+
+    The cleaned sources are kept in the same buckets under ``bucketed``. So an unchanged source is neither read raw nor
+    shuffled before the table's final ordering. Returns what :func:`assemble_feature_table` returns.
+    """
+    inputs, out = input_fingerprints(spark, input_dir, SOURCE_TABLES), output_folder(spark, output_dir)
+    panel = BucketedPanel(out / BUCKETED_SOURCES)
+
+    def bring_up_to_date(table: str) -> None:
+        facts = {"input": inputs[table]}
+        if stale := [source.name for source in sources_of(table) if panel.facts(source) != facts]:
+            cleaned = cleaned_table(spark, input_dir, table).materialized()
+            run_each(spark, lambda name: panel.replace(SOURCES[name], cleaned, facts), stale)
+
+    run_each(spark, bring_up_to_date, SOURCE_TABLES)
+    with preferring(spark, WIDE_TABLE_SETTINGS):
+        table = (out / REASSEMBLED_TABLE).write_table(assembly.in_key_order(panel.assemble()))
+    if repeats := check_key(table).duplicate_key_rows:
+        warnings.warn(GateFailed(f"The feature table has {repeats} rows that repeat a key"), stacklevel=2)
+    return assembly.count_filled(table, [SOURCES[name] for name in LABEL_COLUMNS])
+
+
 def export_feature_table_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the wide table and export it as headered CSV in key order, for tools that cannot read Parquet.
 
