@@ -6,19 +6,21 @@ training, and a text belongs to the language that codes it in the fewest bits.
 A *gram* is an integer that holds a byte in its lowest place and the bytes before it in the higher ones.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrapanel.frames import collect_small, small_frame
 from terrapanel.llm.blocks import blocks, blockwise, flat_bytes, prefer_small_batches
 from terrapanel.llm.expressions import whole_text
-from terrapanel.sources.folders import materialize
+from terrapanel.sources.folders import ScratchFolder, materialize, shared_folder
+from terrapanel.sources.storage import locate
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -32,11 +34,14 @@ _BEFORE_TEXT = 0xFF  # The context of a text's first bytes; UTF-8 never has this
 
 
 class LanguageModel:
-    """Frozen counts ``(lang, order, gram, count)``, which :func:`train_language_model` bounds in number."""
+    """Frozen counts ``(lang, order, gram, count)``, as functions that load one group of languages each, by name.
 
-    def __init__(self, spark: SparkSession, counts: pa.Table):
-        self.counts = counts
-        self._shared = spark.sparkContext.broadcast(counts)
+    A task keeps a single group for good. Several are loaded in turn for every block of texts, which takes longer but
+    gives the same code lengths.
+    """
+
+    def __init__(self, groups: Sequence[Callable[[], pa.Table]]):
+        self.groups = groups
 
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the best ``lang``, its ``confidence`` and the ``bits_per_byte`` of its code, for a whole text.
@@ -45,8 +50,8 @@ class LanguageModel:
         first language by name. A null text, one without a letter, and any text if nothing was learned are ``und``,
         with confidence 0 and 8 bits per byte.
         """
-        shared = self._shared
-        return blockwise(lambda: _Classifier(shared.value).predict, PREDICTION_TYPE)(whole_text(text))
+        groups = self.groups
+        return blockwise(lambda: _Classifier(groups).predict, PREDICTION_TYPE)(whole_text(text))
 
     def keep(
         self,
@@ -60,7 +65,7 @@ class LanguageModel:
         A text that even its best language cannot compress is in none of them. A model that has learned nothing
         rejects only the texts without a letter.
         """
-        if not self.counts.num_rows and languages is None:
+        if not self.groups and languages is None:
             return documents.where(F.col("text").rlike(r"\p{L}"))
         found = self.predict()
         wanted = found.lang != UNDETERMINED if languages is None else found.lang.isin(*languages)
@@ -71,8 +76,8 @@ class LanguageModel:
 def train_language_model(documents: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole ``text`` that has a letter and a non-null ``lang``.
 
-    Repeated rows count again. The model holds at most ``max_grams`` counts beyond those of single bytes, shared evenly
-    by the languages; a tree that would be larger ends earlier on its rarest branches.
+    Repeated rows count again, and no count is dropped. ``max_grams`` changes no result: it is how many counts a task
+    loads at a time, though never fewer than those of one language.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be between 0 and 6")
@@ -87,7 +92,7 @@ def train_language_model(documents: DataFrame, order: int = ORDER, max_grams: in
         .groupBy("lang", "order", F.expr("gram & (shiftleft(1L, 8 * (`order` + 1)) - 1)").alias("gram"))
         .agg(F.sum("count").alias("count"))
     )
-    return LanguageModel(documents.sparkSession, _pruned(counts, max_grams).toArrow())
+    return LanguageModel(_in_groups(counts, max_grams))
 
 
 def context_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -128,8 +133,9 @@ class ContextTree:
     def __init__(self, counts: pa.Table):
         counts = counts.sort_by("gram")
         orders, grams, uses = (counts[name].to_numpy() for name in ("order", "gram", "count"))
+        self.order = int(orders.max())
         self._levels: list[_Level] = []
-        for order in range(orders.max() + 1):
+        for order in range(self.order + 1):
             shorter = self._levels[-1] if order else None
             self._levels.append(_Level(grams[orders == order], uses[orders == order], shorter))
 
@@ -166,30 +172,44 @@ class _Level:
 
 
 class _Classifier:
-    def __init__(self, counts: pa.Table):
-        self._languages = sorted(counts["lang"].unique().to_pylist())
-        self._trees = [ContextTree(counts.filter(pc.equal(counts["lang"], name))) for name in self._languages]
-        self._order = pc.max(counts["order"]).as_py() or 0
+    def __init__(self, groups: Sequence[Callable[[], pa.Table]]):
+        self._groups, self._trees_of = groups, lru_cache(maxsize=1)(_trees)
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        bits, sizes = np.zeros((max(len(self._trees), 1), len(texts))), np.zeros(len(texts))
-        for grams, offsets in context_grams(texts, self._order):
-            encoded, present = pa.array(grams).dictionary_encode(), np.diff(offsets) > 0
-            distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            sizes += np.diff(offsets)
-            for own, tree in zip(bits, self._trees):
-                own[present] += np.add.reduceat(tree.code_lengths(distinct)[uses], offsets[:-1][present])
-
-        decided = _has_letter(texts) & bool(self._trees)
-        names = pa.array([*self._languages, UNDETERMINED])
+        by_language, sizes = {}, np.zeros(len(texts))
+        for group in self._groups:
+            found, sizes = _text_code_lengths(self._trees_of(group), texts)
+            by_language |= found
+
+        bits = np.array([*by_language.values()] or [sizes])
+        decided = _has_letter(texts) & bool(by_language)
+        names = pa.array([*by_language, UNDETERMINED])
         fields = {
-            "lang": names.take(np.where(decided, bits.argmin(0), len(self._languages))),
+            "lang": names.take(np.where(decided, bits.argmin(0), len(by_language))),
             "confidence": np.where(decided, 1 / np.exp2(bits.min(0) - bits).sum(0), 0),
             "bits_per_byte": np.where(decided, bits.min(0) / np.maximum(sizes, 1), 8),
         }
         return pa.record_batch(fields).to_struct_array()
 
 
+def _trees(load: Callable[[], pa.Table]) -> dict[str, ContextTree]:
+    counts = load()
+    languages = sorted(counts["lang"].unique().to_pylist())
+    return {name: ContextTree(counts.filter(pc.equal(counts["lang"], name))) for name in languages}
+
+
+def _text_code_lengths(trees: Mapping[str, ContextTree], texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The bits that each language takes for each text, and the bytes that are coded."""
+    bits, sizes = {name: np.zeros(len(texts)) for name in trees}, np.zeros(len(texts))
+    for grams, offsets in context_grams(texts, max(tree.order for tree in trees.values())):
+        encoded, present = pa.array(grams).dictionary_encode(), np.diff(offsets) > 0
+        distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        sizes += np.diff(offsets)
+        for name, tree in trees.items():
+            bits[name][present] += np.add.reduceat(tree.code_lengths(distinct)[uses], offsets[:-1][present])
+    return bits, sizes
+
+
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
     return places, ordered[places] == wanted
@@ -221,16 +241,22 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
         yield from summed()
 
 
-def _pruned(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The counts above a per-language floor. A gram is never rarer than its extensions, so a tree stays a tree."""
-    languages = collect_small(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    magnitude = F.floor(4 * F.log2("count"))
-    histogram = counts.where(F.col("order") > 0).groupBy(magnitude, "lang").count().collect()
-    too_rare, so_far = {row.lang: -1 for row in languages}, defaultdict(int)
-    for size, language, grams in sorted(histogram, reverse=True):
-        so_far[language] += grams
-        if so_far[language] > max_grams // len(languages):
-            too_rare[language] = max(too_rare[language], size)
-    rows = ({"lang": language, "too_rare": size} for language, size in too_rare.items())
-    floors = F.broadcast(small_frame(counts.sparkSession, rows, "lang STRING, too_rare BIGINT"))
-    return counts.join(floors, "lang").where((F.col("order") == 0) | (magnitude > F.col("too_rare"))).drop("too_rare")
+def _in_groups(counts: DataFrame, max_grams: int) -> list[Callable[[], pa.Table]]:
+    """At most ``max_grams`` counts are broadcast. More are stored in groups of whole languages, for tasks to read."""
+    sizes = sorted(collect_small(counts.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    if sum(size for _, size in sizes) <= max_grams:
+        shared = counts.sparkSession.sparkContext.broadcast(counts.toArrow())
+        return [lambda: shared.value] if sizes else []
+
+    places, group, room = [], -1, 0
+    for language, size in sizes:
+        group, room = (group, room - size) if size <= room else (group + 1, max_grams - size)
+        places.append({"lang": language, "group": group})
+    folder = ScratchFolder(shared_folder(counts.sparkSession), "languages")
+    folder.hold(counts.join(small_frame(counts.sparkSession, places, "lang STRING, group INT"), "lang"), ["group"])
+    return [partial(_stored_counts, (folder / f"group={number}").uri()) for number in range(group + 1)]
+
+
+def _stored_counts(uri: str) -> pa.Table:
+    file_system, path = locate(uri)
+    return pq.read_table(path, filesystem=file_system)

@@ -78,11 +78,16 @@ def test_code_lengths_equal_those_of_coding_byte_by_byte(spark, order):
         assert found.confidence == pytest.approx(1 / sum(2 ** (fewest - own) for own in bits.values()))
 
 
-@pytest.mark.parametrize("max_grams", [0, 90, language.MAX_GRAMS])
-def test_the_next_byte_has_a_whole_distribution_however_the_tree_is_pruned(spark, max_grams):
-    counts = language.train_language_model(frame(spark, TRAINING, SCHEMA), max_grams=max_grams).counts
-    assert counts.filter(pc.field("order") > 0).num_rows <= max_grams
-    tree = language.ContextTree(counts.filter(pc.field("lang") == "en"))
+@pytest.mark.parametrize(("spare", "groups"), [(0, 3), (0.9, 2)])
+def test_a_model_that_is_too_large_to_load_at_once_predicts_the_same(spark, model, spare, groups):
+    texts = [*ODD_TEXTS, *(prose("new", 30, parts) for parts in SYLLABLES.values())]
+    max_grams = int(spare * len(model.groups[0]()))
+    in_turn = language.train_language_model(frame(spark, TRAINING, SCHEMA), max_grams=max_grams)
+    assert len(in_turn.groups) == groups and predictions(spark, in_turn, texts) == predictions(spark, model, texts)
+
+
+def test_the_next_byte_has_a_whole_distribution(model):
+    tree = language.ContextTree(model.groups[0]().filter(pc.field("lang") == "en"))
     for context in (b"the", b"g a", b"qan", b"zzz", b"\xff\xff\xff"):
         assert np.exp2(-tree.code_lengths((int.from_bytes(context) << 8) + np.arange(256))).sum() == pytest.approx(1)
 
@@ -115,16 +120,16 @@ def test_the_size_of_a_stretch_changes_no_gram(monkeypatch, order, at_once):
 
 def test_code_lengths_add_up_over_stretches(model, monkeypatch):
     texts = pa.array(["", *(text for _, text in TRAINING), "12"])
-    whole = language._Classifier(model.counts).predict(texts).to_pylist()
+    whole = language._Classifier(model.groups).predict(texts).to_pylist()
     monkeypatch.setattr(language, "GRAMS_AT_ONCE", 37)
-    assert language._Classifier(model.counts).predict(texts).to_pylist() == [pytest.approx(one) for one in whole]
+    assert language._Classifier(model.groups).predict(texts).to_pylist() == [pytest.approx(one) for one in whole]
 
 
 def test_a_long_text_takes_a_small_multiple_of_its_size(model):
     text = pa.array([prose(0, 10_000, SYLLABLES["en"]) * 400])
     tracemalloc.start()
     try:
-        language._Classifier(model.counts).predict(text)
+        language._Classifier(model.groups).predict(text)
         assert tracemalloc.get_traced_memory()[1] < 8 * text.nbytes
     finally:
         tracemalloc.stop()
