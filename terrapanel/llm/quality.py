@@ -1,13 +1,17 @@
 """A quality classifier by Bradley-Terry ranking.
 
-A text's *strength* is linear in features of its form, and one text is preferred to another with the probability
-``sigmoid(difference of their strengths)``. Preferences fix no zero point, so the line between accepted and rejected is
-drawn afterwards, at a quantile of the whole corpus's strengths.
+A text's *strength* is linear in features of its form and spelling, and one text is preferred to another with the
+probability ``sigmoid(difference of their strengths)``. Preferences fix no zero point, so the line between accepted and
+rejected is drawn afterwards, at a quantile of the whole corpus's strengths.
+
+Labels seldom cover what nobody would ask about, so some preferences go without saying: a preferred text also beats the
+*decoys*, which are such texts with their letters drawn at random, runs of one letter, and the empty text.
 """
 
 import math
+import zlib
 from dataclasses import dataclass, replace
-from string import ascii_uppercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from terrapanel.functions.quoting import exprs
 from terrapanel.llm.blocks import blockwise, flat_bytes, owners, split_words
 from terrapanel.llm.expressions import whole_text
+from terrapanel.llm.spelling import trigram_bins, trigram_surprise
 from terrapanel.sources.folders import materialize
 
 MAX_EXAMPLES = 10_000
@@ -28,26 +33,30 @@ PENALTY = 1e-6
 _STEP = 1 / 32
 _RANGE = 256
 _NEWTON_STEPS = 50
+# A shorter text may look usual enough even with random letters.
+_SHORTEST_DECOY_LETTERS = 200
 
 # Kinds of bytes. Lower-case letters and everything beyond ASCII are kind 0.
 _BYTE_KINDS = (ascii_uppercase, digits, " \t", "\r\n", ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~")
 _KINDS = len(_BYTE_KINDS) + 1
-FEATURE_COUNT = _KINDS * _KINDS + 5
+FEATURE_COUNT = _KINDS * _KINDS + 9
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class QualityModel:
-    """Weights of :func:`text_features`, and the strength from which a text is accepted."""
+    """Weights of :func:`text_features` under a corpus's ``surprise``, and the strength from which a text passes."""
 
     weights: tuple[float, ...]
+    surprise: np.ndarray
+    decoy_strengths: np.ndarray
     threshold: float = 0.0
 
     def strength(self, text: Column | str = "text") -> Column:
         """A finite number for any text, null and empty ones too. It depends on the text alone."""
-        weights = np.array(self.weights)
+        weights, surprise = np.array(self.weights), self.surprise
 
         def strengths(block: pa.Array) -> pa.Array:
-            return pa.array((text_features(block) * weights).sum(axis=1))
+            return pa.array((text_features(block, surprise) * weights).sum(axis=1))
 
         return blockwise(lambda: strengths, "DOUBLE")(whole_text(text))
 
@@ -96,22 +105,43 @@ def preferences_from_labels(labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 def fit_ranking(documents: DataFrame, preferences: DataFrame, max_preferences: int = MAX_PREFERENCES) -> QualityModel:
     """Minimize the logistic loss on the feature differences of ``(winner_id, loser_id)`` pairs.
 
-    The fit uses at most ``max_preferences`` of them, chosen by hash. Pairs with an unknown or null id are ignored.
+    The fit uses at most ``max_preferences`` of them, chosen by hash, and as many of their winners against decoys.
+    Pairs with an unknown or null id are ignored.
     """
     pairs = preferences.select("winner_id", "loser_id").dropna()
     sample = pairs.orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_preferences).toArrow()
     winners, losers = (column.to_numpy() for column in sample.columns)
     wanted = documents.sparkSession.createDataFrame(pa.table({"doc_id": np.union1d(winners, losers)}))
 
-    as_lists = blockwise(lambda: lambda block: pa.array(list(text_features(block))), "ARRAY<DOUBLE>")
+    surprise = trigram_surprise(documents)
+
+    def own_and_decoy(block: pa.Array) -> pa.Array:
+        return pa.array(list(np.hstack([text_features(block, surprise), text_features(_scrambled(block), surprise)])))
+
     examples = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id", "left_semi")
-    described = examples.select("doc_id", as_lists(whole_text()).alias("features"))
-    found = described.groupBy("doc_id").agg(F.min("features")).toArrow().sort_by("doc_id")
-    ids, features = found[0].to_numpy(), found[1].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
+    described = examples.select("doc_id", blockwise(lambda: own_and_decoy, "ARRAY<DOUBLE>")(whole_text()).alias("both"))
+    found = described.groupBy("doc_id").agg(F.min("both")).toArrow().sort_by("doc_id")
+    ids, both = found[0].to_numpy(), found[1].combine_chunks().flatten().to_numpy().reshape(-1, 2, FEATURE_COUNT)
 
     usable = np.isin(winners, ids) & np.isin(losers, ids)
-    differences = features[np.searchsorted(ids, winners[usable])] - features[np.searchsorted(ids, losers[usable])]
-    return QualityModel(tuple(bradley_terry_weights(differences).tolist()))
+    winners, losers = np.searchsorted(ids, winners[usable]), np.searchsorted(ids, losers[usable])
+    runs = pa.array([letter * length for letter in ascii_lowercase for length in (0, 300, 10_000)])
+    decoys = np.roll(both[winners, 1], 1, axis=0)
+    decoys[::2] = np.resize(text_features(runs, surprise), decoys[::2].shape)
+    weights = bradley_terry_weights(np.vstack([both[winners, 0] - both[losers, 0], both[winners, 0] - decoys]))
+    return QualityModel(tuple(weights.tolist()), surprise, decoys @ weights)
+
+
+def _scrambled(texts: pa.Array) -> pa.Array:
+    """The texts with a to z drawn at random, the same in every attempt. Those with too few of them become empty."""
+
+    def scramble(text: bytes) -> bytes:
+        data = np.frombuffer(text, np.uint8).copy()
+        letters = np.flatnonzero((data >= ord("a")) & (data <= ord("z")))
+        data[letters] = np.random.default_rng(zlib.crc32(text)).integers(ord("a"), ord("z") + 1, len(letters))
+        return data.tobytes() if len(letters) >= _SHORTEST_DECOY_LETTERS else b""
+
+    return pa.array(map(scramble, texts.cast(pa.binary()).to_pylist()), pa.string())
 
 
 def bradley_terry_weights(differences: np.ndarray) -> np.ndarray:
@@ -140,8 +170,8 @@ def with_threshold(
     """The model with its threshold at the ``reject_share`` quantile of the strengths of all documents.
 
     The quantile comes from an exact histogram, so it lies between two steps and never separates equal strengths.
-    Without a share, the quantile that contradicts the fewest ``labels`` is taken; of several, the one with the widest
-    gap in the corpus around it. Labels have one row per ``doc_id``.
+    Without a share, the quantile that contradicts the fewest ``labels`` is taken; of several, the one that lets the
+    fewest decoys pass, and then has the widest gap around it. Labels have one row per ``doc_id``.
     """
     step = F.floor(F.greatest(F.least(model.strength(), F.lit(_RANGE)), F.lit(-_RANGE)) / _STEP).alias("step")
     per_id = documents.select("doc_id", step).groupBy("doc_id", "step").count()
@@ -150,20 +180,24 @@ def with_threshold(
     histogram = labelled.groupBy("step").agg(*totals).collect()
     if not histogram:
         return model
-    steps, sizes, good, bad = np.array(sorted(histogram)).T
+    decoy_steps = np.floor(np.clip(model.decoy_strengths, -_RANGE, _RANGE) / _STEP)
+    entries = np.array([(*row, 0) for row in histogram] + [(step, 0, 0, 0, 1) for step in decoy_steps])
+    steps, places = np.unique(entries[:, 0], return_inverse=True)
+    sizes, good, bad, decoys = (np.bincount(places, counts) for counts in entries.T[1:])
 
     below = np.append(steps[0] - 2, steps + 1) * _STEP
     above = np.append(steps, steps[-1] + 3) * _STEP
-    shares = np.append(0, np.cumsum(sizes)) / sizes.sum()
+    rejected, further_mistakes, rejected_decoys = (np.append(0, np.cumsum(own)) for own in (sizes, good - bad, decoys))
     if reject_share is None:
-        mistakes = np.append(0, np.cumsum(good - bad)) + bad.sum()
-        reject_share = shares[np.lexsort((below - above, mistakes))[0]] if bad.any() else 0
-    nearest = np.abs(shares - reject_share).argmin()
-    return replace(model, threshold=float(below[nearest] + above[nearest]) / 2)
+        cut = np.lexsort((below - above, -rejected_decoys, further_mistakes))[0] if bad.any() else 0
+    else:
+        cut = np.abs(rejected / sizes.sum() - reject_share).argmin()
+    return replace(model, threshold=float(below[cut] + above[cut]) / 2)
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text, how often each kind of byte follows each kind, its length, and how much it repeats its words.
+def text_features(texts: pa.Array, surprise: np.ndarray) -> np.ndarray:
+    """Per text: how often each kind of byte follows each kind; the mean ``surprise`` of its trigrams and its square;
+    how often a byte repeats the one before; its length, and whether it has none; and how much it repeats its words.
 
     All are between 0 and 1. Short texts are drawn towards zero, because they are little evidence.
     """
@@ -171,12 +205,17 @@ def text_features(texts: pa.Array) -> np.ndarray:
     kind_of = np.zeros(256, np.uint8)
     for kind, members in enumerate(_BYTE_KINDS, 1):
         kind_of[list(members.encode())] = kind
-    kinds = kind_of[data]
+    kinds, surprises, repeats = kind_of[data], surprise[trigram_bins(data)], data[1:] == data[:-1]
     pairs = kinds[:-1] * np.uint8(_KINDS) + kinds[1:]
-    bounds = zip(offsets[:-1].tolist(), offsets[1:].tolist())
-    pair_counts = [np.bincount(pairs[start : max(start, end - 1)], minlength=_KINDS**2) for start, end in bounds]
-    sizes = np.diff(offsets)
-    return np.column_stack([np.sqrt(pair_counts / (sizes[:, None] + 100)), sizes / (sizes + 100), *_repetition(texts)])
+
+    pair_counts, spelling = [], []
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        own_pairs, own = slice(start, max(start, end - 1)), surprises[start : max(start, end - 2)].astype(float)
+        pair_counts.append(np.bincount(pairs[own_pairs], minlength=_KINDS**2))
+        spelling.append((own.sum(), np.square(own).sum(), np.count_nonzero(repeats[own_pairs])))
+    sizes = np.diff(offsets)[:, None]
+    shares = [np.sqrt(pair_counts / (sizes + 100)), spelling / (sizes + 100), sizes / (sizes + 100)]
+    return np.column_stack([*shares, sizes == 0, *_repetition(texts)])
 
 
 def _repetition(texts: pa.Array) -> list[np.ndarray]:

@@ -1,11 +1,18 @@
 """The quality ranking on labels that it has not seen, and its threshold."""
 
+import math
+import random
+import re
+from collections import Counter
+from itertools import pairwise
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from terrapanel.llm import quality
+from terrapanel.llm import quality, spelling
 from terrapanel.llm.queries import score_quality
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, read_rows, with_clashing_columns, write_rows
 from tests.support import assert_same_rows
@@ -40,6 +47,62 @@ def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, medi
     assert_same_rows(score_quality(spark, write_rows(tmp_path, "documents", texts)), result)
 
 
+def test_gibberish_runs_and_empty_texts_fail_though_no_label_is_about_them(spark, medium_dir):
+    texts, labels = (spark.read.parquet(f"{medium_dir}/{table}.parquet") for table in ("documents", "labels"))
+    model, draw = quality.train_quality_model(texts, labels), random.Random(0)
+    good = [row.text for row in texts.join(labels.where("quality = 1"), "doc_id").where("n_chars > 600").take(20)]
+    # Deliberately corrupted.
+    scrambled = [re.sub("[a-z]", lambda _: draw.choice(ascii_lowercase), text) for text in good]
+    given = documents(spark, enumerate([*good, *scrambled, "a" * 5_000, "", None]))
+    assert sorted(row.doc_id for row in model.keep(given).collect()) == list(range(20))
+
+
+def trigram_bins(data: bytes) -> list[int]:
+    trigrams = (int.from_bytes(data[start : start + 3]) for start in range(len(data) - 2))
+    return [trigram * 0x9E3779B1 % 2**32 >> 32 - spelling.BIN_BITS for trigram in trigrams]
+
+
+def plain_features(text: str, corpus_bins: Counter) -> list[float]:
+    data, total = text.encode(), corpus_bins.total()
+    kinds = [next((kind for kind, own in enumerate(quality._BYTE_KINDS, 1) if chr(byte) in own), 0) for byte in data]
+    pairs, size, found = Counter(pairwise(kinds)), len(data) + 100, data.lower().split()
+    surprises = [min(math.log2(total / corpus_bins[one]) / 20, 1) for one in trigram_bins(data)]
+    of_bytes = [sum(surprises), sum(one**2 for one in surprises), sum(a == b for a, b in pairwise(data)), len(data)]
+    of_words = [sum(a == b for a, b in pairwise(found)), len(found) - len(set(found))]
+    of_words += [len(found[1:]) - len(set(pairwise(found))), max(Counter(found).values(), default=0)]
+    shares = [math.sqrt(pairs[first, second] / size) for first in range(7) for second in range(7)]
+    return [*shares, *(n / size for n in of_bytes), not data, *(n / (len(found) + 10) for n in of_words)]
+
+
+def test_strengths_and_threshold_equal_those_of_counting_and_trying_every_cut(spark):
+    texts = [prose(n, 20 + n) if n % 3 else spoiled(n // 3) for n in range(90)] + [text or "" for text in ODD_TEXTS]
+    texts += texts[:6]
+    labels = {n: int((n % 3 > 0) == (n < 90)) for n in [*range(90), *range(len(texts) - 6, len(texts))]}
+    rows = documents(spark, enumerate(texts))
+    model = quality.train_quality_model(rows, frame(spark, labels.items(), LABEL_SCHEMA))
+
+    corpus_bins = Counter(one for text in texts for one in trigram_bins(text.encode()))
+    strengths = [np.dot(plain_features(text, corpus_bins), model.weights) for text in texts]
+    found = sorted(rows.select("doc_id", model.strength()).collect())
+    assert [strength for _, strength in found] == pytest.approx(strengths, abs=1e-4)
+
+    def mistakes(cut: float) -> int:
+        return sum((strengths[number] >= cut) != label for number, label in labels.items())
+
+    assert mistakes(model.threshold) == min(mistakes(step / 32) for step in range(-4_000, 4_000))
+
+
+def test_the_fit_is_where_no_step_lowers_the_loss():
+    differences = np.random.default_rng(1).normal(0.3, 1, (60, 4))
+
+    def loss(weights: np.ndarray) -> float:
+        upsets = (math.log1p(math.exp(-difference @ weights)) for difference in differences)
+        return sum(upsets) / len(differences) + quality.PENALTY / 2 * weights @ weights
+
+    fitted = quality.bradley_terry_weights(differences)
+    assert all(loss(fitted) < loss(fitted + step) for step in 1e-4 * np.vstack([np.eye(4), -np.eye(4)]))
+
+
 def test_the_fit_recovers_the_strengths_behind_random_preferences():
     draw, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = draw.normal(size=(50_000, 3))
@@ -72,7 +135,7 @@ def test_odd_rows_and_labels_get_defined_scores(spark, corpus):
     texts = with_clashing_columns(corpus[0].union(documents(spark, odd)))
     labels = [(None, 0), (1, None), (2, 1), (1000, 0), (1000, 1), (3, 7), (5000, 0)]
     model = quality.train_quality_model(texts, corpus[1].union(frame(spark, labels, LABEL_SCHEMA)))
-    assert model.weights == pytest.approx(quality.train_quality_model(*corpus).weights)
+    assert model.weights == pytest.approx(quality.train_quality_model(texts, corpus[1]).weights)
     scored = model.score(texts).select("doc_id", "score").collect()
     assert len(scored) == 200 + len(odd) and all(0 <= score <= 1 for _, score in scored)
     assert dict(scored)[1000] == dict(scored)[1001]
@@ -80,8 +143,9 @@ def test_odd_rows_and_labels_get_defined_scores(spark, corpus):
 
 def test_features_do_not_depend_on_the_neighbours_in_a_block():
     texts = [text or "" for text in [*ODD_TEXTS, "", spoiled(2), prose(0, 50), ""]]
-    alone = np.vstack([quality.text_features(pa.array([text])) for text in texts])
-    assert (quality.text_features(pa.array(texts)) == alone).all() and 0 <= alone.min() <= alone.max() <= 1
+    surprise = np.random.default_rng(0).random(1 << spelling.BIN_BITS, np.float32)
+    alone = np.vstack([quality.text_features(pa.array([text]), surprise) for text in texts])
+    assert (quality.text_features(pa.array(texts), surprise) == alone).all() and 0 <= alone.min() <= alone.max() <= 1
 
 
 @pytest.mark.parametrize(("labels", "kept"), [([], 200), ([(1, 1)], 200), ([(1, 0)], 0)])
