@@ -22,10 +22,15 @@ RECORD_OVERHEAD_BYTES = 8
 MAX_SHARDS = 1 << 17
 HISTOGRAM_BINS = 1 << 13  # For all nodes of a level together, but each gets at least MIN_BINS.
 MIN_BINS = 8
+# To keep equal texts together, a cut may miss by this share of a shard, or by as much as one document can make it miss.
+TOLERANCE = 0.02
 
-# A point's key in a dimension is its coordinate followed by a hash, so that a median can fall among equal coordinates.
-_COORDINATE_BITS = 20
-_TIE_BITS = 40
+# A point's key in a dimension is its coordinate followed by hashes of its text and its row. So a median can fall among
+# equal coordinates, and among equal texts, which lie side by side.
+_COORDINATE_BITS = 16
+_TEXT_BITS = 25
+_ROW_BITS = 22
+_TIE_BITS = _TEXT_BITS + _ROW_BITS
 
 
 @dataclass
@@ -57,22 +62,23 @@ def assign_shards(
     A row's ``size`` is the UTF-8 bytes of its text (null: none) plus 8. The dimensions are the logarithm of the size
     and the ``metadata`` columns, each scaled to its range; what is no number counts by its hash, and null is lowest.
     A node is split along its widest dimension at the exact median by bytes, or in the ratio of its halves if it holds
-    an odd number of shards. Shards therefore differ by about one document, or one group of equal texts: such a group
-    stays together, at its smallest coordinates, unless it outweighs a whole shard. With too few distinct rows some
-    shards stay empty. Repeated rows share a shard and get a slot each.
+    an odd number of shards. Equal texts lie together, at their smallest coordinates, and a cut passes through them only
+    if it would otherwise miss by more than ``TOLERANCE``. A shard therefore differs from the mean by at most twice
+    that, or by about the largest document. With too few distinct rows some shards stay empty. Repeated rows share a
+    shard and get a slot each.
 
     Returns ``doc_id``, ``text_hash``, ``size``, ``text_crc32``, ``shard`` and ``slot``, which counts from 0.
     """
     rows = materialize(_measured(documents, metadata))
     axes = [name for name in rows.columns if name.startswith("axis_")]
-    extent = rows.agg(F.sum("size"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).first()
-    total = extent[0] or 0
+    extent = rows.agg(F.sum("size"), F.max("size"), F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).first()
+    total, largest = extent[0] or 0, extent[1] or 0
     shards = max(1, math.ceil(total / target_bytes)) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be between 1 and {MAX_SHARDS}, not {shards}")
 
-    points = materialize(_points(rows, dict(zip(axes, zip(*extent[1:]))), total / shards))
-    tree = _grow(points, len(axes), shards)
+    points = materialize(_points(rows, dict(zip(axes, zip(*extent[2:])))))
+    tree = _grow(points, len(axes), shards, max(TOLERANCE * total / shards, largest / 2))
     shard = constant_array([node.first_shard for node in tree], "INT")[_node_of(tree)]
     placed = points.withColumn("shard", shard).drop("keys")
     slot = rank_within(placed, F.col("shard"), counts_by(placed, F.col("shard")), "doc_id", "text_hash")
@@ -82,13 +88,15 @@ def assign_shards(
 def write_shards(documents: DataFrame, assignment: DataFrame, output_dir: str) -> DataFrame:
     """Store the documents as ``shards/shard=N``, one Parquet file each in slot order, and return them as stored.
 
-    Columns of the documents named ``shard`` or ``slot`` are replaced. Repeated rows all stand at their first slot.
+    Columns of the documents named ``shard`` or ``slot`` are replaced.
     """
     places = materialize(assignment.groupBy("doc_id", "text_hash", "shard").agg(F.min("slot").alias("slot")))
     own = documents.drop("shard", "slot")
     placed = join_listed(own, places, "inner").select(own["*"], places["shard"], places["slot"])
     folder = output_folder(documents.sparkSession, output_dir) / "shards"
-    return folder.write_table(placed.repartition("shard").sortWithinPartitions("shard", "slot"), ["shard"])
+    # Repeated rows cannot be told apart in the join, so the slots are counted anew.
+    numbered = placed.withColumn("slot", F.expr("row_number() OVER (PARTITION BY shard ORDER BY slot) - 1L"))
+    return folder.write_table(numbered.sortWithinPartitions("shard", "slot"), ["shard"])
 
 
 def _measured(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
@@ -104,17 +112,18 @@ def _measured(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return documents.select(*row_identity(), size.alias("size"), F.crc32(text).alias("text_crc32"), *axes)
 
 
-def _points(rows: DataFrame, ranges: dict[str, tuple[float, float]], shard_bytes: float) -> DataFrame:
+def _points(rows: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
     """The rows with one integer key per dimension. Rows with equal keys cannot be separated."""
     copies = Groups(rows, "text_hash", spread_by="doc_id")
-    groups = copies.summarize("sum(size) AS group_bytes", *(f"min({axis}) AS group_{axis}" for axis in ranges))
-    identity = F.expr(f"IF(group_bytes > {int(shard_bytes)}, xxhash64(text_hash, doc_id), text_hash)")
+    groups = copies.summarize(*(f"min({axis}) AS group_{axis}" for axis in ranges))
+    of_text = F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS)
+    tie = F.shiftleft(of_text, _ROW_BITS) + F.shiftrightunsigned(F.xxhash64("text_hash", "doc_id"), 64 - _ROW_BITS)
 
     def key(axis: str, low: float | None, high: float | None) -> Column:
         # Halved, the distance between two finite numbers cannot overflow.
         share = (F.col(f"group_{axis}") / 2 - low / 2) / (high / 2 - low / 2) if low != high else F.lit(0)
         step = F.coalesce(F.floor(share * ((1 << _COORDINATE_BITS) - 1)), F.lit(0)).cast("bigint")
-        return F.shiftleft(step, _TIE_BITS) + F.shiftrightunsigned(identity, 64 - _TIE_BITS)
+        return F.shiftleft(step, _TIE_BITS) + tie
 
     keys = F.array(*(key(axis, *bounds) for axis, bounds in ranges.items())).alias("keys")
     return copies.attach(groups).select("doc_id", "text_hash", "size", "text_crc32", keys)
@@ -131,7 +140,7 @@ def _node_of(tree: list[_Node]) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), (tree[0].shards - 1).bit_length()), F.lit(0), descend)
 
 
-def _grow(points: DataFrame, dimensions: int, shards: int) -> list[_Node]:
+def _grow(points: DataFrame, dimensions: int, shards: int, slack_bytes: float) -> list[_Node]:
     tree = [_Node(0, shards)]
     keys = [F.col("keys")[dimension] for dimension in range(dimensions)]
     for _ in range((shards - 1).bit_length()):
@@ -145,14 +154,14 @@ def _grow(points: DataFrame, dimensions: int, shards: int) -> list[_Node]:
                 widest = widths.index(max(widths))
                 searches[number] = _Search(widest, lows[widest], highs[widest], weight * (held // 2) / held)
 
-        for number, cut in sorted(_weighted_medians(located, searches).items()):
+        for number, cut in sorted(_weighted_medians(located, searches, slack_bytes).items()):
             node, half = tree[number], tree[number].shards // 2
             node.dimension, node.cut, node.left = searches[number].dimension, cut, len(tree)
             tree += [_Node(node.first_shard, half), _Node(node.first_shard + half, node.shards - half)]
     return tree
 
 
-def _weighted_medians(located: DataFrame, searches: dict[int, _Search]) -> dict[int, int]:
+def _weighted_medians(located: DataFrame, searches: dict[int, _Search], slack_bytes: float) -> dict[int, int]:
     """Per node, the last key of its left half. Each pass narrows every search to one bin of a histogram of bytes."""
     cuts: dict[int, int] = {}
     while searches:
@@ -163,8 +172,9 @@ def _weighted_medians(located: DataFrame, searches: dict[int, _Search]) -> dict[
                 if found.weight >= wanted:
                     break
                 wanted -= found.weight
-            if found.low == found.high:
-                cuts[number] = found.low if 2 * wanted >= found.weight else found.low - 1
+            is_one_text = found.low >> _ROW_BITS == found.high >> _ROW_BITS
+            if found.low == found.high or (is_one_text and min(wanted, found.weight - wanted) <= slack_bytes):
+                cuts[number] = found.high if 2 * wanted >= found.weight else found.low - 1
             else:
                 narrower[number] = _Search(searches[number].dimension, found.low, found.high, wanted)
         searches = narrower
@@ -175,10 +185,13 @@ def _histograms(located: DataFrame, searches: dict[int, _Search]) -> dict[int, l
     by_node = [asdict(searches[number]) if number in searches else None for number in range(max(searches) + 1)]
     search = F.get(constant_array(by_node, "STRUCT<dimension: INT, low: BIGINT, high: BIGINT>"), F.col("node"))
     bins = max(MIN_BINS, HISTOGRAM_BINS // len(searches))
+    # While a search spans several texts, no bin divides one.
+    bits = f"IF(shiftright(search.low ^ search.high, {_ROW_BITS}) = 0, 0, {_ROW_BITS})"
+    key, low, high = (f"shiftright({value}, {bits})" for value in ("key", "search.low", "search.high"))
     rows = (
         located.select("node", "size", F.col("keys")[search.dimension].alias("key"), search.alias("search"))
         .where("key BETWEEN search.low AND search.high")
-        .groupBy("node", F.expr(f"(key - search.low) DIV ((search.high - search.low) DIV {bins} + 1)"))
+        .groupBy("node", F.expr(f"({key} - {low}) DIV (({high} - {low}) DIV {bins} + 1)"))
         .agg(F.sum("size").alias("weight"), F.min("key").alias("low"), F.max("key").alias("high"))
     )
     histograms = defaultdict(list)

@@ -65,6 +65,18 @@ def test_a_group_of_copies_heavier_than_a_shard_is_spread(spark):
     assert set(bytes_by_shard(sharding.assign_shards(rows, ["source"], shards=6).collect()).values()) == {17_000}
 
 
+def test_shards_stay_even_around_groups_of_copies_of_any_weight(spark):
+    draw = random.Random(0)
+    texts = [f"{number} " * draw.randint(2, 20) for number in range(9_600)]
+    shard_bytes, shares = sum(len(text) + 8 for text in texts) / 20, [0.01, 0.03, 0.3, 0.5, 0.96, 1, 1.2]
+    for number, share in enumerate(shares):
+        texts += ["x" * (12 + 12 * number)] * int(share * shard_bytes / (20 + 12 * number))
+    placed = sharding.assign_shards(documents(spark, enumerate(texts)), shards=24).collect()
+    sizes = bytes_by_shard(placed)
+    assert [sizes[shard] for shard in range(24)] == pytest.approx([sizes.total() / 24] * 24, rel=0.04)
+    assert len({row.shard for row in placed if texts[row.doc_id] == "x" * 12}) == 1
+
+
 def test_odd_rows_are_placed_and_written(spark, out_dir):
     numbers = [None, math.nan, math.inf, -1e308, 1e308]
     rows = [(n or None, text, numbers[n % 5], None) for n, text in enumerate([*ODD_TEXTS, "y" * 3_000_000])]
@@ -77,7 +89,7 @@ def test_odd_rows_are_placed_and_written(spark, out_dir):
     stored = sharding.write_shards(given, assignment, out_dir)
     assert Counter(stored.select("doc_id", "shard").collect()) == Counter((row.doc_id, row.shard) for row in placed)
     files = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in data_files(out_dir)]
-    assert len(files) == len(bytes_by_shard(placed)) and all(slots == sorted(slots) for slots in files)
+    assert len(files) == len(bytes_by_shard(placed)) and all(slots == list(range(len(slots))) for slots in files)
 
 
 def test_an_empty_table_gives_no_rows_and_no_shards_are_refused(spark):
