@@ -26,7 +26,7 @@ from terrapanel.plans import assemble
 from terrapanel.session import run_all
 from terrapanel.sources.downloads import read_downloads
 from terrapanel.sources.folders import Folder, materialize, output_folder
-from terrapanel.sources.tables import declared_schema, read_table, read_tables
+from terrapanel.sources.tables import declared_types, read_table, read_tables
 
 ACCOUNT_REPORT = "reports/landed_account"
 QUARANTINE_TABLE = "quarantine/landed_files"
@@ -79,8 +79,8 @@ def _source_tables(out: Folder, input_dir: str) -> tuple[dict[str, DataFrame], D
     _, records = store_account(out, input_dir)
     census = (out / CENSUS_REPORT).write_csv(extraction.column_census(records))
     scores = [name for (name,) in collect_small(extraction.further_scores(census), MAX_WIDE_COLUMNS, "scores")]
-    declared = {table: {f.name: f.dataType.simpleString() for f in declared_schema(table)} for table in SOURCE_TABLES}
-    return {table: extraction.typed_table(records, table, declared[table], scores) for table in declared}, census
+    typed = {table: extraction.typed_table(records, table, declared_types(table), scores) for table in SOURCE_TABLES}
+    return typed, census
 
 
 def account_landed_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
