@@ -22,7 +22,6 @@ from terrapanel.llm.blocks import binary_array, blocks, flat_bytes, owners
 from terrapanel.llm.expressions import whole_text
 from terrapanel.llm.minhash import Similarity
 from terrapanel.llm.skew import Groups, broadcast_if_small
-from terrapanel.session import shuffle_partitions
 from terrapanel.sources.folders import materialize
 
 # The text of a shard, and the text whose shingles fill a bucket.
@@ -62,8 +61,7 @@ class DistinctTexts:
         self, similarity: Similarity, describe: Callable[[OrderedSets], pa.Table], schema: str
     ) -> DataFrame:
         """What ``describe`` makes of the :class:`OrderedSets` of each shard. Every text occurs once in them."""
-        total = self.summary.agg(F.sum("dealt_bytes")).first()[0] or 0
-        count = max(total // SHARD_BYTES, 4 * shuffle_partitions(self.summary.sparkSession))
+        count = (self.summary.agg(F.sum("dealt_bytes")).first()[0] or 0) // SHARD_BYTES + 1
         dropped_bits = np.uint64(32 - min(count.bit_length() - 1, 31))
 
         def requests(shard: pa.Table) -> pa.Table:
