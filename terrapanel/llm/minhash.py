@@ -114,24 +114,6 @@ def hash_lists(lists: Sequence[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(lists).view(np.int64))
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """The size of the intersection of every two different sets, from the matrix of which set has which shingle."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    holders = np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order]
-    is_first = np.append(True, np.diff(shingles[order]) != 0)
-    is_shared = ~(is_first & np.append(is_first[1:], True))
-    holders, columns = holders[is_shared], np.cumsum(is_first[is_shared]) - 1
-
-    counts = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, columns.max(initial=-1) + 1, _SHINGLES_AT_ONCE):
-        start, stop = np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE])
-        has = np.zeros((len(sets), columns[stop - 1] - first + 1), np.float32)
-        has[holders[start:stop], columns[start:stop] - first] = 1
-        counts += (has @ has.T).astype(np.int64)
-    return counts
-
-
 def _chained(so_far: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hash of a sequence with one more value at its end."""
     mixed = so_far * _ODD_MULTIPLIER

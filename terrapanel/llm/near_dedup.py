@@ -1,17 +1,14 @@
 """Near-duplicate detection: circulant MinHash bands propose candidates, and exact Jaccard similarity links them.
 
-Texts that agree on a band share a bucket. The result is what comparing every pair in every bucket would give, but the
-pairs are never listed:
+Texts that agree on a band share a bucket. No link within a bucket is lost, but its pairs are never listed:
 
 1. Documents with the same shingle set become one *node*.
 2. Each bucket takes its best-connected node as *pivot*, and the other nodes of a pivot's buckets are its *circle*.
    Every node is compared with its pivots. That settles a group of near copies in linear time.
-3. A circle that still spans several components loses the nodes that share too few shingles with other components
-   to have a link. That settles documents that merely have a passage in common, again in linear time.
-4. What is left is compared in tiles of bounded size, leaving out pairs within the circle's largest component.
+3. The nodes of circles that still span several components, such as pages from one template, go through one exact prefix
+   join on their rarest shingles. Each takes part in that once, however many circles it lies in.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,20 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrapanel.functions.quoting import exprs
+from terrapanel.llm import linking
 from terrapanel.llm.blocks import blocks, blockwise
 from terrapanel.llm.expressions import whole_text
-from terrapanel.llm.minhash import SKETCH_TYPE, CirculantMinHash, Similarity, hash_lists, shared_counts
+from terrapanel.llm.jaccard_join import similar_documents
+from terrapanel.llm.minhash import SKETCH_TYPE, CirculantMinHash, Similarity
 from terrapanel.llm.skew import Groups
 from terrapanel.llm.verdicts import join_listed, kept_documents, row_identity
-from terrapanel.operators.components import smallest_connected
 from terrapanel.sources.folders import materialize
 
-# A tile is two blocks. On average a block has at most so many shingles and so many nodes.
-BLOCK_SHINGLES = 1 << 18
-BLOCK_NODES = 1 << 9
-LINKS_PER_TASK = 1_000_000
-
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that are similar, directly or through others, and keep the smallest id of each group.
@@ -50,14 +42,15 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
     circles = materialize(_circles(nodes))
     texts = materialize(_candidate_texts(documents, nodes, circles))
-    roots = _components(_links_with_pivots(circles, texts, similarity))
-    unsettled = _possible_partners(_open_circles(circles, roots), texts, similarity)
-    further = materialize(_links_in_tiles(unsettled, texts, similarity))
-    if not further.isEmpty():
-        roots = _components(further.union(roots))
+    roots = linking.components(_links_with_pivots(circles, texts, similarity))
+    unsettled = materialize(_in_open_circles(circles, roots))
+    if not unsettled.isEmpty():
+        own_texts = texts.join(unsettled, "node", "left_semi").selectExpr("node AS doc_id", "text")
+        roots = linking.components(roots.union(similar_documents(own_texts, similarity).drop("n_shingles")))
 
+    labels = linking.with_smallest_ids(nodes, roots).select("set_digest", "salts", "smallest_id")
     component_id = "coalesce(smallest_id, doc_id)"
-    return copies.attach(_smallest_ids(nodes, roots), "left").selectExpr(
+    return copies.attach(labels, "left").selectExpr(
         "doc_id", "n_shingles", f"{component_id} AS component_id", f"doc_id <=> {component_id} AS kept", "text_hash"
     )
 
@@ -113,103 +106,9 @@ def _links_with_pivots(circles: DataFrame, texts: DataFrame, similarity: Similar
     return members.attach(pivots).mapInArrow(compare, "node BIGINT, pivot BIGINT")
 
 
-def _spanning(members: DataFrame, *aggregates: str) -> DataFrame:
-    """The members of those circles that span several components, with aggregates of their circle."""
-    circles = Groups(materialize(members), "pivot", spread_by="node")
-    summary = circles.summarize("min(component) < max(component) AS spans", *aggregates)
-    return circles.attach(summary.where("spans").drop("spans"))
-
-
-def _open_circles(circles: DataFrame, roots: DataFrame) -> DataFrame:
+def _in_open_circles(circles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of those circles that span several components."""
     members = circles.join(roots, "node", "left").selectExpr("pivot", "node", "coalesce(root, node) AS component")
-    return materialize(_spanning(members))
-
-
-def _possible_partners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still be similar to a member of their circle from another component.
-
-    Only a shingle that several components have can be in such an intersection. A node's ``shareable`` ones must suffice
-    for a link with a subset of its own set, and for one with the smallest set in the circle that passes the same test.
-    """
-    shingles = blockwise(lambda: lambda block: hash_lists(similarity.shingle_sets(block)), "ARRAY<BIGINT>")
-    node = ("node", "component", "n_shingles")
-    sets = texts.join(members.select("node", "component").distinct(), "node").withColumn("set", shingles(texts.text))
-    holders = Groups(sets.select(*node, F.explode_outer("set").alias("shingle")), "shingle", spread_by="node")
-    crossing = holders.summarize("min(component) < max(component) AS crosses").where("crosses")
-    sizes = holders.attach(crossing).groupBy("node", "n_shingles").agg(*exprs("count(*) AS shareable"))
-
-    numerator, denominator = similarity.ratio
-    hopeful = members.join(sizes, "node").where(f"{denominator} * shareable >= {numerator} * n_shingles")
-    with_smallest = _spanning(hopeful, "min(n_shingles) AS smallest")
-    return with_smallest.where(f"{denominator + numerator} * shareable >= {numerator} * (n_shingles + smallest)")
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """``(pivot, low, high, node)``: any two members of a circle meet in a tile, unless both are in its core.
-
-    The core is the heaviest component. The others are hashed into blocks from 0 on, and the core's blocks follow.
-    """
-    weight = f"greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_NODES}) AS weight"
-    members = materialize(members.selectExpr("pivot", "node", "component", weight))
-    components = members.groupBy("pivot", "component").agg(*exprs("sum(weight) AS weight"))
-    layouts = components.groupBy("pivot").agg(
-        *exprs(
-            "max(struct(weight, component)).component AS core",
-            f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES}) AS outer_blocks",
-            f"ceil(max(weight) / {BLOCK_SHINGLES}) AS core_blocks",
-        )
-    )
-    circles = Groups(members, "pivot", spread_by="node")
-    placed = circles.attach(circles.summarize().join(layouts.where("outer_blocks > 0"), "pivot")).selectExpr(
-        "pivot",
-        "node",
-        "IF(component = core, outer_blocks + pmod(hash(node), core_blocks), pmod(hash(node), outer_blocks)) AS own",
-        "explode(sequence(0, outer_blocks + IF(component = core, 0, core_blocks) - 1)) AS other",
-    )
-    return placed.where("own <> other").selectExpr(
-        "pivot", "least(own, other) AS low", "greatest(own, other) AS high", "node"
-    )
-
-
-def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def compare(tile: pa.Table) -> pa.Table:
-        sets = list(_shingle_sets(tile["text"].combine_chunks(), similarity))
-        sizes, nodes = np.array([len(one) for one in sets]), tile["node"].to_numpy()
-        first, second = np.nonzero(np.triu(similarity.holds(shared_counts(sets), sizes[:, None], sizes), 1))
-        return _stars(nodes, first, second)
-
-    tiles = _tiles(members).join(texts.select("node", "text"), "node")
-    return tiles.groupBy("pivot", "low", "high").applyInArrow(compare, "node BIGINT, root BIGINT")
-
-
-def _stars(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Table:
-    """At most one link per node that together connect what the links ``nodes[first]`` to ``nodes[second]`` do."""
-    roots = np.arange(len(nodes))
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for linked nodes. Tasks first contract their own links, which saves most joins."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if ends:
-            nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
-            yield from _stars(nodes, *numbers.reshape(-1, 2).T).to_batches()
-
-    links = materialize(links)
-    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    return smallest_connected(links.repartition(tasks).mapInArrow(contract, "node BIGINT, root BIGINT").toDF("a", "b"))
-
-
-def _smallest_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per distinct set, the smallest ``doc_id`` of its component."""
-    rooted = nodes.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-    components = Groups(rooted, "component", spread_by="node")
-    smallest = components.summarize("min(doc_id) AS smallest_id")
-    return components.attach(smallest).select("set_digest", "salts", "smallest_id")
+    grouped = Groups(materialize(members), "pivot", spread_by="node")
+    spanning = grouped.summarize("min(component) < max(component) AS spans").where("spans")
+    return grouped.attach(spanning).select("node").distinct()

@@ -1,40 +1,29 @@
 """Near duplicates against comparing all pairs, and the signatures against their definition."""
 
 import random
-import re
-from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from terrapanel.llm import near_dedup
-from terrapanel.llm.minhash import UNIVERSE_BITS, CirculantMinHash, Similarity, shared_counts
+from terrapanel.llm import jaccard_join, linking, near_dedup
+from terrapanel.llm.minhash import UNIVERSE_BITS, CirculantMinHash, Similarity
 from terrapanel.llm.queries import find_near_duplicates, plain_statement
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, words, write_rows
+from tests.llm.corpora import ODD_TEXTS, documents, edited, from_template, with_clashing_columns, words, write_rows
+from tests.llm.plain_sets import components_by_all_pairs
 from tests.support import assert_same_rows, run_sql
 
 
-def shingles(text: str | None) -> set[tuple]:
-    found = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
-    return {tuple(found[start : start + 5]) for start in range(max(len(found) - 4, bool(found)))}
+def counted_inputs(monkeypatch, module: object, step: str, position: int = 0) -> list[int]:
+    """Fills with the number of rows that each call of a step is given."""
+    counts, original = [], getattr(module, step)
 
+    def counting(*arguments):
+        counts.append(arguments[position].count())
+        return original(*arguments)
 
-def components_by_all_pairs(texts: list[str], threshold: str) -> list[int]:
-    sets, smallest = list(map(shingles, texts)), list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
-            low, high = sorted((smallest[a], smallest[b]))
-            smallest = [low if label == high else label for label in smallest]
-    return smallest
-
-
-def edited(original: list[str], seed: int, edits: int) -> str:
-    changed = list(original)
-    for place, word in zip(random.Random(seed).sample(range(len(changed)), edits), words(("edit", seed), edits)):
-        changed[place] = word
-    return " ".join(changed)
+    monkeypatch.setattr(module, step, counting)
+    return counts
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +40,8 @@ def test_the_job_matches_its_sql(spark, medium_dir, tmp_path):
 
 def test_no_link_is_lost_where_pivots_do_not_settle_a_bucket(spark, monkeypatch):
     """Drifting chains, variants whose original is absent, and a shared passage, in tiny tiles and contraction tasks."""
-    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 16)
-    monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", 60)
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 16)
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 60)
     strand, template, passage = words("strand", 600), words("template", 150), words("passage", 100)
     texts = [" ".join(strand[start : start + 150]) for start in range(0, 450, 9)]
     texts += [edited(template, seed, 1 + seed % 3) for seed in range(150)]
@@ -72,20 +61,21 @@ def test_the_threshold_is_exact_and_whole_long_texts_are_compared(spark):
 
 
 def test_near_copies_and_shared_passages_cost_a_few_comparisons_per_member(spark, monkeypatch):
-    compared = {}
-    for step in ("_links_with_pivots", "_links_in_tiles"):
-
-        def counting(members, *rest, step=step, original=getattr(near_dedup, step)):
-            compared[step] = members.count()
-            return original(members, *rest)
-
-        monkeypatch.setattr(near_dedup, step, counting)
+    compared = counted_inputs(monkeypatch, near_dedup, "_links_with_pivots")
+    tiled = counted_inputs(monkeypatch, jaccard_join, "_tiles", position=1)
     template = words("hot", 150)
     texts = [edited(template, seed, 1 + seed % 2) for seed in range(2_000)] + [" ".join(template)] * 1_000
     families = (words("passage", 100) + words(family, 50) for family in range(100))
     texts += [" ".join([*family, ending]) for family in families for ending in ("one", "other")]
     assert near_dedup.near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == 1 + 100
-    assert compared["_links_with_pivots"] < 6 * 2_200 and compared["_links_in_tiles"] == 0
+    assert sum(compared) < 6 * 2_200 and sum(tiled) < 2_200
+
+
+def test_pages_from_one_template_are_sent_to_few_tiles_however_many_circles_they_lie_in(spark, monkeypatch):
+    texts, tiled = from_template(2_000), counted_inputs(monkeypatch, jaccard_join, "_tiles", position=1)
+    found = near_dedup.near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85)).orderBy("doc_id")
+    assert [row.component_id for row in found.collect()] == components_by_all_pairs(texts, "0.85")
+    assert sum(tiled) < 5 * len(texts)
 
 
 def test_dropping_keeps_all_columns_and_copes_with_null_and_repeated_ids(spark):
@@ -115,13 +105,6 @@ def test_signatures_agree_as_often_as_the_sets_do(minhash):
     assert agreement == pytest.approx(0.6, abs=0.02)
 
 
-def test_shared_counts_equal_set_intersections():
-    texts = [text for text in ODD_TEXTS if shingles(text)] + [" ".join(words(0, size)) for size in (9, 3_000, 5_000)]
-    counts = shared_counts(Similarity().shingle_sets(pa.array(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        assert counts[a, b] == len(shingles(texts[a]) & shingles(texts[b]))
-
-
 def test_bands_follow_from_the_threshold_and_hopeless_ones_are_refused():
     assert [Similarity(threshold).band_length for threshold in (0.8, 0.85, 1)] == [6, 7, 256]
     with pytest.raises(ValueError, match="threshold"):
