@@ -5,16 +5,22 @@ return rows of their input unchanged, whatever further columns it has, and an em
 read whole however long they are, and any column may hold nulls.
 """
 
+import json
+import uuid
+from collections.abc import Callable, Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from terrapanel.inputs import input_fingerprints
 from terrapanel.llm.bpe import BytePairCodec
-from terrapanel.llm.exact_dedup import drop_exact_duplicates
+from terrapanel.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from terrapanel.llm.language import train_language_model
 from terrapanel.llm.minhash import Similarity
 from terrapanel.llm.near_dedup import drop_near_duplicates
-from terrapanel.llm.packing import cut_into_pieces, pack
+from terrapanel.llm.packing import assemble_sequences, cut_into_pieces, pack
 from terrapanel.llm.quality import train_quality_model
-from terrapanel.sources.folders import ScratchFolder, scratch_scope, shared_folder
+from terrapanel.sources.folders import Folder, output_folder, scratch_scope
 from terrapanel.sources.tables import read_table
 
 
@@ -26,20 +32,24 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return train_quality_model(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
-def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognizably in one of the languages that ``lang`` names.
+def filter_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop the documents that are not recognizably in one of the ``languages``, by default all that ``lang`` names.
 
     Null texts and others without a letter go. Equal texts, and so repeated rows, are all kept or all dropped.
     """
-    return train_language_model(docs).keep(docs)
+    return train_language_model(docs).keep(docs, languages)
 
 
-def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal once A to Z are lowered, keep the one with the largest id.
+def remove_exact_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Of texts that are equal once A to Z are lowered, keep the one that the index knows, or else the largest id.
 
     Null and empty texts are equal, a null id is the smallest, and a repeated row stays once.
     """
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(docs, DigestIndex(spark, index_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,18 +77,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``.
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the packed pieces.
+
+    Each stage's result is stored as Parquet under ``deliveries/<id>/<stage>/rows``, where the id follows from the input
+    files and the wanted ``languages``. A run that was stopped goes on after its last finished stage.
 
-    Each stage's result is stored as Parquet in the shared folder, and what led to it is then removed.
+    With an ``output_dir``, the training sequences are assembled beside the stages in ``sequences/rows``. The digest
+    index stays there too, so a later delivery to the same folder loses the texts that an earlier one had.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    out = output_folder(spark, output_dir)
+    identity = [input_fingerprints(spark, sf_dir, ["documents", "labels"]), languages and sorted(languages)]
+    delivery = out / f"deliveries/{uuid.uuid5(uuid.NAMESPACE_URL, json.dumps(identity))}"
+    options = {"language_id": {"languages": languages}, "exact_dedup": {"index_dir": out.path}}
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = ScratchFolder(shared_folder(spark), name)
-        with scratch_scope():
-            docs = folder.write_table(stage(spark, docs, sf_dir))
-        folder.remove_on_exit()
-        if previous is not None:
-            previous.remove()
-        previous = folder
+        docs = _stored_once(delivery / name, partial(stage, spark, docs, sf_dir, **options.get(name, {})))
+    if output_dir is not None:
+        _stored_once(delivery / "sequences", partial(assemble_sequences, docs))
     return docs
+
+
+def _stored_once(folder: Folder, make: Callable[[], DataFrame]) -> DataFrame:
+    """The folder's rows, made unless an earlier run has finished them. What led to them is removed."""
+    if folder.published() is None:
+        with folder.publishing(), scratch_scope():
+            (folder / "rows").write_table(make())
+    return (folder / "rows").read_table()
