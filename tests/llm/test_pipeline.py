@@ -1,10 +1,14 @@
 """Each stage of the corpus pipeline takes out what was planted for it, and nothing else."""
 
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
 from terrapanel.sources.folders import materialize
 from tests.llm.corpora import frame, prose, with_clashing_columns, write_rows
+from tests.support import Stopped, stored_table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABELS = "doc_id BIGINT, quality INT"
@@ -15,17 +19,19 @@ def test_each_stage_removes_its_own_planted_documents(spark, tmp_path):
     texts = {n: prose(n, 150) for n in range(60)} | {n: prose(n, 90).replace(" ", "### ") for n in range(100, 120)}
     texts |= {200: prose(0, 150, ["qz", "wk", "vu", "pbj", "cf", "dm", "x"]), 201: None, 202: ""}
     texts |= {300: texts[1][0].lower() + texts[1][1:], 400: texts[2] + " An the.", None: prose("no id", 150)}
+    texts |= {500: prose("long", 300_000), 501: prose("long", 299_000)}
     rows = [(n, text, None if n == 200 else "en", None, None) for n, text in texts.items()]
     given = docs = materialize(with_clashing_columns(frame(spark, [*rows, rows[5]], DOCUMENTS)))
-    labels = [*((n, int(n < 100)) for n in range(0, 120, 2)), (201, 1)]
+    labels = [*((n, int(n < 100)) for n in range(0, 120, 2)), (200, 1), (500, 1)]
     write_rows(tmp_path, "labels", frame(spark, labels, LABELS))
 
-    planted = [range(100, 120), [200, 201, 202], [1, 5], [400], []]
+    planted = [[*range(100, 120), 201, 202], [200], [1, 5], [400, 501], []]
     remaining = Counter([*texts, 5])
     for (name, stage), removed in zip(corpus_pipeline.STAGES, planted, strict=True):
         assert docs.columns == given.columns
         docs, remaining = materialize(stage(spark, docs, str(tmp_path))), remaining - Counter(removed)
-        assert Counter(row.doc_id for row in docs.collect()) == remaining, name
+        whole_or_first = docs if docs.columns == given.columns else docs.where("piece = 0")
+        assert Counter(row.doc_id for row in whole_or_first.collect()) == remaining, name
 
 
 def test_a_run_packs_most_of_a_realistic_corpus(spark, small_dir):
@@ -34,6 +40,27 @@ def test_a_run_packs_most_of_a_realistic_corpus(spark, small_dir):
     assert all(len(row.ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
 
+def test_a_stopped_run_goes_on_and_a_later_delivery_loses_known_texts(spark, tmp_path, out_dir, stop_once):
+    def deliver(rows: list[tuple[int, str, str]]) -> str:
+        write_rows(tmp_path, "labels", frame(spark, [], LABELS))
+        return write_rows(tmp_path, "documents", frame(spark, ((*row, None, None) for row in rows), DOCUMENTS))
+
+    english = [(n, prose(n, 100), "en") for n in range(5)]
+    input_dir = deliver([*english, (9, prose(9, 100, ["sch", "ein", "ü", "ung"]), "de")])
+    stop_once(corpus_pipeline, "drop_near_duplicates")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, input_dir, out_dir, languages=["en"])
+    finished = set(Path(out_dir).rglob("part-*"))
+    pieces = corpus_pipeline.run(spark, input_dir, out_dir, languages=["en"]).collect()
+    assert sorted(row.doc_id for row in pieces) == list(range(5)) and finished < set(Path(out_dir).rglob("part-*"))
+    (sequences,) = Path(out_dir).glob("deliveries/*/sequences")
+    assert set(stored_table(sequences, "rows")["sequence_id"].to_pylist()) == {row.sequence_id for row in pieces}
+
+    input_dir = deliver([(20, english[0][1], "en"), (21, prose(21, 100), "en")])
+    assert [row.doc_id for row in corpus_pipeline.run(spark, input_dir, out_dir, ["en"]).collect()] == [21]
+    assert len(list(Path(out_dir).glob("deliveries/*/sequences"))) == 2
+
+
 def test_a_run_on_empty_tables_gives_no_rows(spark, tmp_path):
     write_rows(tmp_path, "labels", frame(spark, [], LABELS))
     assert corpus_pipeline.run(spark, write_rows(tmp_path, "documents", frame(spark, [], DOCUMENTS))).collect() == []
