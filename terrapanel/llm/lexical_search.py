@@ -21,7 +21,7 @@ from terrapanel.llm.blocks import prefer_small_batches
 from terrapanel.llm.expressions import whole_text
 from terrapanel.llm.max_score import Bm25, PostingLists, best_documents
 from terrapanel.llm.postings import in_shards, invert
-from terrapanel.llm.skew import SALTS, Groups, broadcast_if_small
+from terrapanel.llm.skew import SALTS, Groups, broadcast_if_small, is_small
 from terrapanel.sources.folders import Folder, materialize, output_folder
 
 SHARD_BYTES = 16 << 20
@@ -105,8 +105,10 @@ class LexicalIndex:
         users = broadcast_if_small(materialize(users))
         asked = Groups(lists.join(users, "term", "left_semi"), "term", spread_by="shard")
         weights = asked.summarize(f"floor(1000 * ln({2 * corpus_documents + 2}D / (2 * sum(holders) + 1))) AS weight")
-        wanted = weights.where("weight > 0").join(users, "term")
-        return Groups(lists, "term", spread_by="shard").attach(wanted, heavy_rows=True).drop("term")
+        wanted = materialize(weights.where("weight > 0").join(users, "term"))
+        if is_small(wanted):
+            return lists.join(F.broadcast(wanted), "term").drop("term", "salts")
+        return Groups(lists, "term", spread_by="shard").attach(wanted).drop("term")
 
 
 def _texts(rows: DataFrame, id_column: str) -> DataFrame:

@@ -16,13 +16,18 @@ MAX_BROADCAST_BYTES = 16 << 20
 SALTS = 64  # One bit each in a BIGINT.
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Stored rows of flat columns and lists of ids, to be broadcast if they measure at most ``MAX_BROADCAST_BYTES``."""
+def is_small(stored: DataFrame) -> bool:
+    """Whether stored rows of flat columns and lists of ids measure at most ``MAX_BROADCAST_BYTES``."""
     sizes = [F.octet_length(name) for name, kind in stored.dtypes if kind in ("string", "binary")]
     sizes += [8 * F.array_size(name) for name, kind in stored.dtypes if kind == "array<bigint>"]
     varying = (F.coalesce(size, F.lit(0)) for size in sizes)
     size = stored.agg(F.sum(sum(varying, F.lit(32 + 8 * len(stored.columns))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """The stored rows, marked for broadcast if :func:`is_small` allows."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 class Groups:
