@@ -51,17 +51,8 @@ class CellStore:
         """Add ``states``, and take back those of all origins that the new, stored ``ledger`` lacks."""
         nothing, revision = small_frame(self._spark, [], _STATE_SCHEMA), self.facts.get("revision", 0) + 1
         added = nothing if states is None else materialize(states.select(*nothing.columns))
-        stored = self._table.unmerged().select(*nothing.columns)
-        before, after = self._origins, ledger.select("origin")
-
-        withdrawn = stored.join(before.subtract(after), "origin", "semi")
-        touched = added.union(withdrawn).select(*CELL).distinct()
-        if self.facts:
-            # Stored, their size is known, and while it is small no other cell's states are shuffled.
-            touched = materialize(touched)
-        staying = join_null_safe(stored.join(after, "origin", "semi"), touched, CELL, "semi")
-        # Without their amounts, withdrawn states give a null value to a cell that has nothing left.
-        combined = union_all([added, staying, withdrawn.select(*CELL, "kind")]).groupBy(*CELL, "kind")
+        after = ledger.select("origin")
+        combined = (self._beside_stored_states(added, after) if self.facts else added).groupBy(*CELL, "kind")
         history = (f"{revision} AS revision", f"IF({load} = 1, value, NULL) AS initial_value", f"{load} AS first_load")
         cells = combined.agg(*exprs(f"{cell_value()} AS value")).selectExpr(*CELL, "value", *history)
 
@@ -72,6 +63,18 @@ class CellStore:
         finally:
             self._origins = self.ledger.select("origin")
 
+    def _beside_stored_states(self, added: DataFrame, origins: DataFrame) -> DataFrame:
+        """All states that remain of the cells which the added and the withdrawn ones touch.
+
+        The lists of origins and cells are stored, so that while they are small no other states are shuffled. Each
+        touched cell also gets a state without an amount, which gives it a null value if it has nothing else left.
+        """
+        stored = self._table.unmerged().select(*added.columns)
+        withdrawn = stored.join(materialize(self._origins.subtract(origins)), "origin", "semi").select(*CELL, "kind")
+        touched = materialize(added.select(*withdrawn.columns).union(withdrawn).distinct())
+        staying = join_null_safe(stored, touched, CELL, "semi").join(origins, "origin", "semi")
+        return union_all([added, staying, touched])
+
     def _in_force(self, rows: DataFrame) -> DataFrame:
         return union_all([rows.join(self._origins, "origin", "semi"), _latest_cells(rows)])
 

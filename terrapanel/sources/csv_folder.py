@@ -45,7 +45,7 @@ def read_csv_files(
     """
     declared = {slug_name(field.name): field for field in schema}
     needed = list(declared if required is None else map(slug_name, required))
-    headers = files.headers.where("header_status = 'ok'")
+    headers = _readable_headers(files)
     uses = headers.selectExpr("explode(slugs)").distinct()
     found = {name for (name,) in collect_small(uses, MAX_WIDE_COLUMNS, "different headers")} or declared.keys()
     further = sorted(filter(may_be_number, found - declared.keys()))
@@ -63,7 +63,7 @@ def infer_csv_table(location: Folder, declared: Mapping[str, str]) -> DataFrame:
     A column that is not ``declared`` is a boolean, an integer or a double if all its values are, and otherwise text.
     """
     files = CsvFiles(list_csv_files(location))
-    headers = files.headers.where("header_status = 'ok'").select("header").distinct().take(2)
+    headers = _readable_headers(files).select("header").distinct().take(2)
     if len(headers) != 1:
         raise SchemaMismatch(f"The files of {location.path} do not have one header in common")
     names = headers[0].header
@@ -87,6 +87,12 @@ def _texts(values: Collection[str]) -> str:
     return f"CAST(array({literals(values)}) AS ARRAY<STRING>)"
 
 
+def _readable_headers(files: CsvFiles) -> DataFrame:
+    if names := _some_names(files.headers.where("header_status = 'error'")):
+        raise UnreadableInput(f"Headers that are not UTF-8 or are badly quoted: {names}")
+    return files.headers.where("header_status = 'ok'")
+
+
 def _check_headers(headers: DataFrame, needed: Collection[str], used: Collection[str]) -> None:
     lacking = f"array_except({_texts(needed)}, slugs)"
     repeated = f"filter({_texts(used)}, name -> size(array_remove(slugs, name)) < size(slugs) - 1)"

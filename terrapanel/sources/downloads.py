@@ -1,14 +1,16 @@
 """Reading a folder of downloaded files as rows of the landing area."""
 
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapanel.errors import MissingInput, NoInputFiles
-from terrapanel.frames import small_frame, union_all
+from terrapanel.errors import NoInputFiles
+from terrapanel.frames import union_all
+from terrapanel.session import shuffle_partitions
 from terrapanel.sources.folders import Folder
+from terrapanel.sources.listing import list_files
+from terrapanel.sources.storage import read_files
 from terrapanel.sources.workbook import sheets_as_csv
 
 
@@ -16,33 +18,27 @@ def read_downloads(spark: SparkSession, path: str, snapshot: date) -> DataFrame:
     """One ``landed_files`` row per file in the folder, or per sheet of a workbook.
 
     Content is null, and so reported as unreadable later, for a damaged workbook, for text that is not UTF-8, and for a
-    file that is empty or too large to be one value. The last two count as having arrived when the run's day began.
+    file that is empty or too large to be one value. Names that start with ``.`` or ``_``, which tools give to their own
+    files, land only if they are those of a CSV file or a workbook.
     """
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise MissingInput(f"There is no folder {path}")
-    files = spark.read.load(folder.pattern, "binaryFile")
-    if not files.inputFiles():
+    listing = list_files(Folder(spark, path), depth=1).where(r"path RLIKE r'\A[^._]|\.(csv|xlsx)\z'")
+    if not (count := listing.count()):
         raise NoInputFiles(f"{path} holds no files")
 
-    listed = ({"path": unquote(uri)} for uri in files.inputFiles())
-    files = files.where(f"length <= {spark.conf.get('spark.sql.sources.binaryFile.maxLength')}")
-    file_name = "substring_index(path, '/', -1)"
-    unloaded = small_frame(spark, listed, "path STRING").selectExpr(f"{file_name} AS path")
-    unloaded = unloaded.subtract(files.selectExpr(file_name))
+    def loaded(files: DataFrame) -> DataFrame:
+        dealt = files.select("uri", "path", "changed_at").repartition(min(count, shuffle_partitions(spark)))
+        return dealt.mapInArrow(read_files, "uri STRING, path STRING, changed_at BIGINT, data BINARY")
 
-    is_workbook = "endswith(_metadata.file_name, '.xlsx')"
-    texts = files.where(f"NOT {is_workbook}").selectExpr(
-        "path", "modificationTime", "string(NULL) AS sheet_name", "try_validate_utf8(string(content)) AS content"
-    )
+    fits = F.col("file_bytes").between(1, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
     decode = F.udf(sheets_as_csv, "ARRAY<STRUCT<sheet_name: STRING, content: STRING>>", useArrow=False)
-    sheets = files.where(is_workbook).select("path", "modificationTime", F.inline_outer(decode("content")))
-    arrival = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    return union_all([texts, sheets, unloaded]).selectExpr(
-        f"xxhash64('{snapshot}', {file_name}, sheet_name) AS file_id",
+    is_workbook = F.col("path").endswith(".xlsx")
+    texts = loaded(listing.where(fits & ~is_workbook)).selectExpr("*", "try_validate_utf8(string(data)) AS content")
+    sheets = loaded(listing.where(fits & is_workbook)).select("*", F.inline_outer(decode("data")))
+    return union_all([texts, sheets, listing.where(~fits)]).selectExpr(
+        f"xxhash64('{snapshot}', path, sheet_name) AS file_id",
         f"DATE '{snapshot}' AS snapshot_date",
-        f"{file_name} AS file_name",
+        "path AS file_name",
         "sheet_name",
-        f"coalesce({arrival}, TIMESTAMP_NTZ '{snapshot}') AS retrieved_at_utc",
+        "timestampadd(MICROSECOND, changed_at, TIMESTAMP_NTZ '1970-01-01') AS retrieved_at_utc",
         "content",
     )

@@ -66,6 +66,14 @@ def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns)
 
 
+def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the whole ``data`` of the file at each ``uri``, one file at a time."""
+    for batch in batches:
+        for number, uri in enumerate(batch["uri"].to_pylist()):
+            with open_file(uri) as file:
+                yield batch.slice(number, 1).append_column("data", pa.array([file.read()], pa.binary()))
+
+
 def rename_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each ``uri`` to its ``target`` and hand the rows on. A retried task finds some of them moved already."""
     for batch in batches:

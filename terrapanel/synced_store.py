@@ -1,13 +1,14 @@
 """Stored feature cells that follow the download runs, at a cost that follows the files that changed."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.catalog import SOURCES
 from terrapanel.cell_store import CellStore
-from terrapanel.frames import union_all
-from terrapanel.functions.quoting import exprs
+from terrapanel.frames import union_all, write_measured
+from terrapanel.functions.quoting import exprs, literal
 from terrapanel.operators import extraction, partials, routing
 from terrapanel.operators.landed import CONTENT_HASH
 from terrapanel.operators.reshape import monthly
@@ -64,11 +65,11 @@ class SyncedFeatures:
             )
             if not differing and snapshot == self.snapshot:
                 return
-            changed = landed.join(files.where("NOT is_same").select("file_name"), "file_name", "semi")
+            # Stored, the list's size is known, and while it is small no content is shuffled.
+            changed = landed.join(materialize(files.where("NOT is_same").select("file_name")), "file_name", "semi")
             fates = materialize(routing.fates(changed, routes, rules, snapshot))
             ledger = materialize(_next_ledger(files, fates, load))
-            records = materialize(routing.routed_records(changed, fates), partition_by=["source_name"])
-            states = _file_states(records).selectExpr("*", f"{_origin('landed_file', load)} AS origin")
+            states = _file_states(routing.routed_records(changed, fates), load)
             self._store.update(load, states, ledger, {"snapshot": snapshot.isoformat()})
 
     def _values(self, before_last_update: bool = False) -> DataFrame:
@@ -107,13 +108,19 @@ def _next_ledger(files: DataFrame, fates: DataFrame, load: int) -> DataFrame:
     )
 
 
-def _file_states(records: DataFrame) -> DataFrame:
-    """The partial states of routed records, by ``landed_file``."""
+def _file_states(records: DataFrame, load: int) -> DataFrame | None:
+    """The partial states of routed records, by their file's origin. Only the tables that have any are planned."""
+    by_source = (f"count_if(source_name = {literal(name)})" for name in SOURCES)
+    stored, counts = write_measured(partial(materialize, partition_by=["source_name"]), records, *by_source)
+    tables = {source.table for source, count in zip(SOURCES.values(), counts, strict=True) if count}
 
     def states(table: str) -> DataFrame:
         if table == extraction.OPEN_ENDED_TABLE:
-            return partials.score_states(extraction.score_texts(records, declared_types(table)), "landed_file")
-        typed = extraction.typed_table(records, table, declared_types(table), scores=())
+            return partials.score_states(extraction.score_texts(stored, declared_types(table)), "landed_file")
+        typed = extraction.typed_table(stored, table, declared_types(table), scores=())
         return partials.partial_states(table, to_silver(table, typed, ["landed_file"]), "landed_file")
 
-    return union_all(run_each(records.sparkSession, states, SOURCE_TABLES).values())
+    if not tables:
+        return None
+    by_file = union_all(run_each(records.sparkSession, states, sorted(tables)).values())
+    return by_file.selectExpr("*", f"{_origin('landed_file', load)} AS origin")

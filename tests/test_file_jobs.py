@@ -22,6 +22,8 @@ from tests.support import (
     sql_rows,
     stored_report,
     stored_table,
+    write_files,
+    write_table,
 )
 
 KEY_HEADER = "iso3,country,year,month"
@@ -57,6 +59,33 @@ def test_files_become_features_by_their_route_and_a_rerun_forgets_dropped_ones(s
     assert (stored_table(out_dir, assemble.WIDE_TABLE).num_rows, stored_table(out_dir, "rejects").num_rows) == (1, 0)
 
 
+def test_each_landed_row_gets_the_first_fate_that_applies(spark, tmp_path):
+    content = "iso3\nAAA\n \n"
+    newest = {
+        "ignored": ("notes.CSV", None, "risk_index", content),
+        "failed": ("torn.csv", None, None, '"open'),
+        "empty_sheet": ("book.xlsx", "Blank", "risk_index", "iso3\n"),
+        "raw_only": ("book.xlsx", "Terms", "risk_index", content),
+        "unrouted": ("stray.csv", None, " ", content),
+        "metadata_skipped": ("codes.csv", None, "index_codebook", content),
+        "missing_handler": ("alerts.csv", None, "disaster_alerts", content),
+        "routed": ("book.xlsx", "Scores", "risk_index", content),
+    }
+    input_dir = land(tmp_path, [newest["routed"]], newest.values())
+    roles = {"risk_index": "feature", "index_codebook": "metadata"}
+    write_table(tmp_path, "cleaning_rules", ({"source_name": name, "source_role": roles[name]} for name in roles))
+    account = ingest.account_landed_files(spark, input_dir).orderBy("file_id").collect()
+    assert [row.fate for row in account] == ["superseded", *newest]
+    assert [row.record_count for row in account] == [2, 2, None, 0, 2, 2, 2, 2, 2]
+    assert [(row.accepted_rows, row.rejected_rows) for row in account] == [(None, None)] * 8 + [(1, 1)]
+
+
+def test_a_downloaded_table_lands_whatever_its_name(spark, tmp_path, out_dir):
+    downloads = write_files(tmp_path / "in", {"_a.csv": "x", ".b.csv": "y", "_SUCCESS": "", ".a.csv.crc": "z"})
+    assert {row.file_name for row in ingest.land_downloads(spark, downloads, out_dir).collect()} == {"_a.csv", ".b.csv"}
+    assert set(stored_table(out_dir, "tables/landed_files.parquet")["content"].to_pylist()) == {"x", "y"}
+
+
 def test_every_routed_record_is_extracted_and_every_other_file_has_a_fate(spark, medium_dir, out_dir):
     ingest.extract_source_tables(spark, medium_dir, out_dir)
     account = stored_report(out_dir, ingest.ACCOUNT_REPORT)
