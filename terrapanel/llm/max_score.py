@@ -10,6 +10,8 @@ from terrapanel.llm.postings import BLOCK_HEADER, block_layout, decompress
 
 # The documents are taken in windows that grow by this factor, and the threshold rises from one window to the next.
 _WINDOW_GROWTH = 4
+# A window's documents times the query's terms, so that a longer query means shorter windows rather than more memory.
+WINDOW_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def best_documents(
     held = scores = np.empty(0, np.int64)
     start, stop = 0, _WINDOW_GROWTH * wanted
     while start < len(tie_order):
-        stop = min(stop, len(tie_order))
+        stop = min(stop, len(tie_order), start + 1 + WINDOW_CELLS // len(query))
         threshold = scores[-1] if len(held) == wanted else 1
         non_essential, essential = np.split(weakest_first, [reach.searchsorted(threshold)])
         candidates = _proposed(postings, weights, essential, start, stop)
@@ -142,7 +144,8 @@ def _completed(
     credits = weights[non_essential, None] * postings.block_maxima[blocks]
     scores = scores + credits.sum(axis=0)
     alive = np.flatnonzero(scores >= threshold)
-    for weight, own_blocks, credit in zip(weights[non_essential], blocks, credits):
+    for row in np.flatnonzero(credits[:, alive].any(axis=1)):
+        weight, own_blocks, credit = weights[non_essential[row]], blocks[row], credits[row]
         if len(unsure := alive[credit[alive] > 0]):
             _, documents, impacts = postings.read(np.unique(own_blocks[unsure]))
             places = documents.searchsorted(candidates[unsure])

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pytest
 
 from terrapanel.errors import IncompleteOutput
-from terrapanel.llm import lexical_search, postings, skew
+from terrapanel.llm import lexical_search, max_score, postings, skew
 from terrapanel.llm.lexical_search import LexicalIndex
 from terrapanel.llm.max_score import Bm25, PostingLists, best_documents
 from terrapanel.llm.queries import plain_statement, search_benchmark_items
@@ -61,14 +61,16 @@ def test_the_job_matches_its_sql(spark, medium_dir):
 
 @pytest.mark.parametrize(("top", "broadcast_bytes"), [(3, 0), (40, 1 << 20)])
 def test_results_equal_scoring_everything_whatever_the_layout(spark, monkeypatch, top, broadcast_bytes):
-    """Tiny blocks and batches, a third of copies that tie across shards, odd texts, and null and repeated ids."""
+    """Tiny blocks, windows and batches, a third of copies that tie across shards, odd and long texts and ids."""
     monkeypatch.setattr(postings, "BLOCK_POSTINGS", 4)
+    monkeypatch.setattr(max_score, "WINDOW_CELLS", 2_000)
     monkeypatch.setattr(lexical_search, "BATCH_TERMS", 60)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     texts = zipf_texts(0, 900, 60) + ["T7, t30;t31_t399"] * 450 + ODD_TEXTS + ["t1 t399 " * 150_000 + "ending"]
     rows = [*enumerate(texts, -5), (None, "t7 t30 t31 t399"), (None, "ending"), (2, "ending"), (2, "ending")]
     random.Random(1).shuffle(rows)
     queries = [*enumerate(zipf_texts(2, 25, 12) + ODD_TEXTS + ["t30 t31 t31", "absent"]), (None, "ending"), (0, "t250")]
+    queries.append((99, " ".join(zipf_texts(3, 2_000, 60))))
 
     index = LexicalIndex.build(with_clashing_columns(documents(spark, rows)), shard_bytes=1)
     found = index.search(with_clashing_columns(frame(spark, queries, QUERIES)), top)
