@@ -1,12 +1,17 @@
 """An input table file by file, for jobs that keep track of which files they have taken in."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from terrapanel.frames import small_frame
 from terrapanel.functions.quoting import literal
-from terrapanel.sources.csv_files import CsvFiles, list_csv_files
-from terrapanel.sources.tables import locate_table, read_csv_table
+from terrapanel.sources.csv_files import CsvFiles
+from terrapanel.sources.folders import Folder
+from terrapanel.sources.listing import list_files
+from terrapanel.sources.tables import SCHEMAS, locate_table, read_csv_table
 
-_CHANGED_AT = "_metadata.file_modification_time"
+_FILE = ("path", "file_bytes", "changed_at")
 
 
 class TableFiles:
@@ -16,25 +21,43 @@ class TableFiles:
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, table: str):
-        location = locate_table(spark, input_dir, table)
-        self._table, self._parquet = table, None
-        if location.path.endswith(".csv"):
-            self._key = f"xxhash64({literal(table)}, path, file_bytes, changed_at) AS file_key"
-            self._csv_files = list_csv_files(location)
-            self.listing = self._csv_files.selectExpr("path", "changed_at", self._key)
-            return
-        path = f"substring_index(_metadata.file_path, {literal(f'/{table}.parquet/')}, -1)"
-        path = path if location.is_directory() else "_metadata.file_name"
-        key = f"xxhash64({literal(table)}, {path}, _metadata.file_size, {_CHANGED_AT}) AS file_key"
-        files = spark.read.load(location.pattern, "binaryFile", recursiveFileLookup=True)
-        self.listing = files.selectExpr(f"{path} AS path", f"unix_micros({_CHANGED_AT}) AS changed_at", key)
-        self._parquet, self._key = spark.read.parquet(location.pattern), key
+        self._table, self._location = table, locate_table(spark, input_dir, table)
+        self._is_csv = self._location.path.endswith(".csv")
+        if self._is_csv:
+            self._files = list_files(self._location, depth=1).where("endswith(path, '.csv')")
+        else:
+            found = spark.read.load(self._location.pattern, "binaryFile", recursiveFileLookup=True)
+            self._files = found.selectExpr("path AS uri", *self._from_metadata())
+        self.listing = self._files.selectExpr("path", "changed_at", self._key())
 
     def read(self, changed_since: int | None = 0) -> DataFrame:
         """The rows with their ``file_key``. No file is opened that last changed earlier, and with None none at all."""
-        since = "NULL" if changed_since is None else f"{changed_since}L"
-        if self._parquet is not None:
-            return self._parquet.where(f"{_CHANGED_AT} >= timestamp_micros({since})").selectExpr("*", self._key)
-        of_file = ("path", "file_bytes", "changed_at")
-        rows = read_csv_table(CsvFiles(self._csv_files.where(f"changed_at >= {since}")), self._table, of_file=of_file)
-        return rows.selectExpr("*", self._key).drop(*of_file)
+        if changed_since is None or (not self._is_csv and self._parquet is None):
+            return small_frame(self._location.spark, [], f"{SCHEMAS[self._table]}, file_key BIGINT")
+        if self._is_csv:
+            recent = CsvFiles(self._files.where(f"changed_at >= {changed_since}"))
+            rows = read_csv_table(recent, self._table, of_file=_FILE)
+        else:
+            recent = self._parquet.where(f"_metadata.file_modification_time >= timestamp_micros({changed_since})")
+            rows = recent.drop(*_FILE).selectExpr("*", *self._from_metadata())
+        return rows.selectExpr("*", self._key()).drop(*_FILE)
+
+    @cached_property
+    def _parquet(self) -> DataFrame | None:
+        """The table with the columns of its newest file; None if it has no file left."""
+        spark, newest = self._location.spark, self._location.path
+        if self._location.is_directory():
+            (newest,) = self._files.selectExpr("max_by(uri, changed_at)").first()
+        schema = newest and spark.read.parquet(Folder(spark, newest).pattern).schema
+        return schema and spark.read.schema(schema).parquet(self._location.pattern)
+
+    def _from_metadata(self) -> list[str]:
+        within = f"substring_index(_metadata.file_path, {literal(f'/{self._table}.parquet/')}, -1)"
+        return [
+            f"{within if self._location.is_directory() else '_metadata.file_name'} AS path",
+            "_metadata.file_size AS file_bytes",
+            "unix_micros(_metadata.file_modification_time) AS changed_at",
+        ]
+
+    def _key(self) -> str:
+        return f"xxhash64({literal(self._table)}, {', '.join(_FILE)}) AS file_key"

@@ -1,6 +1,7 @@
 """Merges, refreshes and streams give the same result however the rows are split, repeated or interrupted."""
 
 import json
+import os
 import warnings
 from collections import Counter
 from datetime import datetime
@@ -178,6 +179,17 @@ class TestLaterDeliveries:
         with warnings.catch_warnings(action="error", category=DataWarning):
             assert self.cases_by_month(refresh_feature_table(spark, input_dir, out_dir)) == {5: 10, 2: 10}
 
+    def test_an_unchanged_file_is_not_opened_and_a_table_may_lose_all_its_files(self, spark, input_dir, out_dir):
+        # Deliberately corrupted, behind the same size and time of change.
+        unchanged = Path(input_dir, "epidemic_daily.parquet/first.parquet")
+        before = unchanged.stat()
+        unchanged.write_bytes(bytes(before.st_size))
+        os.utime(unchanged, ns=(before.st_atime_ns, before.st_mtime_ns))
+        write_table(input_dir, "epidemic_daily", [self.LAGGING], part="second")
+        Path(input_dir, "disaster_alerts.parquet/first.parquet").unlink()
+        refreshed = refresh_feature_table(spark, input_dir, out_dir, vanished_files="withdrawn")
+        assert self.cases_by_month(refreshed) == {5: 15} and refreshed.where("feature LIKE 'gdacs%'").isEmpty()
+
     def test_a_table_of_csv_files_is_followed_file_by_file(self, spark, tmp_path, out_dir):
         header = "id,iso3,country,severity_value,from_date,retrieved_at_utc\n"
         for table in ("conflict_events", "epidemic_daily"):
