@@ -109,7 +109,7 @@ def write_silver_tables(spark: SparkSession, input_dir: str, output_dir: str | N
 
     folder = out / "silver_tables"
     lines = dataset_tables.csv_lines(silver, layouts, shuffle_partitions(spark))
-    with folder.publishing():
+    with folder.publishing(overwritten=True):
         writer = lines.write.partitionBy("silver_name").options(partitionOverwriteMode="static").mode("overwrite")
         writer.text(folder.path, compression="none", lineSep="\n")
         change_extensions(folder, ".txt", ".csv")

@@ -72,7 +72,7 @@ def engineer_features(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Add calendar fields, lags and rolling statistics to every feature of every country."""
     inputs, cells = cell_fingerprints(spark, input_dir), feature_cells(spark, input_dir)
     out = output_folder(spark, output_dir)
-    with (out / ENGINEERED_TABLE).publishing() as facts:
+    with (out / ENGINEERED_TABLE).publishing(overwritten=True) as facts:
         facts["inputs"] = inputs
         return store_engineered(out, cells)
 

@@ -26,7 +26,7 @@ def store_silver(out: Folder, input_dir: str, table: str) -> DataFrame:
     If that fails, the table of an earlier run is marked unfinished, and reading it is refused.
     """
     folder = out / SILVER_FOLDER / table
-    with folder.publishing():
+    with folder.publishing(overwritten=True):
         if table in FLAT_TABLES:
             return folder.write_table(silver_table(out.spark, input_dir, table))
         with preferring(out.spark, FEW_PARTITIONS_SETTINGS):

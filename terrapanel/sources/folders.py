@@ -160,19 +160,27 @@ class Folder:
             stream.close()
 
     @contextmanager
-    def publishing(self) -> Iterator[dict]:
+    def publishing(self, overwritten: bool = False) -> Iterator[dict]:
         """Mark the folder unfinished while several outputs in it are replaced, and finished only after the last.
 
-        Whatever the block puts in the yielded dict is stored with the mark.
+        Whatever the block puts in the yielded dict is stored with the mark. A folder that is itself ``overwritten``
+        loses the mark meanwhile, so a note beside it says that it must have one.
         """
         facts: dict = {}
+        if overwritten:
+            self._file_system.create(self._outer_note._location, True).close()
         self.write_note(STATUS_NOTE, {"finished": False})
         yield facts
         self.write_note(STATUS_NOTE, {"finished": True, **facts})
 
     def was_published_to(self) -> bool:
         """Whether a :meth:`publishing` block has ever begun here."""
-        return (self / STATUS_NOTE).exists()
+        return (self / STATUS_NOTE).exists() or self._outer_note.exists()
+
+    @property
+    def _outer_note(self) -> "Folder":
+        parent, separator, name = self.path.rstrip("/").rpartition("/")
+        return Folder(self.spark, f"{parent}{separator}_{name}.has-status")
 
     def published(self) -> dict | None:
         """The facts of the last :meth:`publishing` block if it ran to its end, else None."""

@@ -73,6 +73,15 @@ def test_a_stopped_publish_withdraws_the_earlier_one(spark, out_dir):
         folder.require_published()
 
 
+def test_a_table_stays_unfinished_though_its_write_removes_the_mark(spark, out_dir):
+    folder = output_folder(spark, out_dir) / "table"
+    with pytest.raises(Stopped), folder.publishing(overwritten=True):
+        folder.write_table(spark.range(3))
+        raise Stopped
+    with pytest.raises(IncompleteOutput):
+        folder.read_table()
+
+
 @pytest.mark.parametrize("largest_loaded_file", ["10", "1000000"])
 def test_checksums_describe_the_files_on_disk(spark, out_dir, with_settings, largest_loaded_file):
     with_settings({"spark.sql.sources.binaryFile.maxLength": largest_loaded_file})
