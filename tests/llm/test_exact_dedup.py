@@ -25,6 +25,14 @@ def test_the_job_matches_its_sql(spark, medium_dir, tmp_path):
         assert_same_rows(find_exact_duplicates(spark, input_dir), expected)
 
 
+def test_verdicts_equal_those_of_comparing_every_two_texts(spark):
+    rows = list(enumerate([*ODD_TEXTS, *["Hot", "hOT"] * 7, *reversed(ODD_TEXTS)], -5))
+    lowered = {doc_id: (text or "").encode().lower() for doc_id, text in rows}
+    equals = {doc_id: [other for other in lowered if lowered[other] == text] for doc_id, text in lowered.items()}
+    expected = ((doc_id, max(ids), len(ids), doc_id == max(ids)) for doc_id, ids in equals.items())
+    assert verdicts(DigestIndex(spark), documents(spark, rows)) == sorted(expected, key=str)
+
+
 def test_only_a_to_z_are_lowered_and_the_last_byte_of_a_long_text_counts(spark):
     long = "Ab" * 2_000_000
     texts = ["ÉA", "Éa", "éa", None, "", long + "x", long.lower() + "X", long + "y"]

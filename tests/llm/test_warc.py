@@ -27,13 +27,20 @@ def record(kind: str, own: str, block: bytes = b"", **links: str) -> bytes:
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_the_job_matches_its_sql_on_odd_pages(spark, tmp_path, monkeypatch, broadcast_bytes):
+def test_the_job_matches_its_sql_and_plain_python_on_odd_pages(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     htmls = [*ODD_TEXTS, LOOKALIKE, "a" * 99, "é" * 50] * 2 + ["hot " * 30] * 300
     urls = [None, "", "https://example.org/a b\r\nWARC-Type: é#top", "WARC/1.1"]
     pages = frame(spark, ((50 - n, urls[n % 4], html) for n, html in enumerate(htmls)), PAGES)
     input_dir = write_rows(tmp_path, "pages", with_clashing_columns(pages))
-    assert_same_rows(archive_pages(spark, input_dir), run_sql(plain_statement("page_captures"), input_dir))
+    captures = archive_pages(spark, input_dir).toArrow()
+    assert_same_rows(captures, run_sql(plain_statement("page_captures"), input_dir))
+
+    payloads = {50 - n: (html or "").encode() for n, html in enumerate(htmls)}
+    for page, size, digest, kind, refers_to in (row.values() for row in captures.to_pylist()):
+        first = min(other for other in payloads if payloads[other] == payloads[page])
+        assert (size, digest) == (len(payloads[page]), hashlib.sha256(payloads[page]).hexdigest())
+        assert (kind, refers_to) == (("revisit", first) if size >= 100 and first < page else ("response", None))
 
 
 def test_the_job_matches_its_sql_on_realistic_pages(spark, medium_dir):
