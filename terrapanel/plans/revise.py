@@ -66,9 +66,9 @@ def refresh_feature_table(
     row of a new input file counts, whatever its arrival time. A corrected file is taken back and applied again, and
     files that were merely compacted or copied count once.
 
-    A file that is gone counts as archived: its rows stay in the cells. If other files bring early rows at the same
-    time, these may or may not be its own. The job then refuses to guess, and ``vanished_files`` has to say ``archived``
-    or ``withdrawn``. Withdrawn files, and rows that a rewritten file has lost, are taken back.
+    A file that is gone counts as archived: its rows stay in the cells. But early rows that other files bring at the
+    same time may be its own, and later rows under its name may restate it. The job then refuses to guess, and
+    ``vanished_files`` has to say ``archived`` or ``withdrawn``. What was withdrawn is taken back.
     """
     folder = output_folder(spark, output_dir) / "features/refreshed"
     return refresh_cells(folder, input_dir, cutoffs, vanished_files).drop("source")

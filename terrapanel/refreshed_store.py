@@ -52,8 +52,9 @@ def refresh_cells(folder: Folder, input_dir: str, cutoffs: Sequence[datetime], v
             _apply_load(store, feeds, ledger, end)
         if not ends:
             store.update(store.facts["load"], None, ledger, store.facts)
-    for notice in (notice for feed in feeds.values() for notice in feed.notices):
-        warnings.warn(DataWarning(notice), stacklevel=3)
+    for table, feed in feeds.items():
+        if feed.corrected:
+            warnings.warn(DataWarning(f"{table} was rewritten; files applied anew: {feed.corrected}"), stacklevel=3)
     return store.cells()
 
 
@@ -79,9 +80,9 @@ class _Feed:
         if last_arrival:
             self._last_arrival = max(self._last_arrival, datetime.fromisoformat(last_arrival))
 
-        gone = known.where("is_present").join(listing, "file_key", "anti")
+        gone = _gone(known, listing, self._new)
         self.has_lost_files = bool(store.facts) and not gone.isEmpty()
-        withdrawn, self.notices = _withdrawn(table, gone, self._new, vanished) if self.has_lost_files else (gone, [])
+        withdrawn, self.corrected = _withdrawn(table, gone, self._new, vanished) if self.has_lost_files else (gone, 0)
         self.has_changes = bool(count) or (self.has_lost_files and not withdrawn.isEmpty())
 
         files = union_all([known.join(withdrawn, "file_key", "anti").drop("is_present"), self._new])
@@ -125,32 +126,36 @@ class _Feed:
         return named.join(totals.agg(*aggregates), "file_key", "left").fillna(0)
 
 
-def _withdrawn(table: str, gone: DataFrame, new: DataFrame, vanished: str | None) -> tuple[DataFrame, list[str]]:
-    """Which of the files that are gone must be taken back, and what the caller should be told. The others stay counted.
+def _gone(known: DataFrame, listing: DataFrame, new: DataFrame) -> DataFrame:
+    """The files that have vanished since the last run, and archived ones whose name is back with early rows."""
+    present = known.where("is_present")
+    names = new.where("early_rows > 0").select("path").subtract(present.select("path"))
+    return present.join(listing, "file_key", "anti").unionByName(known.join(names, "path", "semi"))
+
+
+def _withdrawn(table: str, gone: DataFrame, new: DataFrame, vanished: str | None) -> tuple[DataFrame, int]:
+    """Which of the files that are gone must be taken back, and how many of these as corrected. The others stay counted.
 
     All are taken back if the caller says so, or if the early rows of the new files are exactly theirs, as after a
     compaction. Otherwise only *corrected* ones are: those whose name now holds early rows again.
     """
     lost = gone.selectExpr(total("rows"), total("digest")).first()
     if vanished == "withdrawn" or lost == new.selectExpr(total("early_rows"), total("early_digest")).first():
-        return gone, []
-    versions = materialize(gone.join(new.select("path", "early_rows"), "path", "full"))
-    is_corrected = "rows > 0 AND coalesce(early_rows, 0) > 0"
-    corrected, shrunk, absent, reused, has_more = versions.selectExpr(
+        return gone, 0
+    versions = materialize(gone.where("rows > 0").join(new.select("path", "early_rows"), "path", "full"))
+    is_corrected = "rows > 0 AND early_rows > 0"
+    corrected, shrunk, emptied, absent, has_more = versions.selectExpr(
         f"count_if({is_corrected})",
         f"min(path) FILTER (WHERE {is_corrected} AND early_rows < rows)",
-        f"min(path) FILTER (WHERE rows > 0 AND NOT ({is_corrected}))",
         "min(path) FILTER (WHERE rows > 0 AND early_rows = 0)",
+        "min(path) FILTER (WHERE early_rows IS NULL)",
         "bool_or(early_rows > coalesce(rows, 0))",
     ).first()
+    choice = "say with vanished_files whether its rows were archived or withdrawn"
     if shrunk:
-        raise ChangedInput(f"{shrunk} of {table} lost rows; if they were withdrawn, say so with vanished_files")
+        raise ChangedInput(f"{shrunk} of {table} lost some rows; if they were withdrawn, say so with vanished_files")
+    if emptied and vanished is None:
+        raise ChangedInput(f"{emptied} of {table} has none of its earlier rows left; {choice}")
     if absent and has_more and vanished is None:
-        raise ChangedInput(
-            f"{absent} of {table} is gone, and new files hold early rows that may or may not stand for its own; "
-            "say with vanished_files whether it was archived or withdrawn"
-        )
-    notices = [f"{table} was rewritten; {corrected} of its files are taken back and applied again"] * bool(corrected)
-    if reused and vanished is None:
-        notices.append(f"{reused} of {table} now holds only later rows; its earlier ones count as archived")
-    return versions.where(is_corrected), notices
+        raise ChangedInput(f"{absent} of {table} is gone, and early rows in other files may be its own; {choice}")
+    return versions.where(is_corrected), corrected

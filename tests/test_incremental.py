@@ -179,6 +179,19 @@ class TestLaterDeliveries:
         with warnings.catch_warnings(action="error", category=DataWarning):
             assert self.cases_by_month(refresh_feature_table(spark, input_dir, out_dir)) == {5: 10, 2: 10}
 
+    def test_a_restored_file_counts_once_and_a_reused_name_needs_the_callers_word(self, spark, input_dir, out_dir):
+        path = Path(input_dir, "epidemic_daily.parquet/first.parquet")
+        content = path.read_bytes()
+        for change in (path.unlink, lambda: path.write_bytes(content)):
+            change()
+            assert self.cases_by_month(refresh_feature_table(spark, input_dir, out_dir)) == {5: 10}
+
+        write_table(input_dir, "epidemic_daily", [self.REPORT | {"retrieved_at_utc": datetime(2025, 1, 1)}], "first")
+        with pytest.raises(ChangedInput, match="none of its earlier rows"):
+            refresh_feature_table(spark, input_dir, out_dir)
+        refreshed = refresh_feature_table(spark, input_dir, out_dir, vanished_files="archived")
+        assert self.cases_by_month(refreshed) == {5: 15}
+
     def test_an_unchanged_file_is_not_opened_and_a_table_may_lose_all_its_files(self, spark, input_dir, out_dir):
         # Deliberately corrupted, behind the same size and time of change.
         unchanged = Path(input_dir, "epidemic_daily.parquet/first.parquet")
