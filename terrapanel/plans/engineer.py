@@ -21,9 +21,11 @@ EXPORT_FOLDER = "export"
 EXPORT_ROWS_PER_FILE = 2_000_000
 
 
-def store_engineered(out: Folder, cells: DataFrame) -> DataFrame:
-    """Write the cells with their signals, a table per source, and a manifest of these tables."""
-    stored = (out / ENGINEERED_TABLE).write_table(with_signals(cells), ["source"])
+def store_engineered(out: Folder, cells: DataFrame, inputs: dict[str, str] | None = None) -> DataFrame:
+    """Write the cells with their signals, a table per source, and a manifest. ``inputs`` are their fingerprints."""
+    with (out / ENGINEERED_TABLE).publishing(overwritten=True) as facts:
+        stored = (out / ENGINEERED_TABLE).write_table(with_signals(cells), ["source"])
+        facts["inputs"] = inputs
     description = exprs(
         "count(*) AS row_count",
         f"{len(stored.columns)} AS column_count",
@@ -71,10 +73,7 @@ def _describe_export(exported: DataFrame, files: DataFrame) -> DataFrame:
 def engineer_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add calendar fields, lags and rolling statistics to every feature of every country."""
     inputs, cells = cell_fingerprints(spark, input_dir), feature_cells(spark, input_dir)
-    out = output_folder(spark, output_dir)
-    with (out / ENGINEERED_TABLE).publishing(overwritten=True) as facts:
-        facts["inputs"] = inputs
-        return store_engineered(out, cells)
+    return store_engineered(output_folder(spark, output_dir), cells, inputs)
 
 
 def export_feature_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

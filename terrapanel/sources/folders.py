@@ -102,7 +102,7 @@ class Folder:
             return self.spark.read.schema(rows.schema).parquet(self.pattern)
         # Partitioned files do not say where their partition columns stood, and without rows there are no files.
         self.write_note(SCHEMA_NOTE, rows.schema.jsonValue())
-        return self.read_table()
+        return self._read_partitioned(rows.schema)
 
     def read_table(self) -> DataFrame:
         """The rows that :meth:`write_table` stored here. Refuses a table that is marked unfinished."""
@@ -111,7 +111,9 @@ class Folder:
         note = self.read_note(SCHEMA_NOTE)
         if note is None:
             return self.spark.read.parquet(self.pattern)
-        schema = StructType.fromJson(note)
+        return self._read_partitioned(StructType.fromJson(note))
+
+    def _read_partitioned(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.pattern).selectExpr(*map(quoted, schema.names))
 
     def write_csv(self, rows: DataFrame, **options: object) -> DataFrame:
