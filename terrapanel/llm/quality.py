@@ -33,6 +33,7 @@ PENALTY = 1e-6
 _STEP = 1 / 32
 _RANGE = 256
 _NEWTON_STEPS = 50
+_PAIRS_AT_ONCE = 1024
 # A shorter text may look usual enough even with random letters.
 _SHORTEST_DECOY_LETTERS = 200
 
@@ -105,7 +106,7 @@ def preferences_from_labels(labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 def fit_ranking(documents: DataFrame, preferences: DataFrame, max_preferences: int = MAX_PREFERENCES) -> QualityModel:
     """Minimize the logistic loss on the feature differences of ``(winner_id, loser_id)`` pairs.
 
-    The fit uses at most ``max_preferences`` of them, chosen by hash, and as many of their winners against decoys.
+    The fit uses at most ``max_preferences`` of them, chosen by hash, and sets each of their winners against a decoy.
     Pairs with an unknown or null id are ignored.
     """
     pairs = preferences.select("winner_id", "loser_id").dropna()
@@ -119,17 +120,22 @@ def fit_ranking(documents: DataFrame, preferences: DataFrame, max_preferences: i
         return pa.array(list(np.hstack([text_features(block, surprise), text_features(_scrambled(block), surprise)])))
 
     examples = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id", "left_semi")
-    described = examples.select("doc_id", blockwise(lambda: own_and_decoy, "ARRAY<DOUBLE>")(whole_text()).alias("both"))
+    described = examples.select("doc_id", blockwise(lambda: own_and_decoy, "ARRAY<FLOAT>")(whole_text()).alias("both"))
     found = described.groupBy("doc_id").agg(F.min("both")).toArrow().sort_by("doc_id")
     ids, both = found[0].to_numpy(), found[1].combine_chunks().flatten().to_numpy().reshape(-1, 2, FEATURE_COUNT)
 
     usable = np.isin(winners, ids) & np.isin(losers, ids)
     winners, losers = np.searchsorted(ids, winners[usable]), np.searchsorted(ids, losers[usable])
-    runs = pa.array([letter * length for letter in ascii_lowercase for length in (0, 300, 10_000)])
-    decoys = np.roll(both[winners, 1], 1, axis=0)
-    decoys[::2] = np.resize(text_features(runs, surprise), decoys[::2].shape)
-    weights = bradley_terry_weights(np.vstack([both[winners, 0] - both[losers, 0], both[winners, 0] - decoys]))
-    return QualityModel(tuple(weights.tolist()), surprise, decoys @ weights)
+    # Rows of ``features`` are the texts, each followed by its scrambled self, and then the runs.
+    runs = pa.array([letter * length for letter in ascii_lowercase for length in (0, 300, 3_000)])
+    features = np.vstack([both.reshape(-1, FEATURE_COUNT), text_features(runs, surprise)], dtype=np.float32)
+    preferred = np.unique(winners)
+    decoys = 2 * np.roll(preferred, 1) + 1
+    decoys[::2] = 2 * len(ids) + np.arange(len(decoys[::2])) % len(runs)
+    differences = features[2 * np.append(winners, preferred)]
+    differences -= features[np.append(2 * losers, decoys)]
+    weights = bradley_terry_weights(differences)
+    return QualityModel(tuple(weights.tolist()), surprise, features[decoys] @ weights)
 
 
 def _scrambled(texts: pa.Array) -> pa.Array:
@@ -147,14 +153,18 @@ def _scrambled(texts: pa.Array) -> pa.Array:
 def bradley_terry_weights(differences: np.ndarray) -> np.ndarray:
     """Newton's method on the mean of ``-log sigmoid(difference . weights)``, with a ridge penalty."""
     weights, count = np.zeros(differences.shape[1]), max(len(differences), 1)
+    parts = np.array_split(differences, count // _PAIRS_AT_ONCE + 1)
 
     def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -(differences @ candidate)).sum() / count + PENALTY / 2 * (candidate @ candidate)
+        upsets = sum(np.logaddexp(0, -(part @ candidate)).sum() for part in parts)
+        return upsets / count + PENALTY / 2 * (candidate @ candidate)
 
     for _ in range(_NEWTON_STEPS):
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = PENALTY * weights - upset @ differences / count
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / count + PENALTY * np.eye(len(weights))
+        gradient, curvature = PENALTY * weights, PENALTY * np.eye(len(weights))
+        for part in parts:
+            upset = np.exp(-np.logaddexp(0, part @ weights))
+            gradient -= upset @ part / count
+            curvature += (part.T * (upset * (1 - upset))) @ part / count
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-14:
             break
