@@ -75,8 +75,8 @@ class _Feed:
 
         new = listing.join(known, "file_key", "anti")
         self._new_rows = self._files.read(new.selectExpr("min(changed_at)").first()[0] if store.facts else 0)
-        surveyed = self._surveyed(new, store.facts.get("revision", 0))
-        self._new, (count, last_arrival) = materialize_measured(surveyed, "count(*)", "string(max(last_arrival))")
+        tallied = self._tallied(new, store.facts.get("revision", 0))
+        self._new, (count, last_arrival) = materialize_measured(tallied, "count(*)", "string(max(last_arrival))")
         if last_arrival:
             self._last_arrival = max(self._last_arrival, datetime.fromisoformat(last_arrival))
 
@@ -110,7 +110,7 @@ class _Feed:
         states = partial_states(self._table, of_known_sources(self._table, to_silver(self._table, raw)), "file_key")
         return states.join(files.select("file_key", "origin"), "file_key")
 
-    def _surveyed(self, new: DataFrame, revision: int) -> DataFrame:
+    def _tallied(self, new: DataFrame, revision: int) -> DataFrame:
         """New files with the number and a digest of their rows, and of the ``early`` ones before the stored moment."""
         raw, is_early = self._new_rows, f"retrieved_at_utc < TIMESTAMP_NTZ '{self._until}'"
         digest = f"CAST(xxhash64({nulls_last(*map(quoted, sorted(raw.drop('file_key').columns)))}) AS DECIMAL(20))"
