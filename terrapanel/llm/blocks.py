@@ -1,5 +1,7 @@
 """Running NumPy code over blocks of whole texts, so that a task's memory does not depend on its input's size."""
 
+import ctypes
+import sys
 import typing
 from collections.abc import Callable, Iterator
 
@@ -24,6 +26,13 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 15 // 8)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses a worker, whose allocators would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``BLOCK_BYTES``; a longer text is a block of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -40,10 +49,12 @@ def blockwise(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type
 
     # Spark tells the kind of function from these hints, and knows only the ones from ``typing``.
     def per_block(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
+        release_memory()
         compute = prepare()
         for batch in batches:
             yield from map(compute, blocks(batch))
-        pa.default_memory_pool().release_unused()
+        del compute
+        release_memory()
 
     prefer_small_batches(SparkSession.active())
     return F.arrow_udf(per_block, result_type)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrapanel.frames import collect_small, small_frame
-from terrapanel.llm.blocks import blocks, blockwise, flat_bytes, prefer_small_batches
+from terrapanel.llm.blocks import blocks, blockwise, flat_bytes, prefer_small_batches, release_memory
 from terrapanel.llm.expressions import whole_text
 from terrapanel.sources.folders import ScratchFolder, materialize, shared_folder
 from terrapanel.sources.storage import locate
@@ -228,6 +228,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
         pending.clear()
         return totals.rename_columns({"count_sum": "count"}).select(["lang", "gram", "count"]).to_batches()
 
+    release_memory()
     for batch in batches:
         batch = batch.filter(_has_letter(batch["text"]))
         for language in batch["lang"].unique():

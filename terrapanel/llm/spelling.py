@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from terrapanel.llm.blocks import blocks, flat_bytes, prefer_small_batches
+from terrapanel.llm.blocks import blocks, flat_bytes, prefer_small_batches, release_memory
 from terrapanel.llm.expressions import whole_text
 
 BIN_BITS = 17
@@ -26,6 +26,7 @@ def trigram_surprise(documents: DataFrame) -> np.ndarray:
     """Per bin, from 0 to 1, the bits that its share of the trigrams of all whole texts stands for."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         counts = np.zeros(1 << BIN_BITS, np.int64)
         for data, offsets in (flat_bytes(block) for batch in batches for block in blocks(batch[0])):
             within = np.ones(len(data) + 2, bool)
