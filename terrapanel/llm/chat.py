@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapanel.llm.expressions import let, whole_text
-from terrapanel.llm.reply_trees import best_paths
+from terrapanel.llm.reply_trees import best_paths, chain_links, chain_turns
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,14 @@ class ChatTemplate:
         return let(formatted.cast("binary"), texts_in)
 
 
-def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:
+def format_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """:func:`format_reply_trees` for a flat log, as :func:`~terrapanel.llm.reply_trees.chain_turns` reads it."""
+    return format_reply_trees(chain_turns(conversations), template, links=chain_links(conversations))
+
+
+def format_reply_trees(
+    messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1, links: DataFrame | None = None
+) -> DataFrame:
     """One conversation for each of the paths that :func:`~terrapanel.llm.reply_trees.best_paths` chooses.
 
     A null role or text is empty. A tree may have any size, while one conversation has to fit in a row. Returns
@@ -75,7 +82,8 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     """
     path = ["tree_id", "branch", "branch_score"]
     header, body = template.header(whole_text("role")), template.escape(whole_text())
-    turns = best_paths(messages, branches).select(*path, "position", "role", header.alias("header"), body.alias("body"))
+    chosen = best_paths(messages, branches, links)
+    turns = chosen.select(*path, "position", "role", header.alias("header"), body.alias("body"))
 
     turn = F.concat("header", "body", F.lit(template.closing))
     so_far = Window.partitionBy("tree_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)

@@ -2,18 +2,27 @@
 
 Step ``k`` of a self-join finds each message's ancestor ``2**k`` replies up, so a tree of depth ``d`` takes
 ``log2(d)`` steps. Only a length and a score travel with the pointers. The chosen paths are then filled in by following
-those jumps from the longest to the shortest, so no row ever holds a whole path, and texts are joined once, at the end.
+those jumps from the longest to the shortest, so no row ever holds a whole path.
+
+Texts take no part in any of that. They are shuffled once, by tree, and stay where they are until they are formatted.
 """
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from terrapanel.frames import collect_small
+from terrapanel.session import shuffle_partitions
 from terrapanel.sources.folders import ScratchFolder, shared_folder
 
 # Up to this rank Spark trims a tree's branches in every task before it brings them together.
 MAX_BRANCHES = 1000
 
+# A tree is thinned out before its texts meet if it would bring more needless rows than this, and than a quarter of a
+# task's share of all rows.
+MIN_SURPLUS_ROWS = 1000
+
 _KEY = ["tree_id", "message_id"]
+_PATH = ["tree_id", "branch", "branch_score"]
 
 
 def chain_turns(conversations: DataFrame) -> DataFrame:
@@ -21,14 +30,18 @@ def chain_turns(conversations: DataFrame) -> DataFrame:
 
     Rows follow their ``turn``, null last. Ties follow role and text, and a repeated row is a turn of its own.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = conversations.select("conv_id", F.row_number().over(order).alias("place"), "role", "text")
-    return numbered.selectExpr(
-        "conv_id AS tree_id", "place AS message_id", "nullif(place - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
+    order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    rows = _by_tree(conversations.selectExpr("conv_id AS tree_id", "turn", "role", "text"))
+    return _chained(rows.withColumn("message_id", F.row_number().over(order)), "role", "text")
+
 
+def chain_links(conversations: DataFrame) -> DataFrame:
+    """:func:`chain_turns` without roles and texts, which follows from the number of each conversation's rows alone."""
+    lengths = conversations.groupBy("conv_id").count()
+    return _chained(lengths.selectExpr("conv_id AS tree_id", "explode(sequence(1, int(count))) AS message_id"))
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+
+def best_paths(messages: DataFrame, branches: int = 1, links: DataFrame | None = None) -> DataFrame:
     """The turns of each tree's best ``branches`` paths from a root to a leaf.
 
     Messages are ``(tree_id, message_id, parent_id, role, text, score)``; other columns are ignored. Paths rank by the
@@ -36,35 +49,76 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     message whose parent is null or absent is a root. One without a tree or an id, or whose ancestors form a cycle, is
     on no path. Of rows with the same ids the one with the best score counts.
 
+    The messages are read twice, first without their texts. ``links`` may give that first reading more cheaply.
+
     Returns ``tree_id``, ``branch`` (the rank, from 1), ``branch_score``, ``position`` (from 0), ``message_id``,
     ``role`` and ``text``.
     """
     if not 1 <= branches <= MAX_BRANCHES:
         raise ValueError(f"Choose between 1 and {MAX_BRANCHES} branches per tree")
-    _, messages, replies = _store(_distinct_messages(messages), counting="parent_id")
-    climbed, steps = _climb(messages, replies)
+    links = _distinct_links(messages if links is None else links)
+    _, links, replies = _store(links, counting="parent_id")
+    climbed, steps = _climb(links, replies)
 
-    parents = messages.selectExpr("tree_id", "parent_id AS message_id").distinct()
+    parents = links.selectExpr("tree_id", "parent_id AS message_id").distinct()
     rooted = climbed.where("above IS NULL").selectExpr(*_KEY, "length", "score / length AS branch_score")
     leaves = rooted.join(parents, _KEY, "left_anti")
     best_first = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
     chosen = leaves.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
 
-    path = ["tree_id", "branch", "branch_score"]
-    turns = chosen.selectExpr(*path, "message_id", "length - 1 AS position")
+    turns = chosen.selectExpr(*_PATH, "message_id", "length - 1 AS position")
     for level in reversed(range(steps)):
         own = "named_struct('message_id', message_id, 'position', position)"
         ancestor = f"named_struct('message_id', jumps[{level}], 'position', position - {1 << level})"
         both = f"inline(IF(position >= {1 << level}, array({own}, {ancestor}), array({own})))"
-        turns = turns.join(climbed.select(*_KEY, "jumps"), _KEY).selectExpr(*path, both)
-    return turns.join(messages, _KEY).select(*path, "position", "message_id", "role", "text")
+        turns = turns.join(climbed.select(*_KEY, "jumps"), _KEY).selectExpr(*_PATH, both)
+    return _with_texts(turns, _identified(messages, "role", "text"), _crowded_trees(links, rooted))
+
+
+def _chained(numbered: DataFrame, *columns: str) -> DataFrame:
+    return numbered.selectExpr(*_KEY, "nullif(message_id - 1, 0) AS parent_id", *columns, "0D AS score")
+
+
+def _by_tree(rows: DataFrame) -> DataFrame:
+    """With the number of partitions fixed, Spark sees that a union of such tables needs no further shuffle."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "tree_id")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    score = "coalesce(nanvl(CAST(score AS DOUBLE), 0D), 0D) AS score"
-    named = messages.selectExpr(*_KEY, "parent_id", "role", "text", score).dropna(subset=_KEY)
-    best_first = Window.partitionBy(*_KEY).orderBy(F.desc("score"), "parent_id", "role", "text")
-    return named.withColumn("copy", F.row_number().over(best_first)).where("copy = 1").drop("copy")
+def _identified(messages: DataFrame, *columns: str) -> DataFrame:
+    """The ids of the messages that have them, and the rest as ``message``. Of rows with equal ids the least counts."""
+    cost = "0D - coalesce(nanvl(CAST(score AS DOUBLE), 0D), 0D) AS cost"
+    message = f"struct({', '.join([cost, 'parent_id', *columns])}) AS message"
+    return messages.selectExpr(*_KEY, message).dropna(subset=_KEY)
+
+
+def _distinct_links(messages: DataFrame) -> DataFrame:
+    best = _identified(messages).groupBy(*_KEY).agg(F.min("message").alias("message"), F.count("*").alias("copies"))
+    return best.selectExpr(*_KEY, "message.parent_id", "0D - message.cost AS score", "copies")
+
+
+def _crowded_trees(links: DataFrame, rooted: DataFrame) -> list:
+    """The trees with too many rows beside their longest path. There are at most four for each shuffle partition."""
+    most = 4 * shuffle_partitions(links.sparkSession)
+    allowed = max(MIN_SURPLUS_ROWS, (links.agg(F.sum("copies")).first()[0] or 0) // most)
+    rows = links.selectExpr("tree_id", "copies", "0L AS length").union(rooted.selectExpr("tree_id", "0L", "length"))
+    trees = rows.groupBy("tree_id").agg((F.sum("copies") - F.max("length")).alias("surplus"))
+    return [tree.tree_id for tree in collect_small(trees.where(F.col("surplus") > allowed), most, "crowded trees")]
+
+
+def _with_texts(turns: DataFrame, messages: DataFrame, crowded: list) -> DataFrame:
+    """The turns with their roles and texts, partitioned by tree.
+
+    Turns and messages are sorted together, since a join would deal them out by message. Only the messages of
+    ``crowded`` trees are first dealt out that way, to shed the repeated ones and those on no chosen path.
+    """
+    if crowded:
+        is_crowded = F.col("tree_id").isin(crowded)
+        distinct = messages.where(is_crowded).groupBy(*_KEY).agg(F.min("message").alias("message"))
+        messages = messages.where(~is_crowded).union(distinct.join(turns.where(is_crowded), _KEY, "left_semi"))
+    together = _by_tree(messages).unionByName(_by_tree(turns), allowMissingColumns=True)
+    best = F.min("message").over(Window.partitionBy(*_KEY))
+    filled = together.withColumn("message", best).where("branch IS NOT NULL")
+    return filled.select(*_PATH, "position", "message_id", "message.role", "message.text")
 
 
 def _store(rows: DataFrame, counting: str) -> tuple[ScratchFolder, DataFrame, int]:

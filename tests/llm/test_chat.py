@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from terrapanel.llm.chat import ChatTemplate, format_reply_trees
+from terrapanel.llm import reply_trees
+from terrapanel.llm.chat import ChatTemplate, format_conversations, format_reply_trees
 from terrapanel.llm.reply_trees import best_paths, chain_turns
 from tests.llm.corpora import ODD_TEXTS, frame, plan_of, with_clashing_columns
 
@@ -88,7 +90,28 @@ def test_turns_are_ordered_with_nulls_last_and_repeats_kept(spark):
     assert chained.collect() == [(None, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d")]
 
 
+def test_a_log_gives_the_conversations_of_its_chains_with_one_shuffle_of_its_texts(spark, capsys):
+    rows = [(n % 7 or None, n % 5 or None, ["user", "assistant", None][n % 3], f"said {n % 4}") for n in range(60)]
+    log = with_clashing_columns(frame(spark, rows * 2, TURNS))
+    formatted = format_conversations(log)
+    formatted.explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\b(text|message|body|turn)#", columns)]) == 1
+    assert sorted(formatted.collect()) == sorted(format_reply_trees(chain_turns(log)).collect())
+
+
+@pytest.mark.parametrize("allowed", [0, 1000])
+def test_thinning_out_a_crowded_tree_keeps_the_best_copy_of_each_message(spark, monkeypatch, allowed):
+    monkeypatch.setattr(reply_trees, "MIN_SURPLUS_ROWS", allowed)
+    rows = [(1, 1, None, "user", f"copy {n:03}", float(n % 3)) for n in range(200)]
+    rows += [(1, n, 1, "assistant", f"reply {n}", float(n)) for n in range(2, 100)] + [(2, 1, None, None, None, None)]
+    turns = best_paths(frame(spark, rows, MESSAGES), branches=2).select("tree_id", "branch", "position", "text")
+    first, second = [(1, 1, 0, "copy 002"), (1, 1, 1, "reply 99")], [(1, 2, 0, "copy 002"), (1, 2, 1, "reply 98")]
+    assert sorted(turns.collect()) == [*first, *second, (2, 1, 0, None)]
+
+
 def test_an_empty_table_gives_no_rows_and_an_unsafe_template_is_refused(spark):
     assert format_reply_trees(chain_turns(frame(spark, [], TURNS))).collect() == []
+    assert format_conversations(frame(spark, [], TURNS)).collect() == []
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(opening="### ")
