@@ -74,7 +74,7 @@ class _Feed:
         listing, known = self._files.listing, store.ledger.where(f"table_name = '{table}'")
 
         new = listing.join(known, "file_key", "anti")
-        self._new_rows = self._files.read(new.selectExpr("min(changed_at)").first()[0] if store.facts else 0)
+        self._new_rows = self._files.read(new if store.facts else None)
         tallied = self._tallied(new, store.facts.get("revision", 0))
         self._new, (count, last_arrival) = materialize_measured(tallied, "count(*)", "string(max(last_arrival))")
         if last_arrival:

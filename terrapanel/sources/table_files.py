@@ -1,16 +1,17 @@
 """An input table file by file, for jobs that keep track of which files they have taken in."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.frames import small_frame
+from terrapanel.frames import collect_small, small_frame
 from terrapanel.functions.quoting import literal
 from terrapanel.sources.csv_files import CsvFiles
 from terrapanel.sources.folders import Folder
 from terrapanel.sources.listing import list_files
 from terrapanel.sources.tables import SCHEMAS, locate_table, read_csv_table
 
+# Spark picks Parquet files by a constant filter, so their keys have to fit in a plan.
+MAX_PICKED_FILES = 50_000
+
 _FILE = ("path", "file_bytes", "changed_at")
 
 
@@ -30,26 +31,38 @@ class TableFiles:
             self._files = found.selectExpr("path AS uri", *self._from_metadata())
         self.listing = self._files.selectExpr("path", "changed_at", self._key())
 
-    def read(self, changed_since: int | None = 0) -> DataFrame:
-        """The rows with their ``file_key``. No file is opened that last changed earlier, and with None none at all."""
-        if changed_since is None or (not self._is_csv and self._parquet is None):
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows, with their ``file_key``, of the ``wanted`` part of the listing or else of the whole table.
+
+        No other file is opened, whatever its time of change. Only when more than ``MAX_PICKED_FILES`` Parquet files
+        are wanted at once are all files scanned that are no older than these, and the surplus rows dropped.
+        """
+        files = self._files.selectExpr("*", self._key())
+        if wanted is not None:
+            files = files.join(wanted.select("file_key"), "file_key", "semi")
+        count, oldest, newest = files.selectExpr("count(*)", "min(changed_at)", "max_by(uri, changed_at)").first()
+        if not count:
             return small_frame(self._location.spark, [], f"{SCHEMAS[self._table]}, file_key BIGINT")
         if self._is_csv:
-            recent = CsvFiles(self._files.where(f"changed_at >= {changed_since}"))
-            rows = read_csv_table(recent, self._table, of_file=_FILE)
-        else:
-            recent = self._parquet.where(f"_metadata.file_modification_time >= timestamp_micros({changed_since})")
-            rows = recent.drop(*_FILE).selectExpr("*", *self._from_metadata())
-        return rows.selectExpr("*", self._key()).drop(*_FILE)
+            return self._keyed(read_csv_table(CsvFiles(files.drop("file_key")), self._table, of_file=_FILE))
+
+        recent = self._parquet(newest).where(f"_metadata.file_modification_time >= timestamp_micros({oldest})")
+        rows = self._keyed(recent.drop(*_FILE).selectExpr("*", *self._from_metadata()))
+        if wanted is None or not self._location.is_directory():
+            return rows
+        if count > MAX_PICKED_FILES:
+            return rows.join(files.select("file_key"), "file_key", "semi")
+        keys = collect_small(files.select("file_key"), MAX_PICKED_FILES, "changed files")
+        return rows.where(f"file_key IN ({', '.join(f'{key}L' for (key,) in keys)})")
 
-    @cached_property
-    def _parquet(self) -> DataFrame | None:
-        """The table with the columns of its newest file; None if it has no file left."""
-        spark, newest = self._location.spark, self._location.path
-        if self._location.is_directory():
-            (newest,) = self._files.selectExpr("max_by(uri, changed_at)").first()
-        schema = newest and spark.read.parquet(Folder(spark, newest).pattern).schema
-        return schema and spark.read.schema(schema).parquet(self._location.pattern)
+    def _parquet(self, newest: str) -> DataFrame:
+        """The table with the columns of the ``newest`` file that is to be read."""
+        spark = self._location.spark
+        model = Folder(spark, newest) if self._location.is_directory() else self._location
+        return spark.read.schema(spark.read.parquet(model.pattern).schema).parquet(self._location.pattern)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", self._key()).drop(*_FILE)
 
     def _from_metadata(self) -> list[str]:
         within = f"substring_index(_metadata.file_path, {literal(f'/{self._table}.parquet/')}, -1)"

@@ -15,6 +15,7 @@ from terrapanel.errors import ChangedInput, DataWarning
 from terrapanel.inputs import feature_cells
 from terrapanel.operators.rollups import MEASURES
 from terrapanel.plans.revise import refresh_feature_table, upsert_conflict_revisions
+from terrapanel.sources import table_files
 from terrapanel.sources.folders import Folder
 from terrapanel.streaming import jobs
 from tests.support import (
@@ -42,6 +43,13 @@ def rows_of(input_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{input_dir}/{table}.parquet").to_pylist()
 
 
+def make_unreadable(file: Path) -> None:
+    """Deliberately corrupts a file behind the same size and time of change, so that opening it fails the test."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def second_commit_of(table: str):
     return lambda folder, _, note: folder.path.endswith(table) and len(note.get("batches", [])) == 2
 
@@ -112,6 +120,25 @@ def test_a_stopped_refresh_goes_on_without_the_earlier_rows(spark, awkward_dir,
     assert list(map(tuple, added.collect())) == [("NEW", None, 2019, 5, "gdacs_event_count", 1, None, 4)]
 
 
+@pytest.mark.parametrize(("extension", "bound"), [("parquet", 2), ("parquet", 1), ("csv", 1)])
+def test_the_wanted_files_give_their_rows_and_no_others(spark, tmp_path, monkeypatch, extension, bound):
+    monkeypatch.setattr(table_files, "MAX_PICKED_FILES", bound)
+    folder = tmp_path / f"disaster_alerts.{extension}"
+    for number in range(4):
+        if extension == "csv":
+            write_files(folder, {f"{number}.csv": f"id,iso3,country,severity_value,from_date\n{number},AAA,A,1,"})
+        else:
+            write_table(tmp_path, "disaster_alerts", [{"id": number}], part=str(number))
+    if (extension, bound) != ("parquet", 1):
+        for number in (1, 3):
+            make_unreadable(folder / f"{number}.{extension}")
+    files = table_files.TableFiles(spark, str(tmp_path), "disaster_alerts")
+    wanted = files.listing.where("left(path, 1) IN ('0', '2')")
+    expected = [(int(file.path[0]), file.file_key) for file in wanted.collect()]
+    assert sorted(files.read(wanted).select("id", "file_key").collect()) == sorted(expected)
+    assert files.read(files.listing.limit(0)).isEmpty()
+
+
 class TestLaterDeliveries:
     NEWEST = datetime(2024, 6, 1)
     ALERT = {"id": 1, "iso3": "AAA", "from_date": "2019-05-05", "severity_value": 2.0, "retrieved_at_utc": NEWEST}
@@ -193,16 +220,19 @@ class TestLaterDeliveries:
         assert self.cases_by_month(refreshed) == {5: 15}
 
     def test_an_unchanged_file_is_not_opened_and_a_table_may_lose_all_its_files(self, spark, input_dir, out_dir):
-        # Deliberately corrupted, behind the same size and time of change.
-        unchanged = Path(input_dir, "epidemic_daily.parquet/first.parquet")
-        before = unchanged.stat()
-        unchanged.write_bytes(bytes(before.st_size))
-        os.utime(unchanged, ns=(before.st_atime_ns, before.st_mtime_ns))
+        make_unreadable(Path(input_dir, "epidemic_daily.parquet/first.parquet"))
         write_table(input_dir, "epidemic_daily", [self.LAGGING], part="second")
         Path(input_dir, "disaster_alerts.parquet/first.parquet").unlink()
         refreshed = refresh_feature_table(spark, input_dir, out_dir, vanished_files="withdrawn")
         assert self.cases_by_month(refreshed) == {5: 15} and refreshed.where("feature LIKE 'gdacs%'").isEmpty()
 
+    def test_a_correction_with_an_old_time_of_change_opens_no_newer_file(self, spark, input_dir, out_dir):
+        make_unreadable(Path(input_dir, "epidemic_daily.parquet/first.parquet"))
+        for second, cases in enumerate([7, 500], 1):
+            write_table(input_dir, "epidemic_daily", [self.LAGGING | {"new_cases": str(cases)}], part="copied")
+            os.utime(Path(input_dir, "epidemic_daily.parquet/copied.parquet"), (second, second))
+            assert self.cases_by_month(refresh_feature_table(spark, input_dir, out_dir)) == {5: 10 + cases}
+
     def test_a_table_of_csv_files_is_followed_file_by_file(self, spark, tmp_path, out_dir):
         header = "id,iso3,country,severity_value,from_date,retrieved_at_utc\n"
         for table in ("conflict_events", "epidemic_daily"):
