@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame
 
 from terrapanel.catalog import KEY, KEY_TYPES, SOURCES, Source
 from terrapanel.errors import MissingInput
+from terrapanel.frames import union_all
 from terrapanel.functions.names import require_distinct
 from terrapanel.functions.quoting import quoted
 from terrapanel.operators.cleaning import Cleaned
 from terrapanel.session import shuffle_partitions
 from terrapanel.sources.external_tables import read_bucketed, write_bucketed
-from terrapanel.sources.folders import Folder
+from terrapanel.sources.folders import Folder, materialize_measured
 from terrapanel.sources.versions import VersionedFolder
 
 LAYOUT_NOTE = "_layout.json"
 
+# A source's rows of one key that exceed this are kept beside the buckets, in a folder that their readers skip.
+MAX_ROWS_PER_KEY = 10_000
+_OVERFLOW = "_overflow/rows"
+
 # Spark would hash a null-safe join on other expressions than the buckets'. As one text, the key is never null, and
 # null parts match by plain equality.
 _PANEL_KEY = f"to_json(struct({', '.join(KEY)})) AS panel_key"
@@ -28,6 +33,8 @@ class BucketedPanel:
 
     The number of ``buckets`` is fixed when the folder is first used (default: the shuffle partitions). Replacing a
     source publishes a new version of its table, so a stopped replacement leaves the earlier one in force.
+
+    A key that a source repeats very often has only a stand-in in its bucket, so that no task has all its rows.
     """
 
     def __init__(self, folder: Folder, buckets: int | None = None):
@@ -47,7 +54,10 @@ class BucketedPanel:
         """Shuffle one source's cleaned table into the buckets."""
         features = (f"{quoted(column)} AS {quoted(name)}" for column, name in cleaned.feature_columns(source).items())
         rows, draft = cleaned.table(source).selectExpr(_PANEL_KEY, *features), self._tables[source.name].draft(facts)
+        rows, overflow = _split_off_overflow(rows, source.name) if cleaned.keys_may_repeat else (rows, None)
         write_bucketed(draft.folder, rows, "panel_key", self._buckets)
+        if overflow is not None:
+            (draft.folder / _OVERFLOW).write_table(overflow)
         self._tables[source.name].publish(draft)
 
     def assemble(self) -> DataFrame:
@@ -61,10 +71,30 @@ class BucketedPanel:
         if not paths:
             raise MissingInput("No source has been stored in buckets yet")
         tables = {name: read_bucketed(self._folder, path) for name, path in paths.items()}
-        features = [(f"{name}.{column}", column) for name, table in tables.items() for column in table.columns[1:]]
+        columns = {name: table.drop("panel_key", _stands_in(name)).columns for name, table in tables.items()}
+        features = [(f"{name}.{column}", column) for name in tables for column in columns[name]]
         require_distinct(features)
 
         joined = read_bucketed(self._folder, *paths.values()).select("panel_key").distinct()
         for table in tables.values():
             joined = joined.join(table.hint("merge"), "panel_key", "left")
+        for name in (name for name in tables if _stands_in(name) in tables[name].columns):
+            # An inner join, which adaptive execution can split on either side.
+            overflow = (versions[name].folder / _OVERFLOW).read_table()
+            filled = joined.where(_stands_in(name)).drop(*columns[name]).join(overflow, "panel_key")
+            joined = joined.where(f"{_stands_in(name)} IS NULL").unionByName(filled)
         return joined.selectExpr(_KEY_PARTS, *(quoted(column) for _, column in features))
+
+
+def _stands_in(source: str) -> str:
+    return f"_stands_in_for_{source}"
+
+
+def _split_off_overflow(rows: DataFrame, source: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows for the buckets, with one marked stand-in for each overfull key; and the rows of such keys, if any."""
+    counted = rows.groupBy("panel_key").count().where(f"count > {MAX_ROWS_PER_KEY}")
+    overfull, (count,) = materialize_measured(counted.select("panel_key"), "count(*)")
+    if not count:
+        return rows, None
+    stand_ins = overfull.selectExpr("panel_key", f"TRUE AS {_stands_in(source)}")
+    return union_all([rows.join(overfull, "panel_key", "anti"), stand_ins]), rows.join(overfull, "panel_key", "semi")

@@ -1,13 +1,13 @@
 """Assembling the cleaned sources into the feature table, wide and long."""
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terrapanel.bucketed_store import BucketedPanel
 from terrapanel.catalog import KEY_TYPES, SOURCE_TABLES, SOURCES, sources_of
-from terrapanel.errors import GateFailed, IncompleteOutput
+from terrapanel.errors import GateFailed, IncompleteOutput, MissingInput
 from terrapanel.frames import collect_small, small_frame, union_all
 from terrapanel.inputs import cleaned_table, cleaned_tables, input_fingerprints, monthly_cells, silver_tables
 from terrapanel.operators import assembly
@@ -18,10 +18,11 @@ from terrapanel.operators.indicators import LABEL_COLUMNS
 from terrapanel.operators.keys import check_key
 from terrapanel.operators.profiling import column_catalog, column_manifest
 from terrapanel.operators.reshape import monthly
+from terrapanel.operators.silver import of_known_sources, to_silver
 from terrapanel.plans.clean import ensure_cleaned
 from terrapanel.session import WIDE_TABLE_SETTINGS, preferring, run_all, run_each
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
-from terrapanel.sources.tables import discover_tables, read_table
+from terrapanel.sources.tables import discover_tables, find_table, read_table, read_tables
 
 WIDE_TABLE = "features/wide"
 LONG_TABLE = "features/long"
@@ -86,20 +87,61 @@ def reassemble_feature_table(spark: SparkSession, input_dir: str, output_dir: st
     The cleaned sources are kept in the same buckets under ``bucketed``. So an unchanged source is neither read raw nor
     shuffled before the table's final ordering. Returns what :func:`assemble_feature_table` returns.
     """
-    inputs, out = input_fingerprints(spark, input_dir, SOURCE_TABLES), output_folder(spark, output_dir)
-    panel = BucketedPanel(out / BUCKETED_SOURCES)
+    out = output_folder(spark, output_dir)
+    update_buckets(out, input_dir)
+    return _store_reassembled(out)
+
+
+def reassemble_after_delivery(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take in a delivery that holds only some of the raw tables, and rebuild the wide table around it.
+
+    The other sources come from the buckets that :func:`reassemble_feature_table` left in the output folder, so their
+    raw tables need not exist any more. Returns what that job returns.
+    """
+    delivered = [table for table in SOURCE_TABLES if find_table(spark, input_dir, table)]
+    if not delivered:
+        raise MissingInput(f"{input_dir} holds none of the raw source tables")
+    return replace_raw_tables(output_folder(spark, output_dir), read_tables(spark, input_dir, delivered))
+
+
+def update_buckets(out: Folder, input_dir: str) -> None:
+    """Clean those raw tables into the buckets whose files are not the ones that the buckets were filled from."""
+    inputs, panel = input_fingerprints(out.spark, input_dir, SOURCE_TABLES), BucketedPanel(out / BUCKETED_SOURCES)
 
     def bring_up_to_date(table: str) -> None:
         facts = {"input": inputs[table]}
         if stale := [source.name for source in sources_of(table) if panel.facts(source) != facts]:
-            cleaned = cleaned_table(spark, input_dir, table).materialized()
-            run_each(spark, lambda name: panel.replace(SOURCES[name], cleaned, facts), stale)
+            cleaned = cleaned_table(out.spark, input_dir, table).materialized()
+            run_each(out.spark, lambda name: panel.replace(SOURCES[name], cleaned, facts), stale)
+
+    run_each(out.spark, bring_up_to_date, SOURCE_TABLES)
 
-    run_each(spark, bring_up_to_date, SOURCE_TABLES)
-    with preferring(spark, WIDE_TABLE_SETTINGS):
-        table = (out / REASSEMBLED_TABLE).write_table(assembly.in_key_order(panel.assemble()))
+
+def replace_raw_tables(out: Folder, delivery: Mapping[str, DataFrame]) -> DataFrame:
+    """Put whole raw tables in place of what the buckets hold of all their sources, and reassemble.
+
+    Nothing is replaced if a source would be neither delivered nor stored.
+    """
+    panel = BucketedPanel(out / BUCKETED_SOURCES)
+    others = (source for source in SOURCES.values() if source.table not in delivery)
+    if lacking := [source.name for source in others if panel.facts(source) is None]:
+        raise MissingInput(f"Neither delivered nor stored in {out.path}: {', '.join(lacking)}")
+
+    def replace(table: str) -> None:
+        cleaned = clean(table, of_known_sources(table, to_silver(table, delivery[table]))).materialized()
+        for source in sources_of(table):
+            panel.replace(source, cleaned, {"input": None})
+
+    run_each(out.spark, replace, list(delivery))
+    return _store_reassembled(out)
+
+
+def _store_reassembled(out: Folder) -> DataFrame:
+    with preferring(out.spark, WIDE_TABLE_SETTINGS):
+        joined = BucketedPanel(out / BUCKETED_SOURCES).assemble()
+        table = (out / REASSEMBLED_TABLE).write_table(assembly.in_key_order(joined))
     if repeats := check_key(table).duplicate_key_rows:
-        warnings.warn(GateFailed(f"The feature table has {repeats} rows that repeat a key"), stacklevel=2)
+        warnings.warn(GateFailed(f"The feature table has {repeats} rows that repeat a key"), stacklevel=3)
     return assembly.count_filled(table, [SOURCES[name] for name in LABEL_COLUMNS])
 
 

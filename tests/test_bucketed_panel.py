@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from terrapanel import bucketed_store
@@ -9,7 +10,7 @@ from terrapanel.bucketed_store import BucketedPanel
 from terrapanel.catalog import SOURCES
 from terrapanel.errors import GateFailed, MissingInput
 from terrapanel.plans import assemble
-from terrapanel.sources.folders import Folder
+from terrapanel.sources.folders import Folder, output_folder
 from tests.support import Stopped, assert_matches_sql, data_files, plan_of, write_table
 
 
@@ -34,6 +35,34 @@ def test_replacing_one_source_neither_cleans_nor_shuffles_the_others(spark, awkw
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("bucketed")]
 
 
+def test_a_lone_delivery_with_overfull_keys_equals_a_rebuild(spark, awkward_dir, tmp_path, out_dir, monkeypatch):
+    whole, delivery = shutil.copytree(awkward_dir, tmp_path / "whole"), tmp_path / "delivery"
+    assemble.update_buckets(output_folder(spark, out_dir), awkward_dir)
+    monkeypatch.setattr(bucketed_store, "MAX_ROWS_PER_KEY", 2)
+    forecasts = [
+        {"country_id": n, "month_id": 1, "isoab": code, "year": 2021, "month": 3, "main_mean": float(n)}
+        for n, code in enumerate(["AAA"] * 40 + ["BBB"] * 2 + ["NEW"] * 3)
+    ]
+    scores = [{"iso3_code": code, "year": 2021, "w": float(n)} for n, code in enumerate(["AAA", "BBB"] * 3 + ["CCC"])]
+    delivery.mkdir()
+    for folder in (whole, delivery):
+        write_table(folder, "conflict_forecasts", forecasts)
+        write_table(folder, "risk_index", scores)
+
+    with pytest.warns(GateFailed, match="repeat a key"):
+        table = assemble.reassemble_after_delivery(spark, str(delivery), out_dir)
+    assert_matches_sql(table, "assemble_feature_table", str(whole))
+    stored = data_files(f"{out_dir}/{assemble.BUCKETED_SOURCES}/conflict_forecasts/version-2")
+    assert sum(pq.read_metadata(path).num_rows for path in stored if path.parent.name == "version-2") == 4
+
+
+def test_a_delivery_is_refused_if_it_is_empty_or_other_sources_were_never_stored(spark, tmp_path, out_dir):
+    with pytest.raises(MissingInput, match="none of the raw"):
+        assemble.reassemble_after_delivery(spark, str(tmp_path), out_dir)
+    with pytest.raises(MissingInput, match="Neither delivered nor stored"):
+        assemble.reassemble_after_delivery(spark, write_table(tmp_path, "disaster_alerts", []), out_dir)
+
+
 def test_an_empty_panel_is_refused(spark, out_dir):
     with pytest.raises(MissingInput):
         BucketedPanel(Folder(spark, out_dir)).assemble()
