@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from terrapanel.errors import MissingInput
 from terrapanel.frames import small_frame
 from terrapanel.sources.folders import Folder, ScratchFolder
+from terrapanel.sources.key_ranges import covering_filter
 
 REMEMBERED_BATCHES = 32
 COMPACTED_TOGETHER = 4
@@ -69,13 +70,10 @@ class MergedTable:
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the stored ``keys`` in their columns, which are non-null parts of the key.
 
-        Files are sorted by the key, so the keys' range lets the scan skip most row groups. Only matches are merged.
+        Files are sorted by the key, so the scan skips most row groups around and between the keys. Only matches are
+        merged.
         """
-        bounds = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
-        rows = self.unmerged()
-        for name, (low, high) in zip(keys.columns, bounds, strict=True):
-            rows = rows.where(F.col(name).between(low, high))
-        return self._reduce(rows.join(keys, keys.columns, "semi"))
+        return self._reduce(self.unmerged().where(covering_filter(keys)).join(keys, keys.columns, "semi"))
 
     def merge(self, batch: str, rows: DataFrame, facts: Mapping | None = None, ledger: DataFrame | None = None) -> None:
         """Fold rows into the table, unless they are one of its last :attr:`batches`.
