@@ -27,6 +27,7 @@ ORDER = 3
 MAX_GRAMS = 1_000_000
 MAX_LANGUAGES = 2_000
 GRAMS_AT_ONCE = 2 << 20
+EVIDENCE_BYTES = 32
 PREDICTION_TYPE = "STRUCT<lang: STRING, confidence: DOUBLE, bits_per_byte: DOUBLE>"
 
 _PENDING_COUNTS = 1_000_000
@@ -46,9 +47,12 @@ class LanguageModel:
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the best ``lang``, its ``confidence`` and the ``bits_per_byte`` of its code, for a whole text.
 
-        The confidence is the language's posterior probability if all were equally likely beforehand. Ties go to the
-        first language by name. A null text, one without a letter, and any text if nothing was learned are ``und``,
-        with confidence 0 and 8 bits per byte.
+        The confidence is the language's posterior probability among the learned ones, or against plain 8 bits a byte
+        if that is lower, with equal priors. A long text weighs as ``EVIDENCE_BYTES`` bytes of its mean cost, so that
+        its length alone does not make a narrow lead certain.
+
+        Ties go to the first language by name. A null text, one without a letter, and any text if nothing was learned
+        are ``und``, with confidence 0 and 8 bits per byte.
         """
         groups = self.groups
         return blockwise(lambda: _Classifier(groups).predict, PREDICTION_TYPE)(whole_text(text))
@@ -186,12 +190,19 @@ class _Classifier:
         names = pa.array([*by_language, UNDETERMINED])
         fields = {
             "lang": names.take(np.where(decided, bits.argmin(0), len(by_language))),
-            "confidence": np.where(decided, 1 / np.exp2(bits.min(0) - bits).sum(0), 0),
+            "confidence": np.where(decided, _confidence(bits, sizes), 0),
             "bits_per_byte": np.where(decided, bits.min(0) / np.maximum(sizes, 1), 8),
         }
         return pa.record_batch(fields).to_struct_array()
 
 
+def _confidence(bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    weight, fewest = EVIDENCE_BYTES / np.maximum(sizes, EVIDENCE_BYTES), bits.min(0)
+    among_languages = 1 / np.exp2(weight * (fewest - bits)).sum(0)
+    against_plain_bytes = np.exp2(-np.logaddexp2(0, weight * (fewest - 8 * sizes)))
+    return np.minimum(among_languages, against_plain_bytes)
+
+
 def _trees(load: Callable[[], pa.Table]) -> dict[str, ContextTree]:
     counts = load()
     languages = sorted(counts["lang"].unique().to_pylist())

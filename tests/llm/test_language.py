@@ -1,7 +1,9 @@
 """Code lengths against coding byte by byte, and predictions on documents that training has not seen."""
 
 import math
+import random
 import re
+import string
 import tracemalloc
 from collections import Counter, defaultdict
 
@@ -66,6 +68,12 @@ def test_the_job_is_accurate_on_held_out_documents_and_never_reads_their_languag
     assert_same_rows(identify_languages(spark, write_rows(tmp_path, "documents", rows)), result)
 
 
+def test_random_letters_get_no_confidence_however_long_they_run(spark, model):
+    noise = ["".join(random.Random(0).choices(string.ascii_lowercase + " ", k=size)) for size in (50, 50_000)]
+    *gibberish, real = predictions(spark, model, [*noise, prose("new", 30, SYLLABLES["de"])])
+    assert all(found.confidence < 0.1 for found in gibberish) and real.confidence > 0.99
+
+
 @pytest.mark.parametrize("order", [0, 3, 6])
 def test_code_lengths_equal_those_of_coding_byte_by_byte(spark, order):
     texts = ["a", "  The THING, 12 an!", "schüthe коing qq", prose("new", 30, SYLLABLES["de"]), "日本語"]
@@ -75,7 +83,9 @@ def test_code_lengths_equal_those_of_coding_byte_by_byte(spark, order):
         fewest = min(bits.values())
         assert bits[found.lang] == pytest.approx(fewest)
         assert found.bits_per_byte == pytest.approx(fewest / len(contexts_and_bytes(text, order)))
-        assert found.confidence == pytest.approx(1 / sum(2 ** (fewest - own) for own in bits.values()))
+        size = len(contexts_and_bytes(text, order))
+        *learned, plain = (2 ** (-own * min(1, language.EVIDENCE_BYTES / size)) for own in (*bits.values(), 8 * size))
+        assert found.confidence == pytest.approx(max(learned) / max(sum(learned), max(learned) + plain))
 
 
 @pytest.mark.parametrize(("spare", "groups"), [(0, 3), (0.9, 2)])
