@@ -21,7 +21,7 @@ def point_table_at(table: str, folder: Folder) -> None:
 
 def write_bucketed(folder: Folder, rows: DataFrame, key: str, buckets: int) -> None:
     """Store the rows, in place of an earlier attempt's, as one sorted file for each bucket of the column ``key``."""
-    with _bucketed_table(folder, rows.schema, key, buckets) as table:
+    with bucketed_table(folder, rows.schema, key, buckets) as table:
         rows.repartition(buckets, key).write.insertInto(table, overwrite=True)
     folder.write_note(BUCKETS_NOTE, {"schema": rows.schema.jsonValue(), "key": key, "buckets": buckets})
 
@@ -33,12 +33,12 @@ def read_bucketed(root: Folder, *paths: str) -> DataFrame:
     """
     layout = (root / paths[0]).read_note(BUCKETS_NOTE)
     together = Folder(root.spark, f"{root.pattern}/{{{','.join(paths)}}}")
-    with _bucketed_table(together, StructType.fromJson(layout.pop("schema")), **layout, is_pattern=True) as table:
+    with bucketed_table(together, StructType.fromJson(layout.pop("schema")), **layout, is_pattern=True) as table:
         return root.spark.table(table)
 
 
 @contextmanager
-def _bucketed_table(
+def bucketed_table(
     folder: Folder, schema: StructType, key: str, buckets: int, is_pattern: bool = False
 ) -> Iterator[str]:
     """Spark knows of buckets only through its catalog, but a plan keeps them once it has looked the table up."""
