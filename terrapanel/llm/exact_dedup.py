@@ -1,16 +1,17 @@
 """Exact deduplication against a persistent index of text digests. Everything runs as Spark SQL."""
 
-import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from terrapanel.functions.quoting import literal
 from terrapanel.llm.expressions import ascii_lower, whole_text
 from terrapanel.llm.skew import Groups
 from terrapanel.llm.verdicts import kept_documents, row_identity
 from terrapanel.session import shuffle_partitions
-from terrapanel.sources.folders import materialize, output_folder
+from terrapanel.sources.external_tables import bucketed_table
+from terrapanel.sources.folders import ScratchFolder, materialize, output_folder, shared_folder
 
 LAYOUT_NOTE = "_layout.json"
 
@@ -18,32 +19,29 @@ LAYOUT_NOTE = "_layout.json"
 class DigestIndex:
     """The digest of every text seen so far and the document that stands for it, bucketed and sorted by digest.
 
-    The index lives in ``path`` and outlasts the session; without a path it is a new one in the shared folder. Its
-    number of ``buckets`` is fixed when it is made (default: the shuffle partitions); :meth:`copy_to` changes it. A
-    delivery is shuffled to those buckets, while the index is read in place and only ever appended to. One writer at
-    a time may use it.
+    The index lives in ``path`` and outlasts the session; without a path it is a new one in the shared folder that ends
+    with the application. Its number of ``buckets`` is fixed when it is made (default: the shuffle partitions);
+    :meth:`copy_to` changes it. A delivery is shuffled to those buckets, while the index is read in place and only ever
+    appended to. One writer at a time may use it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
-        folder = output_folder(spark, path) / "digest_index"
+        root = ScratchFolder(shared_folder(spark), "digests") if path is None else output_folder(spark, path)
+        folder = root / "digest_index"
         layout = folder.read_note(LAYOUT_NOTE)
         if layout is None:
             layout = {"buckets": buckets or shuffle_partitions(spark)}
             folder.write_note(LAYOUT_NOTE, layout)
-        self._spark = spark
-        self._buckets = layout["buckets"]
-        # Spark knows of buckets only through its catalog, so the folder is entered there as an external table. The
-        # option keeps it from taking brackets and stars in the path for wildcards.
-        self._table = f"digest_index_{hashlib.sha256(folder.uri().encode()).hexdigest()[:24]}_{self._buckets}"
-        spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet
-            OPTIONS (__globPaths__ = false)
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION {literal(folder.uri())}""")
+        if path is None:
+            root.remove_on_exit()
+        self._spark, self._buckets = spark, layout["buckets"]
+        schema = StructType.fromDDL("digest BINARY, keep_id BIGINT")
+        self._as_table = partial(bucketed_table, folder, schema, "digest", self._buckets)
 
     def entries(self) -> DataFrame:
         """``digest`` and ``keep_id`` of every text in the index now."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._as_table() as table:
+            return self._spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index, by a sort-merge anti-join."""
@@ -81,7 +79,8 @@ class DigestIndex:
         return copy
 
     def _append_unseen(self, entries: DataFrame) -> None:
-        self.unseen(entries).repartition(self._buckets, "digest").write.insertInto(self._table)
+        with self._as_table() as table:
+            self.unseen(entries).repartition(self._buckets, "digest").write.insertInto(table)
 
 
 def drop_exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) -> DataFrame:

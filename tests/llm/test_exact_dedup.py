@@ -42,9 +42,9 @@ def test_only_a_to_z_are_lowered_and_the_last_byte_of_a_long_text_counts(spark):
 
 
 def test_a_reopened_index_knows_earlier_deliveries_and_a_repeat_adds_nothing(spark, out_dir):
+    tables = spark.catalog.listTables()
     DigestIndex(spark, out_dir, buckets=4).add(documents(spark, [(1, "old"), (2, "OLD")]))
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert spark.catalog.listTables() == tables
     second = documents(spark, [(3, "Old"), (4, "new"), (5, "new")])
     for _ in range(2):
         index = DigestIndex(spark, out_dir)
