@@ -1,8 +1,14 @@
 """What keeps tasks and shuffles small as the tables grow. All rows and files are made up for the tests."""
 
+import re
+
 import pytest
 
+from terrapanel.catalog import DEATHS_FEATURE
+from terrapanel.models import selection
 from terrapanel.operators import key_discovery
+from terrapanel.sources.folders import materialize
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("most_rows", [10_000, 900, 1])
@@ -22,3 +28,30 @@ def test_keys_from_buckets_equal_those_from_fingerprints(spark, monkeypatch, mos
     monkeypatch.setattr(key_discovery, "MAX_BUCKET_ROWS", most_rows)
     assert set(key_discovery.minimal_keys({"t": table})) == expected
     assert bool(fingerprinted) == (most_rows == 1)
+
+
+@pytest.fixture(scope="module")
+def cells(spark):
+    """Three years of monthly deaths and of an annual score, for two countries without a name."""
+    place = ("string(id % 2) AS iso3", "string(NULL) AS country", "int(2020 + id DIV 2 % 3) AS year")
+    deaths = spark.range(72).selectExpr(*place, "int(id DIV 6 + 1) AS month", f"'{DEATHS_FEATURE}' AS feature", "id")
+    scores = spark.range(6).selectExpr(*place, "int(NULL) AS month", "'score' AS feature", "id")
+    return materialize(deaths.union(scores).selectExpr("* EXCEPT (id)", "'any' AS source", "double(id) AS value"))
+
+
+def shuffles(rows) -> int:
+    return len(re.findall(r"\bExchange ", plan_of(rows)))
+
+
+def stored_by(monkeypatch, module) -> list:
+    """Fills with the frames that the module materializes."""
+    frames = []
+    monkeypatch.setattr(module, "materialize", lambda rows: frames.append(rows) or materialize(rows))
+    return frames
+
+
+def test_selection_stores_its_signals_once_and_shuffles_only_cells_for_them(cells, monkeypatch):
+    stored = stored_by(monkeypatch, selection)
+    ranking = selection.rank_features(cells, holdout_year=2022, trees=2).where("signal = 'value'").collect()
+    assert {row.feature: row.example_count for row in ranking} == {DEATHS_FEATURE: 46, "score": 22}
+    assert list(map(shuffles, stored)) == [1]
