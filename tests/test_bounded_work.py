@@ -6,9 +6,10 @@ import pytest
 
 from terrapanel.catalog import DEATHS_FEATURE
 from terrapanel.models import selection
-from terrapanel.operators import key_discovery
-from terrapanel.sources.folders import materialize
-from tests.support import plan_of
+from terrapanel.operators import inventory, key_discovery
+from terrapanel.sources.csv_files import CsvFiles, list_csv_files
+from terrapanel.sources.folders import Folder, materialize
+from tests.support import plan_of, write_files
 
 
 @pytest.mark.parametrize("most_rows", [10_000, 900, 1])
@@ -55,3 +56,13 @@ def test_selection_stores_its_signals_once_and_shuffles_only_cells_for_them(cell
     ranking = selection.rank_features(cells, holdout_year=2022, trees=2).where("signal = 'value'").collect()
     assert {row.feature: row.example_count for row in ranking} == {DEATHS_FEATURE: 46, "score": 22}
     assert list(map(shuffles, stored)) == [1]
+
+
+def test_the_column_report_tests_a_repeated_value_once_per_block_but_counts_every_gap(spark, tmp_path, tiny_blocks):
+    tiny_blocks(1 << 20)
+    text = 'a,b\n1,NA\n1,NA\nTrue\nx1,"Fri, 05 Mar 2021 14:00:00 GMT"\n1,\n'
+    folder = Folder(spark, write_files(tmp_path, {"some.csv": text, "none.csv": "c\n"}))
+    report = inventory.column_report(CsvFiles(list_csv_files(folder)).open())
+    found = {row.column_name: (row.observed_dtypes or "", row.missing_count) for row in report.collect()}
+    assert found == {"a": ("boolean|integer|text", 0), "b": ("date", 4), "c": ("", 0)}
+    assert "posexplode(array_distinct(" in plan_of(report)
