@@ -19,9 +19,8 @@ from terrapanel.functions.aggregates import DECIMALS
 from terrapanel.functions.months import MONTH_INDEX
 from terrapanel.functions.quoting import exprs, literals
 from terrapanel.models import products
-from terrapanel.models.violence import INPUT_FEATURES
-from terrapanel.operators.reshape import feature_names, monthly
-from terrapanel.operators.signals import once_known
+from terrapanel.models.violence import INPUT_FEATURES, known_by_month
+from terrapanel.operators.reshape import feature_names
 from terrapanel.sources.folders import materialize
 
 # Examples are summed up by the quarter of their target month, and candidates compared on the last so many quarters.
@@ -77,25 +76,21 @@ def examples(cells: DataFrame, horizons: Sequence[int]) -> tuple[DataFrame, list
     """
     features = feature_names(cells)
     in_order = "PARTITION BY iso3 ORDER BY month_index"
-    totals = (f"sum(total) FILTER (WHERE feature = '{feature}') AS {feature}" for feature in INPUT_FEATURES)
     levels = {feature: F.expr(f"log1p(IF({feature} < 0, 0, {feature}))") for feature in INPUT_FEATURES}
     past = (
         f"avg({feature}) OVER ({in_order} RANGE BETWEEN {span - 1} PRECEDING AND CURRENT ROW) AS {name}"
         for name, (feature, span) in _HISTORY.items()
     )
-    latest = f"transform(array({literals(features)})::ARRAY<STRING>, feature -> try_element_at(latest, feature))"
+    latest = f"transform(array({literals(features)})::ARRAY<STRING>, feature -> try_element_at(levels, feature))"
     inputs = f"transform(array(1D, {', '.join(_HISTORY)}) || {latest}, value -> coalesce(value, 0)) AS inputs"
     later = f"max({DEATHS_FEATURE}) OVER ({in_order} RANGE BETWEEN {{0}} FOLLOWING AND {{0}} FOLLOWING)"
     outcomes = ", ".join(f"struct({horizon} AS horizon, {later.format(horizon)} AS actual)" for horizon in horizons)
     rows = (
-        monthly(once_known(cells))
-        .groupBy("iso3", "year", "month", "feature")
-        .agg(*exprs("sum(value) AS total", "asinh(avg(value)) AS tamed"))
-        .groupBy(*exprs("iso3", "year", "month", f"{MONTH_INDEX} AS month_index"))
-        .agg(*exprs("map_from_entries(collect_list(struct(feature, tamed))) AS latest", *totals))
+        known_by_month(cells)
         .withColumns(levels)
         .selectExpr("*", *past, f"array({outcomes}) AS outcomes")
-        .selectExpr("iso3", "year", "month", f"{DEATHS_FEATURE} AS level", inputs, "inline(outcomes)")
+        .selectExpr("iso3", "year", "month", f"{DEATHS_FEATURE} AS level", inputs, "outcomes")
+        .selectExpr("* EXCEPT (outcomes)", "inline(outcomes)")
         .where("level IS NOT NULL AND actual IS NOT NULL")
     )
     return materialize(rows), ["constant", *_HISTORY, *(f"latest_{feature}" for feature in features)]

@@ -16,6 +16,7 @@ from terrapanel.functions.quoting import exprs, literal
 from terrapanel.operators.reshape import monthly
 from terrapanel.operators.signals import once_known
 from terrapanel.sources.folders import materialize
+from terrapanel.sources.sizing import dealt_by
 
 # The monthly counts that the model looks back on, and over how many months it averages each.
 INPUT_FEATURES = (
@@ -35,6 +36,28 @@ def _past(months: int) -> str:
     return f"OVER (PARTITION BY iso3 ORDER BY month_index RANGE BETWEEN {months} PRECEDING AND 1 PRECEDING)"
 
 
+def known_by_month(cells: DataFrame) -> DataFrame:
+    """One row per code and month, with the totals of the ``INPUT_FEATURES`` and the map ``levels`` of all features.
+
+    A level is the asinh of the mean over a code's spellings; annual ones are of the year before. They are carried to
+    their months as one list per year. The only shuffle is by code, so windows over a code's months need no other.
+    """
+    totals = (f"sum(total) FILTER (WHERE feature = '{feature}') AS {feature}" for feature in INPUT_FEATURES)
+    periods = (
+        dealt_by(once_known(cells), "iso3")
+        .groupBy("iso3", "year", "month", "feature")
+        .agg(*exprs("sum(value) AS total", "asinh(avg(value)) AS level"))
+        .groupBy("iso3", "year", "month")
+        .agg(*exprs("collect_list(struct(feature, level)) AS levels", *totals))
+    )
+    merged = exprs(
+        f"{MONTH_INDEX} AS month_index",
+        "map_from_entries(flatten(collect_list(levels))) AS levels",
+        *(f"sum({feature}) AS {feature}" for feature in INPUT_FEATURES),
+    )
+    return monthly(periods).groupBy("iso3", "year", "month").agg(*merged)
+
+
 def examples(cells: DataFrame) -> DataFrame:
     """One row per code and month whose deaths, and those of the month before, are known.
 

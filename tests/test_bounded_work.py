@@ -5,8 +5,9 @@ import re
 import pytest
 
 from terrapanel.catalog import DEATHS_FEATURE
-from terrapanel.models import selection
+from terrapanel.models import forecasting, selection
 from terrapanel.operators import inventory, key_discovery
+from terrapanel.sources import sizing
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder, materialize
 from tests.support import plan_of, write_files
@@ -66,3 +67,17 @@ def test_the_column_report_tests_a_repeated_value_once_per_block_but_counts_ever
     found = {row.column_name: (row.observed_dtypes or "", row.missing_count) for row in report.collect()}
     assert found == {"a": ("boolean|integer|text", 0), "b": ("date", 4), "c": ("", 0)}
     assert "posexplode(array_distinct(" in plan_of(report)
+
+
+def test_tasks_multiply_with_the_files_of_the_rows(spark, out_dir, monkeypatch):
+    parts = [(Folder(spark, out_dir) / name).write_table(spark.range(1_000, numPartitions=1)) for name in "ab"]
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.stored_bytes(parts[0]) // (2 * cores) + 1)
+    tasks = [sizing.dealt_by(rows, "id").rdd.getNumPartitions() for rows in (parts[0], parts[0].union(parts[1]))]
+    assert tasks == [2 * cores, 4 * cores]
+
+
+def test_forecast_examples_take_one_shuffle(cells, monkeypatch):
+    stored = stored_by(monkeypatch, forecasting)
+    rows, _ = forecasting.examples(cells, [1, 3])
+    assert rows.count() == 2 * (35 + 33) and list(map(shuffles, stored)) == [1]
