@@ -9,6 +9,7 @@ from terrapanel.functions.aggregates import total
 from terrapanel.functions.months import IS_DATED, MONTH_INDEX
 from terrapanel.functions.quoting import exprs
 from terrapanel.operators.silver import LACKS_CODE, accepted
+from terrapanel.sources.sizing import dealt_by
 
 AREA_KEY = ("workbook", "iso3", "admin2_pcode", "year", "month")
 MONTH_KEY = ("workbook", "iso3", "year", "month")
@@ -46,11 +47,12 @@ def _by_area(rows: DataFrame) -> GroupedData:
 def latest_statements(rows: DataFrame) -> DataFrame:
     """The winning statement of each area and month, with the time the first one arrived.
 
-    Applying this to its own results, in any order and any number of times, changes nothing.
+    Applying this to its own results, in any order and any number of times, changes nothing. Few statements are ever
+    restated, so they are dealt out first, and no task sorts all that a tightly packed file holds.
     """
     aggregates = exprs(f"max({_STATEMENT}) AS winner", "min(first_retrieved_at_utc) AS first_retrieved_at_utc")
     columns = ("winner.events", "winner.fatalities", "winner.retrieved_at_utc", "first_retrieved_at_utc")
-    return _by_area(rows).agg(*aggregates).selectExpr(*AREA_KEY, *columns)
+    return _by_area(dealt_by(rows, *AREA_KEY)).agg(*aggregates).selectExpr(*AREA_KEY, *columns)
 
 
 def revised_totals(latest: DataFrame) -> DataFrame:

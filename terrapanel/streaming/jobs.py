@@ -117,7 +117,9 @@ def _merge_and_summarize(
     summaries: UpsertedTable,
 ) -> None:
     """Merge a batch into the detail rows, and renew the summaries of just the keys that it touches."""
-    details.merge(str(batch_id), rows)
     with scratch_scope():
+        # Stored, the batch is parsed only once, and its size tells how many tasks the merge needs.
+        rows = materialize(rows)
+        details.merge(str(batch_id), rows)
         touched = materialize(rows.select(*summaries.key).distinct())
         summaries.upsert(batch_id, summarize(details.read_matching(touched)))

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from terrapanel.catalog import DEATHS_FEATURE
+from terrapanel.cli import jobs
 from terrapanel.models import forecasting, selection
-from terrapanel.operators import inventory, key_discovery
+from terrapanel.operators import inventory, key_discovery, revisions
 from terrapanel.sources import sizing
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder, materialize
-from tests.support import plan_of, write_files
+from tests.support import assert_matches_sql, plan_of, write_files
 
 
 @pytest.mark.parametrize("most_rows", [10_000, 900, 1])
@@ -81,3 +82,26 @@ def test_forecast_examples_take_one_shuffle(cells, monkeypatch):
     stored = stored_by(monkeypatch, forecasting)
     rows, _ = forecasting.examples(cells, [1, 3])
     assert rows.count() == 2 * (35 + 33) and list(map(shuffles, stored)) == [1]
+
+
+@pytest.fixture
+def sized_keys(spark, awkward_dir, monkeypatch):
+    """Checks a job against its SQL as if its files were large, and gives the keys that it dealt out to more tasks."""
+    cores, frame, keys = spark.sparkContext.defaultParallelism, type(spark.range(0)), set()
+
+    def recording(rows, *arguments, original=frame.repartition):
+        if isinstance(arguments[0], int) and arguments[0] > cores:
+            keys.add(arguments[1:])
+        return original(rows, *arguments)
+
+    def run(name: str) -> set[tuple]:
+        assert_matches_sql(jobs()[name](spark, awkward_dir), name, awkward_dir)
+        return keys
+
+    monkeypatch.setattr(frame, "repartition", recording)
+    monkeypatch.setattr(sizing, "stored_bytes", lambda _: cores * sizing.STORED_BYTES_PER_TASK + 1)
+    return run
+
+
+def test_streamed_statements_are_sorted_in_parts_of_bounded_size(sized_keys):
+    assert revisions.AREA_KEY in sized_keys("stream_conflict_revised_totals")
