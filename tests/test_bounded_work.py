@@ -6,7 +6,7 @@ import pytest
 
 from terrapanel.catalog import DEATHS_FEATURE
 from terrapanel.cli import jobs
-from terrapanel.models import forecasting, selection
+from terrapanel.models import forecasting, selection, violence
 from terrapanel.operators import inventory, key_discovery, revisions
 from terrapanel.sources import sizing
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
@@ -105,3 +105,10 @@ def sized_keys(spark, awkward_dir, monkeypatch):
 
 def test_streamed_statements_are_sorted_in_parts_of_bounded_size(sized_keys):
     assert revisions.AREA_KEY in sized_keys("stream_conflict_revised_totals")
+
+
+def test_violence_examples_take_one_shuffle(cells):
+    examples = violence.examples(cells)
+    assert shuffles(examples) == 1
+    known = {(row.year, row.month): set(row.latest) for row in examples.collect()}
+    assert (known[2021, 1], known[2021, 2]) == ({DEATHS_FEATURE}, {DEATHS_FEATURE, "score"})
