@@ -112,3 +112,7 @@ def test_violence_examples_take_one_shuffle(cells):
     assert shuffles(examples) == 1
     known = {(row.year, row.month): set(row.latest) for row in examples.collect()}
     assert (known[2021, 1], known[2021, 2]) == ({DEATHS_FEATURE}, {DEATHS_FEATURE, "score"})
+
+
+def test_signals_are_computed_in_parts_of_bounded_size(sized_keys):
+    assert ("iso3", "country") in sized_keys("engineer_features")
