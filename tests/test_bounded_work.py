@@ -116,3 +116,7 @@ def test_violence_examples_take_one_shuffle(cells):
 
 def test_signals_are_computed_in_parts_of_bounded_size(sized_keys):
     assert ("iso3", "country") in sized_keys("engineer_features")
+
+
+def test_exported_signals_are_computed_in_parts_of_bounded_size(sized_keys):
+    assert ("iso3", "country") in sized_keys("export_feature_files")
