@@ -10,6 +10,7 @@ from terrapanel.functions.months import MONTH_INDEX
 from terrapanel.functions.quoting import exprs, literal
 from terrapanel.operators.partials import cell_value, partial_states
 from terrapanel.operators.rollups import MEASURES
+from terrapanel.sources.sizing import dealt_by
 
 # The tables whose rows say when they arrived, in the order of their columns.
 ARRIVING_TABLES = ("conflict_events", "disaster_alerts", "epidemic_daily")
@@ -52,8 +53,7 @@ def as_known_before(wanted: DataFrame, states: DataFrame) -> DataFrame:
     oldest = f"least({', '.join(f'{feature}.month_index' for feature in ARRIVING_FEATURES)})"
     values = (f"{feature}.value AS {feature}" for feature in ARRIVING_FEATURES)
     return (
-        union_all([states.where("arrived IS NOT NULL"), wanted])
-        .repartition("iso3", "country")
+        dealt_by(union_all([states.where("arrived IS NOT NULL"), wanted]), "iso3", "country", weight=4)
         .selectExpr(*KEY, "feature", "target", version, moment)
         .selectExpr("*", *latest)
         .where("feature IS NULL")

@@ -120,3 +120,7 @@ def test_signals_are_computed_in_parts_of_bounded_size(sized_keys):
 
 def test_exported_signals_are_computed_in_parts_of_bounded_size(sized_keys):
     assert ("iso3", "country") in sized_keys("export_feature_files")
+
+
+def test_time_lines_are_sorted_in_parts_of_bounded_size(sized_keys):
+    assert ("iso3", "country") in sized_keys("build_training_set")
