@@ -13,7 +13,7 @@ from terrapanel.operators.silver import COMMON_COLUMNS
 from terrapanel.session import run_all, shuffle_partitions
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
-from terrapanel.sources.listing import change_extensions
+from terrapanel.sources.listing import write_text_folders
 from terrapanel.sources.tables import read_table
 
 RAW_COLUMNS = ("snapshot_date", "file_id", "raw_name", "source_file", "sheet_name", "content")
@@ -110,9 +110,7 @@ def write_silver_tables(spark: SparkSession, input_dir: str, output_dir: str | N
     folder = out / "silver_tables"
     lines = dataset_tables.csv_lines(silver, layouts, shuffle_partitions(spark))
     with folder.publishing(overwritten=True):
-        writer = lines.write.partitionBy("silver_name").options(partitionOverwriteMode="static").mode("overwrite")
-        writer.text(folder.path, compression="none", lineSep="\n")
-        change_extensions(folder, ".txt", ".csv")
+        write_text_folders(folder, lines, ".csv")
     if count := failed.count():
         warnings.warn(SkippedInput(f"{count} files could not be converted"), stacklevel=2)
     stored = open_blocks(landed.limit(0)) if layouts.isEmpty() else CsvFiles(list_csv_files(folder, 2)).open().all

@@ -1,5 +1,6 @@
 """Listing a folder tree on the executors, into a table. No list of names passes through Spark's driver."""
 
+from functools import partial
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,18 @@ def list_files(root: Folder, depth: int | None = None) -> DataFrame:
     return union_all(levels)
 
 
+def write_text_folders(folder: Folder, lines: DataFrame, extension: str) -> None:
+    """Replace a partitioned text table by rows ``(name, line)``, sorted by name in each task. Names must suit a path.
+
+    Spark's writer spends far longer on creating and committing a small file than on its text. So it only starts the
+    table anew, and tasks put their files in place themselves. Use this within :meth:`Folder.publishing`.
+    """
+    name, line = lines.columns
+    lines.limit(0).write.partitionBy(name).options(partitionOverwriteMode="static").mode("overwrite").text(folder.path)
+    write = partial(storage.write_lines, root=folder.uri(), extension=extension)
+    lines.selectExpr(f"'{name}=' || {name}", f"binary({line})").mapInArrow(write, "folder STRING").count()
+
+
 def change_extensions(folder: Folder, written: str, wanted: str) -> None:
     """Give the files that Spark has just written below a folder the extension of what they really hold.
 

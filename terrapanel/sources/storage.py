@@ -9,11 +9,13 @@ import io
 import re
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # Tasks get this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,6 +76,24 @@ def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(number, 1).append_column("data", pa.array([file.read()], pa.binary()))
 
 
+def write_lines(batches: Iterator[pa.RecordBatch], root: str, extension: str) -> Iterator[pa.RecordBatch]:
+    """Store rows ``(folder, line)``, which come sorted by folder, as the task's own file in each folder of the root.
+
+    A file gets its name only once it is whole, so a second attempt of the task replaces it. Gives each ``folder``.
+    """
+    task = TaskContext.get()
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for folder, own in groupby(rows, itemgetter(0)):
+        file_system, path = locate(f"{root}/{folder}")
+        file_system.create_dir(path)
+        unfinished = f"{path}/.attempt-{task.taskAttemptId()}"
+        with file_system.open_output_stream(unfinished, buffer_size=io.DEFAULT_BUFFER_SIZE) as stream:
+            for _, line in own:
+                stream.write(line + b"\n")
+        file_system.move(unfinished, f"{path}/part-{task.partitionId():05d}{extension}")
+        yield pa.record_batch({"folder": [folder]})
+
+
 def rename_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each ``uri`` to its ``target`` and hand the rows on. A retried task finds some of them moved already."""
     for batch in batches:

@@ -8,10 +8,11 @@ from terrapanel.catalog import DEATHS_FEATURE
 from terrapanel.cli import jobs
 from terrapanel.models import forecasting, selection, violence
 from terrapanel.operators import inventory, key_discovery, revisions
+from terrapanel.plans import convert
 from terrapanel.sources import sizing
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder, materialize
-from tests.support import assert_matches_sql, plan_of, write_files
+from tests.support import assert_matches_sql, land, plan_of, write_files
 
 
 @pytest.mark.parametrize("most_rows", [10_000, 900, 1])
@@ -124,3 +125,11 @@ def test_exported_signals_are_computed_in_parts_of_bounded_size(sized_keys):
 
 def test_time_lines_are_sorted_in_parts_of_bounded_size(sized_keys):
     assert ("iso3", "country") in sized_keys("build_training_set")
+
+
+def test_a_dataset_costs_one_file_and_nothing_beside_it(spark, tmp_path):
+    files = [(f"{name}.csv", None, None, f"{name}\né\n") for name in "ab"]
+    convert.write_silver_tables(spark, land(tmp_path, files), str(tmp_path / "out"))
+    stored = sorted((tmp_path / "out/silver_tables").glob("silver_name=*/*"))
+    assert [path.suffix for path in stored] == [".csv", ".csv"]
+    assert stored[0].read_bytes().decode() == "source_dataset,source_file,a\na,a.csv,é\n"
