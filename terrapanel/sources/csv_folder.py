@@ -12,7 +12,7 @@ from terrapanel.functions.names import require_distinct, slug_name
 from terrapanel.functions.quoting import exprs, literals, quoted
 from terrapanel.functions.reading import read_as, read_number, value_kind
 from terrapanel.functions.text import is_missing
-from terrapanel.operators.landed import explode_records
+from terrapanel.operators.landed import explode_columns, explode_records
 from terrapanel.operators.reshape import MAX_WIDE_COLUMNS
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder
@@ -70,7 +70,7 @@ def infer_csv_table(location: Folder, declared: Mapping[str, str]) -> DataFrame:
     require_distinct(zip(names, names, strict=True))
 
     blocks = _readable_blocks(files)
-    values = explode_records(blocks).selectExpr("posexplode(fields) AS (place, text)")
+    values = explode_columns(blocks).selectExpr("place", "explode(array_distinct(texts)) AS text")
     kinds = values.selectExpr("place", f"{value_kind('text')} AS kind", f"{read_as('text', 'bigint')} AS whole")
     narrowest = """CASE
         WHEN bool_and(kind = 'boolean') THEN 'boolean'

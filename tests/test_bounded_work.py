@@ -9,7 +9,7 @@ from terrapanel.cli import jobs
 from terrapanel.models import forecasting, selection, violence
 from terrapanel.operators import inventory, key_discovery, revisions
 from terrapanel.plans import convert
-from terrapanel.sources import sizing
+from terrapanel.sources import csv_folder, sizing
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
 from terrapanel.sources.folders import Folder, materialize
 from tests.support import assert_matches_sql, land, plan_of, write_files
@@ -133,3 +133,12 @@ def test_a_dataset_costs_one_file_and_nothing_beside_it(spark, tmp_path):
     stored = sorted((tmp_path / "out/silver_tables").glob("silver_name=*/*"))
     assert [path.suffix for path in stored] == [".csv", ".csv"]
     assert stored[0].read_bytes().decode() == "source_dataset,source_file,a\na,a.csv,é\n"
+
+
+def test_types_are_inferred_from_the_distinct_values_of_each_block(spark, tmp_path, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    monkeypatch.setattr(frame, "collect", lambda rows, usual=frame.collect: plans.append(plan_of(rows)) or usual(rows))
+    folder = Folder(spark, write_files(tmp_path, {"t.csv": "a,b,c,d,e\n" + "1,1,true,1\n" * 50 + "2,.5,False,x\n"}))
+    types = [kind for _, kind in csv_folder.infer_csv_table(folder, {}).dtypes]
+    assert types == ["bigint", "double", "boolean", "string", "double"]
+    assert any("explode(array_distinct(" in plan for plan in plans)
