@@ -142,3 +142,7 @@ def test_types_are_inferred_from_the_distinct_values_of_each_block(spark, tmp_pa
     types = [kind for _, kind in csv_folder.infer_csv_table(folder, {}).dtypes]
     assert types == ["bigint", "double", "boolean", "string", "double"]
     assert any("explode(array_distinct(" in plan for plan in plans)
+
+
+def test_gaps_are_filled_in_parts_of_bounded_size(sized_keys):
+    assert ("iso3", "country") in sized_keys("dense_panel_forward_fill")
