@@ -9,6 +9,7 @@ from terrapanel.functions.quoting import exprs
 from terrapanel.operators.partials import CELL, cell_value
 from terrapanel.sources.folders import Folder, materialize
 from terrapanel.sources.merged_table import MergedTable
+from terrapanel.sources.sizing import dealt_by
 
 _STATE_SCHEMA = """
     origin BIGINT, iso3 STRING, country STRING, year INT, month INT, feature STRING, source STRING, kind STRING,
@@ -52,7 +53,9 @@ class CellStore:
         nothing, revision = small_frame(self._spark, [], _STATE_SCHEMA), self.facts.get("revision", 0) + 1
         added = nothing if states is None else materialize(states.select(*nothing.columns))
         after = ledger.select("origin")
-        combined = (self._beside_stored_states(added, after) if self.facts else added).groupBy(*CELL, "kind")
+        # Partitioned by cell rather than by cell and kind, the rows need no second shuffle for the merge.
+        by_cell = dealt_by(self._beside_stored_states(added, after) if self.facts else added, *CELL)
+        combined = by_cell.groupBy(*CELL, "kind")
         history = (f"{revision} AS revision", f"IF({load} = 1, value, NULL) AS initial_value", f"{load} AS first_load")
         cells = combined.agg(*exprs(f"{cell_value()} AS value")).selectExpr(*CELL, "value", *history)
 
@@ -66,14 +69,15 @@ class CellStore:
     def _beside_stored_states(self, added: DataFrame, origins: DataFrame) -> DataFrame:
         """All states that remain of the cells which the added and the withdrawn ones touch.
 
-        The lists of origins and cells are stored, so that while they are small no other states are shuffled. Each
-        touched cell also gets a state without an amount, which gives it a null value if it has nothing else left.
+        The lists of origins and cells are stored, so that while they are small no other states are shuffled. A cell
+        that loses a state also gets one without an amount, which gives it a null value if it has nothing else left.
         """
         stored = self._table.unmerged().select(*added.columns)
-        withdrawn = stored.join(materialize(self._origins.subtract(origins)), "origin", "semi").select(*CELL, "kind")
-        touched = materialize(added.select(*withdrawn.columns).union(withdrawn).distinct())
+        withdrawn = stored.join(materialize(self._origins.subtract(origins)), "origin", "semi")
+        reduced = materialize(withdrawn.select(*CELL, "kind").distinct())
+        touched = added.select(*CELL).union(reduced.select(*CELL))
         staying = join_null_safe(stored, touched, CELL, "semi").join(origins, "origin", "semi")
-        return union_all([added, staying, touched])
+        return union_all([added, staying, reduced])
 
     def _in_force(self, rows: DataFrame) -> DataFrame:
         return union_all([rows.join(self._origins, "origin", "semi"), _latest_cells(rows)])

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from terrapanel import cell_store
 from terrapanel.catalog import DEATHS_FEATURE
 from terrapanel.cli import jobs
+from terrapanel.frames import small_frame
 from terrapanel.models import forecasting, selection, violence
 from terrapanel.operators import inventory, key_discovery, revisions
 from terrapanel.plans import convert
@@ -146,3 +148,15 @@ def test_types_are_inferred_from_the_distinct_values_of_each_block(spark, tmp_pa
 
 def test_gaps_are_filled_in_parts_of_bounded_size(sized_keys):
     assert ("iso3", "country") in sized_keys("dense_panel_forward_fill")
+
+
+def test_an_update_stores_no_second_list_of_the_cells_that_it_adds_to(spark, out_dir, monkeypatch):
+    store = cell_store.CellStore(Folder(spark, out_dir), "name STRING")
+    cell = ("'A' AS iso3", "'a' AS country", "2020 AS year", "int(id) AS month", "'f' AS feature", "'s' AS source")
+    state = ("'sum' AS kind", "1D AS amount", "bigint(NULL) AS weight")
+    for load in (1, 2):
+        stored = stored_by(monkeypatch, cell_store)
+        ledger = small_frame(spark, ({"origin": origin + 1} for origin in range(load)), "origin BIGINT, name STRING")
+        store.update(load, spark.range(1, 13).selectExpr(f"{load}L AS origin", *cell, *state), ledger, {})
+    assert [row.value for row in store.cells().collect()] == [2] * 12
+    assert sum(rows.count() for rows in stored) == 12
