@@ -160,3 +160,7 @@ def test_an_update_stores_no_second_list_of_the_cells_that_it_adds_to(spark, out
         store.update(load, spark.range(1, 13).selectExpr(f"{load}L AS origin", *cell, *state), ledger, {})
     assert [row.value for row in store.cells().collect()] == [2] * 12
     assert sum(rows.count() for rows in stored) == 12
+
+
+def test_merged_statements_are_sorted_in_parts_of_bounded_size(sized_keys):
+    assert revisions.AREA_KEY in sized_keys("upsert_conflict_revisions")
