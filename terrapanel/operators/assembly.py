@@ -18,6 +18,7 @@ from terrapanel.functions.quoting import exprs, literal, quoted
 from terrapanel.operators.cleaning import Cleaned
 from terrapanel.operators.keys import check_key
 from terrapanel.operators.reshape import CARRIED_FLAG
+from terrapanel.sources.sizing import dealt_by
 
 
 def _in_column_order(cleaned: Sequence[Cleaned]) -> list[tuple[Source, Cleaned]]:
@@ -67,7 +68,8 @@ def align(cleaned: Sequence[Cleaned]) -> DataFrame:
     features = [f"max({feature}) AS {feature}" for feature in map(quoted, feature_columns(cleaned))]
     counts = [f"count({_row_count(source)}) AS {_row_count(source)}" for source, _ in _in_column_order(cleaned)]
     stacked = union_all(part.wide.selectExpr(*KEY, *own_columns(part)) for part in cleaned)
-    return stacked.groupBy(*KEY).agg(*exprs(*features, *counts))
+    # A source has about one row per key, so grouping before the shuffle would fill a task's memory and save nothing.
+    return dealt_by(stacked, *KEY).groupBy(*KEY).agg(*exprs(*features, *counts))
 
 
 def feature_table(aligned: DataFrame, cleaned: Sequence[Cleaned]) -> DataFrame:

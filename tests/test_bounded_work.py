@@ -5,7 +5,7 @@ import re
 import pytest
 
 from terrapanel import cell_store
-from terrapanel.catalog import DEATHS_FEATURE
+from terrapanel.catalog import DEATHS_FEATURE, KEY
 from terrapanel.cli import jobs
 from terrapanel.frames import small_frame
 from terrapanel.models import forecasting, selection, violence
@@ -164,3 +164,7 @@ def test_an_update_stores_no_second_list_of_the_cells_that_it_adds_to(spark, out
 
 def test_merged_statements_are_sorted_in_parts_of_bounded_size(sized_keys):
     assert revisions.AREA_KEY in sized_keys("upsert_conflict_revisions")
+
+
+def test_sources_are_aligned_in_parts_of_bounded_size(sized_keys):
+    assert KEY in sized_keys("feature_table_preview")
