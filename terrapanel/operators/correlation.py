@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from terrapanel.catalog import ANNUAL_KEY
 from terrapanel.frames import collect_small, join_null_safe, small_frame
 from terrapanel.functions.aggregates import pearson, varies
-from terrapanel.functions.months import MONTH_INDEX
+from terrapanel.functions.months import MONTH_INDEX, month_of, year_of
 from terrapanel.functions.quoting import exprs, literal, literals
 from terrapanel.operators import pair_moments
 from terrapanel.operators.reshape import monthly
+from terrapanel.sources.sizing import dealt_by
 
 LEAD_MONTHS = (1, 3, 6, 12)
 CLOSE_CORRELATION = 0.9
@@ -51,18 +52,24 @@ def pairwise_correlations(cells: DataFrame) -> DataFrame:
 def leading_correlations(cells: DataFrame, target: str, lead_months: Sequence[int] = LEAD_MONTHS) -> DataFrame:
     """Each feature's correlation with the same country's ``target`` feature some calendar months later.
 
-    A cell meets at most one target cell per lead, so the join has no hot key.
+    A cell meets one row with the outcomes of its country's whole year, so the join has no hot key, and an annual cell
+    crosses the network once rather than for each month.
     """
-    series = monthly(cells).selectExpr("iso3", "country", f"{MONTH_INDEX} AS month_index", "feature", "value")
+    earlier = f"{MONTH_INDEX} - lag_months"
+    outcome = f"struct({month_of(earlier)} AS paired_month, lag_months, value AS outcome) AS outcome"
     outcomes = (
-        series.where(f"feature = {literal(target)}")
+        monthly(dealt_by(cells.where(f"feature = {literal(target)}"), "iso3", "country"))
         .selectExpr("*", f"explode(array({literals(lead_months)})) AS lag_months")
-        .selectExpr("iso3", "country", "month_index - lag_months AS month_index", "lag_months", "value AS outcome")
+        .selectExpr("iso3", "country", f"{year_of(earlier)} AS year", outcome)
+        .groupBy(*ANNUAL_KEY)
+        .agg(*exprs("collect_list(outcome) AS outcomes"))
     )
     coefficient = pearson("covar_pop(value, outcome)", "var_pop(value)", "var_pop(outcome)")
     both_vary = f"{varies('min(value)', 'max(value)')} AND {varies('min(outcome)', 'max(outcome)')}"
     return (
-        join_null_safe(series, outcomes, ("iso3", "country", "month_index"))
+        join_null_safe(cells, outcomes, ANNUAL_KEY)
+        .selectExpr("feature", "month", "value", "inline(outcomes)")
+        .where("month IS NULL OR month = paired_month")
         .groupBy("feature", "lag_months")
         .agg(*exprs("count(*) AS pair_count", f"IF({both_vary}, {coefficient}, NULL) AS correlation"))
     )

@@ -9,7 +9,7 @@ from terrapanel.catalog import DEATHS_FEATURE, KEY
 from terrapanel.cli import jobs
 from terrapanel.frames import small_frame
 from terrapanel.models import forecasting, selection, violence
-from terrapanel.operators import inventory, key_discovery, revisions
+from terrapanel.operators import correlation, inventory, key_discovery, revisions
 from terrapanel.plans import convert
 from terrapanel.sources import csv_folder, sizing
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
@@ -168,3 +168,10 @@ def test_merged_statements_are_sorted_in_parts_of_bounded_size(sized_keys):
 
 def test_sources_are_aligned_in_parts_of_bounded_size(sized_keys):
     assert KEY in sized_keys("feature_table_preview")
+
+
+def test_annual_cells_meet_their_outcomes_before_they_are_carried_to_months(cells):
+    found = correlation.leading_correlations(cells, DEATHS_FEATURE, [1, 12])
+    (join,) = re.findall(r"Join .*", plan_of(found))
+    assert "year" in join and "month" not in join
+    assert {(row.lag_months, row.pair_count) for row in found.collect()} == {(1, 70), (12, 48)}
