@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from terrapanel.errors import MissingInput, SchemaMismatch
-from terrapanel.llm.blocks import binary_array, blockwise, concatenated, flat_bytes
+from terrapanel.llm.blocks import binary_array, blockwise, concatenated, flat_bytes, release_memory
 from terrapanel.llm.expressions import whole_text
 from terrapanel.sources.folders import Folder
 
@@ -52,6 +52,8 @@ class BytePairCodec:
         rules = _Rules.of(_read_definition(spark, path))
         self._rules = spark.sparkContext.broadcast(tuple(rules))
         self._tokens = spark.sparkContext.broadcast(rules.tokens)
+        # Parsing the file takes far more memory than the rules that are left of it.
+        release_memory()
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length; none for a null or empty one.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrapanel.functions.quoting import exprs
-from terrapanel.llm.blocks import blockwise, flat_bytes, owners, split_words
+from terrapanel.llm.blocks import blockwise, flat_bytes, owners, release_memory, split_words
 from terrapanel.llm.expressions import whole_text
 from terrapanel.llm.spelling import trigram_bins, trigram_surprise
 from terrapanel.sources.folders import materialize
@@ -84,6 +84,7 @@ def train_quality_model(
     agreed = valid.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
     known = materialize(agreed.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
     ranking = fit_ranking(documents, preferences_from_labels(known, max_examples), PARTNERS * max_examples)
+    release_memory()
     return with_threshold(ranking, documents, known, reject_share)
 
 

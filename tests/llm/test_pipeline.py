@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from terrapanel.llm import bpe, quality
 from terrapanel.sources.folders import materialize
 from tests.llm.corpora import frame, prose, with_clashing_columns, write_rows
 from tests.support import Stopped, stored_table
@@ -64,3 +65,14 @@ def test_a_stopped_run_goes_on_and_a_later_delivery_loses_known_texts(spark, tmp
 def test_a_run_on_empty_tables_gives_no_rows(spark, tmp_path):
     write_rows(tmp_path, "labels", frame(spark, [], LABELS))
     assert corpus_pipeline.run(spark, write_rows(tmp_path, "documents", frame(spark, [], DOCUMENTS))).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "module"), [(corpus_pipeline.filter_quality, quality), (corpus_pipeline.pack_sequences, bpe)]
+)
+def test_a_stage_hands_back_the_memory_that_building_its_model_took(spark, tmp_path, monkeypatch, stage, module):
+    releases = []
+    monkeypatch.setattr(module, "release_memory", lambda: releases.append(True))
+    input_dir = write_rows(tmp_path, "labels", frame(spark, [], LABELS))
+    stage(spark, frame(spark, [(1, prose(1, 50), "en", None, None)], DOCUMENTS), input_dir)
+    assert releases == [True]
