@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from terrapanel.catalog import ANNUAL_KEY, ID_COLUMNS, KEY, Source
 from terrapanel.frames import numeric_columns
 from terrapanel.functions.months import IS_DATED
-from terrapanel.functions.quoting import exprs, literal
+from terrapanel.functions.quoting import exprs, literal, literals
 from terrapanel.operators.cleaning import Cleaned
 from terrapanel.operators.reshape import CARRIED_FLAG, monthly
 from terrapanel.session import shuffle_partitions
@@ -73,3 +73,14 @@ def monthly_cells_of(cleaned: Cleaned) -> DataFrame:
     if cleaned.is_annual or CARRIED_FLAG in cleaned.rows.columns:
         return monthly(cells.repartition(shuffle_partitions(cells.sparkSession), *ANNUAL_KEY))
     return cells
+
+
+def without_carried_months(cells: DataFrame, cleaned: Sequence[Cleaned]) -> DataFrame:
+    """From the :func:`monthly_cells_of` the cleaned tables back to their :func:`cells_of`, without a shuffle."""
+    carried = (part for part in cleaned if part.is_annual or CARRIED_FLAG in part.rows.columns)
+    names = [source.name for part in carried for source in part.sources]
+    if not names:
+        return cells
+    is_annual = f"source IN ({literals(names)})"
+    month = f"IF({is_annual}, NULL, month) AS month"
+    return cells.where(f"month = 1 OR NOT {is_annual}").selectExpr(*ANNUAL_KEY, month, "feature", "source", "value")

@@ -20,7 +20,7 @@ from terrapanel.operators.profiling import column_catalog, column_manifest
 from terrapanel.operators.reshape import monthly
 from terrapanel.operators.silver import of_known_sources, to_silver
 from terrapanel.plans.clean import ensure_cleaned
-from terrapanel.session import WIDE_TABLE_SETTINGS, preferring, run_all, run_each
+from terrapanel.session import FEW_PARTITIONS_SETTINGS, WIDE_TABLE_SETTINGS, preferring, run_all, run_each
 from terrapanel.sources.folders import Folder, checksums, materialize, output_folder
 from terrapanel.sources.tables import discover_tables, find_table, read_table, read_tables
 
@@ -66,7 +66,8 @@ def warn_about_repeats(sources: Sequence[str]) -> None:
 
 def store_long(out: Folder, cells: DataFrame) -> DataFrame:
     """Write monthly cells, with a folder for each source."""
-    return (out / LONG_TABLE).write_table(cells, ["source"])
+    with preferring(out.spark, FEW_PARTITIONS_SETTINGS):
+        return (out / LONG_TABLE).write_table(cells, ["source"])
 
 
 def assemble_feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,13 @@
 """Engineering features without a target, and exporting them."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapanel.errors import IncompleteOutput
+from terrapanel.frames import write_measured
 from terrapanel.functions.aggregates import total
 from terrapanel.functions.months import start_of
 from terrapanel.functions.quoting import exprs, literal
@@ -12,6 +16,8 @@ from terrapanel.operators.correlation import CLOSE_CORRELATION, prune_redundant
 from terrapanel.operators.distributions import scale_among_peers
 from terrapanel.operators.signals import forward_fill, with_signals
 from terrapanel.sources.folders import Folder, checksums, output_folder
+from terrapanel.sources.listing import copy_table
+from terrapanel.sources.storage import is_reachable
 
 ENGINEERED_TABLE = "features/engineered"
 FEATURE_MANIFEST = "reports/feature_manifest"
@@ -21,10 +27,14 @@ EXPORT_FOLDER = "export"
 EXPORT_ROWS_PER_FILE = 2_000_000
 
 
+def _write_by_source(table: Folder, engineered: DataFrame) -> DataFrame:
+    return table.write_table(engineered, ["source"], maxRecordsPerFile=EXPORT_ROWS_PER_FILE)
+
+
 def store_engineered(out: Folder, cells: DataFrame, inputs: dict[str, str] | None = None) -> DataFrame:
     """Write the cells with their signals, a table per source, and a manifest. ``inputs`` are their fingerprints."""
     with (out / ENGINEERED_TABLE).publishing(overwritten=True) as facts:
-        stored = (out / ENGINEERED_TABLE).write_table(with_signals(cells), ["source"])
+        stored = _write_by_source(out / ENGINEERED_TABLE, with_signals(cells))
         facts["inputs"] = inputs
     description = exprs(
         "count(*) AS row_count",
@@ -40,16 +50,33 @@ def store_export(out: Folder, engineered: DataFrame) -> DataFrame:
 
     The export is marked finished only if the files hold as many rows as went into them. Returns the manifest.
     """
+
+    def write(features: Folder) -> tuple[DataFrame, int]:
+        exported, (rows,) = write_measured(partial(_write_by_source, features), engineered, "count(*)")
+        return exported, rows or 0
+
+    return _publish_export(out, write)
+
+
+def export_engineered(out: Folder) -> DataFrame:
+    """:func:`store_export` for the table of :func:`store_engineered`, whose files are already what an export holds."""
+    table = out / ENGINEERED_TABLE
+    engineered = table.read_table()
+    if not is_reachable(table.uri()):
+        return store_export(out, engineered)
+    return _publish_export(out, lambda features: (copy_table(table, features, "source"), engineered.count()))
+
+
+def _publish_export(out: Folder, write: Callable[[Folder], tuple[DataFrame, int]]) -> DataFrame:
+    """``write`` fills the folder of the features. It gives the rows as stored there, and how many there should be."""
     export = out / EXPORT_FOLDER
     with export.publishing() as facts:
-        outgoing = Observation()
-        counted = engineered.observe(outgoing, *exprs("count(*) AS rows"))
-        exported = (export / "features").write_table(counted, ["source"], maxRecordsPerFile=EXPORT_ROWS_PER_FILE)
+        exported, outgoing = write(export / "features")
         files = (export / "checksums").write_json(checksums(export, "features"))
         manifest = (export / "manifest").write_csv(_describe_export(exported, files))
         (facts["rows"],) = manifest.selectExpr(total("row_count")).first()
-        if facts["rows"] != outgoing.get["rows"]:
-            raise IncompleteOutput(f"{export.path} holds {facts['rows']} of {outgoing.get['rows']} rows")
+        if facts["rows"] != outgoing:
+            raise IncompleteOutput(f"{export.path} holds {facts['rows']} of {outgoing} rows")
     return manifest
 
 
@@ -84,7 +111,7 @@ def export_feature_files(spark: SparkSession, input_dir: str, output_dir: str |
     out = output_folder(spark, output_dir)
     facts = (out / ENGINEERED_TABLE).published()
     if facts and facts["inputs"] == cell_fingerprints(spark, input_dir):
-        return store_export(out, (out / ENGINEERED_TABLE).read_table())
+        return export_engineered(out)
     return store_export(out, with_signals(feature_cells(spark, input_dir)))
 
 

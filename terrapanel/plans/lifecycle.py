@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrapanel.catalog import SOURCE_TABLES
+from terrapanel.catalog import ANNUAL_KEY, SOURCE_TABLES
 from terrapanel.cleaned_store import (
     CLEAN_FOLDER,
     REJECTS_TABLE,
@@ -22,12 +22,13 @@ from terrapanel.errors import GateFailed
 from terrapanel.frames import small_frame, union_all
 from terrapanel.inputs import input_fingerprints, load_rules
 from terrapanel.operators import correlation, coverage, profiling
-from terrapanel.operators.cells import monthly_cells_of
+from terrapanel.operators.cells import monthly_cells_of, without_carried_months
 from terrapanel.operators.cleaning import all_keys
 from terrapanel.operators.silver import of_known_sources
 from terrapanel.plans import assemble, engineer, explore, inventory, standardize
 from terrapanel.session import run_all
 from terrapanel.sources.folders import Folder, fingerprint, output_folder
+from terrapanel.sources.sizing import dealt_by
 
 log = logging.getLogger(__name__)
 
@@ -83,27 +84,29 @@ def _assemble(out: Folder, _: str) -> StageResult:
 
 
 def _explore(out: Folder, _: str) -> StageResult:
-    cleaned, cells = stored_cleaned(out), (out / assemble.LONG_TABLE).read_table()
+    cleaned = stored_cleaned(out)
+    cells = without_carried_months((out / assemble.LONG_TABLE).read_table(), cleaned)
     tasks = {
         "missingness_report": lambda: (out / explore.MISSINGNESS_REPORT).write_csv(profiling.missingness(cleaned)),
         "source_coverage_summary": lambda: (out / explore.COVERAGE_REPORT).write_csv(coverage.source_summary(cleaned)),
         "country_temporal_coverage": lambda: (out / explore.TEMPORAL_COVERAGE_TABLE).write_table(
             coverage.temporal_coverage(all_keys(cleaned))
         ),
+        # One split of the long table can hold tens of millions of cells, too many for its task to group.
         "numeric_correlations": lambda: (out / explore.CORRELATION_REPORT).write_csv(
-            correlation.pairwise_correlations(cells)
+            correlation.pairwise_correlations(dealt_by(cells, *ANNUAL_KEY))
         ),
     }
     return StageResult(run_all(out.spark, tasks))
 
 
 def _engineer(out: Folder, _: str) -> StageResult:
-    return StageResult({"engineer_features": engineer.store_engineered(out, (out / assemble.LONG_TABLE).read_table())})
+    cells = without_carried_months((out / assemble.LONG_TABLE).read_table(), stored_cleaned(out))
+    return StageResult({"engineer_features": engineer.store_engineered(out, cells)})
 
 
 def _export(out: Folder, _: str) -> StageResult:
-    engineered = (out / engineer.ENGINEERED_TABLE).read_table()
-    return StageResult({"export_feature_files": engineer.store_export(out, engineered)})
+    return StageResult({"export_feature_files": engineer.export_engineered(out)})
 
 
 STAGES = (

@@ -12,6 +12,11 @@ from terrapanel.session import shuffle_partitions
 from terrapanel.sources import storage
 from terrapanel.sources.folders import Folder, materialize_measured
 
+COPIED_BYTES_PER_TASK = 256 << 20
+
+# A data file of Spark's writers, or Hadoop's checksum file for one.
+_IS_PART = r"path RLIKE r'(\A|/)\.?part-[^/]*\z'"
+
 
 def list_files(root: Folder, depth: int | None = None) -> DataFrame:
     """Every file at most ``depth`` levels below a folder, whatever its name and size; or the one file that it is.
@@ -45,12 +50,24 @@ def write_text_folders(folder: Folder, lines: DataFrame, extension: str) -> None
     lines.selectExpr(f"'{name}=' || {name}", f"binary({line})").mapInArrow(write, "folder STRING").count()
 
 
+def copy_table(table: Folder, target: Folder, partition_by: str) -> DataFrame:
+    """Replace the target by a copy of a partitioned table, and return its rows as stored.
+
+    Tasks copy the files byte for byte, so no row is decoded. Use this within :meth:`Folder.publishing`.
+    """
+    target.write_table(table.read_table().limit(0), [partition_by])
+    copies = list_files(table).where(_IS_PART).selectExpr("uri", f"{literal(target.uri())} || '/' || path AS target")
+    tasks = max(table.spark.sparkContext.defaultParallelism, table.byte_count() // COPIED_BYTES_PER_TASK)
+    copies.repartition(tasks).mapInArrow(storage.copy_files, copies.schema).count()
+    return target.read_table()
+
+
 def change_extensions(folder: Folder, written: str, wanted: str) -> None:
     """Give the files that Spark has just written below a folder the extension of what they really hold.
 
     Tasks do the renaming, which on an object store copies each file. Hadoop's checksum files follow their data.
     """
-    parts = list_files(folder).where(r"path RLIKE r'(\A|/)\.?part-[^/]*\z'")
+    parts = list_files(folder).where(_IS_PART)
     suffix = "IF(endswith(uri, '.crc'), '.crc', '')"
     stem = f"left(uri, length(uri) - length({suffix}) - {len(written)})"
     moves = parts.where(f"endswith(uri, {literal(written)} || {suffix})").selectExpr(

@@ -7,6 +7,7 @@ a part of a file. Files are named as Spark names them: by a URI without escapes.
 import hashlib
 import io
 import re
+import shutil
 import sys
 from collections.abc import Iterator
 from itertools import groupby
@@ -37,6 +38,15 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return file_system, prefix.rstrip("/") + path
 
 
+def is_reachable(uri: str) -> bool:
+    """Whether Arrow has a file system for the URI. Some schemes are known only to Hadoop."""
+    try:
+        locate(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def open_file(uri: str, buffer_bytes: int = io.DEFAULT_BUFFER_SIZE) -> io.BufferedReader:
     """The file's bytes as they are stored, for reading and seeking."""
     file_system, path = locate(uri)
@@ -94,6 +104,20 @@ def write_lines(batches: Iterator[pa.RecordBatch], root: str, extension: str) ->
         yield pa.record_batch({"folder": [folder]})
 
 
+def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each ``uri`` to its ``target`` and hand the rows on. A copy gets its name only once it is whole."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            file_system, target = locate(row["target"])
+            folder = target.rpartition("/")[0]
+            file_system.create_dir(folder)
+            unfinished = f"{folder}/.attempt-{TaskContext.get().taskAttemptId()}"
+            with open_file(row["uri"]) as source, file_system.open_output_stream(unfinished) as stream:
+                shutil.copyfileobj(source, stream, BYTES_AT_ONCE)
+            file_system.move(unfinished, target)
+        yield batch
+
+
 def rename_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each ``uri`` to its ``target`` and hand the rows on. A retried task finds some of them moved already."""
     for batch in batches:
