@@ -15,6 +15,7 @@ from terrapanel.inputs import cell_fingerprints, feature_cells
 from terrapanel.operators.correlation import CLOSE_CORRELATION, prune_redundant
 from terrapanel.operators.distributions import scale_among_peers
 from terrapanel.operators.signals import forward_fill, with_signals
+from terrapanel.session import FEW_PARTITIONS_SETTINGS, preferring
 from terrapanel.sources.folders import Folder, checksums, output_folder
 from terrapanel.sources.listing import copy_table
 from terrapanel.sources.storage import is_reachable
@@ -28,7 +29,8 @@ EXPORT_ROWS_PER_FILE = 2_000_000
 
 
 def _write_by_source(table: Folder, engineered: DataFrame) -> DataFrame:
-    return table.write_table(engineered, ["source"], maxRecordsPerFile=EXPORT_ROWS_PER_FILE)
+    with preferring(table.spark, FEW_PARTITIONS_SETTINGS):
+        return table.write_table(engineered, ["source"], maxRecordsPerFile=EXPORT_ROWS_PER_FILE)
 
 
 def store_engineered(out: Folder, cells: DataFrame, inputs: dict[str, str] | None = None) -> DataFrame:
@@ -81,13 +83,16 @@ def _publish_export(out: Folder, write: Callable[[Folder], tuple[DataFrame, int]
 
 
 def _describe_export(exported: DataFrame, files: DataFrame) -> DataFrame:
-    contents = exported.groupBy("source").agg(
+    series = exported.groupBy("source", "iso3", "feature").agg(
+        *exprs("count(*) AS row_count", "min(month_index) AS first_index", "max(month_index) AS last_index")
+    )
+    contents = series.groupBy("source").agg(
         *exprs(
-            "count(*) AS row_count",
-            "size(collect_set(feature)) AS feature_count",
+            "sum(row_count) AS row_count",
+            "int(count(DISTINCT feature)) AS feature_count",
             "count(DISTINCT iso3) AS country_count",
-            f"{start_of('min(month_index)')} AS first_month",
-            f"{start_of('max(month_index)')} AS last_month",
+            f"{start_of('min(first_index)')} AS first_month",
+            f"{start_of('max(last_index)')} AS last_month",
         )
     )
     sizes = files.groupBy(*exprs("regexp_extract(path, 'source=([^/]+)/') AS source")).agg(
