@@ -9,7 +9,7 @@ from terrapanel.catalog import DEATHS_FEATURE, KEY
 from terrapanel.cli import jobs
 from terrapanel.frames import small_frame
 from terrapanel.models import forecasting, selection, violence
-from terrapanel.operators import correlation, inventory, key_discovery, revisions
+from terrapanel.operators import correlation, inventory, key_discovery, revisions, signals
 from terrapanel.plans import convert
 from terrapanel.sources import csv_folder, sizing
 from terrapanel.sources.csv_files import CsvFiles, list_csv_files
@@ -175,3 +175,14 @@ def test_annual_cells_meet_their_outcomes_before_they_are_carried_to_months(cell
     (join,) = re.findall(r"Join .*", plan_of(found))
     assert "year" in join and "month" not in join
     assert {(row.lag_months, row.pair_count) for row in found.collect()} == {(1, 70), (12, 48)}
+
+
+def test_an_annual_cell_is_sorted_once_and_ages_from_its_december(cells):
+    filled = signals.forward_fill(cells.where("feature = 'score' AND iso3 = '0' AND year <> 2021"))
+    assert re.findall(r"\b(Generate|Sort) ", plan_of(filled)) == ["Generate", "Sort"]
+    rows = sorted(filled.select("year", "month", "value", "age_months", "is_filled").collect())
+    assert list(map(tuple, rows)) == [
+        (year, month, value, month if year == 2021 else 0, year == 2021)
+        for year, value in ((2020, 0), (2021, 0), (2022, 4))
+        for month in range(1, 13)
+    ]
