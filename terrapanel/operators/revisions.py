@@ -48,11 +48,12 @@ def latest_statements(rows: DataFrame) -> DataFrame:
     """The winning statement of each area and month, with the time the first one arrived.
 
     Applying this to its own results, in any order and any number of times, changes nothing. Few statements are ever
-    restated, so they are dealt out first, and no task sorts all that a tightly packed file holds.
+    restated, so they are dealt out first, and no task sorts all that a tightly packed file holds. They are
+    grouped in ``STORAGE_ORDER``, so the one sort that finds the winners also serves a task that stores them.
     """
     aggregates = exprs(f"max({_STATEMENT}) AS winner", "min(first_retrieved_at_utc) AS first_retrieved_at_utc")
     columns = ("winner.events", "winner.fatalities", "winner.retrieved_at_utc", "first_retrieved_at_utc")
-    return _by_area(dealt_by(rows, *AREA_KEY)).agg(*aggregates).selectExpr(*AREA_KEY, *columns)
+    return dealt_by(rows, *AREA_KEY).groupBy(*STORAGE_ORDER).agg(*aggregates).selectExpr(*AREA_KEY, *columns)
 
 
 def revised_totals(latest: DataFrame) -> DataFrame:

@@ -186,3 +186,14 @@ def test_an_annual_cell_is_sorted_once_and_ages_from_its_december(cells):
         for year, value in ((2020, 0), (2021, 0), (2022, 4))
         for month in range(1, 13)
     ]
+
+
+def test_one_sort_finds_the_latest_statements_and_orders_them_for_storage(spark):
+    area = ("'w' AS workbook", "string(id % 2) AS iso3", "string(NULL) AS admin2_pcode", "2020 AS year")
+    statement = ("id AS events", "id AS fatalities", "id AS retrieved_at_utc", "id AS first_retrieved_at_utc")
+    rows = materialize(spark.range(12).selectExpr(*area, "int(id % 3 + 1) AS month", *statement))
+    stored = revisions.latest_statements(rows).sortWithinPartitions(*revisions.STORAGE_ORDER)
+    assert plan_of(stored).count("Sort ") == 1
+    assert sorted((row.first_retrieved_at_utc, row.events) for row in stored.collect()) == [
+        (first, first + 6) for first in range(6)
+    ]
